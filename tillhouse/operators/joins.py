@@ -47,3 +47,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two results on their group ``keys``, among which null is a value like any other."""
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", F.struct(*keys)).drop(*keys)
+
+    joined = packed(left).join(packed(right), "_group", how)
+    return joined.select("_group.*", *joined.drop("_group").columns)
