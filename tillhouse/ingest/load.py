@@ -16,6 +16,7 @@ from tillhouse.ingest.datasets import Dataset
 from tillhouse.ingest.typed import total_overflows, type_cells
 from tillhouse.schemas import TEXT
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import no_rows
 from tillhouse.sources.tsv import FileRefused, read_tsv
 from tillhouse.sources.warehouse import RAW_LAYER, Warehouse, qualified
 
@@ -109,3 +110,15 @@ def refresh_raw_table(warehouse: Warehouse, dataset: Dataset, path: str) -> Load
     report = file.report()
     log.info("Loaded %s: %d rows under the columns %s", name, report.row_count, ", ".join(report.columns))
     return report
+
+
+def sound_rows(dataset: Dataset, cells: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
+    """The typed rows of a split file. If a load would refuse it, that is logged and ``otherwise`` stands in.
+
+    By default nothing does, so that a refused file changes nothing.
+    """
+    try:
+        return ParsedFile.from_cells(dataset, cells).checked_rows()
+    except FileRefused as refusal:
+        log.error("The %s file is refused: %s", dataset.name, refusal)
+        return no_rows(cells.sparkSession, dataset.schema) if otherwise is None else otherwise

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder
+from tillhouse.sources.tables import no_rows
 
 UNDATED = "undated"
 WHOLE_TABLE = ""
@@ -50,11 +51,17 @@ class Commit:
 
 
 class StoredTable:
-    """A table in the folder ``path``. It takes one writer at a time and any number of readers."""
+    """A table in the folder ``path``. It takes one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    Given a ``schema``, the table reads as empty before its first write; otherwise that is an error.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, schema: str | None = None
+    ):
         self.spark = spark
         self.partitioning = partitioning
+        self._schema = schema
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
         self.path = self._folder.path
@@ -78,7 +85,7 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
         wanted = commit.folders.keys() if labels is None else commit.folders.keys() & set(labels)
         if not wanted:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return no_rows(self.spark, schema)
         paths = [f"{self.path}/{commit.folders[label]}" for label in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -132,10 +139,11 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in writes if int(name.split("-")[1]) <= commit.number]
 
     def _current(self) -> Commit:
-        commit = self.last_commit()
-        if commit is None:
+        if commit := self.last_commit():
+            return commit
+        if self._schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return commit
+        return Commit(0, StructType.fromDDL(self._schema).jsonValue(), None, {}, None)
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         path = f"{self.path}/{name}"

@@ -1,6 +1,7 @@
 """Input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import SALES, SCHEMAS
 
@@ -19,3 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales, one row per line of a receipt."""
     return read_table(spark, data_dir, SALES)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(0).to(schema.toNullable())

@@ -9,7 +9,7 @@ from tillhouse.schemas import RAW_TABLES, SCHEMAS
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import WHOLE_TABLE, Partitioning, StoredTable
-from tillhouse.sources.tables import table_file
+from tillhouse.sources.tables import no_rows, table_file
 
 RAW_LAYER = "raw"
 DEFAULT_LAYER = "marts"
@@ -66,7 +66,7 @@ class Warehouse:
             return
         storage = self.storage(name)
         if not storage.exists():
-            storage.replace(self.spark.range(0).to(schema))
+            storage.replace(no_rows(self.spark, schema))
         self._point(name, schema, storage.folders()[WHOLE_TABLE])
 
     def replace_table(self, name: str, rows: DataFrame, check: Callable[[], None] | None = None) -> DataFrame:
