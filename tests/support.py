@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.plain_sql import expand
 from tillhouse.schemas import SCHEMAS
 
 FILE_COLUMNS = {
@@ -104,6 +105,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder. It may name plain SQL statements as ``$name``."""
+    with duck(data_dir) as connection:
+        return connection.sql(expand(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as a DuckDB statement gives over the folder."""
     with duck(data_dir) as connection:

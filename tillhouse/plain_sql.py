@@ -9,7 +9,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _INCLUDE = re.compile(r"\$([a-z_]+)(?:\((\w+)\))?")
 
 
@@ -21,4 +21,4 @@ def expand(statement: str) -> str:
 @cache
 def plain_sql(name: str) -> str:
     """The self-contained statement in ``name.sql``, over views named like the input tables."""
-    return expand(_FILES[name].read_text(encoding="utf-8"))
+    return expand(STATEMENTS[name].read_text(encoding="utf-8"))
