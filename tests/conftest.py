@@ -3,7 +3,8 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import NIGHTLY_FILES, sample_dir, write_tables, write_tsv
+from tillhouse.ingest.datasets import DATASETS
 from tillhouse.session import build_session
 
 
@@ -12,7 +13,8 @@ def session(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
@@ -43,3 +45,16 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each kind of input in turn: realistic, full of odd rows, and without any row."""
     return sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def landing(tmp_path_factory):
+    """Writes the four nightly files, with other rows for the datasets named, and returns their folder."""
+
+    def write_files(**rows):
+        folder = tmp_path_factory.mktemp("landing")
+        for dataset in DATASETS:
+            write_tsv(folder / dataset.file_name, dataset.schema.names, (NIGHTLY_FILES | rows)[dataset.name])
+        return str(folder)
+
+    return write_files

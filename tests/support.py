@@ -29,7 +29,13 @@ FILE_COLUMNS = {
 ARROW_SCHEMAS = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()} | {
     name: pa.schema([(column, pa.string()) for column in columns.split()]) for name, columns in FILE_COLUMNS.items()
 }
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+NIGHTLY_FILES = {
+    "customers": [["C1", "Ana", "f", "Bandung", "2025-01-01"]],
+    "products": [["P1", "Tea", "Drinks", "Hot", "2.5"]],
+    "stores": [["S1", "Corner", "Bandung", "West"]],
+    "sales": [["T1", "2025-07-01", "C1", "P1", "S1", "2", "5"], ["T2", "2025-07-22", "C1", "P1", "S1", "1", "2.5"]],
+}
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def sample_dir(scale: str) -> str:
@@ -37,6 +43,13 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def forget_catalog(spark: SparkSession) -> None:
+    """Leave the catalog as a new session finds it. Dropping a layer would delete its folder, so layers stay."""
+    for (layer,) in spark.sql("SHOW DATABASES").collect():
+        for table in spark.catalog.listTables(layer):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {layer}.{table.name}")
+
+
 def _arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 

@@ -54,6 +54,16 @@ def test_the_null_tokens_can_be_chosen(spark, load):
     assert_same_rows(spark.table("raw.stores_raw"), [("1", None, None, "NA")])
 
 
+def test_another_date_format_can_be_chosen_and_then_must_hold(spark, load):
+    day_first = replace(CUSTOMERS, date_format="dd/MM/yyyy[ HH:mm]")
+    load(day_first, ["customer_id", "signup_date"], ["a", "01/02/2024"], ["b", "29/02/2024 23:59"], ["c", "N/A"])
+    for unreadable in ("2024-02-01", "30/02/2024"):
+        with pytest.raises(FileRefused, match="bad_date"):
+            load(day_first, ["signup_date"], [unreadable])
+    days = spark.table("raw.customers_raw").select("signup_date")
+    assert_same_rows(days, [(date(2024, 2, 1),), (date(2024, 2, 29),), (None,)])
+
+
 def test_a_null_total_is_not_filled_from_the_unit_price(spark, load):
     load(SALES, [*SALES_HEADER, "unit_price", "total_price"], [*LINE, "2.0", "5", ""], [*LINE, "x", "9e27", "7"])
     expected = [sale(quantity=2, total=None), sale(quantity=None, total="7")]

@@ -5,34 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, query, sale, write_tables, write_tsv
-from tillhouse.cli import main
-from tillhouse.ingest.datasets import DATASETS
+from tests.support import NIGHTLY_FILES, assert_same_rows, sale, write_tables
 from tillhouse.models.registry import MODELS
 from tillhouse.plans.build import BuildFailed, raw_ready, warehouse_build
 from tillhouse.plans.nightly import run_night
 from tillhouse.sources.warehouse import Warehouse
 
 AS_OF = date(2025, 8, 1)
-FILES = {
-    "customers": [["C1", "Ana", "f", "Bandung", "2025-01-01"]],
-    "products": [["P1", "Tea", "Drinks", "Hot", "2.5"]],
-    "stores": [["S1", "Corner", "Bandung", "West"]],
-    "sales": [["T1", "2025-07-01", "C1", "P1", "S1", "2", "5"], ["T2", "2025-07-22", "C1", "P1", "S1", "1", "2.5"]],
-}
-
-
-@pytest.fixture
-def landing(tmp_path_factory):
-    """Writes the four files, with other rows for the datasets named, and returns their folder."""
-
-    def write_files(**rows):
-        folder = tmp_path_factory.mktemp("landing")
-        for dataset in DATASETS:
-            write_tsv(folder / dataset.file_name, dataset.schema.names, (FILES | rows)[dataset.name])
-        return str(folder)
-
-    return write_files
 
 
 def statuses(report):
@@ -110,7 +89,7 @@ def test_a_failed_step_is_tried_once_more(spark, landing, tmp_path, monkeypatch)
 def test_a_failed_model_skips_its_readers_and_a_rerun_completes_the_night(spark, landing, tmp_path, monkeypatch):
     run_night(spark, landing(), str(tmp_path), AS_OF)
     fail_on(monkeypatch, "replace_view", "mart.dim_store", times=2)
-    next_files = landing(sales=FILES["sales"][:1])
+    next_files = landing(sales=NIGHTLY_FILES["sales"][:1])
     report = run_night(spark, next_files, str(tmp_path), AS_OF)
     readers = ["fact_sales", "daily_sales_kpi", "customer_features", "daily_store_sales"]
     assert statuses(report) == {"dim_store": "failed"} | dict.fromkeys(readers, "skipped")
@@ -120,19 +99,3 @@ def test_a_failed_model_skips_its_readers_and_a_rerun_completes_the_night(spark,
 
     assert statuses(run_night(spark, next_files, str(tmp_path), AS_OF)) == {}
     assert spark.table("analytics.daily_store_sales").count() == 1
-
-
-def test_the_command_line_reports_each_step_and_fails_on_a_refusal(spark, landing, tmp_path, capsys):
-    assert main(["nightly", landing(), str(tmp_path), "--as-of", "2025-08-01"]) == 0
-    assert main(["load", "sales", landing(sales=[["T9", "someday"]]), str(tmp_path)]) == 1
-    printed = capsys.readouterr().out
-    assert "daily_store_sales       done" in printed and "refused  bad_date" in printed
-
-
-def test_the_command_line_runs_a_job_with_options(spark, awkward_dir, tmp_path, capsys):
-    output = str(tmp_path / "result")
-    assert main(["run", "top_products_per_store", awkward_dir, "places=1", "--output", output]) == 0
-    assert_same_rows(spark.read.parquet(output), query(awkward_dir, "FROM $top_products_per_store WHERE sales_rank = 1"))
-    with pytest.raises(SystemExit, match="no option colour"):
-        main(["run", "rfm_scores", awkward_dir, "colour=red"])
-    assert main(["list"]) == 0 and "rfm_scores(as_of)" in capsys.readouterr().out

@@ -57,6 +57,11 @@ def test_a_field_may_span_many_splits_and_hold_what_looks_like_records(read, tmp
     assert read(write_tsv(tmp_path / "file.tsv", HEADER, rows)) == (HEADER, rows)
 
 
+def test_a_file_may_quote_every_field(read, tmp_path):
+    path = file_of(tmp_path, '"a"\t"b"\t"c"\r\n' + '"1"\t"say ""hi"""\t""\r\n' * 9 + '"2"\t"\n""\t""\t""\n"\t"3"\r\n')
+    assert read(path) == (HEADER, [["1", 'say "hi"', ""]] * 9 + [["2", '\n"\t"\t"\n', "3"]])
+
+
 def test_quotes_inside_a_plain_field_are_text(read, tmp_path):
     path = file_of(tmp_path, 'a\tb\tc\n12" pipe\tsay ""hi""\t \\"x\n1\t"two\nlines"\t3"')
     assert read(path) == (HEADER, [["1", "two\nlines", '3"'], ['12" pipe', 'say ""hi""', ' \\"x']])
@@ -67,7 +72,9 @@ def test_empty_short_and_long_records(read, tmp_path):
     assert read(path) == (HEADER, [["", "", ""], [" "], ["1"], HEADER, ["too_many_fields"]])
 
 
-@pytest.mark.parametrize("record", ['1\t"never closed\t3', '1\t"closed" early\t3', '1\t"two\nlines"x\t3'])
+@pytest.mark.parametrize(
+    "record", ['1\t"never closed\t3', '1\t"closed" early\t3', '1\t"two\nlines"x\t3', '1\t"open\n7\t"8"\t9\nend"\t3']
+)
 def test_broken_quoting_is_never_loaded_silently(read, tmp_path, record):
     try:
         _, records = read(file_of(tmp_path, f"a\tb\tc\n{record}\n" + "4\t5\t6\n" * 50))

@@ -5,18 +5,25 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from typing import get_args
 
-from tillhouse.ingest.datasets import DATASETS
+from pyspark.sql import DataFrame
+
+from tillhouse.ingest.datasets import DATASETS, Dataset
 from tillhouse.jobs import JOBS
+from tillhouse.models.registry import published_star
+from tillhouse.plans.build import build_models, open_warehouse
+from tillhouse.plans.database import DASHBOARD_TABLES, export_tables
 from tillhouse.plans.nightly import load_step, run_night
 from tillhouse.plans.steps import Outcome, Status
+from tillhouse.quality.data_tests import TESTS, failed_tests, run_data_tests
 from tillhouse.session import build_session
+from tillhouse.sources.jdbc import Database
 from tillhouse.sources.warehouse import Warehouse
 
-_DATASETS = {dataset.name: dataset for dataset in DATASETS}
-
 
 def _report(outcomes: Sequence[Outcome]) -> int:
     for outcome in outcomes:
@@ -24,73 +31,135 @@ def _report(outcomes: Sequence[Outcome]) -> int:
     return 0 if all(outcome.status == Status.DONE for outcome in outcomes) else 1
 
 
-def _nightly(args: argparse.Namespace) -> int:
-    return _report(run_night(build_session(args.master), args.input_dir, args.location, args.as_of).outcomes)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=40)
+    return 0
 
 
-def _load(args: argparse.Namespace) -> int:
-    warehouse = Warehouse(build_session(args.master), args.location)
-    return _report([load_step(warehouse, _DATASETS[args.dataset], args.input_dir)])
+def _datasets(args: argparse.Namespace) -> dict[str, Dataset]:
+    return {dataset.name: replace(dataset, date_format=args.date_format) for dataset in DATASETS}
 
 
-def _list(_args: argparse.Namespace) -> int:
-    for name, job in JOBS.items():
-        options = ", ".join(list(inspect.signature(job).parameters)[2:])
-        print(f"{name}({options})\n    {inspect.getdoc(job).splitlines()[0]}")
-    return 0
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return open_warehouse(build_session(args.master), args.location)
+
 
+def _options_of(job: Callable) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
 
-def job_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+
+def _parse_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Turn ``name=value`` texts into keyword arguments of the types that the job declares."""
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    options = {}
+    parameters, options = _options_of(job), {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in parameters:
             raise SystemExit(f"{job.__name__} has no option {name}; it has: {', '.join(parameters) or 'none'}")
         declared = parameters[name].annotation
         kind = next(iter(get_args(declared)), declared)
-        options[name] = {date: date.fromisoformat, str: str}.get(kind, json.loads)(text)
+        try:
+            options[name] = {date: date.fromisoformat, str: str}.get(kind, json.loads)(text)
+        except ValueError:
+            raise SystemExit(f"{name} must be of type {kind.__name__}, which {text!r} is not") from None
     return options
 
 
+def _nightly(args: argparse.Namespace) -> int:
+    """Load the four files and rebuild all models."""
+    spark, datasets = build_session(args.master), list(_datasets(args).values())
+    return _report(run_night(spark, args.input_dir, args.location, args.as_of, datasets=datasets).outcomes)
+
+
+def _load(args: argparse.Namespace) -> int:
+    """Refresh one raw table from its file."""
+    warehouse = Warehouse(build_session(args.master), args.location)
+    return _report([load_step(warehouse, _datasets(args)[args.dataset], args.input_dir)])
+
+
+def _build(args: argparse.Namespace) -> int:
+    """Rebuild all models from the raw tables, if each of them has a row."""
+    return _report(build_models(_warehouse(args), args.as_of, retries=1))
+
+
+def _test(args: argparse.Namespace) -> int:
+    """Test the star schema for null, repeated and unknown ids."""
+    failed = failed_tests(run_data_tests(published_star(_warehouse(args))))
+    print(*failed, f"{len(TESTS) - len(failed)} of {len(TESTS)} tests passed.", sep="\n")
+    return 1 if failed else 0
+
+
+def _sql(args: argparse.Namespace) -> int:
+    """Query the published tables and views."""
+    return _deliver(_warehouse(args).spark.sql(args.query), args)
+
+
+def _export(args: argparse.Namespace) -> int:
+    """Copy published tables and views to a relational database."""
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    warehouse = _warehouse(args)
+    export_tables(warehouse, Database(warehouse.spark, args.url, properties), args.tables)
+    return 0
+
+
+def _list(_args: argparse.Namespace) -> int:
+    """Describe the jobs and their options."""
+    for name, job in JOBS.items():
+        print(f"{name}({', '.join(_options_of(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
+    """Run one job on a folder of input tables."""
     job = JOBS[args.job]
-    options = job_options(job, args.options)
-    result = job(build_session(args.master), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-    return 0
+    options = _parse_options(job, args.options)
+    return _deliver(job(build_session(args.master), args.data_dir, **options), args)
+
+
+_ARGUMENTS = {
+    "dataset": dict(choices=[dataset.name for dataset in DATASETS]),
+    "input_dir": dict(help="folder with the tab-separated files"),
+    "location": dict(help="folder of the warehouse"),
+    "query": dict(help="such as 'SELECT * FROM analytics.daily_sales_kpi'"),
+    "url": dict(help="JDBC URL of the database"),
+    "tables": dict(nargs="*", default=DASHBOARD_TABLES, help="by default the three analytics models"),
+    "job": dict(choices=JOBS, metavar="job", help="one of those that 'list' shows"),
+    "data_dir": dict(help="folder with the input tables, or of a warehouse"),
+    "options": dict(nargs="*", metavar="name=value", help="such as as_of=2025-08-01"),
+    "--as-of": dict(type=date.fromisoformat, help="date of the customer features; by default today"),
+    "--date-format": dict(help="pattern of the dates in the files, such as dd/MM/yyyy; by default yyyy-MM-dd"),
+    "--properties": dict(type=Path, help="JSON file with the user, password and other JDBC properties"),
+    "--output": dict(help="new folder to write the whole result to, as Parquet"),
+    "--rows": dict(type=int, default=20, help="how many rows to show if there is no --output"),
+}
+_COMMANDS = {
+    "nightly": (_nightly, ["input_dir", "location", "--as-of", "--date-format"]),
+    "load": (_load, ["dataset", "input_dir", "location", "--date-format"]),
+    "build": (_build, ["location", "--as-of"]),
+    "test": (_test, ["location"]),
+    "sql": (_sql, ["location", "query", "--output", "--rows"]),
+    "export": (_export, ["location", "url", "tables", "--properties"]),
+    "list": (_list, []),
+    "run": (_run, ["job", "data_dir", "options", "--output", "--rows"]),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     commands = parser.add_subparsers(required=True)
-
-    nightly = commands.add_parser("nightly", help="load the four files and rebuild all models")
-    nightly.set_defaults(command=_nightly)
-    nightly.add_argument("--as-of", type=date.fromisoformat, help="date of the customer features; by default today")
-    load = commands.add_parser("load", help="refresh one raw table from its file")
-    load.set_defaults(command=_load)
-    load.add_argument("dataset", choices=_DATASETS)
-    for command in (nightly, load):
-        command.add_argument("input_dir", help="folder with the tab-separated files")
-        command.add_argument("location", help="folder of the warehouse")
-
-    commands.add_parser("list", help="describe the jobs and their options").set_defaults(command=_list)
-    run = commands.add_parser("run", help="run one job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="folder with the input tables")
-    run.add_argument("options", nargs="*", metavar="name=value", help="such as as_of=2025-08-01")
-    run.add_argument("--output", help="new folder to write the result to; by default its first rows are shown")
+    for name, (action, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(command=action)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if any step was refused, failed or skipped."""
+    """Run a command. The exit status is 1 if any step was refused, failed or skipped, or a data test failed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -54,8 +54,13 @@ def as_number(cell: Column) -> Column:
     return F.when(cell.rlike(_PLAIN_NUMBER), value).when(cell.rlike(_SCIENTIFIC_NUMBER), scientific)
 
 
-def as_date(cell: Column) -> Column:
-    """The cell's ``yyyy-MM-dd`` day without any time of day, or null if it holds no real date."""
+def as_date(cell: Column, date_format: str | None = None) -> Column:
+    """The cell's day without any time of day, or null if it holds no real date.
+
+    Dates are written ``yyyy-MM-dd`` unless a Spark datetime pattern says otherwise. Nothing is guessed.
+    """
+    if date_format:
+        return F.try_to_date(cell, date_format)
     return F.when(cell.rlike(_DATE), F.substring(cell, 1, 10).try_cast("date"))
 
 

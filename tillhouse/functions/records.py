@@ -35,3 +35,9 @@ def is_complete(text: Column) -> Column:
 def ends_inside_quotes(text: Column) -> Column:
     """Whether the text is the beginning of a record that stops in the middle of a quoted field."""
     return text.rlike(rf"{_LEADING_FIELDS}{OPEN_FIELD}\z")
+
+
+def is_regular(text: Column, width: int) -> Column:
+    """Whether the text is exactly ``width`` fields, each of them either quoted or free of quotes."""
+    field = rf'(?:{OPEN_FIELD}"|[^\t"]*+)'
+    return text.rlike(rf"\A{field}(?:\t{field}){{{width - 1}}}+\z")

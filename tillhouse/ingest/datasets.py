@@ -17,6 +17,7 @@ class Dataset:
     A ``lenient`` header is stripped and lower-cased, and may have columns that are not loaded. Any
     other header counts as written and may hold only columns of the table, once each. Of the
     ``price_sources`` a header needs one; the first that it has gives the price of all its records.
+    A ``date_format`` is for senders who do not write ``yyyy-MM-dd``.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Dataset:
     lenient: bool = False
     price_sources: tuple[str, ...] = ()
     null_tokens: tuple[str, ...] = NULL_TOKENS
+    date_format: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -36,6 +38,11 @@ class Dataset:
         """The name under which the nightly file lands."""
         return f"{self.table}.tsv"
 
+    @property
+    def cells(self) -> str:
+        """The input table that holds the next file cell by cell."""
+        return f"{self.name}_file"
+
     @property
     def columns_read(self) -> list[str]:
         """The header names that have a meaning."""

@@ -29,6 +29,11 @@ DELIVERED_SALES_TABLE = "raw.delivered_sales"
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
+def of_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The files of one kind."""
+    return files.where(F.col("dataset") == dataset.name)
+
+
 def _per_dataset(value: Callable[[Dataset], Sequence[str]]) -> Column:
     choices = [F.when(F.col("dataset") == d.name, F.lit(list(value(d)))) for d in DATASETS if value(d)]
     return F.coalesce(*choices, F.array().cast("array<string>"))
@@ -125,7 +130,7 @@ def judge_files(deliveries: DataFrame, records: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame, records: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed records of one dataset's accepted files, with where and when each arrived."""
-    accepted = judged.where((F.col("dataset") == dataset.name) & (F.col("verdict") == OK))
+    accepted = of_dataset(judged, dataset).where(F.col("verdict") == OK)
     rows = _parse_records(accepted, records, dataset.columns_read)
     return rows.select("delivered_at", "file_id", "record_no", *dataset.columns_read)
 
@@ -140,14 +145,15 @@ def accepted_sales(judged: DataFrame, records: DataFrame) -> DataFrame:
 
 def load_delivered_sales(warehouse: Warehouse, deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """Replace the delivered sales by the lines of all accepted sales files, and list the refused files."""
-    judged = materialize(judge_files(deliveries.where(F.col("dataset") == SALES.name), records))
+    judged = materialize(judge_files(of_dataset(deliveries, SALES), records))
     refused = judged.where(F.col("verdict") != OK)
     causes = ["verdict", "missing_columns", "bad_records", "first_bad_record"]
     warehouse.replace_table(REFUSED_FILES_TABLE, refused.select("file_id", "delivered_at", *causes))
     return warehouse.replace_table(DELIVERED_SALES_TABLE, accepted_sales(judged, records))
 
 
-def _read(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered files and their records."""
     return read_table(spark, data_dir, DELIVERIES), read_table(spark, data_dir, DELIVERY_RECORDS)
 
 
@@ -159,16 +165,17 @@ def delivery_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_bad_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine every record that its sender must repair, and return the quarantine table."""
-    return Warehouse(spark, location).replace_table(QUARANTINE_TABLE, find_bad_records(*_read(spark, data_dir)))
+    bad_records = find_bad_records(*read_deliveries(spark, data_dir))
+    return Warehouse(spark, location).replace_table(QUARANTINE_TABLE, bad_records)
 
 
 def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each delivered file by its header and all its records."""
     counts = ["record_count", "bad_records", "first_bad_record"]
     accepted = (F.col("verdict") == OK).alias("accepted")
-    return judge_files(*_read(spark, data_dir)).select("file_id", "dataset", *counts, "verdict", accepted)
+    return judge_files(*read_deliveries(spark, data_dir)).select("file_id", "dataset", *counts, "verdict", accepted)
 
 
 def ingest_sales_deliveries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load all sound sales files, whatever their column order and price column, into one table."""
-    return load_delivered_sales(Warehouse(spark, location), *_read(spark, data_dir))
+    return load_delivered_sales(Warehouse(spark, location), *read_deliveries(spark, data_dir))

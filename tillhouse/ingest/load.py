@@ -14,11 +14,12 @@ from tillhouse.functions.cells import as_text
 from tillhouse.functions.records import unquote
 from tillhouse.ingest.datasets import Dataset
 from tillhouse.ingest.typed import total_overflows, type_cells
-from tillhouse.schemas import TEXT
+from tillhouse.schemas import RAW_LAYER, TEXT
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import no_rows
+from tillhouse.sources.stored import no_rows
+from tillhouse.sources.tables import read_table
 from tillhouse.sources.tsv import FileRefused, read_tsv
-from tillhouse.sources.warehouse import RAW_LAYER, Warehouse, qualified
+from tillhouse.sources.warehouse import Warehouse, qualified
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ class ParsedFile:
             for name in dataset.columns_read
         }
         fault = F.col("fault")
-        rows = type_cells(records.withColumns(texts), priced_by_unit=F.lit("total_price" not in columns))
+        priced_by_unit = F.lit("total_price" not in columns)
+        rows = type_cells(records.withColumns(texts), priced_by_unit, dataset.date_format)
         if dataset.price_sources:
             rows = rows.withColumn("fault", F.coalesce(fault, F.when(total_overflows(), "total_overflow")))
         example = F.when(fault.isNotNull(), F.struct(fault, F.left("text", F.lit(_EXAMPLE_LENGTH))))
@@ -112,13 +114,13 @@ def refresh_raw_table(warehouse: Warehouse, dataset: Dataset, path: str) -> Load
     return report
 
 
-def sound_rows(dataset: Dataset, cells: DataFrame, otherwise: DataFrame | None = None) -> DataFrame:
-    """The typed rows of a split file. If a load would refuse it, that is logged and ``otherwise`` stands in.
+def sound_rows(spark: SparkSession, data_dir: str, dataset: Dataset, otherwise: DataFrame | None = None) -> DataFrame:
+    """The typed rows of a dataset's next file. If a load would refuse it, that is logged and ``otherwise`` stands in.
 
     By default nothing does, so that a refused file changes nothing.
     """
     try:
-        return ParsedFile.from_cells(dataset, cells).checked_rows()
+        return ParsedFile.from_cells(dataset, read_table(spark, data_dir, dataset.cells)).checked_rows()
     except FileRefused as refusal:
         log.error("The %s file is refused: %s", dataset.name, refusal)
-        return no_rows(cells.sparkSession, dataset.schema) if otherwise is None else otherwise
+        return no_rows(spark, dataset.schema) if otherwise is None else otherwise

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import as_date, as_number, as_text
+from tillhouse.ingest.datasets import DATASETS
 from tillhouse.ingest.typed import DATE_COLUMNS, NUMBER_COLUMNS
-from tillhouse.schemas import CUSTOMERS_FILE, PRODUCTS_FILE, SALES_FILE, STORES_FILE
 from tillhouse.sources.tables import read_table
 
 
@@ -43,5 +43,4 @@ def profile_files(files: Mapping[str, DataFrame]) -> DataFrame:
 
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the cells of the next load's four files."""
-    names = (CUSTOMERS_FILE, PRODUCTS_FILE, STORES_FILE, SALES_FILE)
-    return profile_files({name: read_table(spark, data_dir, name) for name in names})
+    return profile_files({dataset.cells: read_table(spark, data_dir, dataset.cells) for dataset in DATASETS})

@@ -12,7 +12,7 @@ BAD_DATE = "bad_date"
 BAD_QUANTITY = "bad_quantity"
 
 
-def type_cells(records: DataFrame, priced_by_unit: Column) -> DataFrame:
+def type_cells(records: DataFrame, priced_by_unit: Column, date_format: str | None = None) -> DataFrame:
     """Type the date and number columns that ``records`` has, and fill in ``fault`` where it is still null.
 
     Null tokens must be null already. A cell that is no number becomes null, whereas an unreadable date
@@ -23,7 +23,7 @@ def type_cells(records: DataFrame, priced_by_unit: Column) -> DataFrame:
     numbers = [name for name in NUMBER_COLUMNS if name in records.columns]
     rows = records.withColumns(
         {f"has_{name}": F.col(name).isNotNull() for name in dates}
-        | {name: as_date(F.col(name)) for name in dates}
+        | {name: as_date(F.col(name), date_format) for name in dates}
         | {name: as_number(F.col(name)) for name in numbers}
     )
 

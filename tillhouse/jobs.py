@@ -9,7 +9,7 @@ from tillhouse.ingest import deliveries, profile
 from tillhouse.learning import categories, outlook, recommendations, segments, store_forecast, suspicious
 from tillhouse.models import jobs as models
 from tillhouse.plans import build, database, history, merges, monthly_fact, restatement
-from tillhouse.quality import audits, data_tests, duplicates
+from tillhouse.quality import arrivals, audits, data_tests, duplicates
 from tillhouse.reports import customers, orders, periods, products, stores
 from tillhouse.sketches import customers as customer_sketches
 from tillhouse.sketches import monthly as monthly_sketches
@@ -38,11 +38,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.delivery_verdicts,
         deliveries.ingest_sales_deliveries,
         profile.ingest_profile,
+        arrivals.resent_deliveries,
+        arrivals.delivery_lateness,
+        arrivals.refresh_impact,
         data_tests.model_data_tests,
         audits.dimension_key_audit,
         audits.sales_reconciliation,
         audits.transaction_conflicts,
         duplicates.duplicate_customer_groups,
+        duplicates.person_features,
         merges.customer_upsert,
         merges.customer_refresh_diff,
         merges.sales_merge,
@@ -53,11 +57,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         periods.monthly_sales_kpi,
         periods.rolling_sales_kpi,
         periods.same_store_growth,
+        periods.price_volume_bridge,
         stores.top_stores_per_day,
         stores.geography_sales_rollup,
         stores.store_sales_anomalies,
         stores.store_silent_spells,
         products.category_monthly_sales,
+        products.category_sales_as_sold,
         products.top_products_per_store,
         products.product_abc_classes,
         products.list_price_discounts,

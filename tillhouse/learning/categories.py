@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import as_text
+from tillhouse.ingest.datasets import PRODUCTS
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.lines import having
-from tillhouse.schemas import PRODUCTS, PRODUCTS_FILE
 from tillhouse.sources.tables import read_table
 
 # A word is treated as if this many more names had contradicted it, so that rare words count for less.
@@ -69,5 +69,5 @@ def products_to_classify(products: DataFrame, file_cells: DataFrame) -> DataFram
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing categories in the product file and cross-check those of its new products."""
-    products = read_table(spark, data_dir, PRODUCTS)
-    return predict_categories(products, products_to_classify(products, read_table(spark, data_dir, PRODUCTS_FILE)))
+    products = read_table(spark, data_dir, PRODUCTS.table)
+    return predict_categories(products, products_to_classify(products, read_table(spark, data_dir, PRODUCTS.cells)))

@@ -71,7 +71,7 @@ def _positions_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataF
         members.join(lengths, "group")
         .withColumn("group", F.when(F.col("length") >= depth, F.col("group")).otherwise(EVERYONE))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
-        .repartition(CUSTOMER, start)
+        .repartition(shuffle_partitions(members.sparkSession), CUSTOMER, start)
         .select(CUSTOMER, "group", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))))
         .withColumnRenamed("col", "position")
     )

@@ -6,13 +6,12 @@ from datetime import date
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.models import analytics, mart, staging
 from tillhouse.models.star import Star
-from tillhouse.schemas import RAW_TABLES, SALES
+from tillhouse.schemas import RAW_LAYER, RAW_TABLES, SALES
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import RAW_LAYER, Warehouse, qualified
+from tillhouse.sources.warehouse import Warehouse, qualified
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_store")
 _STAR_MODELS = ("stg_sales_transaction", *DIMENSIONS)
@@ -56,11 +55,6 @@ class Table:
 
 Model = View | Table
 
-
-def _ordered_ranking(star: Star, _as_of: date | None) -> DataFrame:
-    return analytics.store_ranking(star).orderBy(F.asc_nulls_last("date"), "sales_rank_in_day")
-
-
 # Every model stands after those it reads.
 MODELS: dict[str, Model] = {
     model.name: model
@@ -75,7 +69,7 @@ MODELS: dict[str, Model] = {
         View("fact_sales", "mart", mart.SALES_FACT_VIEW, amount="gross_sales"),
         Table("customer_features", "analytics", analytics.customer_feature_table, amount="monetary"),
         View("daily_sales_kpi", "analytics", analytics.DAILY_KPI_VIEW, amount="total_sales"),
-        Table("daily_store_sales", "analytics", _ordered_ranking, amount="total_sales"),
+        Table("daily_store_sales", "analytics", lambda star, _: analytics.store_ranking(star), amount="total_sales"),
     )
 }
 

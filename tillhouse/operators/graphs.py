@@ -9,11 +9,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-_STEPS_PER_TABLE = 6
-_MAX_TABLES = 40
+_STEPS_PER_TABLE = 4
+_MAX_TABLES = 60
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         traced = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = traced.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return materialize(labels)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -57,37 +57,58 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
+def _rank_step(routes: DataFrame, state: DataFrame, damping: float, extrapolation: float) -> DataFrame:
+    """The ``score`` that a plain step makes of each node's ``guess``, and the next guess."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("weight") == 0, F.col(name)))
+
+    score = 1 - damping + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))
+    guess = extrapolation * score + (1 - extrapolation) * own("last_guess")
+    return (
+        lookup(routes, state, "node")
+        .groupBy("target")
+        .agg(own("strength"), guess, own("guess"), score)
+        .toDF("node", "strength", "guess", "last_guess", "score")
+    )
+
+
+def _has_settled(state: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether the last step proves every score to be within the relative ``tolerance`` of the solution.
+
+    A node's move may have two parts, each worth just under half the tolerance. One is the same for all
+    nodes, and spreads as the scores themselves do. The other is in proportion to the node's strength, which
+    a step leaves as it is. That part spares hubs from having to settle to the same digit as leaves.
+    """
+    least_per_strength = state.agg(F.min(F.col("last_guess") / F.col("strength"))).scalar()
+    allowed = tolerance / (2 + tolerance) * (1 - damping) * (1 + least_per_strength * F.col("strength"))
+    return state.where(F.abs(F.col("score") - F.col("last_guess")) > allowed).isEmpty()
+
+
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each ``node`` with its ``degree``, its summed link ``weight`` as ``strength``, and a ``score`` averaging 1.
 
-    Every score is within the relative ``tolerance`` of the exact solution: that is guaranteed once no plain
-    step would move a score by more than ``tolerance * (1 - damping)``. The walk on an undirected graph has
-    real eigenvalues, so Chebyshev extrapolation applies and gets there in under a third of the steps.
+    Weights must be above 0. Every score is within the relative ``tolerance`` of the exact solution. The walk
+    on an undirected graph has real eigenvalues, so Chebyshev extrapolation applies and gets there in under
+    a third of the steps.
     """
     edges = materialize(_both_ways(links).select(F.col("a").alias("node"), F.col("b").alias("target"), "weight"))
-    nodes = materialize(edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    nodes = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    by_strength = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
+    nodes = materialize(nodes.withColumns({"guess": by_strength, "last_guess": by_strength}))
     # A weightless loop hands each node its own state, so that a step reads the state before it only once.
     routes = edges.union(nodes.select("node", "node", F.lit(0)))
 
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("node") == F.col("target"), F.col(name)))
-
-    plain_step = 1 - damping + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))
-    state, folder = nodes.select("node", "strength", F.lit(1.0).alias("guess"), F.lit(1.0).alias("last_guess")), None
-    weights = _chebyshev_weights(damping)
+    # Every state has the rows of ``nodes``, whose size is known, unlike that of a state yet to be computed.
+    is_small = fits_broadcast(nodes)
+    state, folder, weights = nodes, None, _chebyshev_weights(damping)
     for _ in range(_MAX_TABLES):
         for weight in islice(weights, _STEPS_PER_TABLE):
-            guess = weight * plain_step + (1 - weight) * own("last_guess")
-            state = (
-                lookup(routes, state, "node")
-                .groupBy("target")
-                .agg(own("strength"), guess, own("guess"), plain_step)
-                .toDF("node", "strength", "guess", "last_guess", "score")
-            )
+            state = _rank_step(routes, F.broadcast(state) if is_small else state, damping, weight)
         outdated, folder = folder, scratch_folder(links.sparkSession, "scores")
         state = materialize(state, folder)
         if outdated:
             outdated.remove()
-        if state.where(F.abs(F.col("score") - F.col("last_guess")) > tolerance * (1 - damping)).isEmpty():
-            return nodes.join(state.select("node", "score"), "node")
+        if _has_settled(state, damping, tolerance):
+            return nodes.select("node", "degree", "strength").join(state.select("node", "score"), "node")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 
 def one_edit_links(rows: DataFrame) -> DataFrame:
@@ -14,13 +16,18 @@ def one_edit_links(rows: DataFrame) -> DataFrame:
     gap, all texts under one gap are near each other, and linking them to the smallest id among them
     connects them as all pairs would. A gap holds at most one text per letter, however hot the block.
     """
-    spellings = rows.groupBy("block", "text").agg(F.min("id").alias("first_id"))
+    spellings = materialize(rows.groupBy("block", "text").agg(F.min("id").alias("first_id")))
     same_text = lookup(rows, spellings, ["block", "text"]).select("id", "first_id")
 
     # Even slots are the gaps between code points, odd slots the code points themselves.
     slot, length = F.col("slot"), F.length("text")
     before, after = F.left("text", F.shiftright(slot, 1)), F.right("text", length - F.shiftright(slot + 1, 1))
-    gap = F.unhex(F.md5(F.concat_ws(":", F.length("block"), F.shiftright(slot, 1), "block", before, after)))
-    filed = spellings.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length))).select("first_id", gap.alias("gap"))
-    near_text = filed.select("first_id", F.min("first_id").over(Window.partitionBy("gap")))
+    # A gap is known by 128 bits, so that a long text is not shuffled once for each of its gaps.
+    gap = {f"gap_{seed}": F.xxhash64(F.lit(seed), "block", before, after) for seed in (1, 2)}
+    filed = (
+        spellings.repartition(shuffle_partitions(rows.sparkSession), "block", "text")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length)))
+        .withColumns(gap)
+    )
+    near_text = filed.select("first_id", F.min("first_id").over(Window.partitionBy(*gap)))
     return same_text.union(near_text).toDF("a", "b")

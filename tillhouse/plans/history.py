@@ -19,11 +19,20 @@ PRODUCT_HISTORY_TABLE = "mart.product_history"
 PAST_FEATURES_TABLE = "analytics.customer_features_backfill"
 
 
+def product_states(snapshots: DataFrame) -> DataFrame:
+    """Each product's ``state`` in each copy: its price and trimmed categories.
+
+    Of several rows in one copy, the greatest price counts, then the greatest categories.
+    """
+    state = F.struct("price", F.trim("category").alias("category"), F.trim("sub_category").alias("sub_category"))
+    known = snapshots.where(F.col(PRODUCT).isNotNull())
+    return known.groupBy(PRODUCT, "snapshot_date").agg(F.max(state).alias("state"))
+
+
 def product_versions(snapshots: DataFrame) -> DataFrame:
     """One row per run of consecutive copies in which a product has the same categories and price.
 
-    Of several rows in one copy, the greatest price counts, then the greatest categories. A version is
-    valid until the next copy after its last, so a product that vanishes and returns has a gap.
+    A version is valid until the next copy after its last, so a product that vanishes and returns has a gap.
     """
     # The copy dates are bounded by the calendar, so they fit in one row and are safe to broadcast.
     copy_dates = snapshots.select("snapshot_date").distinct().agg(F.sort_array(F.collect_list("snapshot_date")))
@@ -33,13 +42,7 @@ def product_versions(snapshots: DataFrame) -> DataFrame:
         .select(dates, F.posexplode(dates).alias("position", "snapshot_date"))
         .select("snapshot_date", F.get(dates, F.col("position") + 1).alias("next_copy"))
     )
-    state = F.struct("price", F.trim("category").alias("category"), F.trim("sub_category").alias("sub_category"))
-    states = (
-        snapshots.where(F.col(PRODUCT).isNotNull())
-        .groupBy(PRODUCT, "snapshot_date")
-        .agg(F.max(state).alias("state"))
-        .join(F.broadcast(next_copies), "snapshot_date")
-    )
+    states = product_states(snapshots).join(F.broadcast(next_copies), "snapshot_date")
     in_order = Window.partitionBy(PRODUCT).orderBy("snapshot_date")
     expected = F.lag(F.struct(F.col("next_copy").alias("snapshot_date"), "state")).over(in_order)
     versions = (

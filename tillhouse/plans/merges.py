@@ -1,17 +1,18 @@
 """Applying a file to stored rows by id, instead of reloading all history, and seeing what a reload changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest import datasets
+from tillhouse.ingest.datasets import CUSTOMERS, SALES, Dataset
 from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import evaluate_view
 from tillhouse.operators.joins import lookup, with_known_size
-from tillhouse.schemas import CUSTOMERS, CUSTOMERS_FILE, SALES_FILE
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import StoredTable, by_month
-from tillhouse.sources.tables import read_sales, read_table
+from tillhouse.sources.tables import read_table
 
 KEPT, INSERTED = "kept", "inserted"
 
@@ -21,12 +22,6 @@ def incoming_ids(incoming: DataFrame, key: str) -> DataFrame:
     return with_known_size(incoming.select(key).where(F.col(key).isNotNull()).distinct())
 
 
-def start_table(table: StoredTable, rows: DataFrame) -> None:
-    """Give a table that is to be merged into its first rows, unless it has some history already."""
-    if not table.exists():
-        table.replace(rows.withColumn("action", F.lit(KEPT)))
-
-
 def merge_by_id(table: StoredTable, incoming: DataFrame, key: str, known_action: str) -> DataFrame:
     """Replace all stored rows of each incoming id by its incoming rows, in one commit, and return the table.
 
@@ -85,35 +80,33 @@ def diff_by_id(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _merge_next_file(table: StoredTable, data_dir: str, dataset: Dataset, key: str, known_action: str) -> DataFrame:
+    """Merge a dataset's next file into ``table``, which starts as a copy of the raw table."""
+    spark = table.spark
+
+    def start_table() -> None:
+        if not table.exists():
+            table.replace(read_table(spark, data_dir, dataset.table).withColumn("action", F.lit(KEPT)))
+
+    incoming, _ = side_by_side(spark, [partial(sound_rows, spark, data_dir, dataset), start_table])
+    return merge_by_id(table, incoming, key, known_action)
+
+
 def customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the customer file into the stored customers, keeping those that it no longer lists."""
     table = StoredTable(spark, f"{location_or_scratch(spark, location)}/customers")
-    incoming, _ = side_by_side(
-        spark,
-        [
-            lambda: sound_rows(datasets.CUSTOMERS, read_table(spark, data_dir, CUSTOMERS_FILE)),
-            lambda: start_table(table, read_table(spark, data_dir, CUSTOMERS)),
-        ],
-    )
-    return merge_by_id(table, incoming, "customer_id", known_action="updated")
+    return _merge_next_file(table, data_dir, CUSTOMERS, "customer_id", known_action="updated")
 
 
 def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge new, late and corrected receipts into the stored sales. Lines have no key, so receipts go whole."""
     table = StoredTable(spark, f"{location_or_scratch(spark, location)}/sales", by_month("transaction_date"))
-    incoming, _ = side_by_side(
-        spark,
-        [
-            lambda: sound_rows(datasets.SALES, read_table(spark, data_dir, SALES_FILE)),
-            lambda: start_table(table, read_sales(spark, data_dir)),
-        ],
-    )
-    return merge_by_id(table, incoming, "transaction_id", known_action="replaced")
+    return _merge_next_file(table, data_dir, SALES, "transaction_id", known_action="replaced")
 
 
 def customer_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers that a full refresh adds to the dimension, removes from it or changes."""
-    old = read_table(spark, data_dir, CUSTOMERS)
-    new = sound_rows(datasets.CUSTOMERS, read_table(spark, data_dir, CUSTOMERS_FILE), otherwise=old)
-    before, after = (evaluate_view("dim_customer", {CUSTOMERS: rows}) for rows in (old, new))
+    old = read_table(spark, data_dir, CUSTOMERS.table)
+    new = sound_rows(spark, data_dir, CUSTOMERS, otherwise=old)
+    before, after = (evaluate_view("dim_customer", {CUSTOMERS.table: rows}) for rows in (old, new))
     return diff_by_id(before, after, "customer_id")

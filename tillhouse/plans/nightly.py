@@ -1,5 +1,6 @@
 """The whole night from one entry point: four file loads, the readiness gate and the model build."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -38,7 +39,12 @@ def load_step(warehouse: Warehouse, dataset: Dataset, input_dir: str, retries: i
 
 
 def run_night(
-    spark: SparkSession, input_dir: str, location: str, as_of: date | None = None, retries: int = 1
+    spark: SparkSession,
+    input_dir: str,
+    location: str,
+    as_of: date | None = None,
+    retries: int = 1,
+    datasets: Sequence[Dataset] = DATASETS,
 ) -> NightReport:
     """Load the four files in ``input_dir`` into the warehouse at ``location`` and rebuild its models.
 
@@ -46,5 +52,5 @@ def run_night(
     refused. Each step replaces its table whole, so a night that was stopped can be started again.
     """
     warehouse = Warehouse(spark, location)
-    loads = side_by_side(spark, [partial(load_step, warehouse, dataset, input_dir, retries) for dataset in DATASETS])
+    loads = side_by_side(spark, [partial(load_step, warehouse, dataset, input_dir, retries) for dataset in datasets])
     return NightReport(warehouse, loads + build_models(warehouse, as_of, retries))

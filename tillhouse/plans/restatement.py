@@ -1,21 +1,20 @@
 """Keeping a stored daily KPI table right after late and corrected sales, day by day."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest import datasets
+from tillhouse.ingest.datasets import SALES
 from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.merges import incoming_ids
-from tillhouse.schemas import SALES_FILE
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import StoredTable
-from tillhouse.sources.tables import read_table
 
 RECEIPT = "transaction_id"
 
@@ -54,12 +53,7 @@ def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
 def kpi_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bring the stored daily KPIs up to date with the sales file, restating only the days it touches."""
     table, star = StoredTable(spark, f"{location_or_scratch(spark, location)}/daily_kpi"), read_star(spark, data_dir)
-    incoming, _ = side_by_side(
-        spark,
-        [
-            lambda: sound_rows(datasets.SALES, read_table(spark, data_dir, SALES_FILE)),
-            lambda: start_kpi_table(table, star),
-        ],
-    )
+    steps = [partial(sound_rows, spark, data_dir, SALES), partial(start_kpi_table, table, star)]
+    incoming, _ = side_by_side(spark, steps)
     restate_days(table, star, incoming)
     return table.read()

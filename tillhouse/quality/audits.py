@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import line_amount, line_gross, money_sum, money_sum_or_zero
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import DIMENSION_KEYS, Star
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.tables import read_sales
 
 
@@ -62,26 +63,33 @@ def reconcile_days(star: Star) -> DataFrame:
 def find_conflicts(sales: DataFrame) -> DataFrame:
     """Receipts with equal lines, or with more than one date, customer or store.
 
-    Lines are reduced to distinct lines and then to distinct receipt heads before any grouping by the
-    receipt alone, so a receipt id of any size is spread over many tasks.
+    Lines are reduced to repeated lines and to distinct heads before any grouping by the receipt alone, so
+    a receipt id of any size is spread over many tasks. The three distinct counts, which copy every row,
+    are taken only for the few receipts that have a repeated line or a second head.
     """
-    head = ["transaction_id", "transaction_date", "customer_id", "store_id"]
-    heads = (
-        sales.where(F.col("transaction_id").isNotNull())
-        .groupBy(*head, "product_id", "quantity", "total_price")
-        .agg(F.count("*").alias("times"))
-        .groupBy(*head)
-        .agg(F.sum("times").alias("lines"), F.sum(F.col("times") - 1).alias("surplus"))
+    receipt, surplus = "transaction_id", F.col("surplus_lines")
+    lines = sales.where(F.col(receipt).isNotNull())
+    heads = lines.groupBy(receipt, "transaction_date", "customer_id", "store_id").agg(F.count("*").alias("lines"))
+    repeats = lines.groupBy(*lines.columns).agg((F.count("*") - 1).alias("surplus_lines")).where(surplus > 0)
+    suspects = (
+        repeats.select(receipt, surplus)
+        .union(heads.select(receipt, F.lit(0)))
+        .groupBy(receipt)
+        .agg(F.sum(surplus).alias("surplus_lines"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
     )
-    receipts = heads.groupBy("transaction_id").agg(
-        F.sum("lines").alias("line_count"),
-        F.sum("surplus").alias("surplus_lines"),
-        F.count_distinct("transaction_date").alias("date_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("store_id").alias("store_count"),
+    receipts = (
+        lookup(heads, suspects, receipt)
+        .groupBy(receipt)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.max(surplus).alias("surplus_lines"),
+            F.count_distinct("transaction_date").alias("date_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count_distinct("store_id").alias("store_count"),
+        )
     )
-    reused = F.greatest("date_count", "customer_count", "store_count") > 1
-    return receipts.where((F.col("surplus_lines") > 0) | reused)
+    return receipts.where((surplus > 0) | (F.greatest("date_count", "customer_count", "store_count") > 1))
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

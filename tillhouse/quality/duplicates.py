@@ -1,13 +1,19 @@
 """Finding the customers who signed up more than once."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.defaults import REPORT_DATE
+from tillhouse.functions.measures import line_gross, money_sum
+from tillhouse.models.analytics import buying_features, day_or_today
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.spelling import one_edit_links
 from tillhouse.schemas import CUSTOMERS
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import read_sales, read_table
 
 
 def _normalised(text: str) -> Column:
@@ -37,6 +43,32 @@ def group_duplicates(customers: DataFrame) -> DataFrame:
     )
 
 
+def combine_features(sales: DataFrame, groups: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Recency, frequency and spend of each group that has sales. Every line and every receipt counts once."""
+    receipts = (
+        sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "transaction_id")
+        .agg(money_sum(line_gross()).alias("spend"), F.max("transaction_date").alias("day"))
+    )
+    totals = (
+        lookup(receipts, groups, "customer_id")
+        .groupBy("master_id", "group_size")
+        .agg(
+            F.count_distinct("transaction_id").alias("frequency"),
+            money_sum("spend").alias("spend"),
+            F.max("day").alias("last_transaction_date"),
+            F.lit(1).alias("listed"),
+        )
+    )
+    return totals.select("master_id", "group_size", *buying_features(day_or_today(as_of)))
+
+
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that probably belong to one person, so that their features can be combined."""
     return group_duplicates(read_table(spark, data_dir, CUSTOMERS))
+
+
+def person_features(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+    """Compute recency, frequency and spend per person, over all the ids under which they signed up."""
+    groups = materialize(duplicate_customer_groups(spark, data_dir))
+    return combine_features(read_sales(spark, data_dir), groups, as_of)

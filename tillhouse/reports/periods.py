@@ -10,10 +10,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import growth, money_sum, money_sum_or_zero, month_of
+from tillhouse.functions.measures import TOTAL_MONEY, growth, money_sum, money_sum_or_zero, month_of
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import CUSTOMER, DIMENSION_KEYS, Star, fact_sales_sum
-from tillhouse.reports.lines import gross_lines, having
+from tillhouse.reports.lines import gross_lines, having, purchases
 from tillhouse.sources.tables import read_sales
 from tillhouse.sources.warehouse import Warehouse
 
@@ -108,6 +108,38 @@ def like_for_like_growth(sales: DataFrame) -> DataFrame:
     return months.where(F.col("comparable_stores") > 0)
 
 
+def bridge_months(sales: DataFrame) -> DataFrame:
+    """Per month that follows another with purchases: what leads from that one's purchases to its own.
+
+    For a product sold in both, the volume effect is its change in units at the earlier mean price, cut
+    to whole cents, and the price effect is the rest. Other products are gained or lost. So to the cent,
+    ``prior_sales + volume_effect + price_effect + gained_sales - lost_sales = current_sales``.
+    """
+    product_months = (
+        purchases(sales, "product_id", "transaction_date", "total_price")
+        .groupBy("product_id", month_of().alias("month"))
+        .agg(money_sum("amount").alias("sales"), F.sum("quantity").alias("units"))
+    )
+    prior_units = _at_age("units", 1)
+    cents = _at_age("sales", 1) * 100 * (_at_age("units", 0) - prior_units)
+    volume = ((cents - cents % prior_units) / prior_units / 100).cast(TOTAL_MONEY)
+    paired = (
+        _send_months_ahead(product_months, (0, 1))
+        .groupBy("product_id", "month")
+        .agg(_at_age("sales", 0).alias("current"), _at_age("sales", 1).alias("prior"), volume.alias("volume"))
+    )
+    current, prior = F.col("current"), F.col("prior")
+    months = paired.groupBy("month").agg(
+        money_sum(prior).alias("prior_sales"),
+        money_sum_or_zero("volume").alias("volume_effect"),
+        money_sum_or_zero(current - prior - F.col("volume")).alias("price_effect"),
+        money_sum_or_zero(F.when(prior.isNull(), current)).alias("gained_sales"),
+        money_sum_or_zero(F.when(current.isNull(), prior)).alias("lost_sales"),
+        money_sum(current).alias("current_sales"),
+    )
+    return having(months, "prior_sales", "current_sales")
+
+
 def monthly_sales_kpi(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace and return ``analytics.monthly_sales_kpi``, the KPIs and their growth per month."""
     return Warehouse(spark, location).replace_table(MONTHLY_KPI_TABLE, monthly_kpis(read_star(spark, data_dir)))
@@ -121,3 +153,8 @@ def rolling_sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure year-on-year growth apart from store openings and closures."""
     return like_for_like_growth(read_sales(spark, data_dir))
+
+
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in sales by units, by prices and by products that came or went."""
+    return bridge_months(read_sales(spark, data_dir))

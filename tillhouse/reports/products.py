@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import TOTAL_MONEY, money_sum, month_of, ratio
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_totals, times_listed
+from tillhouse.operators.asof import latest_known
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
+from tillhouse.plans.history import product_states
 from tillhouse.reports.lines import gross_lines, having, purchases
 from tillhouse.schemas import PRODUCT_SNAPSHOTS
 from tillhouse.sources.tables import read_sales, read_table
@@ -33,6 +35,28 @@ def sales_by_category(star: Star) -> DataFrame:
     return categories.withColumn("share_of_month", ratio("total_sales", month_sales))
 
 
+def sales_by_past_category(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Gross sales per month under the categories of each product's latest copy on the day of the sale.
+
+    Every line counts once. A product of which no copy was kept by then has null categories.
+    """
+    sold = (
+        gross_lines(sales, "transaction_date")
+        .groupBy(PRODUCT, F.col("transaction_date").alias("day"))
+        .agg(money_sum("amount").alias("sales"), F.sum("quantity").alias("units"))
+    )
+    states = product_states(snapshots).withColumnRenamed("snapshot_date", "day")
+    return (
+        latest_known(sold, states, PRODUCT, "day")
+        .groupBy(month_of("day").alias("month"), "state.category", "state.sub_category")
+        .agg(
+            money_sum("sales").alias("total_sales"),
+            F.sum("units").alias("total_qty"),
+            F.count_distinct(PRODUCT).alias("product_count"),
+        )
+    )
+
+
 def best_sellers(sales: DataFrame, places: int = 5) -> DataFrame:
     """The products with the highest sales per store and month; ties go to the smaller id.
 
@@ -70,11 +94,7 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 
 def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per product and month: what was paid, against the latest list price known on each day of sale.
-
-    Sales and prices are reduced to one row per product and day and put on one timeline, along which
-    the last price is carried forward. No line is ever paired with more than one price.
-    """
+    """Per product and month: what was paid, against the latest list price known on each day of sale."""
     sold = (
         purchases(sales, PRODUCT, "transaction_date", "total_price")
         .groupBy(PRODUCT, F.col("transaction_date").alias("day"))
@@ -85,14 +105,7 @@ def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(PRODUCT, F.col("snapshot_date").alias("day"))
         .agg(F.round(F.max("price"), 2).alias("price"))
     )
-    timeline = Window.partitionBy(PRODUCT).orderBy("day", F.asc_nulls_last("price"))
-    days = having(
-        sold.unionByName(listed, allowMissingColumns=True).withColumn(
-            "price", F.last("price", ignorenulls=True).over(timeline)
-        ),
-        "lines",
-    )
-    priced = F.col("price").isNotNull()
+    days, priced = latest_known(sold, listed, PRODUCT, "day"), F.col("price").isNotNull()
     months = days.groupBy(PRODUCT, month_of("day").alias("month")).agg(
         F.sum(F.when(priced, F.col("lines")).otherwise(0)).alias("priced_lines"),
         F.sum(F.when(~priced, F.col("lines")).otherwise(0)).alias("unpriced_lines"),
@@ -132,6 +145,11 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_category(read_star(spark, data_dir))
 
 
+def category_sales_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report monthly sales by the categories of the day, so that moving a product does not rewrite the past."""
+    return sales_by_past_category(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
+
+
 def top_products_per_store(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """List the best-selling products of each store and month."""
     return best_sellers(read_sales(spark, data_dir), places)

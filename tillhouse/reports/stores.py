@@ -41,12 +41,12 @@ def leading_stores(ranking: DataFrame, places: int = 3) -> DataFrame:
 def sales_by_place(star: Star) -> DataFrame:
     """Sales, units, receipts and customers by store, city, region and chain.
 
-    Lines are reduced to the distinct customers and receipts of each store before they are copied to
-    the four levels, and each of the two is counted on its own.
+    Lines are reduced to the distinct customers and receipts of each store. An id then has at most a row
+    per store, so its rows can be brought together, and their copies for the four levels are never shuffled.
     """
     places = star.listings(STORE, "store_region", "store_city")
-    customers = star.lines(CUSTOMER, PRODUCT).groupBy(STORE, CUSTOMER).agg(*fact_totals())
-    receipts = star.sales.select(STORE, "transaction_id").distinct()
+    customers = star.lines(CUSTOMER, PRODUCT).groupBy(STORE, CUSTOMER).agg(*fact_totals()).repartition(CUSTOMER)
+    receipts = star.sales.select(STORE, "transaction_id").distinct().repartition("transaction_id")
     totals = aggregate_levels(
         lookup(customers, places, STORE, "left"),
         GEOGRAPHY,

@@ -18,18 +18,13 @@ from pyspark.sql.types import (
 TEXT = StringType()
 AMOUNT = DecimalType(38, 10)
 
+RAW_LAYER = "raw"
 CUSTOMERS = "customers_raw"
 PRODUCTS = "products_raw"
 STORES = "stores_raw"
 SALES = "sales_transaction_raw"
 RAW_TABLES = (CUSTOMERS, PRODUCTS, STORES, SALES)
 
-# The next load's files, one text column per header name.
-CUSTOMERS_FILE = "customers_file"
-PRODUCTS_FILE = "products_file"
-STORES_FILE = "stores_file"
-SALES_FILE = "sales_file"
-
 DELIVERIES = "deliveries"
 DELIVERY_RECORDS = "delivery_records"
 PRODUCT_SNAPSHOTS = "product_snapshots"

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many expressions, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,9 +1,10 @@
-"""Input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""Input tables. A data folder has a Parquet file or folder ``<table>.parquet`` per table, or is a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tillhouse.schemas import SALES, SCHEMAS
+from tillhouse.schemas import RAW_LAYER, SALES, SCHEMAS
+from tillhouse.sources.files import Folder
+from tillhouse.sources.stored import WHOLE_TABLE, StoredTable
 
 
 def table_file(name: str) -> str:
@@ -11,17 +12,24 @@ def table_file(name: str) -> str:
     return f"{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table's rows, or None. In a warehouse they are those of its last accepted load."""
+    folder = Folder(spark, data_dir)
+    if folder.has(table_file(name)):
+        return f"{folder.path}/{table_file(name)}"
+    loaded = StoredTable(spark, f"{data_dir}/{RAW_LAYER}/{name}")
+    return loaded.folders()[WHOLE_TABLE] if loaded.exists() else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema. The cells of a file have none: their columns are its header."""
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}.")
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table_file(name)}")
+    return reader.parquet(path)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales, one row per line of a receipt."""
     return read_table(spark, data_dir, SALES)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with the given columns."""
-    return spark.range(0).to(schema.toNullable())

@@ -11,7 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.records import OPEN_FIELD, QUOTE, ends_inside_quotes, is_complete, split_record, unquote
+from tillhouse.functions.records import (
+    OPEN_FIELD,
+    QUOTE,
+    ends_inside_quotes,
+    is_complete,
+    is_regular,
+    split_record,
+    unquote,
+)
 from tillhouse.sources.scratch import materialize
 
 # A file up to this size is one task's work anyway, so it is cut into records in one piece.
@@ -86,8 +94,8 @@ def _cut_into_records(files: DataFrame) -> DataFrame:
 def _lines_to_records(files: DataFrame, header_text: str, width: int) -> DataFrame:
     """The records of large files, shuffling only the few lines that may be part of a longer record.
 
-    A line without quotes and with as many fields as the header is taken for a record of its own. In
-    the rare file where such a line turns up inside a quoted field, all lines are stitched instead.
+    A regular line with as many fields as the header is taken for a record of its own. In the rare
+    file where such a line turns up inside a quoted field, all lines are stitched instead.
     """
     lines = files.select(
         F.col("_metadata.file_path").alias("file"),
@@ -95,26 +103,22 @@ def _lines_to_records(files: DataFrame, header_text: str, width: int) -> DataFra
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
-    text = F.col("text")
-    plain = text.rlike(rf'\A[^\t"]*+(?:\t[^\t"]*+){{{width - 1}}}\z') & (_without_line_end(text) != header_text)
+    text = _without_line_end(F.col("text"))
+    stands_alone = is_regular(text, width) & (text != header_text)
 
-    # Of the plain lines only the first and last of each split are kept, as markers without text.
+    # Of the lines that stand alone only the first and last of each split are kept, as markers without text.
     outline = (
-        lines.withColumn("plain", plain)
-        .groupBy("file", "split", F.when(~F.col("plain"), F.struct("line", "text")).alias("kept"))
+        lines.groupBy("file", "split", F.when(~stands_alone, F.struct("line", "text")).alias("kept"))
         .agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
         .select("file", "split", F.explode("ends").alias("line"), "kept.text")
     )
-    numbered = _number_records(materialize(outline))
-    broken, hides_plain_lines = numbered.agg(
-        F.min(F.when(F.col("broken"), F.col("file"))), F.bool_or("hides_plain_lines")
-    ).first()
-    if broken:
-        raise FileRefused(BROKEN_QUOTING, f"a quoted field in {broken} is not closed properly")
-    if hides_plain_lines:
-        return _stitch(_number_records(materialize(lines)))
-    whole = files.select(F.col("value").alias("text")).where(plain)
-    return _stitch(numbered).union(whole.select(_without_line_end(text), F.lit(False)))
+    numbered = _number_records(outline)
+    if not numbered.where("hides_lines").isEmpty():
+        numbered, stands_alone = _number_records(lines), F.lit(False)
+    if broken := numbered.where("broken").select("file").first():
+        raise FileRefused(BROKEN_QUOTING, f"a quoted field in {broken.file} is not closed properly")
+    whole = files.select(F.col("value").alias("text")).where(stands_alone)
+    return _stitch(numbered).union(whole.select(text, F.lit(False)))
 
 
 def _accumulate_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -150,7 +154,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     text = F.coalesce(_without_line_end(F.col("text")), F.lit(""))
     lines = lines.withColumns({"opens": leaves_open(text), "stays": leaves_open(F.concat(F.lit(QUOTE), text))})
     lines = lines.withColumns({"if_closed": F.nvl("opens", F.lit(False)), "if_open": F.nvl("stays", F.lit(False))})
-    lines = _accumulate_quotes(lines, in_split)
+    lines = materialize(_accumulate_quotes(lines, in_split))
 
     splits = lines.groupBy("file", "split").agg(
         F.max_by("if_closed", "line").alias("if_closed"),
@@ -172,15 +176,16 @@ def _number_records(lines: DataFrame) -> DataFrame:
     was_open = F.coalesce(F.lag(is_open).over(in_split), starts_open)
     ended_before = F.count_if(~is_open).over(in_split) - (~is_open).cast("int")
     skips_lines = F.lead("line").over(in_split) > F.col("line") + 1
-    return lines.join(splits, ["file", "split"]).select(
+    numbered = lines.join(splits, ["file", "split"]).select(
         "file",
         "split",
         "line",
         "text",
         (F.col("records_before") + ended_before).alias("record"),
         (F.when(was_open, F.col("stays")).otherwise(F.col("opens")).isNull() | F.col("never_closed")).alias("broken"),
-        (is_open & (F.col("text").isNull() | skips_lines)).alias("hides_plain_lines"),
+        (is_open & (F.col("text").isNull() | skips_lines)).alias("hides_lines"),
     )
+    return materialize(numbered)
 
 
 def _stitch(numbered: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import RAW_TABLES, SCHEMAS
+from tillhouse.schemas import RAW_LAYER, RAW_TABLES, SCHEMAS
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import location_or_scratch
-from tillhouse.sources.stored import WHOLE_TABLE, Partitioning, StoredTable
-from tillhouse.sources.tables import no_rows, table_file
+from tillhouse.sources.stored import WHOLE_TABLE, Partitioning, StoredTable, no_rows
+from tillhouse.sources.tables import find_table
 
-RAW_LAYER = "raw"
 DEFAULT_LAYER = "marts"
 
 
@@ -52,14 +51,20 @@ class Warehouse:
 
         A table that the folder lacks is then missing from the layer as well.
         """
-        folder = Folder(self.spark, data_dir)
         for table in tables:
             name = qualified(RAW_LAYER, table)
-            if folder.has(table_file(table)):
-                self._point(name, SCHEMAS[table], f"{folder.path}/{table_file(table)}")
+            if path := find_table(self.spark, data_dir, table):
+                self._point(name, SCHEMAS[table], path)
             elif self._is_registered(name):
                 self.spark.sql(f"DROP TABLE {name}")
 
+    def attach_stored(self) -> None:
+        """Make the catalog point at the current rows of every table that is stored under the location."""
+        root = Folder(self.spark, self.location)
+        for name in (f"{layer}.{table}" for layer in root.names() for table in root.names(layer)):
+            if self.storage(name).exists():
+                self._point_at_storage(name)
+
     def ensure_table(self, name: str, schema: StructType) -> None:
         """Create the layer and an empty table, unless the catalog or the location already has one."""
         if self.has(name):
@@ -67,33 +72,20 @@ class Warehouse:
         storage = self.storage(name)
         if not storage.exists():
             storage.replace(no_rows(self.spark, schema))
-        self._point(name, schema, storage.folders()[WHOLE_TABLE])
+        self._point_at_storage(name)
 
     def replace_table(self, name: str, rows: DataFrame, check: Callable[[], None] | None = None) -> DataFrame:
         """Replace all rows and return the new ones. If the write or ``check`` fails, the old rows stay."""
-        storage = self.storage(name)
-        storage.replace(rows, check=check)
-        self._point(name, rows.schema, storage.folders()[WHOLE_TABLE])
+        self.storage(name).replace(rows, check=check)
+        self._point_at_storage(name)
         return self.table(name)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partitioning: Partitioning, labels: Iterable[str] | None = None
     ) -> DataFrame:
         """Replace some or all partitions and return the table, whose last column is the partition label."""
-        storage = self.storage(name, partitioning)
-        storage.replace(rows, labels)
-        column = partitioning.name
-        self._point(name, StructType(list(rows.schema)).add(column, "string"), storage.path, column)
-
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        known = {row[0].removeprefix(f"{column}=") for row in listed}
-        folders = storage.folders()
-        for label, path in folders.items():
-            spec = f"PARTITION ({column} = '{label}')"
-            change = f"{spec} SET LOCATION" if label in known else f"ADD {spec} LOCATION"
-            self.spark.sql(f"ALTER TABLE {name} {change} :path", args={"path": path})
-        for label in known - folders.keys():
-            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{label}')")
+        self.storage(name, partitioning).replace(rows, labels)
+        self._point_at_storage(name)
         return self.table(name)
 
     def replace_view(self, name: str, query: str) -> None:
@@ -103,8 +95,9 @@ class Warehouse:
 
     def _ensure_layer(self, name: str) -> None:
         layer = name.split(".")[0]
-        path = f"{self.location}/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", args={"path": path})
+        if not self.spark.catalog.databaseExists(layer):
+            path = f"{self.location}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", args={"path": path})
 
     def _is_registered(self, name: str) -> bool:
         if not self.has(name):
@@ -113,6 +106,25 @@ class Warehouse:
             raise ValueError(f"{name} exists but is no external table; replacing it could lose its rows.")
         return True
 
+    def _point_at_storage(self, name: str) -> None:
+        storage = self.storage(name)
+        commit = storage.last_commit()
+        schema, column = StructType.fromJson(commit.schema), commit.partitioned_by
+        folders = {label: f"{storage.path}/{folder}" for label, folder in commit.folders.items()}
+        if column is None:
+            self._point(name, schema, folders[WHOLE_TABLE])
+            return
+
+        self._point(name, schema.add(column, "string"), storage.path, column)
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        known = {row[0].removeprefix(f"{column}=") for row in listed}
+        for label, path in folders.items():
+            spec = f"PARTITION ({column} = '{label}')"
+            change = f"{spec} SET LOCATION" if label in known else f"ADD {spec} LOCATION"
+            self.spark.sql(f"ALTER TABLE {name} {change} :path", args={"path": path})
+        for label in known - folders.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{label}')")
+
     def _point(self, name: str, schema: StructType, path: str, partition_column: str | None = None) -> None:
         columns = _column_list(schema)
         if self._is_registered(name):

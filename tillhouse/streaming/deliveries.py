@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.ingest.datasets import CUSTOMERS, SALES, Dataset
-from tillhouse.ingest.deliveries import accepted_rows, accepted_sales, judge_files
+from tillhouse.ingest.datasets import CUSTOMERS, SALES
+from tillhouse.ingest.deliveries import accepted_rows, accepted_sales, judge_files, of_dataset
 from tillhouse.schemas import DELIVERIES, DELIVERY_RECORDS
 from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import Partitioning, StoredTable, by_hash
@@ -43,10 +43,6 @@ def customer_table(spark: SparkSession, location: str, buckets: int = 16) -> Sto
     return StoredTable(spark, f"{location}/live_customers", by_hash("customer_id", buckets), schema)
 
 
-def _of_dataset(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
-    return deliveries.where(F.col("dataset") == dataset.name)
-
-
 def _records_near(files: DataFrame, read_records: RecordSource) -> DataFrame:
     """The records in the batch's range of file ids, which lets the scan skip those of earlier batches."""
     low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
@@ -78,7 +74,7 @@ def keep_loading_sales(deliveries: DataFrame, read_records: RecordSource, locati
             entries = entries.fillna(0, ["rows_loaded", "unpriced_rows"])
             log.replace(entries.withColumn("batch_id", batch), own_partition)
 
-    return checkpointed(_of_dataset(deliveries, SALES), log.path).foreachBatch(load)
+    return checkpointed(of_dataset(deliveries, SALES), log.path).foreachBatch(load)
 
 
 def latest_customers(records: DataFrame) -> DataFrame:
@@ -98,7 +94,7 @@ def keep_customers(deliveries: DataFrame, read_records: RecordSource, table: Sto
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_customers(stored.unionByName(changes))
 
-    return upsert_into(_of_dataset(deliveries, CUSTOMERS), table, changes_of, merge)
+    return upsert_into(of_dataset(deliveries, CUSTOMERS), table, changes_of, merge)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordSource]:
