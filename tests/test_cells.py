@@ -10,7 +10,8 @@ from tillhouse.functions.cells import NULL_TOKENS, as_date, as_number, as_text,
 
 
 def meanings(spark, reading, cells):
-    return dict(frame(spark, [(cell,) for cell in cells], "cell string").select("cell", reading(F.col("cell"))).collect())
+    rows = frame(spark, [(cell,) for cell in cells], "cell string")
+    return dict(rows.select("cell", reading(F.col("cell"))).collect())
 
 
 def test_only_a_whole_null_token_is_null(spark):

@@ -110,6 +110,7 @@ def test_a_backfill_for_one_month_start_replaces_only_its_rows(spark, location,
     february, march, april = month_starts(date(2025, 2, 1), date(2025, 4, 1))
     customer_features_backfill(spark, data("first", STORED), february, april, location)
     features = customer_features_backfill(spark, data("next", STORED * 2), march, march, location)
-    assert_same_rows(features.select("as_of", "frequency", "monetary"), [(february, 1, 10), (march, 2, 40), (april, 2, 30)])
+    expected = [(february, 1, 10), (march, 2, 40), (april, 2, 30)]
+    assert_same_rows(features.select("as_of", "frequency", "monetary"), expected)
     with pytest.raises(ValueError):
         month_starts(date(2025, 2, 2), april)

@@ -21,9 +21,9 @@ def star(spark, sales, customers=(), products=(), stores=()):
 
 
 def test_staging_trims_spaces_only(spark):
-    raw = frame(spark, [(" 007", " Ana ", " féminin ", " Bandung\t ", None), ("8", None, "  ", "\u00a0X", None)], CUSTOMERS)
+    raw = [(" 007", " Ana ", " féminin ", " Bandung\t ", None), ("8", None, "  ", "\u00a0X", None)]
     expected = [(" 007", " Ana ", "FÉMININ", "Bandung\t", None), ("8", None, "", "\u00a0X", None)]
-    assert_same_rows(evaluate_view("dim_customer", {CUSTOMERS: raw}), expected)
+    assert_same_rows(evaluate_view("dim_customer", {CUSTOMERS: frame(spark, raw, CUSTOMERS)}), expected)
 
 
 @pytest.mark.parametrize(

@@ -70,7 +70,9 @@ def test_store_overlap_of_every_pair(spark, data_dir):
 
 
 def test_store_overlap_beyond_the_size_of_a_sketch(spark):
-    sales = many_sales(spark, 400_000, store_id="string(id div 100000)", customer_id="string(id - id div 100000 * 55000)")
+    sales = many_sales(
+        spark, 400_000, store_id="string(id div 100000)", customer_id="string(id - id div 100000 * 55000)"
+    )
     people = {str(store): set(range(store * 45_000, store * 45_000 + 100_000)) for store in range(4)}
     assert_overlaps_close(customers.estimate_store_overlaps(sales), people)
 

@@ -43,6 +43,17 @@ def test_a_write_may_read_the_rows_it_replaces_and_readers_keep_theirs(spark, tm
     assert [Path(path).name[:12] for path in table.superseded_folders()] == ["write-000001"]
 
 
+def test_only_own_writes_that_no_recent_commit_needs_are_expired(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), by_month("day")).replace(dated(spark, (FEBRUARY, 1)))
+    table = StoredTable(spark, str(tmp_path), by_month("day"))
+    table.replace(dated(spark, (JANUARY, 2), (FEBRUARY, 2)))
+    for value in (3, 4, 5):
+        table.replace(dated(spark, (FEBRUARY, value)), ["2025-02-01"])
+        table.expire_own_writes(commits_kept=2)
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("write-*")) == [1, 2, 4, 5]
+    assert_same_rows(table.read(), [(JANUARY, 2), (FEBRUARY, 5)])
+
+
 def test_of_two_writers_the_slower_one_fails(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileExistsError):

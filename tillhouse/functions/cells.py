@@ -44,7 +44,9 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 def as_text(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The cell as written, or null if all of it is a null token."""
-    return F.when(~cell.isin(*null_tokens), cell)
+    # Spark splits the tokens once, while planning. Passing each as a literal slows that down noticeably.
+    tokens = F.split(F.lit("\n".join(null_tokens)), "\n") if null_tokens else F.array()
+    return F.when(~F.array_contains(tokens, cell), cell)
 
 
 def as_number(cell: Column) -> Column:

@@ -7,10 +7,17 @@ from tillhouse.session import shuffle_partitions
 
 SEED = 17
 
+_MIN_ROWS_PER_TASK = 25_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to fit a model with. A fit makes many passes, so nearly empty tasks add up."""
+    return min(shuffle_partitions(rows.sparkSession), rows.count() // _MIN_ROWS_PER_TASK + 1)
+
 
 def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows arranged by their unique ``keys`` alone. Seeded algorithms draw by position, and so depend on it."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(tasks_for(rows), *keys).sortWithinPartitions(*keys)
 
 
 def fit_clusters(points: DataFrame, key: str, clusters: int, max_steps: int) -> KMeansModel:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import CUSTOMER_CUTOFF
-from tillhouse.learning.clusters import SEED, fit_clusters, in_fixed_order
+from tillhouse.learning.clusters import SEED, fit_clusters, in_fixed_order, tasks_for
 from tillhouse.models.star import CUSTOMER, PRODUCT
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.reports.lines import personal_purchases
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales
 
@@ -35,7 +35,7 @@ def taste_groups(history: DataFrame, groups: int) -> DataFrame:
 
     ALS takes only int ids, so ids are hashed. Customers whose hashes collide share a group, nothing more.
     """
-    blocks = shuffle_partitions(history.sparkSession)
+    blocks = tasks_for(history)
     signals = history.select(F.hash(CUSTOMER).alias("user"), F.hash(PRODUCT).alias("item"), F.lit(1.0).alias("rating"))
     als = ALS(implicitPrefs=True, rank=16, alpha=4.0, regParam=0.05, maxIter=5, seed=SEED).setNumBlocks(blocks)
     factors = als.fit(in_fixed_order(signals, "user", "item")).userFactors
@@ -67,14 +67,13 @@ def _positions_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataF
     """
     lengths = F.broadcast(lists.groupBy("group").agg(F.count("*").alias("length")))
     depth, start = F.col("owned") + count, F.col("start")
-    return (
+    stretches = (
         members.join(lengths, "group")
         .withColumn("group", F.when(F.col("length") >= depth, F.col("group")).otherwise(EVERYONE))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
-        .repartition(shuffle_partitions(members.sparkSession), CUSTOMER, start)
-        .select(CUSTOMER, "group", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))))
-        .withColumnRenamed("col", "position")
     )
+    positions = F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))
+    return spread(stretches, CUSTOMER, start).select(CUSTOMER, "group", F.explode(positions).alias("position"))
 
 
 def recommend(sales: DataFrame, cutoff: date, count: int = 10, groups: int = 48) -> DataFrame:

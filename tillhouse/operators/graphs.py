@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
+_LINKS_PER_PASS = 3
 _STEPS_PER_TABLE = 4
 _MAX_TABLES = 60
 
@@ -21,22 +22,30 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *links.drop("a", "b").columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: of all nodes within a few links of it, the first in a hashed order."""
+
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("order"), F.col(node).alias("node"))
+
+    firsts = edges.groupBy("a").agg(F.least(place("a"), F.min(place("b"))).alias("first"))
+    for _ in range(_LINKS_PER_PASS - 1):
+        told = lookup(edges, firsts, "a").select(F.explode(F.array("a", "b")).alias("a"), "first")
+        firsts = told.groupBy("a").agg(F.min("first").alias("first"))
+    return firsts.select("a", "first.node").toDF("node", "leader")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component`` label: some node of the same component.
 
-    In every pass a node joins whichever of itself and its neighbours comes first in a freshly hashed
-    order, and the graph is contracted (Boegeholz, Brand and Todor, ICDE 2020). That shrinks any graph by
-    a constant factor, so even a long chain takes only a logarithmic number of ever smaller passes.
+    In every pass a node joins whichever node near it comes first in a freshly hashed order, and the graph
+    is contracted (Boegeholz, Brand and Todor, ICDE 2020). That shrinks any graph by a constant factor, so
+    even a long chain takes only a logarithmic number of ever smaller passes.
     """
-
-    def shuffled(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(len(passes))).alias("order"), F.col(node).alias("node"))
-
     passes: list[DataFrame] = []
     edges = materialize(_both_ways(links.where(F.col("a") != F.col("b"))).distinct())
     while not edges.isEmpty():
-        first = F.least(shuffled("a"), F.min(shuffled("b")))
-        leaders = materialize(edges.groupBy("a").agg(first["node"]).toDF("node", "leader"))
+        leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in "ab":
             edges = lookup(edges.withColumnRenamed(end, "node"), leaders.toDF("node", end), "node").drop("node")

@@ -44,9 +44,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize
 
 
@@ -24,10 +24,7 @@ def one_edit_links(rows: DataFrame) -> DataFrame:
     before, after = F.left("text", F.shiftright(slot, 1)), F.right("text", length - F.shiftright(slot + 1, 1))
     # A gap is known by 128 bits, so that a long text is not shuffled once for each of its gaps.
     gap = {f"gap_{seed}": F.xxhash64(F.lit(seed), "block", before, after) for seed in (1, 2)}
-    filed = (
-        spellings.repartition(shuffle_partitions(rows.sparkSession), "block", "text")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length)))
-        .withColumns(gap)
-    )
+    slots = F.explode(F.sequence(F.lit(0), 2 * length))
+    filed = spread(spellings, "block", "text").withColumn("slot", slots).withColumns(gap)
     near_text = filed.select("first_id", F.min("first_id").over(Window.partitionBy(*gap)))
     return same_text.union(near_text).toDF("a", "b")

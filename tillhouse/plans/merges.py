@@ -10,16 +10,20 @@ from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import evaluate_view
 from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import location_or_scratch
+from tillhouse.sources.scratch import location_or_scratch, materialize
 from tillhouse.sources.stored import StoredTable, by_month
 from tillhouse.sources.tables import read_table
 
 KEPT, INSERTED = "kept", "inserted"
 
 
-def incoming_ids(incoming: DataFrame, key: str) -> DataFrame:
-    """The distinct ids that a file brings."""
-    return with_known_size(incoming.select(key).where(F.col(key).isNotNull()).distinct())
+def resent(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``stored`` whose id comes again, as a scratch table. Pass only the columns needed.
+
+    Most incoming ids are new. So these rows are few, and removing them seldom needs a shuffle.
+    """
+    ids = with_known_size(incoming.select(key).distinct())
+    return materialize(lookup(stored, ids, key, "left_semi").distinct())
 
 
 def merge_by_id(table: StoredTable, incoming: DataFrame, key: str, known_action: str) -> DataFrame:
@@ -31,14 +35,13 @@ def merge_by_id(table: StoredTable, incoming: DataFrame, key: str, known_action:
     """
     has_id = F.col(key).isNotNull()
     StoredTable(table.spark, f"{table.path}_without_id").replace(incoming.where(~has_id))
-    incoming, ids = incoming.where(has_id), incoming_ids(incoming, key)
+    incoming = incoming.where(has_id)
 
-    outgoing = lookup(table.read(), ids, key, "left_semi").drop("action")
-    touched = table.labels_of(outgoing.unionByName(incoming))
-    stored = table.read(touched)
-    known = lookup(stored, ids, key, "left_semi").select(key, F.lit(known_action).alias("action")).distinct()
+    outgoing = resent(table.read().select(key, table.label.alias("label")), incoming, key)
+    touched = table.touched_by(outgoing.select("label").union(incoming.select(table.label)))
+    known = outgoing.select(key, F.lit(known_action).alias("action")).distinct()
     arriving = lookup(incoming, known, key, "left").fillna({"action": INSERTED})
-    staying = lookup(stored, ids, key, "left_anti").withColumn("action", F.lit(KEPT))
+    staying = lookup(table.read(touched), known, key, "left_anti").withColumn("action", F.lit(KEPT))
     table.replace(staying.unionByName(arriving), touched)
 
     untouched = table.read(table.folders().keys() - touched).withColumn("action", F.lit(KEPT))

@@ -1,6 +1,8 @@
 """Keeping a stored daily KPI table right after late and corrected sales, day by day."""
 
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.merges import incoming_ids
+from tillhouse.plans.merges import resent
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import StoredTable
@@ -29,6 +31,13 @@ def start_kpi_table(table: StoredTable, star: Star) -> None:
         table.replace(_kpis(star, restated=False))
 
 
+def _is_among(name: str, days: Collection[date | None]) -> Column:
+    """Whether a date is one of ``days``, never null. As literals they let a scan skip the files of other days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    dated = F.col(name).isNotNull() & F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+    return (dated | F.col(name).isNull()) if None in days else dated
+
+
 def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
     """Recompute the days that merging ``incoming`` receipts into the star's sales adds to or takes from.
 
@@ -36,18 +45,16 @@ def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
     Those days are marked ``restated``, and lose their row if no line is left; all other rows stay as
     they are. Distinct counts cannot be corrected by a difference, so a day is recomputed from its lines.
     """
-    incoming, ids = incoming.where(F.col(RECEIPT).isNotNull()), incoming_ids(incoming, RECEIPT)
-    moving = lookup(star.sales, ids, RECEIPT, "left_semi").unionByName(incoming)
-    # At most one value per calendar day. As literals they let the scan skip the files of other days.
-    days = [day for (day,) in moving.select("transaction_date").distinct().collect()]
-
-    def is_touched(name: str) -> Column:
-        dated = F.col(name).isNotNull() & F.col(name).isin([day for day in days if day])
-        return dated | F.col(name).isNull() if None in days else dated
+    incoming = incoming.where(F.col(RECEIPT).isNotNull())
+    outgoing = resent(star.sales.select(RECEIPT, "transaction_date"), incoming, RECEIPT)
+    touched = outgoing.select("transaction_date").union(incoming.select("transaction_date"))
+    # At most one value per calendar day.
+    days = [day for (day,) in touched.distinct().collect()]
 
-    staying = lookup(star.sales.where(is_touched("transaction_date")), ids, RECEIPT, "left_anti")
+    of_those_days = star.sales.where(_is_among("transaction_date", days))
+    staying = lookup(of_those_days, outgoing.select(RECEIPT).distinct(), RECEIPT, "left_anti")
     fresh = _kpis(replace(star, sales=staying.unionByName(incoming)), restated=True)
-    table.replace(table.read().where(~is_touched("date")).unionByName(fresh))
+    table.replace(table.read().where(~_is_among("date", days)).unionByName(fresh))
 
 
 def kpi_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.functions.measures import line_amount, line_gross, money_sum, mon
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import DIMENSION_KEYS, Star
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales
 
 
@@ -69,7 +70,7 @@ def find_conflicts(sales: DataFrame) -> DataFrame:
     """
     receipt, surplus = "transaction_id", F.col("surplus_lines")
     lines = sales.where(F.col(receipt).isNotNull())
-    heads = lines.groupBy(receipt, "transaction_date", "customer_id", "store_id").agg(F.count("*").alias("lines"))
+    heads = materialize(lines.groupBy(receipt, "transaction_date", "customer_id", "store_id").count())
     repeats = lines.groupBy(*lines.columns).agg((F.count("*") - 1).alias("surplus_lines")).where(surplus > 0)
     suspects = (
         repeats.select(receipt, surplus)
@@ -82,7 +83,7 @@ def find_conflicts(sales: DataFrame) -> DataFrame:
         lookup(heads, suspects, receipt)
         .groupBy(receipt)
         .agg(
-            F.sum("lines").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.max(surplus).alias("surplus_lines"),
             F.count_distinct("transaction_date").alias("date_count"),
             F.count_distinct("customer_id").alias("customer_count"),

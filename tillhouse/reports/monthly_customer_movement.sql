@@ -1,6 +1,6 @@
 WITH customers AS (SELECT customer_id, list(DISTINCT month) AS months FROM $personal_purchases GROUP BY ALL),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(list_min(months)), max(list_max(months)), INTERVAL 1 MONTH)) AS DATE) AS month
+    SELECT unnest(generate_series(min(list_min(months)), max(list_max(months)), INTERVAL 1 MONTH))::DATE AS month
     FROM customers
 ), states AS (
     SELECT month, month IN months AS active, CAST(month - INTERVAL 1 MONTH AS DATE) IN months AS was_active,

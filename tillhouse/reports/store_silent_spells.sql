@@ -2,7 +2,8 @@ WITH active AS (
     SELECT DISTINCT store_id, transaction_date AS day
     FROM sales_transaction_raw WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
 ), calendar AS (
-    SELECT store_id, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM active), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT store_id,
+           CAST(unnest(generate_series(min(day), (SELECT max(day) FROM active), INTERVAL 1 DAY)) AS DATE) AS day
     FROM active GROUP BY store_id
 ), silent AS (
     SELECT *, day - CAST(row_number() OVER (PARTITION BY store_id ORDER BY day) AS INTEGER) AS spell

@@ -13,6 +13,7 @@ from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_totals, t
 from tillhouse.operators.joins import join_groups, lookup
 from tillhouse.operators.levels import aggregate_levels
 from tillhouse.reports.lines import gross_lines, having
+from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales
 
@@ -45,8 +46,8 @@ def sales_by_place(star: Star) -> DataFrame:
     per store, so its rows can be brought together, and their copies for the four levels are never shuffled.
     """
     places = star.listings(STORE, "store_region", "store_city")
-    customers = star.lines(CUSTOMER, PRODUCT).groupBy(STORE, CUSTOMER).agg(*fact_totals()).repartition(CUSTOMER)
-    receipts = star.sales.select(STORE, "transaction_id").distinct().repartition("transaction_id")
+    customers = spread(star.lines(CUSTOMER, PRODUCT).groupBy(STORE, CUSTOMER).agg(*fact_totals()), CUSTOMER)
+    receipts = spread(star.sales.select(STORE, "transaction_id").distinct(), "transaction_id")
     totals = aggregate_levels(
         lookup(customers, places, STORE, "left"),
         GEOGRAPHY,

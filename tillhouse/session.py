@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -41,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by ``keys`` over all those tasks, ahead of a step that multiplies the rows.
+
+    Left to itself, adaptive execution sizes tasks by the bytes they read, not by what they make of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

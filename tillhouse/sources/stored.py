@@ -2,8 +2,8 @@
 
 ``mode("overwrite")`` deletes the old rows before it has the new ones, so a failed job loses the
 table. Here every write goes to a new folder instead, and takes effect when a small commit file
-names that folder as current. Nothing that was committed is ever changed or deleted, so a write may
-read the rows it replaces and running queries finish on the rows they started with.
+names that folder as current. A write neither changes nor deletes what was committed, so it may read
+the rows it replaces, and running queries finish on the rows they started with.
 """
 
 import json
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, OwnFolder
 
 UNDATED = "undated"
 WHOLE_TABLE = ""
@@ -27,7 +27,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Puts each row in the folder ``<name>=<label>``. Labels must come from a small, bounded set."""
+    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file."""
 
     name: str
     label: Column
@@ -53,6 +53,11 @@ class Commit:
     folders: dict[str, str]
     batch_id: int | None
 
+    @property
+    def writes(self) -> set[str]:
+        """The folders of the writes that hold its rows."""
+        return {name.split("/")[0] for name in self.folders.values()}
+
 
 class StoredTable:
     """A table in the folder ``path``. It takes one writer at a time and any number of readers.
@@ -68,12 +73,17 @@ class StoredTable:
         self._schema = schema
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
+        self._own_writes: list[OwnFolder] = []
         self.path = self._folder.path
 
+    @property
+    def label(self) -> Column:
+        """The partition that a row belongs in."""
+        return self.partitioning.label if self.partitioning else F.lit(WHOLE_TABLE)
+
     def last_commit(self) -> Commit | None:
         """The table's current state, or None if nothing was ever written to it."""
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+        return next(iter(self._latest_commits(1)), None)
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -93,11 +103,11 @@ class StoredTable:
         paths = [f"{self.path}/{commit.folders[label]}" for label in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def labels_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in."""
+    def touched_by(self, labels: DataFrame) -> list[str]:
+        """The partitions to rewrite for rows with these labels. A table without partitions is rewritten whole."""
         if self.partitioning is None:
             return [WHOLE_TABLE]
-        return sorted(row[0] for row in rows.select(self.partitioning.label).distinct().collect())
+        return sorted(label for (label,) in labels.distinct().collect())
 
     def replace(
         self,
@@ -134,14 +144,25 @@ class StoredTable:
             raise
         commit = Commit(number, rows.schema.jsonValue(), partitioned_by, kept | written, batch_id)
         self._commits.create_text(f"{number:012d}.json", json.dumps(asdict(commit)))
+        self._own_writes.append(target)
+
+    def expire_own_writes(self, commits_kept: int) -> None:
+        """Remove what this object wrote and none of the latest commits needs. Earlier runs' writes stay."""
+        needed = set().union(*(commit.writes for commit in self._latest_commits(commits_kept)))
+        for write in [write for write in self._own_writes if write.name not in needed]:
+            write.remove()
+            self._own_writes.remove(write)
 
     def superseded_folders(self) -> list[str]:
         """Earlier writes of which no partition is current, for a retention policy to expire."""
         commit = self._current()
-        in_use = {name.split("/")[0] for name in commit.folders.values()}
-        writes = [name for name in self._folder.names() if name.startswith("write-") and name not in in_use]
+        writes = sorted({name for name in self._folder.names() if name.startswith("write-")} - commit.writes)
         return [f"{self.path}/{name}" for name in writes if int(name.split("-")[1]) <= commit.number]
 
+    def _latest_commits(self, count: int) -> list[Commit]:
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        return [Commit(**json.loads(self._commits.read_text(name))) for name in names[-count:]]
+
     def _current(self) -> Commit:
         if commit := self.last_commit():
             return commit

@@ -17,6 +17,8 @@ from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import table_file
 
 BATCH_BYTES = 64 * 1024**3
+# A query on a live table has this many batches' time to finish before the files it reads may go.
+BATCHES_KEPT = 20
 
 # No line is ever too late here, so state has no watermark to expire by. It must live on disk.
 STATE_ON_DISK = {
@@ -83,7 +85,8 @@ def upsert_into(
         with staged(table.spark, changes_of(batch)) as changes:
             last = table.last_commit()
             if last is None or last.batch_id != batch_id:
-                touched = table.labels_of(changes)
+                touched = table.touched_by(changes.select(table.label))
                 table.replace(merge(table.read(touched), changes), touched, batch_id=batch_id)
+                table.expire_own_writes(BATCHES_KEPT)
 
     return checkpointed(stream, table.path).outputMode("update").foreachBatch(apply)
