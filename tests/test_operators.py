@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, query
 from tillhouse.baskets.affinity import product_centrality
-from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
+from tillhouse.operators.cooccurrence import SMALL_BASKET, Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.graphs import connected_components, pagerank
 from tillhouse.operators.ordered import quantile, running_sums
-from tillhouse.operators.spelling import one_edit_links
+from tillhouse.operators.spelling import SHORT_TEXT, one_edit_links
 from tillhouse.operators.tiles import tiled_pairs
 from tillhouse.quality.duplicates import duplicate_customer_groups
 from tillhouse.session import overridden
-from tillhouse.sources.scratch import materialize
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -58,9 +57,9 @@ def random_baskets(seed, sizes):
     return [sorted(rng.sample(range(max(sizes)), size)) for size in sizes]
 
 
-def members_of(spark, baskets):
+def gathered(spark, baskets, limit=SMALL_BASKET):
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    return materialize(frame(spark, rows, "basket int, item int"))
+    return Baskets.from_lines(frame(spark, rows + rows[::7], "basket int, item int"), limit)
 
 
 @pytest.mark.parametrize("within", [[], ["shop"]])
@@ -95,14 +94,14 @@ def test_frequent_pairs_count_baskets_of_every_size(spark, min_shared, small_bas
     baskets = random_baskets(min_shared, [1, 2, 3, 4] * 15 + [5, 7, 7, 9, 9, 12, 15, 15, 20, 25])
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = [(*pair, shared) for pair, shared in counts.items() if shared >= min_shared]
-    assert_same_rows(frequent_pairs(members_of(spark, baskets), min_shared, small_basket), expected)
+    assert_same_rows(frequent_pairs(gathered(spark, baskets, small_basket), min_shared), expected)
 
 
 def test_giant_baskets_are_counted_without_being_paired(spark):
     # Pairing these would give twenty billion rows.
     giants = spark.range(400_000).select((F.col("id") % 4).alias("basket"), F.floor(F.col("id") / 4).alias("item"))
-    members = materialize(giants.union(frame(spark, [(9, 1), (9, 2), (9, -1)], "basket long, item long")))
-    assert_same_rows(frequent_pairs(members, 5), [(1, 2, 5)])
+    baskets = Baskets.from_lines(giants.union(frame(spark, [(9, 1), (9, 2), (9, -1)], "basket long, item long")))
+    assert_same_rows(frequent_pairs(baskets, 5), [(1, 2, 5)])
 
 
 def test_frequent_sets_of_every_size(spark):
@@ -110,7 +109,7 @@ def test_frequent_sets_of_every_size(spark):
     counts = Counter(held for items in baskets for size in range(2, 13) for held in combinations(items, size))
     expected = [(list(items), shared) for items, shared in counts.items() if shared >= 4]
     assert max(len(items) for items, _ in expected) == 6
-    assert_same_rows(frequent_sets(members_of(spark, baskets), 4), expected)
+    assert_same_rows(frequent_sets(gathered(spark, baskets, limit=6), 4), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
@@ -123,16 +122,26 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_of(links)))
 
 
-def test_one_edit_links_connect_what_all_comparisons_would(spark):
+@pytest.mark.parametrize("short_text", [3, 900, SHORT_TEXT])
+def test_one_edit_links_connect_what_all_comparisons_would(spark, short_text):
     rng = random.Random(4)
     texts = ["".join(rng.choices("ab:1\U0001f600", k=rng.randint(1, 6))) for _ in range(250)]
     texts += ["x" * 900, "x" * 450 + "y" + "x" * 450, "x" * 899 + "zz"] * 3
     rows = [(at, rng.choice(["a", "a:", "a:1"]), text) for at, text in enumerate(texts)]
     near = [(x[0], y[0]) for x, y in combinations(rows, 2) if x[1] == y[1] and one_edit_apart(x[2], y[2])]
-    links = one_edit_links(frame(spark, rows, "id int, block string, text string")).collect()
+    links = one_edit_links(frame(spark, rows, "id int, block string, text string"), short_text).collect()
     assert groups_of(links) == groups_of(near)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(6).choices("abcé", k=200_000))
+    near = [text, text[1:], text[:-1] + "x", text[:77_777] + "x" + text[77_777:]]
+    far = ["y" + text[1:-1] + "y", text[:150_000] + "zz" + text[150_002:]]
+    rows = [(at, "city", variant) for at, variant in enumerate(near + far)]
+    links = one_edit_links(frame(spark, rows, "id int, block string, text string")).collect()
+    assert groups_of(links) == {frozenset(range(len(near)))}
+
+
 def test_duplicate_customers_against_all_comparisons(spark, data_dir):
     def normalised(text):
         return re.sub("[ \t\r\n]+", " ", (text or "").lower()).strip(" ")

@@ -4,30 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
+from tillhouse.operators.cooccurrence import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.graphs import pagerank
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.lines import purchases
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales
 
 
-def basket_members(sales: DataFrame) -> DataFrame:
-    """A scratch table with one row per ``basket`` and ``item``."""
+def baskets_of(sales: DataFrame) -> Baskets:
+    """The baskets of all receipts."""
     lines = purchases(sales, "transaction_id", "product_id")
-    return materialize(lines.select("transaction_id", "product_id").distinct().toDF("basket", "item"))
-
-
-def _basket_count(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
+    return Baskets.from_lines(lines.select("transaction_id", "product_id").toDF("basket", "item"))
 
 
 def pair_affinities(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Support, confidence in both directions and lift of the product pairs that share enough baskets."""
-    members = basket_members(sales)
-    all_baskets = F.lit(float(_basket_count(members)))
-    counts = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "baskets_both")
+    baskets = baskets_of(sales)
+    all_baskets, counts = F.lit(float(baskets.count())), baskets.item_counts()
+    pairs = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "baskets_both")
     for side in "ab":
         pairs = lookup(pairs, counts.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     return pairs.withColumns(
@@ -42,9 +36,9 @@ def pair_affinities(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 def bundles(sales: DataFrame, one_in: int = 2000, min_baskets: int = 5) -> DataFrame:
     """All sets of two or more products that at least ``one_in`` so many baskets hold, and ``min_baskets``."""
-    members = basket_members(sales)
-    all_baskets = _basket_count(members)
-    return frequent_sets(members, max(min_baskets, -(-all_baskets // one_in))).select(
+    baskets = baskets_of(sales)
+    all_baskets = baskets.count()
+    return frequent_sets(baskets, max(min_baskets, -(-all_baskets // one_in))).select(
         F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("shared").alias("basket_count"),
@@ -54,7 +48,7 @@ def bundles(sales: DataFrame, one_in: int = 2000, min_baskets: int = 5) -> DataF
 
 def centralities(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     """PageRank of the products, linked by the number of baskets they share if that is ``min_baskets`` or more."""
-    links = frequent_pairs(basket_members(sales), min_baskets).withColumnRenamed("shared", "weight")
+    links = frequent_pairs(baskets_of(sales), min_baskets).withColumnRenamed("shared", "weight")
     return pagerank(links).toDF("product_id", "neighbours", "link_weight", "score")
 
 

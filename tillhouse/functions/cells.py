@@ -51,9 +51,9 @@ def as_text(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 def as_number(cell: Column) -> Column:
     """The cell's number to ten decimals, or null if it holds none that fits ``decimal(38,10)``."""
-    value = cell.try_cast(AMOUNT)
-    scientific = F.when(cell.rlike(_SCIENTIFIC_ZERO), F.lit(0).cast(AMOUNT)).otherwise(value)
-    return F.when(cell.rlike(_PLAIN_NUMBER), value).when(cell.rlike(_SCIENTIFIC_NUMBER), scientific)
+    scientific = F.when(cell.rlike(_SCIENTIFIC_ZERO), "0").otherwise(cell)
+    number = F.when(cell.rlike(_PLAIN_NUMBER), cell).when(cell.rlike(_SCIENTIFIC_NUMBER), scientific)
+    return number.try_cast(AMOUNT)
 
 
 def as_date(cell: Column, date_format: str | None = None) -> Column:

@@ -9,10 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import as_text
-from tillhouse.functions.records import split_record, unquote
+from tillhouse.functions.records import split_record
 from tillhouse.ingest.datasets import DATASETS, SALES, Dataset
-from tillhouse.ingest.typed import BAD_DATE, BAD_QUANTITY, DATE_COLUMNS, type_cells
+from tillhouse.ingest.typed import BAD_DATE, BAD_QUANTITY, DATE_COLUMNS, blank_tokens, name_fields, type_cells
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DELIVERIES, DELIVERY_RECORDS
 from tillhouse.sources.scratch import materialize
@@ -26,7 +25,8 @@ REFUSED_FILES_TABLE = "quarantine.refused_sales_files"
 DELIVERED_SALES_TABLE = "raw.delivered_sales"
 
 # What Python's str.strip removes, so that a header means the same here as in a nightly file.
-_OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+_SPACE = r"[\s\x1c-\x1f&&[^\t]]"
+_AROUND_NAMES = rf"(?U)(?={_SPACE})(?:(?<![^\t]){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?![^\t]))"
 
 
 def of_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
@@ -43,8 +43,8 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     """Add each file's header ``names``, ``missing_columns``, ``price_source`` and header ``verdict``."""
     dataset, names = F.col("dataset"), F.col("names")
     lenient = dataset.isin([d.name for d in DATASETS if d.lenient])
-    written = F.coalesce(F.split("header_text", "\t"), F.array())
-    tidied = F.transform(written, lambda name: F.lower(F.regexp_replace(name, _OUTER_SPACE, "")))
+    written = F.col("header_text")
+    header = F.when(lenient, F.lower(F.regexp_replace(written, _AROUND_NAMES, ""))).otherwise(written)
 
     missing = F.array_except(_per_dataset(lambda d: d.required), names)
     price_sources = _per_dataset(lambda d: d.price_sources)
@@ -58,7 +58,7 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        deliveries.withColumn("names", F.when(lenient, tidied).otherwise(written))
+        deliveries.withColumn("names", F.coalesce(F.split(header, "\t"), F.array()))
         .withColumns({"missing_columns": F.array_join(missing, ","), "price_source": price_source})
         .withColumn("verdict", verdict)
     )
@@ -81,9 +81,9 @@ def _parse_records(files: DataFrame, records: DataFrame, columns: Sequence[str])
     )
     text = F.col("record_text")
     split = lookup(records.where(text != ""), layouts, "file_id").withColumn("fields", split_record(text))
-    cells = {name: as_text(unquote(F.get("fields", F.col(f"{name}_at")))) for name in columns}
-    fault = shape_fault(text, F.col("fields"), F.col("width"))
-    return type_cells(split.withColumns({**cells, "fault": fault}), F.col("priced_by_unit"))
+    split = split.withColumn("fault", shape_fault(text, F.col("fields"), F.col("width")))
+    cells = name_fields(split, {name: F.col(f"{name}_at") for name in columns})
+    return type_cells(blank_tokens(cells, columns), F.col("priced_by_unit"))
 
 
 def _check_records(files: DataFrame, records: DataFrame) -> DataFrame:

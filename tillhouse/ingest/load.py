@@ -7,13 +7,11 @@ switched to that folder only if no row had a fault.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import as_text
-from tillhouse.functions.records import unquote
 from tillhouse.ingest.datasets import Dataset
-from tillhouse.ingest.typed import total_overflows, type_cells
+from tillhouse.ingest.typed import blank_tokens, name_fields, total_overflows, type_cells
 from tillhouse.schemas import RAW_LAYER, TEXT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import no_rows
@@ -26,8 +24,9 @@ log = logging.getLogger(__name__)
 _EXAMPLE_LENGTH = 300
 
 
-def _no_text() -> Column:
-    return F.lit(None).cast(TEXT)
+def _positions(dataset: Dataset, columns: list[str]) -> dict[str, int]:
+    """Where each column that is read first stands in the header, or -1."""
+    return {name: columns.index(name) if name in columns else -1 for name in dataset.columns_read}
 
 
 @dataclass(frozen=True)
@@ -43,15 +42,13 @@ class LoadReport:
 class ParsedFile:
     """A file's typed ``rows``, which are counted and checked during the first job that writes them."""
 
-    def __init__(self, dataset: Dataset, columns: list[str], records: DataFrame, cells: list[Column]):
+    def __init__(self, dataset: Dataset, columns: list[str], records: DataFrame):
+        """``records`` have their ``text``, any ``fault`` of form, and a cell for each column that is read."""
         self.dataset, self.columns = dataset, columns
-        texts = {
-            name: as_text(cells[columns.index(name)], dataset.null_tokens) if name in columns else _no_text()
-            for name in dataset.columns_read
-        }
+        texts = blank_tokens(records, dataset.columns_read, dataset.null_tokens)
         fault = F.col("fault")
         priced_by_unit = F.lit("total_price" not in columns)
-        rows = type_cells(records.withColumns(texts), priced_by_unit, dataset.date_format)
+        rows = type_cells(texts, priced_by_unit, dataset.date_format)
         if dataset.price_sources:
             rows = rows.withColumn("fault", F.coalesce(fault, F.when(total_overflows(), "total_overflow")))
         example = F.when(fault.isNotNull(), F.struct(fault, F.left("text", F.lit(_EXAMPLE_LENGTH))))
@@ -68,16 +65,17 @@ class ParsedFile:
     def from_path(cls, spark: SparkSession, dataset: Dataset, path: str) -> "ParsedFile":
         """Open a tab-separated file. Raises :class:`FileRefused` if it is missing or its header is bad."""
         file = read_tsv(spark, path)
-        cells = [unquote(F.get("fields", at)) for at in range(len(file.header))]
-        return cls(dataset, dataset.check_header(file.header), file.records, cells)
+        columns = dataset.check_header(file.header)
+        return cls(dataset, columns, name_fields(file.records, _positions(dataset, columns)))
 
     @classmethod
     def from_cells(cls, dataset: Dataset, cells: DataFrame) -> "ParsedFile":
         """Take a file that is already split: one text column per header name."""
         columns = dataset.check_header(cells.columns)
         names = [f"cell_{at}" for at in range(len(columns))]
-        records = cells.toDF(*names).withColumns({"text": F.concat_ws("\t", *names), "fault": _no_text()})
-        return cls(dataset, columns, records, [F.col(name) for name in names])
+        records = cells.toDF(*names).withColumns({"text": F.concat_ws("\t", *names), "fault": F.lit(None).cast(TEXT)})
+        named = {name: F.get(F.array(*names), at) for name, at in _positions(dataset, columns).items()}
+        return cls(dataset, columns, records.withColumns(named))
 
     def refuse_if_faulty(self) -> None:
         """Once the rows are written: raise :class:`FileRefused` if any of them had a fault."""

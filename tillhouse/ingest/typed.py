@@ -1,9 +1,16 @@
-"""Turning the text cells of a record into typed columns, the same way for every kind of load."""
+"""Turning the fields of a record into typed columns, the same way for every kind of load.
+
+Each step is a projection of its own. Nested in one expression, a field would be fetched and unquoted
+again wherever a later step mentions it.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import as_date, as_number, as_whole, line_total
+from tillhouse.functions.cells import NULL_TOKENS, as_date, as_number, as_text, as_whole, line_total
+from tillhouse.functions.records import unquote
 
 DATE_COLUMNS = ("signup_date", "transaction_date")
 NUMBER_COLUMNS = ("price", "quantity", "unit_price", "total_price")
@@ -12,6 +19,17 @@ BAD_DATE = "bad_date"
 BAD_QUANTITY = "bad_quantity"
 
 
+def name_fields(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:
+    """Add the unquoted text at each position of ``fields`` as a column; null where a record has no such field."""
+    quoted = records.withColumns({name: F.get("fields", at) for name, at in positions.items()})
+    return quoted.withColumns({name: unquote(F.col(name)) for name in positions}).drop("fields")
+
+
+def blank_tokens(records: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Turn the null tokens in some text columns into nulls."""
+    return records.withColumns({name: as_text(F.col(name), null_tokens) for name in columns})
+
+
 def type_cells(records: DataFrame, priced_by_unit: Column, date_format: str | None = None) -> DataFrame:
     """Type the date and number columns that ``records`` has, and fill in ``fault`` where it is still null.
 

@@ -34,6 +34,11 @@ def _log_unit_price() -> Column:
     return F.log(F.when(F.col("amount") == 0, 0.01).otherwise(F.abs("amount"))) - _log_units()
 
 
+def _thousandths(value: Column) -> Column:
+    """To three decimals, without the detour over text that ``F.round`` takes for a double."""
+    return F.rint(value * 1000) / 1000
+
+
 def _deviations(excess: Column, spread: Column | str, min_spread: float) -> Column:
     return excess / F.greatest(spread, F.lit(min_spread))
 
@@ -112,9 +117,9 @@ def score_receipts(sales: DataFrame, products: DataFrame) -> DataFrame:
         "customer_value": _larger_than_others(customer),
         "returns": F.when(F.col("refunded") > 0, surplus_refunds),
     }
-    signals = {f"{name}_signal": F.round(F.greatest(name, F.lit(0.0)), 3) for name in SIGNALS}
+    signals = {f"{name}_signal": _thousandths(F.greatest(name, F.lit(0.0))) for name in SIGNALS}
     strongest = F.greatest(*(F.struct(F.col(f"{name}_signal").alias("value"), F.lit(name)) for name in SIGNALS))
-    score = F.round(F.sqrt(sum(F.col(name) * F.col(name) for name in signals)), 3)
+    score = _thousandths(F.sqrt(sum(F.col(name) * F.col(name) for name in signals)))
     return (
         compared.withColumns(raw)
         .withColumns(signals)

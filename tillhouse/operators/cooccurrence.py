@@ -1,8 +1,6 @@
-"""Exact counts of the items that often share a basket, whatever the size of the baskets.
-
-``members`` is always a stored table with one row per distinct ``basket`` and ``item``.
-"""
+"""Exact counts of the items that often share a basket, whatever the size of the baskets."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -12,32 +10,75 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.tiles import tiled_pairs
 from tillhouse.sources.scratch import materialize
 
-SMALL_BASKET = 64
+SMALL_BASKET = 256
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets of distinct items as scratch tables, in the form that suits their size.
+
+    ``small`` has a row per ``basket``, with no more than ``limit`` sorted ``items``. Any other basket is never
+    put together: ``large`` has a row per ``basket`` and ``item``, and is None if there is no such basket.
+    """
+
+    small: DataFrame
+    large: DataFrame | None
+    limit: int
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, limit: int = SMALL_BASKET) -> "Baskets":
+        """Gather rows of ``basket`` and ``item``, which may repeat. A basket's lines are counted first."""
+        long = materialize(lines.groupBy("basket").count().where(F.col("count") > limit))
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        small = materialize(lookup(lines, long, "basket", "left_anti").groupBy("basket").agg(items))
+        large = None if long.isEmpty() else materialize(lookup(lines, long, "basket", "left_semi").distinct())
+        return cls(small, large, limit)
 
+    def members(self) -> DataFrame:
+        """One row per ``basket`` and ``item``."""
+        of_small = self.small.select("basket", F.explode("items").alias("item"))
+        return of_small if self.large is None else of_small.unionByName(self.large)
 
-def frequent_pairs(members: DataFrame, min_shared: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+    def item_counts(self) -> DataFrame:
+        """The number of ``baskets`` that hold each ``item``."""
+        return self.members().groupBy("item").agg(F.count("*").alias("baskets"))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.small.count() + (0 if self.large is None else self.large.select("basket").distinct().count())
+
+
+def _count_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """The items ``a`` < ``b`` that have at least ``min_shared`` baskets in common, with that number as ``shared``.
 
-    A small basket gives a bounded number of pairs per row. Large ones go through a prefix filter
-    (Chaudhuri, Ganti and Kaushik, ICDE 2006): each item defers its ``min_shared - 1`` largest baskets.
-    A frequent pair has more baskets than that, so it still meets in the smallest one. The deferred
-    baskets are then only probed for the pairs found that way, and a giant basket gives no pairs at all.
+    A small basket gives a bounded number of pairs. Large ones go through a prefix filter (Chaudhuri,
+    Ganti and Kaushik, ICDE 2006): each item defers its ``min_shared - 1`` largest baskets. A frequent
+    pair has more baskets than that, so it still meets in the smallest one. The deferred baskets are
+    then only probed for the pairs found that way, and a giant basket gives no pairs at all.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(members, materialize(sizes.where(F.col("size") > small_basket)), "basket", "left")
-    in_large = sized.where(F.col("size").isNotNull())
+    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+    firsts = baskets.small.select("items", F.posexplode("items").alias("position", "a"))
+    meetings = firsts.select("a", F.explode(later_items).alias("b"))
+    if baskets.large is None:
+        return _count_pairs(meetings).where(F.col("shared") >= min_shared)
+
+    sized = lookup(baskets.large, baskets.large.groupBy("basket").agg(F.count("*").alias("size")), "basket")
     largest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     deferred = materialize(
-        in_large.withColumn("rank", largest_first).where(F.col("rank") < min_shared).select("basket", "item")
+        sized.withColumn("rank", largest_first).where(F.col("rank") < min_shared).select("basket", "item")
     )
+    blocks = F.ceil(F.col("size") / baskets.limit).cast("int")
+    tiled = tiled_pairs(lookup(sized, deferred, ["basket", "item"], "left_anti"), "item", blocks, within=["basket"])
+    met = _count_pairs(meetings.union(tiled.select("a.item", "b.item")))
+    return _add_deferred(met, deferred, baskets.large, min_shared).where(F.col("shared") >= min_shared)
 
-    blocks = F.coalesce(F.ceil(F.col("size") / small_basket).cast("int"), F.lit(1))
-    met = (
-        tiled_pairs(lookup(sized, deferred, ["basket", "item"], "left_anti"), "item", blocks, within=["basket"])
-        .groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-        .agg(F.count("*").alias("shared"))
-    )
 
+def _add_deferred(met: DataFrame, deferred: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
+    """Complete the counts of the pairs that can still reach ``min_shared``."""
     # The baskets that a pair has yet to count were all deferred by the same one of its two items.
     deferrals = deferred.groupBy("item").count()
     for side in "ab":
@@ -46,25 +87,24 @@ def frequent_pairs(members: DataFrame, min_shared: int, small_basket: int = SMAL
     candidates = materialize(met.where(can_reach).select("a", "b", "shared"))
 
     def probes(side: str, other: str) -> DataFrame:
-        baskets = lookup(candidates, deferred.withColumnRenamed("item", side), side)
-        return baskets.select("a", "b", "basket", F.col(other).alias("item"))
+        to_probe = lookup(candidates, deferred.withColumnRenamed("item", side), side)
+        return to_probe.select("a", "b", "basket", F.col(other).alias("item"))
 
-    found = lookup(probes("a", "b").union(probes("b", "a")), in_large, ["basket", "item"], "left_semi")
+    found = lookup(probes("a", "b").union(probes("b", "a")), members, ["basket", "item"], "left_semi")
     late = found.select("a", "b", "basket").distinct().select("a", "b", F.lit(1))
-    counted = candidates.union(late).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return counted.where(F.col("shared") >= min_shared)
+    return candidates.union(late).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def frequent_sets(members: DataFrame, min_shared: int) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_shared: int) -> DataFrame:
     """All sorted sets of two or more ``items`` that at least ``min_shared`` baskets hold, with that ``shared`` count.
 
     Sets grow by one item per pass (Agrawal and Srikant, VLDB 1994). A set is looked for only if all its
     subsets are frequent, and only in the baskets known to hold all but its last item. Items are added
-    from the rarest to the most common, which keeps those baskets few. No basket is ever collected.
+    from the rarest to the most common, which keeps those baskets few.
     """
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    common = materialize(counts.where(F.col("baskets") >= min_shared))
-    pairs = frequent_pairs(lookup(members, common, "item", "left_semi"), min_shared)
+    common = materialize(baskets.item_counts().where(F.col("baskets") >= min_shared))
+    baskets = Baskets.from_lines(lookup(baskets.members(), common, "item", "left_semi"), baskets.limit)
+    pairs, members = frequent_pairs(baskets, min_shared), baskets.members()
     for side in "ab":
         pairs = lookup(pairs, common.toDF(side, f"baskets_{side}"), side)
     rarer_first = F.when(F.col("baskets_a") <= F.col("baskets_b"), F.array("a", "b")).otherwise(F.array("b", "a"))

@@ -1,14 +1,18 @@
 """Linking texts that are at most one edit apart, without comparing any two of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize
 
+# Filing a text under all its gaps takes time quadratic in its length, so longer ones are narrowed down first.
+SHORT_TEXT = 1000
+_PIECES = 16
 
-def one_edit_links(rows: DataFrame) -> DataFrame:
+
+def one_edit_links(rows: DataFrame, short_text: int = SHORT_TEXT) -> DataFrame:
     """Links ``a``, ``b`` between ids that connect exactly the rows with equal ``block`` and near ``text``.
 
     Two texts are near if they are equal or differ by inserting, deleting or replacing one code point. Then
@@ -21,10 +25,39 @@ def one_edit_links(rows: DataFrame) -> DataFrame:
 
     # Even slots are the gaps between code points, odd slots the code points themselves.
     slot, length = F.col("slot"), F.length("text")
-    before, after = F.left("text", F.shiftright(slot, 1)), F.right("text", length - F.shiftright(slot + 1, 1))
-    # A gap is known by 128 bits, so that a long text is not shuffled once for each of its gaps.
-    gap = {f"gap_{seed}": F.xxhash64(F.lit(seed), "block", before, after) for seed in (1, 2)}
-    slots = F.explode(F.sequence(F.lit(0), 2 * length))
-    filed = spread(spellings, "block", "text").withColumn("slot", slots).withColumns(gap)
-    near_text = filed.select("first_id", F.min("first_id").over(Window.partitionBy(*gap)))
-    return same_text.union(near_text).toDF("a", "b")
+    gap = _surroundings(F.shiftright(slot, 1), length - F.shiftright(slot + 1, 1))
+    short = spread(spellings.where(length <= short_text), "block", "text")
+    filed = short.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * length))).withColumns(gap)
+    links = same_text.union(filed.select("first_id", F.min("first_id").over(Window.partitionBy(*gap))))
+
+    if not spellings.where(length > short_text).isEmpty():
+        links = links.union(one_edit_links(_differing_pieces(spellings.where(length >= short_text)), short_text))
+    return links.toDF("a", "b")
+
+
+def _surroundings(before: Column, after: Column) -> dict[str, Column]:
+    """128 bits that stand for a text's block and so many of its first and last code points."""
+    parts = F.col("block"), F.left("text", before), F.right("text", after)
+    return {f"around_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}
+
+
+def _differing_pieces(spellings: DataFrame) -> DataFrame:
+    """The same task on far shorter texts: the pieces of ``spellings`` around which another text is the same.
+
+    A text is cut both as its own length and as one more would be, so that the cuts of two near texts agree.
+    """
+    length, span, piece = F.length("text"), F.col("span"), F.col("piece")
+    size = F.ceil(span / _PIECES).cast("int")
+    before, after = piece * size, F.greatest(span - (piece + 1) * size, F.lit(0))
+    pieces = materialize(
+        spellings.withColumn("span", F.explode(F.array(length, length + 1)))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(_PIECES - 1))))
+        .where(before < span)
+        .select(
+            F.col("first_id").alias("id"),
+            F.concat_ws(":", *_surroundings(before, after).values()).alias("block"),
+            F.substring("text", before + 1, length - before - after).alias("text"),
+        )
+    )
+    shared_blocks = pieces.groupBy("block").count().where(F.col("count") > 1)
+    return lookup(pieces, shared_blocks, "block", "left_semi")

@@ -11,7 +11,7 @@ from tillhouse.models.registry import evaluate_view
 from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import location_or_scratch, materialize
-from tillhouse.sources.stored import StoredTable, by_month
+from tillhouse.sources.stored import StoredTable, by_sales_month
 from tillhouse.sources.tables import read_table
 
 KEPT, INSERTED = "kept", "inserted"
@@ -103,7 +103,7 @@ def customer_upsert(spark: SparkSession, data_dir: str, location: str | None = N
 
 def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge new, late and corrected receipts into the stored sales. Lines have no key, so receipts go whole."""
-    table = StoredTable(spark, f"{location_or_scratch(spark, location)}/sales", by_month("transaction_date"))
+    table = StoredTable(spark, f"{location_or_scratch(spark, location)}/sales", by_sales_month())
     return _merge_next_file(table, data_dir, SALES, "transaction_id", known_action="replaced")
 
 

@@ -10,7 +10,7 @@ from tillhouse.defaults import LAST_CLOSED_MONTH
 from tillhouse.functions.measures import money_sum, month_of
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
-from tillhouse.sources.stored import UNDATED, by_month
+from tillhouse.sources.stored import UNDATED, by_sales_month
 from tillhouse.sources.warehouse import Warehouse
 
 MONTHLY_FACT_TABLE = "mart.fact_sales_by_month"
@@ -18,7 +18,7 @@ MONTHLY_FACT_TABLE = "mart.fact_sales_by_month"
 
 def _store(warehouse: Warehouse, star: Star, labels: list[str] | None) -> DataFrame:
     fact = view_of_star("fact_sales", star)
-    return warehouse.replace_partitions(MONTHLY_FACT_TABLE, fact, by_month("transaction_date"), labels)
+    return warehouse.replace_partitions(MONTHLY_FACT_TABLE, fact, by_sales_month(), labels)
 
 
 def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum, ratio
+from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.operators.ordered import quantile, running_sums
 from tillhouse.reports.lines import having, purchases
 from tillhouse.sources.tables import read_sales
@@ -39,22 +40,23 @@ def order_value_spread(sales: DataFrame) -> DataFrame:
 def match_returns(sales: DataFrame) -> DataFrame:
     """Set each day's returns of a product against that customer's latest purchase day of it.
 
-    The window runs over one row per day of one customer and product, so it is never longer than the calendar.
+    Only the few products that a customer ever returned are followed. The window runs over one row per day
+    of one customer and product, so it is never longer than the calendar.
     """
-    quantity = F.col("quantity")
+    quantity, pair = F.col("quantity"), ["customer_id", "product_id"]
+    lines = having(sales, *pair, "transaction_date").where(quantity != 0)
+    returned = with_known_size(lines.where(quantity < 0).select(*pair).distinct())
     days = (
-        having(sales, "customer_id", "product_id", "transaction_date")
-        .where(quantity != 0)
-        .groupBy("customer_id", "product_id", F.col("transaction_date").alias("day"))
+        lookup(lines, returned, pair, "left_semi")
+        .groupBy(*pair, F.col("transaction_date").alias("day"))
         .agg(
             (-F.sum(F.when(quantity < 0, quantity))).alias("returned_qty"),
             F.sum(F.when(quantity > 0, quantity)).alias("bought"),
         )
     )
-    so_far = Window.partitionBy("customer_id", "product_id").orderBy("day")
+    so_far = Window.partitionBy(*pair).orderBy("day")
     traced = days.select(
-        "customer_id",
-        "product_id",
+        *pair,
         F.col("day").alias("return_date"),
         "returned_qty",
         F.max(F.when(F.col("bought").isNotNull(), F.col("day"))).over(so_far).alias("purchase_date"),

@@ -27,15 +27,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file."""
+    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file.
+
+    Rows are shuffled by label before they are written, unless they come ``clustered`` by it anyway.
+    """
 
     name: str
     label: Column
+    clustered: bool = False
 
 
-def by_month(day: str, name: str = "month") -> Partitioning:
+def by_month(day: str, clustered: bool = False) -> Partitioning:
     """One folder per calendar month, labelled with its first day, and one for rows without a date."""
-    return Partitioning(name, F.coalesce(F.trunc(day, "month").cast("string"), F.lit(UNDATED)))
+    return Partitioning("month", F.coalesce(F.trunc(day, "month").cast("string"), F.lit(UNDATED)), clustered)
+
+
+def by_sales_month() -> Partitioning:
+    """Months of sales lines. They arrive day by day, so each task holds few months and needs no shuffle."""
+    return by_month("transaction_date", clustered=True)
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
@@ -176,8 +185,10 @@ class StoredTable:
             rows.write.parquet(path)
             return {WHOLE_TABLE: name}
         column = self.partitioning.name
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
+        labelled = rows.withColumn(column, self.partitioning.label)
+        if not self.partitioning.clustered:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", column)
         labelled.write.partitionBy(column).parquet(path)
         parts = [part for part in self._folder.names(name) if part.startswith(f"{column}=")]
         return {part.removeprefix(f"{column}="): f"{name}/{part}" for part in parts}
