@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import NIGHTLY_FILES, sample_dir, write_tables, write_tsv
+from tests.support import NIGHTLY_FILES, forget_catalog, sample_dir, write_tables, write_tsv
 from tillhouse.ingest.datasets import DATASETS
 from tillhouse.session import build_session
 
@@ -26,9 +26,7 @@ def session(tmp_path_factory):
 def spark(session):
     """The session, with a catalog that no earlier test has left anything in."""
     yield session
-    for (layer,) in session.sql("SHOW DATABASES").collect():
-        if layer != "default":
-            session.sql(f"DROP DATABASE {layer} CASCADE")
+    forget_catalog(session)
 
 
 @pytest.fixture(scope="session")

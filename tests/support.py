@@ -44,10 +44,10 @@ def sample_dir(scale: str) -> str:
 
 
 def forget_catalog(spark: SparkSession) -> None:
-    """Leave the catalog as a new session finds it. Dropping a layer would delete its folder, so layers stay."""
+    """Leave the catalog as a new session finds it."""
     for (layer,) in spark.sql("SHOW DATABASES").collect():
-        for table in spark.catalog.listTables(layer):
-            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {layer}.{table.name}")
+        if layer != "default":
+            spark.sql(f"DROP DATABASE {layer} CASCADE")
 
 
 def _arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:

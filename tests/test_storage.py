@@ -95,7 +95,7 @@ def test_a_view_follows_its_table_and_a_table_may_change_its_columns(spark, tmp_
 
 def test_a_new_catalog_finds_the_rows_at_the_location(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).replace_table("raw.numbers", spark.range(3))
-    spark.sql("DROP TABLE raw.numbers")
+    spark.sql("DROP DATABASE raw CASCADE")
     Warehouse(spark, str(tmp_path)).ensure_table("raw.numbers", spark.range(0).schema)
     assert spark.table("raw.numbers").count() == 3
 

@@ -53,15 +53,27 @@ def centralities(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products that sell together, for shelf placement and cross-selling."""
+    """Find the pairs of products that sell together, for shelf placement and cross-selling.
+
+    One row per pair that shares at least five baskets. A ``lift`` above 1 means that they meet more often than
+    chance would have it.
+    """
     return pair_affinities(read_sales(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of products that are often bought together, as candidates for bundles."""
+    """Find all sets of products that are often bought together, as candidates for bundles.
+
+    One row per set of two or more products that at least one basket in 2,000 holds, and no fewer than five.
+    Counts are exact, and neither sets nor baskets are limited in size.
+    """
     return bundles(read_sales(spark, data_dir))
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the range's anchor products: those most central in the network of joint purchases."""
+    """Find the range's anchor products: those most central in the network of joint purchases.
+
+    One row per product that shares at least two baskets with some other. ``score`` is its weighted PageRank to
+    within 0.1%, scaled to average 1.
+    """
     return centralities(read_sales(spark, data_dir))

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -104,10 +105,11 @@ def _export(args: argparse.Namespace) -> int:
     return 0
 
 
-def _list(_args: argparse.Namespace) -> int:
+def _list(args: argparse.Namespace) -> int:
     """Describe the jobs and their options."""
     for name, job in JOBS.items():
-        print(f"{name}({', '.join(_options_of(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+        if args.word in name:
+            print(f"{name}({', '.join(_options_of(job))})\n{textwrap.indent(inspect.getdoc(job), '    ')}\n")
     return 0
 
 
@@ -125,6 +127,7 @@ _ARGUMENTS = {
     "query": dict(help="such as 'SELECT * FROM analytics.daily_sales_kpi'"),
     "url": dict(help="JDBC URL of the database"),
     "tables": dict(nargs="*", default=DASHBOARD_TABLES, help="by default the three analytics models"),
+    "word": dict(nargs="?", default="", help="show only the jobs with this in their name"),
     "job": dict(choices=JOBS, metavar="job", help="one of those that 'list' shows"),
     "data_dir": dict(help="folder with the input tables, or of a warehouse"),
     "options": dict(nargs="*", metavar="name=value", help="such as as_of=2025-08-01"),
@@ -141,7 +144,7 @@ _COMMANDS = {
     "test": (_test, ["location"]),
     "sql": (_sql, ["location", "query", "--output", "--rows"]),
     "export": (_export, ["location", "url", "tables", "--properties"]),
-    "list": (_list, []),
+    "list": (_list, ["word"]),
     "run": (_run, ["job", "data_dir", "options", "--output", "--rows"]),
 }
 

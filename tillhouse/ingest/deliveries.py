@@ -158,24 +158,40 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def delivery_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file's header against the rules of its dataset, without reading a record."""
+    """Check each delivered file's header against the rules of its dataset, without reading a record.
+
+    One row per file. Its ``verdict`` is the first that applies of ``unknown_dataset``, ``missing_columns``,
+    ``no_price_column``, ``unknown_columns`` and ``ok``.
+    """
     files = check_headers(read_table(spark, data_dir, DELIVERIES))
     return files.select("file_id", "dataset", "verdict", "missing_columns", "price_source")
 
 
 def delivery_bad_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Quarantine every record that its sender must repair, and return the quarantine table."""
+    """Quarantine every record that its sender must repair, and return the quarantine table.
+
+    Only files with a good header are examined. The ``reason`` is the first that applies of ``broken_quoting``,
+    ``too_many_fields``, ``bad_date`` and ``bad_quantity``. Short and empty records are no fault.
+    """
     bad_records = find_bad_records(*read_deliveries(spark, data_dir))
     return Warehouse(spark, location).replace_table(QUARANTINE_TABLE, bad_records)
 
 
 def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or refuse each delivered file by its header and all its records."""
+    """Accept or refuse each delivered file by its header and all its records.
+
+    One row per file. A bad header gives the verdict, or else the first bad record does. A file with a good
+    header and no records is accepted.
+    """
     counts = ["record_count", "bad_records", "first_bad_record"]
     accepted = (F.col("verdict") == OK).alias("accepted")
     return judge_files(*read_deliveries(spark, data_dir)).select("file_id", "dataset", *counts, "verdict", accepted)
 
 
 def ingest_sales_deliveries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load all sound sales files, whatever their column order and price column, into one table."""
+    """Load all sound sales files, whatever their column order and price column, into one table.
+
+    Replaces and returns ``raw.delivered_sales``, one row per record with its file and position. Refused files
+    give no row, and are listed with their cause in ``quarantine.refused_sales_files``.
+    """
     return load_delivered_sales(Warehouse(spark, location), *read_deliveries(spark, data_dir))

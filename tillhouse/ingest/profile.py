@@ -42,5 +42,9 @@ def profile_files(files: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the cells of the next load's four files."""
+    """Profile the cells of the next load's four files.
+
+    One row per file and column: how many cells are null, how many cannot be read as the date or number they
+    should be, and how many texts are distinct or repeated.
+    """
     return profile_files({dataset.cells: read_table(spark, data_dir, dataset.cells) for dataset in DATASETS})

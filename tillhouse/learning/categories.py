@@ -68,6 +68,10 @@ def products_to_classify(products: DataFrame, file_cells: DataFrame) -> DataFram
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the missing categories in the product file and cross-check those of its new products."""
+    """Fill the missing categories in the product file and cross-check those of its new products.
+
+    One row per named product in the file that is new or has no category. The prediction comes from its name
+    alone, by what the stored products teach.
+    """
     products = read_table(spark, data_dir, PRODUCTS.table)
     return predict_categories(products, products_to_classify(products, read_table(spark, data_dir, PRODUCTS.cells)))

@@ -97,10 +97,18 @@ def forecast_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
 
 
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """Learn how likely each customer is to buy nothing in the 90 days from the cutoff."""
+    """Learn how likely each customer is to buy nothing in the 90 days from the cutoff.
+
+    One row per person with a purchase before the cutoff. ``churned`` is what happened, for checking the model;
+    it means something only once those days are over.
+    """
     return score_churn(read_sales(spark, data_dir), cutoff)
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """Predict what each customer will spend in the 90 days from the cutoff."""
+    """Predict what each customer will spend in the 90 days from the cutoff.
+
+    One row per person with a purchase before the cutoff. For checking the model, it also has what they spent in
+    the 90 days before and in those predicted.
+    """
     return forecast_spend(read_sales(spark, data_dir), cutoff)

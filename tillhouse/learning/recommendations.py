@@ -95,5 +95,9 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 10, groups: int = 48)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """Recommend ten new products to each customer, learned from all purchases before the cutoff."""
+    """Recommend ten new products to each customer, learned from all purchases before the cutoff.
+
+    One row per person and place on their list. ``score`` estimates the share of similar customers who bought
+    the product.
+    """
     return recommend(read_sales(spark, data_dir), cutoff)

@@ -33,5 +33,9 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
-    """Put every buyer into one of five learned segments."""
+    """Put every buyer into one of five learned segments.
+
+    One row per listed customer with a recency, frequency and spend, without the walk-in. Segments are numbered
+    from the best, 0, to the worst, 4.
+    """
     return segment_customers(rfm_values(read_star(spark, data_dir), as_of))

@@ -60,5 +60,9 @@ def forecast_stores(sales: DataFrame, cutoff: date, days: int = 28, half_life_da
 
 
 def store_sales_forecast(spark: SparkSession, data_dir: str, cutoff: date = STORE_CUTOFF) -> DataFrame:
-    """Forecast each store's daily sales for the four weeks from the cutoff."""
+    """Forecast each store's daily sales for the four weeks from the cutoff.
+
+    28 rows per store with a line before the cutoff. Later sales are shown as ``actual_sales``, but never
+    learned from.
+    """
     return forecast_stores(read_sales(spark, data_dir), cutoff)

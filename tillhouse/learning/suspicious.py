@@ -129,5 +129,9 @@ def score_receipts(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every receipt by how unusual it is for its store, products and customer."""
+    """Score every receipt by how unusual it is for its store, products and customer.
+
+    One row per receipt, with a signal for each respect. Review the highest ``score`` first; ``reason`` names
+    the strongest signal. A high score is a lead, not a finding.
+    """
     return score_receipts(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCTS))

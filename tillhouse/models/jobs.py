@@ -60,23 +60,39 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``mart.fact_sales``: every sales line with its gross sales, customer, product and store."""
+    """``mart.fact_sales``: every sales line with its gross sales, customer, product and store.
+
+    A line gives one row per combination of dimension rows that have its ids, so a repeated id multiplies it.
+    Where an id is null or unknown, the line stays and those attributes are null.
+    """
     return publish_model(spark, data_dir, "fact_sales")
 
 
 def customer_features(
     spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE, location: str | None = None
 ) -> DataFrame:
-    """``analytics.customer_features``: tenure, recency, frequency and spend; as of today if ``as_of`` is None."""
+    """``analytics.customer_features``: tenure, recency, frequency and spend; as of today if ``as_of`` is None.
+
+    One row per row of the customer dimension. ``frequency`` counts distinct receipts and ``monetary`` sums the
+    fact's gross sales. A customer without sales has nulls, not zeros.
+    """
     return publish_model(spark, data_dir, "customer_features", as_of, location)
 
 
 def daily_sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``analytics.daily_sales_kpi``: sales, units, customers and averages per day, undated sales last."""
+    """``analytics.daily_sales_kpi``: sales, units, customers and averages per day, undated sales last.
+
+    Returns count against their day. Customers and receipts are counted exactly, and an average is null unless
+    the units or receipts that it divides by are above 0.
+    """
     return publish_model(spark, data_dir, "daily_sales_kpi")
 
 
 def daily_store_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """``analytics.daily_store_sales``: each store's sales and rank per day, by date and then rank."""
+    """``analytics.daily_store_sales``: each store's sales and rank per day, by date and then rank.
+
+    Ties share a rank and leave a gap, and a null total ranks first. A store that is listed under two names has
+    a row for each.
+    """
     ranking = publish_model(spark, data_dir, "daily_store_sales", location=location)
     return ranking.orderBy(F.asc_nulls_last("date"), "sales_rank_in_day")

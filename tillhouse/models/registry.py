@@ -39,7 +39,10 @@ class View:
 
 @dataclass(frozen=True)
 class Table:
-    """A model that is computed from the star once per build, and stored."""
+    """A model that is computed from the star once per build, and stored.
+
+    It sums up the fact without reading that view, but is not published unless the fact is.
+    """
 
     name: str
     layer: str | None

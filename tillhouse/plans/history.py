@@ -104,7 +104,11 @@ def past_features(star: Star, first: date, last: date) -> DataFrame:
 
 
 def product_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace and return ``mart.product_history``, the product dimension with validity dates."""
+    """Replace and return ``mart.product_history``, the product dimension with validity dates.
+
+    One row per product and version. A change of price or categories starts a version, a new name does not.
+    ``valid_to`` is the first copy date on which the version no longer held.
+    """
     versions = product_versions(read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
     return Warehouse(spark, location).replace_table(PRODUCT_HISTORY_TABLE, versions)
 
@@ -116,7 +120,11 @@ def customer_features_backfill(
     last: date = REPORT_DATE,
     location: str | None = None,
 ) -> DataFrame:
-    """Rebuild the stored features of some month starts, leave those of all others, and return the table."""
+    """Rebuild the stored features of some month starts, leave those of all others, and return the table.
+
+    One row per month start and listed customer with an earlier sale. No row sees a sale from its ``as_of`` on,
+    so models can be trained on them without looking ahead.
+    """
     labels = [as_of.isoformat() for as_of in month_starts(first, last)]
     features, partitioning = past_features(read_star(spark, data_dir), first, last), by_month("as_of")
     stored = Warehouse(spark, location).replace_partitions(PAST_FEATURES_TABLE, features, partitioning, labels)

@@ -96,19 +96,31 @@ def _merge_next_file(table: StoredTable, data_dir: str, dataset: Dataset, key: s
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the customer file into the stored customers, keeping those that it no longer lists."""
+    """Merge the customer file into the stored customers, keeping those that it no longer lists.
+
+    The file's rows of an id replace all stored rows of that id. Returns the whole table, with each row's
+    ``action``: ``updated``, ``inserted`` or ``kept``. A file that a load would refuse changes nothing.
+    """
     table = StoredTable(spark, f"{location_or_scratch(spark, location)}/customers")
     return _merge_next_file(table, data_dir, CUSTOMERS, "customer_id", known_action="updated")
 
 
 def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge new, late and corrected receipts into the stored sales. Lines have no key, so receipts go whole."""
+    """Merge new, late and corrected receipts into the stored sales. Lines have no key, so receipts go whole.
+
+    Returns the whole table, with each line's ``action``: ``replaced``, ``inserted`` or ``kept``. Only the
+    months that lose or gain a line are rewritten. A file that a load would refuse changes nothing.
+    """
     table = StoredTable(spark, f"{location_or_scratch(spark, location)}/sales", by_sales_month())
     return _merge_next_file(table, data_dir, SALES, "transaction_id", known_action="replaced")
 
 
 def customer_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers that a full refresh adds to the dimension, removes from it or changes."""
+    """List the customers that a full refresh adds to the dimension, removes from it or changes.
+
+    One row per such id, with the columns that differ. Both sides are cleaned as the dimension is, so padding or
+    the case of a gender is no change.
+    """
     old = read_table(spark, data_dir, CUSTOMERS.table)
     new = sound_rows(spark, data_dir, CUSTOMERS, otherwise=old)
     before, after = (evaluate_view("dim_customer", {CUSTOMERS.table: rows}) for rows in (old, new))

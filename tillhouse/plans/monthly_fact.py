@@ -51,7 +51,11 @@ def month_summary(fact: DataFrame) -> DataFrame:
 def fact_sales_by_month(
     spark: SparkSession, data_dir: str, month: date | None = LAST_CLOSED_MONTH, location: str | None = None
 ) -> DataFrame:
-    """Store the fact by month if that is still to do, rebuild one month, and summarise the stored files."""
+    """Store the fact by month if that is still to do, rebuild one month, and summarise the stored files.
+
+    The table is ``mart.fact_sales_by_month``. Returns one row of control totals per month, and one for the
+    undated lines, which a ``month`` of None rebuilds.
+    """
     warehouse, star = Warehouse(spark, location), read_star(spark, data_dir)
     if not warehouse.storage(MONTHLY_FACT_TABLE).exists():
         store_fact(warehouse, star)

@@ -58,7 +58,11 @@ def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
 
 
 def kpi_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring the stored daily KPIs up to date with the sales file, restating only the days it touches."""
+    """Bring the stored daily KPIs up to date with the sales file, restating only the days it touches.
+
+    Returns the whole table, in which those days are marked ``restated``. A receipt that moves touches both its
+    old and its new day.
+    """
     table, star = StoredTable(spark, f"{location_or_scratch(spark, location)}/daily_kpi"), read_star(spark, data_dir)
     steps = [partial(sound_rows, spark, data_dir, SALES), partial(start_kpi_table, table, star)]
     incoming, _ = side_by_side(spark, steps)

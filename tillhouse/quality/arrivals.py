@@ -82,19 +82,29 @@ def compare_ids(dataset: Dataset, stored: DataFrame, cells: DataFrame) -> DataFr
 
 
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files that came again under a new id, and whose rows a load would therefore double."""
+    """Find the files that came again under a new id, and whose rows a load would therefore double.
+
+    One row per later copy, with the file that first brought the same header and records.
+    """
     return find_resent_files(*read_deliveries(spark, data_dir))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each store's sales arrive, which tells for how long a day's figures keep changing."""
+    """Measure how late each store's sales arrive, which tells for how long a day's figures keep changing.
+
+    One row per store id in the accepted sales files. Lags are in days from the sale to the delivery, and every
+    dated line counts.
+    """
     deliveries, records = read_deliveries(spark, data_dir)
     judged = materialize(judge_files(of_dataset(deliveries, SALES), records))
     return measure_lateness(accepted_rows(judged, records, SALES))
 
 
 def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ids that the next full refresh keeps, loses and adds, to stop a partial file before it runs."""
+    """Count the ids that the next full refresh keeps, loses and adds, to stop a partial file before it runs.
+
+    One row per raw table. The ids of the sales are their receipts; null ids count as rows only.
+    """
     comparisons = (
         compare_ids(dataset, read_table(spark, data_dir, dataset.table), read_table(spark, data_dir, dataset.cells))
         for dataset in DATASETS

@@ -94,15 +94,27 @@ def find_conflicts(sales: DataFrame) -> DataFrame:
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the null, unknown and repeated ids whose sales lose their attributes or are multiplied."""
+    """Find the null, unknown and repeated ids whose sales lose their attributes or are multiplied.
+
+    One row per dimension and id of the sales that does not have exactly one row in it, with the lines and gross
+    sales at stake, each counted once.
+    """
     return audit_keys(read_star(spark, data_dir))
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each day why the reported sales differ from the booked amounts."""
+    """Explain for each day why the reported sales differ from the booked amounts.
+
+    One row per date, undated lines included. To the cent, ``booked_total`` less ``dropped_total`` (lines whose
+    quantity is null or 0) plus ``multiplied_total`` (repeated dimension ids) is ``reported_total``.
+    """
     return reconcile_days(read_star(spark, data_dir))
 
 
 def transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the receipts that distort order counts and sales."""
+    """Find the receipts that distort order counts and sales.
+
+    One row per receipt id that has lines equal in every column, or that was used for several dates, customers
+    or stores. A null beside one value is no conflict.
+    """
     return find_conflicts(read_sales(spark, data_dir))

@@ -63,7 +63,11 @@ def failed_tests(results: DataFrame) -> list[str]:
 
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all fourteen tests on the star schema, log whether they passed, and return their results."""
+    """Run all fourteen tests on the star schema, log whether they passed, and return their results.
+
+    One row per test. ``not_null`` and ``relationships`` count the rows that fail, and ``unique`` the ids that
+    come more than once. A failed test does not fail the job.
+    """
     results = materialize(run_data_tests(read_star(spark, data_dir)))
     if failed := failed_tests(results):
         log.warning("%d of %d data tests failed: %s", len(failed), len(TESTS), "; ".join(failed))

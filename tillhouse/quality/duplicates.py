@@ -64,11 +64,18 @@ def combine_features(sales: DataFrame, groups: DataFrame, as_of: date | None = N
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that probably belong to one person, so that their features can be combined."""
+    """Group the ids that probably belong to one person, so that their features can be combined.
+
+    One row per customer id. Ids in the same city whose names are at most one edit apart are linked, and a group
+    is all that such links connect. Its smallest id is its ``master_id``.
+    """
     return group_duplicates(read_table(spark, data_dir, CUSTOMERS))
 
 
 def person_features(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
-    """Compute recency, frequency and spend per person, over all the ids under which they signed up."""
+    """Compute recency, frequency and spend per person, over all the ids under which they signed up.
+
+    One row per group of :func:`duplicate_customer_groups` that has sales.
+    """
     groups = materialize(duplicate_customer_groups(spark, data_dir))
     return combine_features(read_sales(spark, data_dir), groups, as_of)

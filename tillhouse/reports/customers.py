@@ -193,30 +193,54 @@ def sales_by_customer_group(star: Star) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend, relative to all others."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend, relative to all others.
+
+    One row per listed customer, without the walk-in. 5 is the best fifth, and equal values get equal scores.
+    ``rfm_code`` strings the three together.
+    """
     return score_rfm(rfm_values(read_star(spark, data_dir), as_of))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers of each signup month through the months after it."""
+    """Follow the customers of each signup month through the months after it.
+
+    One row per cohort and month since in which a member bought. ``retention`` is the share of the whole cohort
+    that did, counting those who never buy.
+    """
     return cohort_retention(read_sales(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))
 
 
 def monthly_customer_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show month by month where buyers come from and how many are lost."""
+    """Show month by month where buyers come from and how many are lost.
+
+    A month's buyers are new, retained from the month before, or returning after a pause. Those of the month
+    before who stayed away have lapsed. The walk-in customer is left out.
+    """
     return customer_movement(read_sales(spark, data_dir))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Measure each customer's usual time between purchases and flag those who are overdue."""
+    """Measure each customer's usual time between purchases and flag those who are overdue.
+
+    One row per person with two or more purchase days before ``as_of``. They are overdue once they have been
+    away for more than twice their median gap.
+    """
     return purchase_rhythm(read_sales(spark, data_dir), as_of)
 
 
 def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buyer their home store, favourite product and breadth of shopping."""
+    """Give each buyer their home store, favourite product and breadth of shopping.
+
+    One row per customer id with a purchase. The home store has most of their lines and the favourite product
+    most of their units.
+    """
     return preferences(read_sales(spark, data_dir))
 
 
 def customer_group_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales and order value by gender and city, with all subtotals."""
+    """Report sales and order value by gender and city, with all subtotals.
+
+    ``level`` is ``gender_city``, ``gender``, ``city`` or ``all``. Sales of unknown customers fall under a null
+    gender and city, so every level adds up to the whole fact.
+    """
     return sales_by_customer_group(read_star(spark, data_dir))

@@ -72,10 +72,18 @@ def match_returns(sales: DataFrame) -> DataFrame:
 
 
 def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the spread behind each store's average order value."""
+    """Show the spread behind each store's average order value.
+
+    One row per store id. An order is a receipt's purchases in that store. Percentiles are exact, and each is
+    the value of a real order.
+    """
     return order_value_spread(read_sales(spark, data_dir))
 
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each return to a purchase, and flag those that no purchase covers."""
+    """Trace each return to a purchase, and flag those that no purchase covers.
+
+    One row per customer, product and day with a return. Against their latest purchase day of that product, its
+    ``status`` is ``matched``, ``excess`` if more came back than was bought, or ``no_purchase``.
+    """
     return match_returns(read_sales(spark, data_dir))

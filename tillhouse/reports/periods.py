@@ -141,20 +141,35 @@ def bridge_months(sales: DataFrame) -> DataFrame:
 
 
 def monthly_sales_kpi(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace and return ``analytics.monthly_sales_kpi``, the KPIs and their growth per month."""
+    """Replace and return ``analytics.monthly_sales_kpi``, the KPIs and their growth per month.
+
+    Undated sales are left out. Customers and receipts are counted over the whole month. Growth is null unless
+    the month it compares with had sales above 0.
+    """
     return Warehouse(spark, location).replace_table(MONTHLY_KPI_TABLE, monthly_kpis(read_star(spark, data_dir)))
 
 
 def rolling_sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sales day its trailing sales and active customers."""
+    """Give each sales day its trailing sales and active customers.
+
+    Spans of 7 and 28 days, and the month so far, end with the day itself. They are calendar days, so a day
+    without sales takes its place in a span but has no row.
+    """
     return rolling_kpis(read_star(spark, data_dir))
 
 
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure year-on-year growth apart from store openings and closures."""
+    """Measure year-on-year growth apart from store openings and closures.
+
+    One row per month in which some store traded that also did twelve months before. Only those stores count in
+    ``growth``; the sales of the others are shown as gained or lost.
+    """
     return like_for_like_growth(read_sales(spark, data_dir))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's change in sales by units, by prices and by products that came or went."""
+    """Explain each month's change in sales by units, by prices and by products that came or went.
+
+    One row per month with purchases that follows another. Returns are left out.
+    """
     return bridge_months(read_sales(spark, data_dir))

@@ -141,30 +141,51 @@ def fit_elasticities(sales: DataFrame, min_lines: int = 30, min_spread_percent:
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly sales by category and sub-category, which the fact leaves out."""
+    """Report monthly sales by category and sub-category, which the fact leaves out.
+
+    Categories are today's, and null for an unknown product. A month's rows add up to its sales in the fact.
+    """
     return sales_by_category(read_star(spark, data_dir))
 
 
 def category_sales_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly sales by the categories of the day, so that moving a product does not rewrite the past."""
+    """Report monthly sales by the categories of the day, so that moving a product does not rewrite the past.
+
+    One row per month, category and sub-category, taken from the kept copies of the product table.
+    """
     return sales_by_past_category(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """List the best-selling products of each store and month."""
+    """List the best-selling products of each store and month.
+
+    Products are ranked by gross sales after returns. Ties go to the smaller id, so no place is shared.
+    """
     return best_sellers(read_sales(spark, data_dir), places)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the products as A, B or C: the first 80% of sales, the next 15% and the rest."""
+    """Class the products as A, B or C: the first 80% of sales, the next 15% and the rest.
+
+    One row per product whose sales after returns are above 0, with its rank and cumulative share. The product
+    that crosses a boundary still belongs to the better class.
+    """
     return abc_classes(read_sales(spark, data_dir))
 
 
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each product's monthly discounts against the list price of the day."""
+    """Measure each product's monthly discounts against the list price of the day.
+
+    One row per product and month with purchases. The list price is that of the latest kept copy. Lines sold
+    before any copy had a price are counted as unpriced and left out of the amounts.
+    """
     return discounts_against_list(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each product how the quantity bought responds to the unit price paid."""
+    """Estimate for each product how the quantity bought responds to the unit price paid.
+
+    One row per product with at least 30 paid lines whose unit prices differ by 5% or more. An ``elasticity`` of
+    -2 means that a price 1% higher goes with a quantity 2% lower.
+    """
     return fit_elasticities(read_sales(spark, data_dir))

@@ -110,20 +110,35 @@ def silent_spells(sales: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def top_stores_per_day(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """List each day's best-ranked stores. Ties are all kept."""
+    """List each day's best-ranked stores. Ties are all kept.
+
+    Each row also has the store's share of all that day's sales, and its rank on the calendar day before.
+    """
     return leading_stores(store_ranking(read_star(spark, data_dir)), places)
 
 
 def geography_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales at every level from store to chain, in one drill-down table."""
+    """Total the sales at every level from store to chain, in one drill-down table.
+
+    ``level`` is ``store``, ``city``, ``region`` or ``chain``, and tells a subtotal from a null in the data.
+    Sales add up from level to level; the exact numbers of receipts and customers need not.
+    """
     return sales_by_place(read_star(spark, data_dir))
 
 
 def store_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the store days whose sales lie far from what is usual for that store and weekday."""
+    """Flag the store days whose sales lie far from what is usual for that store and weekday.
+
+    A day is flagged if it is over five median deviations from the median of at least eight such days. ``score``
+    is that distance, negative for a day that sold too little.
+    """
     return unusual_store_days(read_sales(spark, data_dir))
 
 
 def store_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weeks in which a store sent nothing, which point to a closure or to missing files."""
+    """Find the weeks in which a store sent nothing, which point to a closure or to missing files.
+
+    One row per run of seven or more silent days after a store's first sale. It is ``ongoing`` if it lasts until
+    the latest sale of any store.
+    """
     return silent_spells(read_sales(spark, data_dir))

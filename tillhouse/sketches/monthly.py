@@ -41,10 +41,17 @@ def frequent_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of order value per month."""
+    """Estimate the median and upper percentiles of order value per month.
+
+    An order is a receipt's purchases in one month. Each estimate is the value of a real order, whose rank is
+    off by at most 0.05% of the month's orders.
+    """
     return order_value_quantiles(read_sales(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's most often sold products without counting the whole catalog."""
+    """Find each month's most often sold products without counting the whole catalog.
+
+    Every product with 0.5% of a month's purchase lines is listed, and none with under 0.4%.
+    """
     return frequent_products(read_sales(spark, data_dir))

@@ -96,7 +96,8 @@ class Warehouse:
     def _ensure_layer(self, name: str) -> None:
         layer = name.split(".")[0]
         if not self.spark.catalog.databaseExists(layer):
-            path = f"{self.location}/{layer}"
+            # Dropping a database deletes its folder, so it gets an empty one, away from the tables.
+            path = f"{self.location}/_catalog/{layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", args={"path": path})
 
     def _is_registered(self, name: str) -> bool:

@@ -102,14 +102,22 @@ def _arrivals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordSour
 
 
 def stream_ingest_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load each sales file that has landed exactly once, all or nothing, and return the load log."""
+    """Load each sales file that has landed exactly once, all or nothing, and return the load log.
+
+    The log has one row per sales file, with its verdict and control totals of the lines loaded from it. A
+    refused file stops nothing. Run it again with the same ``location`` to load what has landed since.
+    """
     location = location_or_scratch(spark, location)
     drain(spark, keep_loading_sales(*_arrivals(spark, data_dir), location))
     return load_log(spark, location).read().drop("batch_id")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Apply the sound customer files that have landed, and return the current row of each customer."""
+    """Apply the sound customer files that have landed, and return the current row of each customer.
+
+    The record from the latest delivery wins whole, in whatever order the files arrive. Run it again with the
+    same ``location`` to apply what has landed since.
+    """
     table = customer_table(spark, location_or_scratch(spark, location))
     drain(spark, keep_customers(*_arrivals(spark, data_dir), table))
     return table.read().select(*CUSTOMERS.schema.names, "file_id")

@@ -1,7 +1,8 @@
 """The fact and the analytics models, kept current from a stream of sales while the dimensions stand still.
 
 No line is dropped for being late or undated, and the result does not depend on the order of arrival,
-the split into batches or restarts.
+the split into batches or restarts. A job works off what has arrived and stops; run again with the same
+``location``, it goes on from there.
 """
 
 from dataclasses import replace
