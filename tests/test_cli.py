@@ -1,4 +1,7 @@
-"""The command line. Every command starts with an empty catalog, as a process of its own would."""
+"""The command line. Every command starts with an empty catalog, as a process of its own would.
+
+The people and the faulty files here are made up for the tests.
+"""
 
 from datetime import date
 
@@ -73,3 +76,10 @@ def test_a_job_takes_options(spark, tillhouse, awkward_dir, tmp_path):
 def test_a_bad_option_is_named(tillhouse, awkward_dir, option, message):
     with pytest.raises(SystemExit, match=message):
         tillhouse("run", "rfm_scores", awkward_dir, option)
+
+
+def test_a_missing_table_is_named(tillhouse, tmp_path):
+    with pytest.raises(SystemExit, match="holds no table sales_transaction_raw"):
+        tillhouse("run", "same_store_growth", tmp_path)
+    with pytest.raises(SystemExit, match="fact_sales.*cannot be found"):
+        tillhouse("sql", tmp_path, "SELECT * FROM mart.fact_sales")

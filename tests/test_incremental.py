@@ -1,4 +1,7 @@
-"""Merges, restatements and rebuilds touch only what they must, and can be run again."""
+"""Merges, restatements and rebuilds touch only what they must, and can be run again.
+
+The people and the faulty files here are made up for the tests.
+"""
 
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""The gate, the build and the whole night, with refusals, failures and restarts."""
+"""The gate, the build and the whole night, with refusals, failures and restarts.
+
+The people and the faulty files here are made up for the tests.
+"""
 
 from datetime import date
 from pathlib import Path

@@ -11,6 +11,7 @@ from datetime import date
 from pathlib import Path
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.ingest.datasets import DATASETS, Dataset
@@ -166,4 +167,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except (FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(str(error).partition("\n")[0]) from None
