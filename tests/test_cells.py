@@ -1,4 +1,4 @@
-"""What the text of a cell means."""
+"""What the text of a cell means. The unreadable cells are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

@@ -83,3 +83,9 @@ def test_a_missing_table_is_named(tillhouse, tmp_path):
         tillhouse("run", "same_store_growth", tmp_path)
     with pytest.raises(SystemExit, match="fact_sales.*cannot be found"):
         tillhouse("sql", tmp_path, "SELECT * FROM mart.fact_sales")
+
+
+def test_a_job_fails_on_a_file_that_it_was_given_and_must_refuse(tillhouse, awkward_dir, landing):
+    files = landing(sales=[["T9", "someday"]])
+    with pytest.raises(SystemExit, match="bad_date"):
+        tillhouse("run", "sales_merge", awkward_dir, f"file={files}/sales_transaction_raw.tsv")

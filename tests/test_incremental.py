@@ -7,7 +7,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, sale, write_tables
+from tests.support import assert_same_rows, sale, write_tables, write_tsv
+from tillhouse.ingest.datasets import SALES
+from tillhouse.plans.build import open_warehouse
 from tillhouse.plans.history import customer_features_backfill, month_starts
 from tillhouse.plans.merges import customer_refresh_diff, customer_upsert, sales_merge
 from tillhouse.plans.monthly_fact import MONTHLY_FACT_TABLE, fact_sales_by_month
@@ -38,11 +40,10 @@ def location(tmp_path):
 def test_a_merge_rewrites_only_the_months_it_touches(spark, moving_receipt, location):
     merged = sales_merge(spark, moving_receipt, location).select("transaction_id", "action")
     assert_same_rows(merged, [("old", "kept"), (None, "kept"), ("moves", "replaced"), ("new", "inserted")])
-    from_first_write = {
-        month: "write-000001" in path for month, path in StoredTable(spark, f"{location}/sales").folders().items()
-    }
+    folders = StoredTable(spark, f"{location}/merged/sales").folders()
+    from_first_write = {month: "write-000001" in path for month, path in folders.items()}
     assert from_first_write == {"2025-01-01": True, "2025-03-01": False, "2025-04-01": False}
-    assert_same_rows(StoredTable(spark, f"{location}/sales_without_id").read(), [sale(None)])
+    assert_same_rows(StoredTable(spark, f"{location}/merged/sales_without_id").read(), [sale(None)])
 
 
 @pytest.mark.parametrize("merge", [customer_upsert, sales_merge])
@@ -62,7 +63,7 @@ def test_a_merge_stopped_before_its_commit_changes_nothing(spark, moving_receipt
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "create_text", stop_at_second_commit)
         sales_merge(spark, moving_receipt, location)
-    assert_same_rows(StoredTable(spark, f"{location}/sales").read().drop("action"), STORED)
+    assert_same_rows(StoredTable(spark, f"{location}/merged/sales").read().drop("action"), STORED)
     assert_same_rows(sales_merge(spark, moving_receipt, location), sales_merge(spark, moving_receipt))
 
 
@@ -94,6 +95,18 @@ def test_a_restatement_does_not_recompute_other_days(spark, moving_receipt, loca
     assert_same_rows(after.where("date = '2025-01-10'"), before)
 
 
+def test_a_series_of_files_keeps_the_stored_sales_and_kpis_in_step(spark, moving_receipt, location, tmp_path):
+    moves = [("late", "2025-01-10"), ("later", "2025-01-10"), ("late", "2025-02-10")]
+    for number, move in enumerate(moves):
+        file = write_tsv(tmp_path / f"{number}.tsv", SALES.schema.names, [[*move, "C1", "P1", "S1", "1", "10"]])
+        kpi_restatement(spark, moving_receipt, location, file)
+        sales_merge(spark, moving_receipt, location, file)
+    warehouse = open_warehouse(spark, location)
+    expected = [(date(2025, 1, 10), 2), (date(2025, 2, 10), 2), (date(2025, 3, 10), 1), (None, 1)]
+    assert_same_rows(warehouse.table("merged.sales").groupBy("transaction_date").sum("quantity"), expected)
+    assert_same_rows(warehouse.table("merged.daily_sales_kpi").select("date", "total_qty"), expected)
+
+
 @pytest.mark.parametrize("month, label", [(date(2025, 2, 20), "2025-02-01"), (None, "undated")])
 def test_one_month_of_the_fact_is_rebuilt_alone(spark, moving_receipt, location, tmp_path, month, label):
     storage = Warehouse(spark, location).storage(MONTHLY_FACT_TABLE)

@@ -12,6 +12,7 @@ from tests.support import add_part, assert_matches_sql
 from tillhouse.jobs import JOBS
 from tillhouse.models.registry import read_star
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.build import open_warehouse
 from tillhouse.schemas import DELIVERIES, SALES
 from tillhouse.session import overridden
 from tillhouse.streaming.runner import drain, stream_table
@@ -40,7 +41,7 @@ def copy_without(awkward_dir, table, tmp_path):
 
 def forget_that_batch_finished(location, batch):
     """Leave the checkpoint as a stop between writing a batch and recording it would."""
-    (commits,) = Path(location).glob("*/_checkpoint/commits")
+    (commits,) = Path(location).glob("live/*/_checkpoint/commits")
     for name in (str(batch), f".{batch}.crc"):
         (commits / name).unlink()
 
@@ -65,4 +66,5 @@ def test_many_batches_in_one_run_with_nothing_broadcast(spark, awkward_dir, tmp_
         star = replace(read_star(spark, folder), sales=stream_table(spark, folder, SALES, batch_bytes=1))
         drain(spark, keep_kpis(star, table))
     assert table.last_commit().batch_id == 3
-    assert_matches_sql(table.read().drop("receipts"), folder, plain_sql("daily_sales_kpi"))
+    published = open_warehouse(spark, str(tmp_path)).table("live.daily_kpi")
+    assert_matches_sql(published.drop("receipts"), folder, plain_sql("daily_sales_kpi"))

@@ -24,6 +24,7 @@ from tillhouse.plans.steps import Outcome, Status
 from tillhouse.quality.data_tests import TESTS, failed_tests, run_data_tests
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import Database
+from tillhouse.sources.tsv import FileRefused
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -169,5 +170,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except (FileNotFoundError, AnalysisException) as error:
+    except (FileNotFoundError, FileRefused, AnalysisException) as error:
         raise SystemExit(str(error).partition("\n")[0]) from None

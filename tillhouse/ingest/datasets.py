@@ -33,6 +33,11 @@ class Dataset:
         """The columns of the raw table."""
         return schemas.SCHEMAS[self.table]
 
+    @property
+    def id_column(self) -> str:
+        """The column that names what a row belongs to. It need not be unique, or even filled."""
+        return self.schema.names[0]
+
     @property
     def file_name(self) -> str:
         """The name under which the nightly file lands."""

@@ -112,11 +112,16 @@ def refresh_raw_table(warehouse: Warehouse, dataset: Dataset, path: str) -> Load
     return report
 
 
-def sound_rows(spark: SparkSession, data_dir: str, dataset: Dataset, otherwise: DataFrame | None = None) -> DataFrame:
-    """The typed rows of a dataset's next file. If a load would refuse it, that is logged and ``otherwise`` stands in.
+def sound_rows(
+    spark: SparkSession, data_dir: str, dataset: Dataset, file: str | None = None, otherwise: DataFrame | None = None
+) -> DataFrame:
+    """The typed rows of a tab-separated ``file``, or without one, of the dataset's cells in the data folder.
 
-    By default nothing does, so that a refused file changes nothing.
+    A ``file`` that a load would refuse raises :class:`FileRefused`. For cells, the refusal is logged and
+    ``otherwise`` stands in. By default nothing does, so that they change nothing.
     """
+    if file:
+        return ParsedFile.from_path(spark, dataset, file).checked_rows()
     try:
         return ParsedFile.from_cells(dataset, read_table(spark, data_dir, dataset.cells)).checked_rows()
     except FileRefused as refusal:

@@ -1,4 +1,7 @@
-"""Applying a file to stored rows by id, instead of reloading all history, and seeing what a reload changes."""
+"""Applying a file to stored rows by id, instead of reloading all history, and seeing what a reload changes.
+
+Each job takes the path of a tab-separated ``file``, and otherwise reads the next file's cells from the data folder.
+"""
 
 from functools import partial
 
@@ -10,9 +13,13 @@ from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import evaluate_view
 from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import location_or_scratch, materialize
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import StoredTable, by_sales_month
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
+
+MERGED_CUSTOMERS_TABLE = "merged.customers"
+MERGED_SALES_TABLE = "merged.sales"
 
 KEPT, INSERTED = "kept", "inserted"
 
@@ -83,45 +90,47 @@ def diff_by_id(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _merge_next_file(table: StoredTable, data_dir: str, dataset: Dataset, key: str, known_action: str) -> DataFrame:
-    """Merge a dataset's next file into ``table``, which starts as a copy of the raw table."""
+def _merge_file(table: StoredTable, data_dir: str, dataset: Dataset, file: str | None, known_action: str) -> DataFrame:
+    """Merge a file into ``table``, which starts as a copy of the raw table."""
     spark = table.spark
 
     def start_table() -> None:
         if not table.exists():
             table.replace(read_table(spark, data_dir, dataset.table).withColumn("action", F.lit(KEPT)))
 
-    incoming, _ = side_by_side(spark, [partial(sound_rows, spark, data_dir, dataset), start_table])
-    return merge_by_id(table, incoming, key, known_action)
+    incoming, _ = side_by_side(spark, [partial(sound_rows, spark, data_dir, dataset, file), start_table])
+    return merge_by_id(table, incoming, dataset.id_column, known_action)
 
 
-def customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def customer_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None, file: str | None = None
+) -> DataFrame:
     """Merge the customer file into the stored customers, keeping those that it no longer lists.
 
     The file's rows of an id replace all stored rows of that id. Returns the whole table, with each row's
     ``action``: ``updated``, ``inserted`` or ``kept``. A file that a load would refuse changes nothing.
     """
-    table = StoredTable(spark, f"{location_or_scratch(spark, location)}/customers")
-    return _merge_next_file(table, data_dir, CUSTOMERS, "customer_id", known_action="updated")
+    table = Warehouse(spark, location).storage(MERGED_CUSTOMERS_TABLE)
+    return _merge_file(table, data_dir, CUSTOMERS, file, known_action="updated")
 
 
-def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None, file: str | None = None) -> DataFrame:
     """Merge new, late and corrected receipts into the stored sales. Lines have no key, so receipts go whole.
 
     Returns the whole table, with each line's ``action``: ``replaced``, ``inserted`` or ``kept``. Only the
     months that lose or gain a line are rewritten. A file that a load would refuse changes nothing.
     """
-    table = StoredTable(spark, f"{location_or_scratch(spark, location)}/sales", by_sales_month())
-    return _merge_next_file(table, data_dir, SALES, "transaction_id", known_action="replaced")
+    table = Warehouse(spark, location).storage(MERGED_SALES_TABLE, by_sales_month())
+    return _merge_file(table, data_dir, SALES, file, known_action="replaced")
 
 
-def customer_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_refresh_diff(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
     """List the customers that a full refresh adds to the dimension, removes from it or changes.
 
     One row per such id, with the columns that differ. Both sides are cleaned as the dimension is, so padding or
     the case of a gender is no change.
     """
     old = read_table(spark, data_dir, CUSTOMERS.table)
-    new = sound_rows(spark, data_dir, CUSTOMERS, otherwise=old)
+    new = sound_rows(spark, data_dir, CUSTOMERS, file, otherwise=old)
     before, after = (evaluate_view("dim_customer", {CUSTOMERS.table: rows}) for rows in (old, new))
     return diff_by_id(before, after, "customer_id")

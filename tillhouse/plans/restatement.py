@@ -13,11 +13,12 @@ from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.merges import resent
+from tillhouse.plans.merges import MERGED_SALES_TABLE, resent
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.warehouse import Warehouse
 
+MERGED_KPI_TABLE = "merged.daily_sales_kpi"
 RECEIPT = "transaction_id"
 
 
@@ -57,14 +58,19 @@ def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
     table.replace(table.read().where(~_is_among("date", days)).unionByName(fresh))
 
 
-def kpi_restatement(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def kpi_restatement(
+    spark: SparkSession, data_dir: str, location: str | None = None, file: str | None = None
+) -> DataFrame:
     """Bring the stored daily KPIs up to date with the sales file, restating only the days it touches.
 
     Returns the whole table, in which those days are marked ``restated``. A receipt that moves touches both its
-    old and its new day.
+    old and its new day. For a series of files, run this and then ``sales_merge`` on each, with the same ``location``.
     """
-    table, star = StoredTable(spark, f"{location_or_scratch(spark, location)}/daily_kpi"), read_star(spark, data_dir)
-    steps = [partial(sound_rows, spark, data_dir, SALES), partial(start_kpi_table, table, star)]
+    warehouse, star = Warehouse(spark, location), read_star(spark, data_dir)
+    table, merged_sales = warehouse.storage(MERGED_KPI_TABLE), warehouse.storage(MERGED_SALES_TABLE)
+    if merged_sales.exists():
+        star = replace(star, sales=merged_sales.read().select(*SALES.schema.names))
+    steps = [partial(sound_rows, spark, data_dir, SALES, file), partial(start_kpi_table, table, star)]
     incoming, _ = side_by_side(spark, steps)
     restate_days(table, star, incoming)
     return table.read()

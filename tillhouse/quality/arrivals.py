@@ -65,8 +65,7 @@ def measure_lateness(lines: DataFrame) -> DataFrame:
 
 def compare_ids(dataset: Dataset, stored: DataFrame, cells: DataFrame) -> DataFrame:
     """One row that counts the rows and ids which replacing ``stored`` by a split file would keep, lose and add."""
-    key = dataset.schema.names[0]
-    names = dataset.check_header(cells.columns)
+    key, names = dataset.id_column, dataset.check_header(cells.columns)
     file_id = as_text(cells[names.index(key)], dataset.null_tokens) if key in names else F.lit(None)
     sides = stored.select(key, F.lit(False)).union(cells.select(file_id, F.lit(True))).toDF("id", "in_file")
     ids = sides.groupBy("id").agg(F.count_if(~F.col("in_file")).alias("old"), F.count_if("in_file").alias("new"))

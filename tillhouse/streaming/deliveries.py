@@ -26,21 +26,21 @@ def _by_batch() -> Partitioning:
 
 def sales_table(spark: SparkSession, location: str) -> StoredTable:
     """The lines of all accepted sales files, with the ``batch_id`` that loaded them."""
-    return StoredTable(spark, f"{location}/live_delivered_sales", _by_batch())
+    return StoredTable(spark, f"{location}/live/delivered_sales", _by_batch())
 
 
 def load_log(spark: SparkSession, location: str) -> StoredTable:
     """The verdict on every sales file, with control totals of what was loaded from it."""
     totals = "rows_loaded bigint, unpriced_rows bigint, total_qty bigint, first_date date, last_date date"
     schema = f"file_id bigint, verdict string, {totals}, batch_id bigint"
-    return StoredTable(spark, f"{location}/live_load_log", _by_batch(), schema)
+    return StoredTable(spark, f"{location}/live/load_log", _by_batch(), schema)
 
 
 def customer_table(spark: SparkSession, location: str, buckets: int = 16) -> StoredTable:
     """One row per customer, with the time, file and position of the record that it came from."""
     customer = "customer_id string, customer_name string, gender string, city string, signup_date date"
     schema = f"delivered_at timestamp_ntz, file_id bigint, record_no bigint, {customer}"
-    return StoredTable(spark, f"{location}/live_customers", by_hash("customer_id", buckets), schema)
+    return StoredTable(spark, f"{location}/live/customers", by_hash("customer_id", buckets), schema)
 
 
 def _records_near(files: DataFrame, read_records: RecordSource) -> DataFrame:

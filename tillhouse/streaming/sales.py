@@ -30,19 +30,19 @@ _TOTALS = f"total_sales {TOTAL_MONEY}, total_qty bigint"
 def kpi_table(spark: SparkSession, location: str) -> StoredTable:
     """The live daily KPIs, with each day's number of ``receipts``."""
     measures = "unique_customers bigint, receipts bigint, avg_price_per_unit double, avg_order_value double"
-    return StoredTable(spark, f"{location}/live_daily_kpi", schema=f"date date, {_TOTALS}, {measures}")
+    return StoredTable(spark, f"{location}/live/daily_kpi", schema=f"date date, {_TOTALS}, {measures}")
 
 
 def ranking_table(spark: SparkSession, location: str) -> StoredTable:
     """The live store ranking."""
     schema = f"date date, store_id string, store_name string, store_city string, {_TOTALS}, sales_rank_in_day bigint"
-    return StoredTable(spark, f"{location}/live_store_ranking", by_month("date"), schema)
+    return StoredTable(spark, f"{location}/live/store_ranking", by_month("date"), schema)
 
 
 def feature_table(spark: SparkSession, location: str, buckets: int = 16) -> StoredTable:
     """The live customer features, but for recency, which depends on the day they are read."""
     measures = f"monetary {TOTAL_MONEY}, last_transaction_date date, frequency bigint, avg_order_value double"
-    path = f"{location}/live_customer_features"
+    path = f"{location}/live/customer_features"
     return StoredTable(spark, path, by_hash(CUSTOMER, buckets), f"customer_id string, {measures}")
 
 
@@ -106,13 +106,13 @@ def _drain_into_folder(stream: DataFrame, path: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Enrich the sales lines that have arrived, append them to the stored fact and return it."""
     fact = view_of_star("fact_sales", _streaming_star(spark, data_dir))
-    return _drain_into_folder(fact, f"{location_or_scratch(spark, location)}/live_fact_sales")
+    return _drain_into_folder(fact, f"{location_or_scratch(spark, location)}/live/fact_sales")
 
 
 def stream_distinct_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append the first copy of each line that has arrived, however late a repeat comes, and return all."""
     first_copies = stream_table(spark, data_dir, SALES).dropDuplicates()
-    return _drain_into_folder(first_copies, f"{location_or_scratch(spark, location)}/live_distinct_sales")
+    return _drain_into_folder(first_copies, f"{location_or_scratch(spark, location)}/live/distinct_sales")
 
 
 def stream_daily_sales_kpi(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
