@@ -1,20 +1,38 @@
 """The corpus operators as jobs: each takes a session and a data folder, and reports on a whole table in it."""
 
+import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import or_empty
+from tillhouse.llm.chat import audit_formatting, content_part, format_conversations
+from tillhouse.llm.columns import literal_table, or_empty
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.mixing import Mix, plan_mix
+from tillhouse.llm.pii import replace_personal_data
 from tillhouse.llm.quality import BASE_RULES, assess_quality
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.token_shards import write_token_shards
+from tillhouse.llm.urls import ALLOW, BLOCK, judge_urls
+from tillhouse.llm.wrappers import extract_main_text
+from tillhouse.sources.scratch import location_or_scratch
 from tillhouse.sources.tables import read_table
 
 SHARDS = 8
 TRAINING_MIX = Mix(lambda sources: dict(zip(sources, cycle([3, 1, 2]))), budget=1.5, max_epochs=2, shards=SHARDS)
+URL_RULES = [
+    {"host": "com", "path": "/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/en/", "verdict": BLOCK},
+    {"host": "www.example.com", "path": "/en/", "verdict": ALLOW},
+    {"host": "net", "path": "/es/", "verdict": BLOCK},
+    {"host": "net", "path": "/fr/", "verdict": BLOCK},
+]
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# Spark keeps the value of a setting with "secret" in its name out of its logs.
+SURROGATE_KEY_SETTING = "spark.tillhouse.surrogates.secret"
+PUBLIC_TRIAL_KEY = "tillhouse trial key"
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +59,18 @@ def source_mix(spark: SparkSession, data_dir: str, mix: Mix = TRAINING_MIX) -> D
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format turns that have just a ``text``, and give digests of what each conversation reads back as."""
+    typed = turns.select("conv_id", "turn", "role", F.array(content_part("text", text=F.col("text"))).alias("parts"))
+    return audit_formatting(format_conversations(typed))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Each document's place in shards of near-equal bytes, with a checksum of its text.
 
@@ -52,6 +82,38 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def token_files(
+    spark: SparkSession, data_dir: str, location: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' tokens to the new folder ``location``, and read back where each lies and its checksum.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    shards = write_token_shards(docs, location_or_scratch(spark, location), tokenizer_file, end_id=0)
+    checked = shards.documents().withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return shards.with_starts(checked).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are of which kinds.
+
+    The key is the session setting ``spark.tillhouse.surrogates.secret``. Set it before sharing any result: the
+    key that is used without it is public.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_TRIAL_KEY).encode()
+    docs = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    kinds = F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",")
+    return docs.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), kinds.alias("kinds"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds passages of the benchmark, of how many items, and as JSON which and where."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
