@@ -11,10 +11,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, write_tsv
-from tillhouse.functions.records import unquote
+from tests.support import assert_same_rows, executed_plan, write_tsv
+from tillhouse.functions.records import is_complete, unquote
 from tillhouse.session import overridden
-from tillhouse.sources.tsv import SMALL_FILE_BYTES, FileRefused, read_tsv
+from tillhouse.sources.chunks import SMALL_FILE_BYTES, read_chunks
+from tillhouse.sources.tsv import FileRefused, read_records, read_tsv
 
 HEADER = ["a", "b", "c"]
 
@@ -34,11 +35,11 @@ def read(request, spark):
 
 def file_of(tmp_path, text, name="file.tsv"):
     path = tmp_path / name
-    path.write_bytes(text.encode())
+    path.write_bytes(text.encode() if isinstance(text, str) else text)
     return path
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_quotes_tabs_and_line_breaks_survive(read, tmp_path, line_end):
     rng = random.Random(5)
     pieces = ['"', '"', "\t", "\n", "\n", "\r\n", "x", "é", "\\", " ", "#", "\0", "long " * 9]
@@ -76,10 +77,7 @@ def test_empty_short_and_long_records(read, tmp_path):
     "record", ['1\t"never closed\t3', '1\t"closed" early\t3', '1\t"two\nlines"x\t3', '1\t"open\n7\t"8"\t9\nend"\t3']
 )
 def test_broken_quoting_is_never_loaded_silently(read, tmp_path, record):
-    try:
-        _, records = read(file_of(tmp_path, f"a\tb\tc\n{record}\n" + "4\t5\t6\n" * 50))
-    except FileRefused as refusal:
-        records = [[refusal.cause]]
+    _, records = read(file_of(tmp_path, f"a\tb\tc\n{record}\n" + "4\t5\t6\n" * 50))
     assert ["broken_quoting"] in records
 
 
@@ -102,3 +100,51 @@ def test_a_missing_or_empty_file_is_refused(spark, tmp_path):
 def test_a_small_file_needs_no_shuffle(spark, tmp_path):
     path = write_tsv(tmp_path / "file.tsv", HEADER, [["1", "two\nlines", "3"]])
     assert "Exchange" not in executed_plan(read_tsv(spark, path).records)
+
+
+def test_the_header_is_the_first_record_that_is_not_empty(read, tmp_path):
+    path = file_of(tmp_path, '\r\n\n"a\nz"\tb\r1\t2\n')
+    assert read(path) == (["a\nz", "b"], [["1", "2"]])
+
+
+@pytest.mark.parametrize("header", ['a\tb\t"c" x', 'a\tb\t"c'])
+def test_a_header_with_broken_quoting_is_refused(read, tmp_path, header):
+    with pytest.raises(FileRefused, match="broken_quoting"):
+        read(file_of(tmp_path, f"{header}\n1\t2\t3\n"))
+
+
+@pytest.mark.parametrize("text", ["a\tb\n1\tCafé\r\n", "a\tCafé"])
+def test_latin_1_is_a_fault_wherever_it_stands(read, tmp_path, text):
+    assert ["invalid_utf8"] in read(file_of(tmp_path, text.encode("latin-1")))[1]
+
+
+@pytest.mark.parametrize("name, small_file_bytes", [("[1] a.tsv.gz", SMALL_FILE_BYTES), ("{2}.tsv", 0)])
+def test_a_compressed_or_large_file_is_never_one_string_even_with_cr_alone(spark, tmp_path, name, small_file_bytes):
+    content = b"a\tb\r" + b"1\t2\r" * 1000
+    file_of(tmp_path, gzip.compress(content) if name.endswith(".gz") else content, name)
+    assert [row.text for row in read_chunks(spark, str(tmp_path), small_file_bytes).collect()].count("1\t2") == 1000
+
+
+def test_a_header_far_down_a_large_file_is_still_found(spark, tmp_path):
+    file = read_tsv(spark, str(file_of(tmp_path, "\n" * 70_000 + "a\tb\n1\t2\n")), small_file_bytes=0)
+    assert (file.header, [row.text for row in file.records.collect()]) == (["a", "b"], ["1\t2"])
+
+
+@pytest.mark.parametrize("start", [b"", b"a\t" * 30 + b"\n" + b"1\t" * 30 + b"\n"], ids=["narrow", "wide"])
+def test_any_bytes_give_the_same_records_at_any_size(spark, tmp_path, start):
+    rng = random.Random(11)
+    scraps = [b'"', b'"', b"\t", b"\t", b"\n", b"\r", b"\r\n", b"x", b"word", "\ufeff".encode()] * 40 + [b"\xe9"]
+    for number in range(150):
+        file_of(tmp_path, start + b"".join(rng.choices(scraps, k=number)), str(number))
+
+    def outcome(small_file_bytes):
+        records = read_records(spark, str(tmp_path), small_file_bytes).collect()
+        invalid = {record.file for record in records if not record.is_utf8}
+        sound = spark.createDataFrame([record for record in records if record.file not in invalid])
+        text = F.when(is_complete(F.col("text")), F.col("text"))
+        return invalid, sound.select("file", "is_header", text).collect()
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}):
+        (invalid, records), (invalid_in_splits, records_in_splits) = outcome(SMALL_FILE_BYTES), outcome(0)
+    assert invalid == invalid_in_splits
+    assert_same_rows(records, records_in_splits)

@@ -12,7 +12,15 @@ QUOTE = '"'
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{OPEN_FIELD}"|(?!")[^\t]*+)'
-_LEADING_FIELDS = rf"\A(?:{_FIELD}\t)*+"
+# These also match broken quoting: text after the closing quote, or a quote that is open to the very end.
+_LOOSE_FIELD = rf'(?:{OPEN_FIELD}"?+)?+[^\t\r\n]*+'
+_RECORD = rf"(?=[^\r\n])(?:{_LOOSE_FIELD}\t)*+{_LOOSE_FIELD}"
+
+
+def cut_into_records(text: Column) -> Column:
+    """The non-empty records of a text, as an array. Any CR or LF outside a quoted field ends one."""
+    is_one_line = (text != "") & ~text.contains("\n") & ~text.contains("\r")
+    return F.when(is_one_line, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(_RECORD), 0))
 
 
 def split_record(record: Column) -> Column:
@@ -29,15 +37,15 @@ def unquote(field: Column) -> Column:
 
 def is_complete(text: Column) -> Column:
     """Whether every quoted field is closed, and followed by a tab or the end of the text."""
-    return ~text.contains(QUOTE) | text.rlike(rf"{_LEADING_FIELDS}{_FIELD}\z")
+    return ~text.contains(QUOTE) | text.rlike(rf"\A(?:{_FIELD}\t)*+{_FIELD}\z")
 
 
 def ends_inside_quotes(text: Column) -> Column:
-    """Whether the text is the beginning of a record that stops in the middle of a quoted field."""
-    return text.rlike(rf"{_LEADING_FIELDS}{OPEN_FIELD}\z")
+    """Whether a text that starts with a record stops in the middle of a quoted field."""
+    return text.rlike(rf"\A(?:{_LOOSE_FIELD}[\t\r\n])*+{OPEN_FIELD}\z")
 
 
 def is_regular(text: Column, width: int) -> Column:
-    """Whether the text is exactly ``width`` fields, each of them either quoted or free of quotes."""
+    """Whether the text is ``width`` fields or more, each of them either quoted or free of quotes."""
     field = rf'(?:{OPEN_FIELD}"|[^\t"]*+)'
-    return text.rlike(rf"\A{field}(?:\t{field}){{{width - 1}}}+\z")
+    return text.rlike(rf"\A{field}(?:\t{field}){{{width - 1},}}+\z")

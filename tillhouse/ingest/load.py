@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest.datasets import Dataset
-from tillhouse.ingest.typed import blank_tokens, name_fields, total_overflows, type_cells
+from tillhouse.ingest.typed import TOTAL_OVERFLOW, blank_tokens, name_fields, total_overflows, type_cells
 from tillhouse.schemas import RAW_LAYER, TEXT
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import no_rows
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.tsv import FileRefused, read_tsv
+from tillhouse.sources.tsv import FileRefused, first_fault, read_tsv
 from tillhouse.sources.warehouse import Warehouse, qualified
 
 log = logging.getLogger(__name__)
 
-_EXAMPLE_LENGTH = 300
-
 
 def _positions(dataset: Dataset, columns: list[str]) -> dict[str, int]:
     """Where each column that is read first stands in the header, or -1."""
@@ -50,14 +48,13 @@ class ParsedFile:
         priced_by_unit = F.lit("total_price" not in columns)
         rows = type_cells(texts, priced_by_unit, dataset.date_format)
         if dataset.price_sources:
-            rows = rows.withColumn("fault", F.coalesce(fault, F.when(total_overflows(), "total_overflow")))
-        example = F.when(fault.isNotNull(), F.struct(fault, F.left("text", F.lit(_EXAMPLE_LENGTH))))
+            rows = rows.withColumn("fault", F.coalesce(fault, F.when(total_overflows(), TOTAL_OVERFLOW)))
         self._seen = Observation()
         self.rows = rows.observe(
             self._seen,
             F.count("*").alias("rows"),
             F.count(fault).alias("faults"),
-            F.min(example).alias("example"),
+            first_fault().alias("first"),
             *(F.count(name).alias(name) for name in dataset.schema.names),
         ).select(*dataset.schema.names)
 
@@ -81,7 +78,7 @@ class ParsedFile:
         """Once the rows are written: raise :class:`FileRefused` if any of them had a fault."""
         seen = self._seen.get
         if seen["faults"]:
-            cause, text = seen["example"]
+            cause, text = seen["first"].fault, seen["first"].example
             raise FileRefused(cause, f"{seen['faults']} of {seen['rows']} records are bad, such as {text!r}")
 
     def checked_rows(self) -> DataFrame:

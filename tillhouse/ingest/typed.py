@@ -17,6 +17,7 @@ NUMBER_COLUMNS = ("price", "quantity", "unit_price", "total_price")
 
 BAD_DATE = "bad_date"
 BAD_QUANTITY = "bad_quantity"
+TOTAL_OVERFLOW = "total_overflow"
 
 
 def name_fields(records: DataFrame, positions: Mapping[str, Column | int]) -> DataFrame:

@@ -1,10 +1,28 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A path written so that Spark's readers take every character of it literally."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name says so."""
+    settings, file = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(file)
+    stream = file.getFileSystem(settings).open(file)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on the file system that its URI names. It need not exist yet."""
 
@@ -35,7 +53,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_text(self, name: str, text: str) -> "OwnFolder":
         """Make a small text file appear whole or not at all. An existing file is never replaced."""
         draft, final = self._child(f".draft-{uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
@@ -46,6 +64,7 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+        return OwnFolder(self._fs, final, name)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """A subfolder under a name that nothing has used before."""
@@ -54,7 +73,7 @@ class Folder:
 
 
 class OwnFolder:
-    """A folder that this run named itself, and therefore the only kind that it may remove."""
+    """A folder or file that this run named itself, and therefore the only kind that it may remove."""
 
     def __init__(self, fs, hadoop_path, name: str):
         self._fs, self._hadoop_path = fs, hadoop_path

@@ -1,35 +1,26 @@
 """Reading tab-separated files whose quoted fields may hold line breaks.
 
 Spark's CSV source reads such a file in a single task, however large it is, and cannot tell a record
-with a surplus empty field from a good one. This module reads the files as text instead, so that a
-large one is split over the cluster like any other, and puts broken-up records back together.
+with a surplus empty field from a good one. This module parses the chunks of :mod:`tillhouse.sources.chunks`
+instead, so that a large file is split over the cluster like any other.
+
+Outside quotes, LF, CR and CRLF all end a record. Empty records are skipped, and the first other one is the header.
 """
 
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.records import (
-    OPEN_FIELD,
-    QUOTE,
-    ends_inside_quotes,
-    is_complete,
-    is_regular,
-    split_record,
-    unquote,
-)
-from tillhouse.sources.scratch import materialize
-
-# A file up to this size is one task's work anyway, so it is cut into records in one piece.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+from tillhouse.functions.records import cut_into_records, is_complete, split_record, unquote
+from tillhouse.sources.chunks import SMALL_FILE_BYTES, read_chunks
 
 BROKEN_QUOTING = "broken_quoting"
+EMPTY_FILE = "empty_file"
+INVALID_UTF8 = "invalid_utf8"
 TOO_MANY_FIELDS = "too_many_fields"
-
-_LOOSE_FIELD = rf'(?:{OPEN_FIELD}")?+[^\t\n]*+'
-_RECORD = rf"((?:{_LOOSE_FIELD}\t)*+{_LOOSE_FIELD})(?:\n|\z)"
+_EXAMPLE_LENGTH = 300
 
 
 class FileRefused(Exception):
@@ -48,147 +39,57 @@ class TsvFile:
     records: DataFrame
 
 
-def read_tsv(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> TsvFile:
-    """Read a UTF-8 file, or a folder of parts that all start with the same header. Empty lines are skipped."""
+def read_records(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """The ``file`` and ``text`` of every record in a file or folder, and whether it ``is_header``.
+
+    ``is_utf8`` is false for a record with invalid bytes, and may be for others of its file.
+    """
     try:
-        lines = spark.read.text(path, lineSep="\n")
+        chunks = read_chunks(spark, path, small_file_bytes)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileRefused("missing_file", path) from error
         raise
-    line = _without_line_end(F.col("value"))
-    starts = lines.where(F.col("_metadata.file_block_start") == 0)
-    first = starts.select(line, F.transform(split_record(line), unquote)).first()
-    if first is None:
-        raise FileRefused("empty_file", f"{path} has no header")
-    header_text, header = first
-
-    is_small = F.col("_metadata.file_size") <= small_file_bytes
-    records = _cut_into_records(spark.read.text(path, wholetext=True).where(is_small))
-    if not lines.where(~is_small).isEmpty():
-        records = records.unionByName(_lines_to_records(lines.where(~is_small), header_text, len(header)))
-
-    text, is_header = F.col("text"), F.col("is_header")
-    records = records.where(F.when(is_header, ~text.eqNullSafe(header_text)).otherwise(text != ""))
-    fault = F.when(is_header, "differing_header").otherwise(shape_fault(text, F.col("fields"), F.lit(len(header))))
-    records = records.withColumn("fields", split_record(text))
-    return TsvFile(header, records.select("text", "fields", fault.alias("fault")))
-
-
-def shape_fault(text: Column, fields: Column, header_width: Column) -> Column:
-    """What is wrong with a record's form, or null. Too few fields are no fault: the rest are null."""
-    return F.when(~is_complete(text), BROKEN_QUOTING).when(F.size(fields) > header_width, TOO_MANY_FIELDS)
-
-
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
+    chunks = chunks.withColumns({"is_utf8": F.is_valid_utf8("text"), "text": F.make_valid_utf8("text")})
+    records = chunks.select("file", "is_first", "is_utf8", F.posexplode(cut_into_records(F.col("text"))))
+    is_header = F.col("is_first") & (F.col("pos") == 0)
+    return records.select("file", F.col("col").alias("text"), is_header.alias("is_header"), "is_utf8")
 
-def _cut_into_records(files: DataFrame) -> DataFrame:
-    records = files.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))))
-    is_header = F.col("pos") == 0
-    text = F.when(is_header, F.ltrim("col", F.lit("\N{BYTE ORDER MARK}"))).otherwise(F.col("col"))
-    return records.select(_without_line_end(text).alias("text"), is_header.alias("is_header"))
 
+def header_names(text: Column) -> Column:
+    """The names in a header, or null if its quoting is broken."""
+    return F.when(is_complete(text), F.transform(split_record(text), unquote))
 
-def _lines_to_records(files: DataFrame, header_text: str, width: int) -> DataFrame:
-    """The records of large files, shuffling only the few lines that may be part of a longer record.
 
-    A regular line with as many fields as the header is taken for a record of its own. In the rare
-    file where such a line turns up inside a quoted field, all lines are stitched instead.
-    """
-    lines = files.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    text = _without_line_end(F.col("text"))
-    stands_alone = is_regular(text, width) & (text != header_text)
-
-    # Of the lines that stand alone only the first and last of each split are kept, as markers without text.
-    outline = (
-        lines.groupBy("file", "split", F.when(~stands_alone, F.struct("line", "text")).alias("kept"))
-        .agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
-        .select("file", "split", F.explode("ends").alias("line"), "kept.text")
+def read_tsv(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> TsvFile:
+    """Read a UTF-8 file, or a folder of parts that all start with the same header. Any of them may be compressed."""
+    records, text, is_header = read_records(spark, path, small_file_bytes), F.col("text"), F.col("is_header")
+    first = records.where(is_header).select(header_names(text), F.when(is_complete(text), text)).first()
+    if first is None:
+        raise FileRefused(EMPTY_FILE, f"{path} has no header")
+    header, header_text = first
+    if header is None:
+        raise FileRefused(BROKEN_QUOTING, f"a quoted name in the header of {path} is not closed properly")
+
+    fault = (
+        F.when(~F.col("is_utf8"), INVALID_UTF8)
+        .when(is_header, "differing_header")
+        .otherwise(shape_fault(text, F.col("fields"), F.lit(len(header))))
     )
-    numbered = _number_records(outline)
-    if not numbered.where("hides_lines").isEmpty():
-        numbered, stands_alone = _number_records(lines), F.lit(False)
-    if broken := numbered.where("broken").select("file").first():
-        raise FileRefused(BROKEN_QUOTING, f"a quoted field in {broken.file} is not closed properly")
-    whole = files.select(F.col("value").alias("text")).where(stands_alone)
-    return _stitch(numbered).union(whole.select(text, F.lit(False)))
+    below = records.where(~is_header | (text != header_text) | ~F.col("is_utf8"))
+    split = below.withColumn("fields", split_record(text))
+    return TsvFile(header, split.select("text", "fields", fault.alias("fault")))
 
 
-def _accumulate_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn what each piece of text does to the quoting into what all pieces up to it do together.
-
-    ``if_closed`` and ``if_open`` say whether a quote is open after a piece, given that none or one was
-    before it. So a piece keeps the state, flips it or fixes it, and the state after any number of
-    them is the last fixed one, flipped as often as there were flips since.
-    """
-    if_closed, if_open, flipped = F.col("if_closed"), F.col("if_open"), F.col("flipped")
-    pieces = pieces.withColumn("flipped", F.count_if(if_closed & ~if_open).over(in_order) % 2 == 1)
-    fixed = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True).over(in_order)
-    return pieces.withColumn("fixed", fixed).withColumns(
-        {
-            "if_closed": F.coalesce("fixed", F.lit(False)) != flipped,
-            "if_open": F.coalesce("fixed", F.lit(True)) != flipped,
-        }
-    )
+def shape_fault(text: Column, fields: Column, header_width: Column) -> Column:
+    """What is wrong with a record's form, or null. Too few fields are no fault: the rest are null."""
+    return F.when(~is_complete(text), BROKEN_QUOTING).when(F.size(fields) > header_width, TOO_MANY_FIELDS)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its ``record`` in the file. No window spans more than one split.
+def first_fault() -> Column:
+    """Aggregate over records: the ``fault`` for which their file is refused, and the start of an ``example``.
 
-    Each split is first read both ways: as starting outside a quoted field, and inside one. One row
-    per split then settles which way is right and how many records came before.
+    Invalid bytes come first, as they may be what makes other faults. The others go by name, not by their place.
     """
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("split")
-
-    def leaves_open(text: Column) -> Column:
-        return F.when(is_complete(text), False).when(ends_inside_quotes(text), True)
-
-    text = F.coalesce(_without_line_end(F.col("text")), F.lit(""))
-    lines = lines.withColumns({"opens": leaves_open(text), "stays": leaves_open(F.concat(F.lit(QUOTE), text))})
-    lines = lines.withColumns({"if_closed": F.nvl("opens", F.lit(False)), "if_open": F.nvl("stays", F.lit(False))})
-    lines = materialize(_accumulate_quotes(lines, in_split))
-
-    splits = lines.groupBy("file", "split").agg(
-        F.max_by("if_closed", "line").alias("if_closed"),
-        F.max_by("if_open", "line").alias("if_open"),
-        F.count_if(~F.col("if_closed")).alias("ends_if_closed"),
-        F.count_if(~F.col("if_open")).alias("ends_if_open"),
-    )
-    starts_open = F.col("starts_open")
-    ends = F.when(starts_open, F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    splits = (
-        _accumulate_quotes(splits, in_file)
-        .withColumn("starts_open", F.lag("if_closed", default=False).over(in_file))
-        .withColumn("never_closed", F.col("if_closed") & F.lead("split").over(in_file).isNull())
-        .withColumn("records_before", F.sum(ends).over(in_file) - ends)
-        .select("file", "split", "starts_open", "never_closed", "records_before")
-    )
-
-    is_open = F.when(starts_open, F.col("if_open")).otherwise(F.col("if_closed"))
-    was_open = F.coalesce(F.lag(is_open).over(in_split), starts_open)
-    ended_before = F.count_if(~is_open).over(in_split) - (~is_open).cast("int")
-    skips_lines = F.lead("line").over(in_split) > F.col("line") + 1
-    numbered = lines.join(splits, ["file", "split"]).select(
-        "file",
-        "split",
-        "line",
-        "text",
-        (F.col("records_before") + ended_before).alias("record"),
-        (F.when(was_open, F.col("stays")).otherwise(F.col("opens")).isNull() | F.col("never_closed")).alias("broken"),
-        (is_open & (F.col("text").isNull() | skips_lines)).alias("hides_lines"),
-    )
-    return materialize(numbered)
-
-
-def _stitch(numbered: DataFrame) -> DataFrame:
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    records = numbered.groupBy("file", "record").agg(F.array_join(pieces["text"], "\n").alias("text"))
-    return records.select(_without_line_end(F.col("text")).alias("text"), (F.col("record") == 0).alias("is_header"))
+    fault, example = F.col("fault"), F.left("text", F.lit(_EXAMPLE_LENGTH)).alias("example")
+    return F.min(F.when(fault.isNotNull(), F.struct((fault != INVALID_UTF8).alias("rank"), fault, example)))
