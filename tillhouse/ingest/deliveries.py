@@ -64,11 +64,15 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _parse_records(files: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-empty records of ``files``, with some of their typed ``columns`` and their ``fault``."""
+def parse_records(files: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-empty records of ``files``, with some of their typed ``columns`` and their ``fault``.
+
+    A column that belongs to other datasets than a file's own is null. One that belongs to none is read as text.
+    """
 
     def position(name: str) -> Column:
-        has_meaning = F.col("dataset").isin([d.name for d in DATASETS if name in d.columns_read])
+        owners = [d.name for d in DATASETS if name in d.columns_read]
+        has_meaning = F.col("dataset").isin(owners) if owners else F.lit(True)
         return F.when(has_meaning, F.array_position("names", name) - 1).cast("int")
 
     layouts = files.select(
@@ -87,7 +91,7 @@ def _parse_records(files: DataFrame, records: DataFrame, columns: Sequence[str])
 
 
 def _check_records(files: DataFrame, records: DataFrame) -> DataFrame:
-    return _parse_records(files, records, [*DATE_COLUMNS, "quantity"])
+    return parse_records(files, records, [*DATE_COLUMNS, "quantity"])
 
 
 def find_bad_records(deliveries: DataFrame, records: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def judge_files(deliveries: DataFrame, records: DataFrame) -> DataFrame:
 def accepted_rows(judged: DataFrame, records: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed records of one dataset's accepted files, with where and when each arrived."""
     accepted = of_dataset(judged, dataset).where(F.col("verdict") == OK)
-    rows = _parse_records(accepted, records, dataset.columns_read)
+    rows = parse_records(accepted, records, dataset.columns_read)
     return rows.select("delivered_at", "file_id", "record_no", *dataset.columns_read)
 
 
