@@ -67,3 +67,8 @@ def test_texts_that_are_no_date(spark):
 def test_a_line_total_keeps_all_ten_decimals(spark):
     expected = {"1.1": Decimal("3.3"), "0.0000000001": Decimal("3e-10"), "1e27": Decimal("3e27"), "4e27": None}
     assert meanings(spark, lambda cell: line_total(F.lit(3), as_number(cell)), expected) == expected
+
+
+def test_a_line_total_of_18_digits_keeps_them_too(spark):
+    expected = {f"{whole}.1234567891": Decimal(f"{3 * whole}.3703703673") for whole in (10**17, -(10**17))}
+    assert meanings(spark, lambda cell: line_total(F.lit(3), as_number(cell)), expected) == expected

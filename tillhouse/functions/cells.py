@@ -75,8 +75,9 @@ def as_whole(number: Column) -> Column:
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Quantity times unit price as ``decimal(38,10)``, or null if it does not fit.
 
-    Multiplying a 38-digit decimal makes Spark give up four of its ten decimals. Narrowing the price
-    first keeps them all; only prices with more than 17 whole digits take the lossy way.
+    Multiplying a 38-digit decimal makes Spark give up four of its ten decimals. Narrowing the price first keeps
+    them all, and a price too large for that is multiplied as a whole number, without its point.
     """
-    exact = unit_price.try_cast("decimal(27,10)") * quantity
-    return F.coalesce(exact, F.try_multiply(unit_price, quantity).try_cast(AMOUNT))
+    digits = F.replace(unit_price.cast("string"), F.lit(".")).try_cast("decimal(38,0)")
+    large = F.concat(F.try_multiply(digits, quantity).cast("string"), F.lit(f"e-{AMOUNT.scale}"))
+    return F.coalesce(unit_price.try_cast("decimal(27,10)") * quantity, large.try_cast(AMOUNT))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Staging and the fact hold a line in the narrower type, and fail on one that does not fit.
 LINE_MONEY = "decimal(18,2)"
 TOTAL_MONEY = "decimal(28,2)"
 
@@ -13,12 +14,12 @@ def _column(value: Column | str) -> Column:
 
 def line_amount() -> Column:
     """A sales line's ``total_price`` in cents, halves away from zero."""
-    return F.col("total_price").cast(LINE_MONEY)
+    return F.col("total_price").cast(TOTAL_MONEY)
 
 
-def line_gross() -> Column:
-    """What a line adds to gross sales: its amount, or null if its quantity is null or 0."""
-    return F.when(F.col("quantity") != 0, line_amount())
+def line_gross(money: str = TOTAL_MONEY) -> Column:
+    """What a line adds to gross sales: its amount in that type, or null if its quantity is null or 0."""
+    return F.when(F.col("quantity") != 0, F.col("total_price").cast(money))
 
 
 def money_sum(amount: Column | str) -> Column:

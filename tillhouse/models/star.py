@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import line_gross, money_sum
+from tillhouse.functions.measures import LINE_MONEY, line_gross, money_sum
 from tillhouse.operators.joins import lookup, salted_lookup, with_known_size
 
 CUSTOMER, PRODUCT, STORE = DIMENSION_KEYS = ("customer_id", "product_id", "store_id")
@@ -33,8 +33,7 @@ class Star:
 
     def listings(self, key: str, *attributes: str) -> DataFrame:
         """How often a dimension lists each id, or each id with the same attributes, as ``listed``."""
-        known = self.dimension(key).where(F.col(key).isNotNull())
-        return known.groupBy(key, *attributes).agg(F.count("*").alias("listed"))
+        return _listings(self.dimension(key), key, *attributes)
 
     def lines(self, *keys: str) -> DataFrame:
         """The sales lines with their ``gross_sales`` and the ``copies`` that some dimensions make of them.
@@ -42,14 +41,22 @@ class Star:
         Leave out a dimension that is joined after aggregating, where far fewer rows are left.
         """
         join: Callable[..., DataFrame] = salted_lookup if self.sales.isStreaming else lookup
-        lines = self.sales.withColumns({"gross_sales": line_gross(), "copies": F.lit(1).cast("long")})
+        lines = self.sales.withColumns({"gross_sales": line_gross(LINE_MONEY), "copies": F.lit(1).cast("long")})
         for key in keys:
-            repeated = with_known_size(self.listings(key).where(F.col("listed") > 1))
-            lines = join(lines, repeated, key, "left")
+            lines = join(lines, with_known_size(repeated_ids(self.dimension(key), key)), key, "left")
             lines = lines.withColumn("copies", F.col("copies") * times_listed()).drop("listed")
         return lines
 
 
+def _listings(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
+    return dimension.where(F.col(key).isNotNull()).groupBy(key, *attributes).agg(F.count("*").alias("listed"))
+
+
+def repeated_ids(dimension: DataFrame, key: str) -> DataFrame:
+    """The ids that a dimension has more than once, with how often they are ``listed``."""
+    return _listings(dimension, key).where(F.col("listed") > 1)
+
+
 def times_listed() -> Column:
     """After a left join with :meth:`Star.listings`: the fact rows per line, 1 for an unlisted id."""
     return F.coalesce("listed", F.lit(1))

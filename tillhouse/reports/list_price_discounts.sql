@@ -1,16 +1,7 @@
-WITH lines AS (
-    SELECT *, (
-        SELECT CAST(round(price, 2) AS DECIMAL(24, 2)) FROM product_snapshots s
-        WHERE s.product_id = l.product_id AND price IS NOT NULL AND snapshot_date <= transaction_date
-        ORDER BY snapshot_date DESC, price DESC LIMIT 1
-    ) AS list_price
-    FROM $priced_lines l
-    WHERE quantity > 0 AND product_id IS NOT NULL AND month IS NOT NULL AND amount IS NOT NULL
-)
 SELECT product_id, month, count(list_price) AS priced_lines, count(*) - count(list_price) AS unpriced_lines,
        CAST(sum(quantity * list_price) AS DECIMAL(28, 2)) AS list_value,
        CAST(sum(amount) FILTER (list_price IS NOT NULL) AS DECIMAL(28, 2)) AS paid,
        CAST(list_value - paid AS DECIMAL(28, 2)) AS discount,
        if(list_value > 0, CAST(discount AS DOUBLE) / list_value, NULL) AS discount_rate
-FROM lines
+FROM $list_priced_lines
 GROUP BY product_id, month

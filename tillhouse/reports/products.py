@@ -1,6 +1,6 @@
 """Reports on products: categories, best sellers, ABC classes, discounts and price response."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import TOTAL_MONEY, money_sum, month_of, ratio
@@ -93,8 +93,8 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
 
-def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per product and month: what was paid, against the latest list price known on each day of sale."""
+def _days_at_list_price(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per product and ``day``: its purchases, and the latest list ``price`` known on that day, if any."""
     sold = (
         purchases(sales, PRODUCT, "transaction_date", "total_price")
         .groupBy(PRODUCT, F.col("transaction_date").alias("day"))
@@ -105,7 +105,12 @@ def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(PRODUCT, F.col("snapshot_date").alias("day"))
         .agg(F.round(F.max("price"), 2).alias("price"))
     )
-    days, priced = latest_known(sold, listed, PRODUCT, "day"), F.col("price").isNotNull()
+    return latest_known(sold, listed, PRODUCT, "day")
+
+
+def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per product and month: what was paid, against the latest list price known on each day of sale."""
+    days, priced = _days_at_list_price(sales, snapshots), F.col("price").isNotNull()
     months = days.groupBy(PRODUCT, month_of("day").alias("month")).agg(
         F.sum(F.when(priced, F.col("lines")).otherwise(0)).alias("priced_lines"),
         F.sum(F.when(~priced, F.col("lines")).otherwise(0)).alias("unpriced_lines"),
@@ -116,15 +121,39 @@ def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     return months.withColumn("discount_rate", ratio("discount", "list_value"))
 
 
+def promotion_weeks(sales: DataFrame, snapshots: DataFrame, paid_percent: int = 95, lookback: int = 8) -> DataFrame:
+    """The weeks in which a product fetched ``paid_percent`` of its list value at most, against its ordinary weeks.
+
+    The baseline is the other weeks with sales among the ``lookback`` calendar weeks before.
+    """
+    monday = F.date_sub("day", F.weekday("day")).alias("week")
+    days = having(_days_at_list_price(sales, snapshots), "price")
+    weeks = days.groupBy(PRODUCT, monday).agg(
+        F.sum("units").alias("units"),
+        money_sum("paid").alias("paid"),
+        money_sum(F.col("units") * F.col("price")).alias("list_value"),
+    )
+
+    promoted = (F.col("list_value") > 0) & (F.col("paid") * 100 <= F.col("list_value") * paid_percent)
+    before = Window.partitionBy(PRODUCT).orderBy(F.unix_date("week")).rangeBetween(-7 * lookback, -1)
+    ordinary_weeks = F.count_if(~promoted).over(before).cast("int")
+
+    def lift(measure: str) -> Column:
+        return ratio(F.col(measure) * ordinary_weeks, F.sum(F.when(~promoted, F.col(measure))).over(before))
+
+    compared = {"baseline_weeks": ordinary_weeks, "unit_lift": lift("units"), "sales_lift": lift("paid")}
+    return weeks.withColumns(compared).where(promoted)
+
+
 def fit_elasticities(sales: DataFrame, min_lines: int = 30, min_spread_percent: int = 5) -> DataFrame:
     """Per product with enough lines and price variation: the least squares line of log quantity on log price."""
     amount, quantity = F.col("amount"), F.col("quantity")
-    # Twenty-two decimals tell any two unit prices apart, so the extremes are found exactly.
-    lines = (
-        purchases(sales, PRODUCT)
-        .where(amount > 0)
-        .withColumns({"price": amount.cast("double") / quantity, "exact": amount.cast("decimal(38,22)") / quantity})
-    )
+    # Twenty-two decimals tell any two unit prices apart, so the extremes are found exactly. Whole part and rest are
+    # kept apart, since no decimal type has room for both.
+    rest = amount % quantity
+    exact = F.struct((amount - rest) / quantity, rest.cast("decimal(38,22)") / quantity)
+    lines = purchases(sales, PRODUCT).where(amount > 0)
+    lines = lines.withColumns({"price": amount.cast("double") / quantity, "exact": exact})
     log_quantity, log_price = F.log(quantity), F.log("price")
     constant = F.min(quantity) == F.max(quantity)
     fits = lines.groupBy(PRODUCT).agg(
@@ -182,6 +211,15 @@ def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts_against_list(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each product's promotion weeks from the prices paid, and measure how much more it sold in them.
+
+    One row per product and week, named by its Monday, with a discount of 5% or more. A ``unit_lift`` of 2 means
+    twice the units of the product's ordinary weeks among the eight before; it is null if there were none.
+    """
+    return promotion_weeks(read_sales(spark, data_dir), read_table(spark, data_dir, PRODUCT_SNAPSHOTS))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each product how the quantity bought responds to the unit price paid.
 
