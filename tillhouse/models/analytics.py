@@ -4,19 +4,29 @@ All three equal plain aggregates of the sales fact, repeated dimension ids inclu
 from weighted sales lines as :mod:`tillhouse.models.star` explains.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import TOTAL_MONEY, ratio
-from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_sales_sum, fact_totals, times_listed
-from tillhouse.operators.joins import lookup
+from tillhouse.models.star import (
+    CUSTOMER,
+    PRODUCT,
+    STORE,
+    Star,
+    fact_sales_sum,
+    fact_totals,
+    repeated_ids,
+    times_listed,
+)
+from tillhouse.operators.joins import is_small, lookup
 
 # Two distinct counts in one aggregate would triple every line before the shuffle. Here the sums ride
 # along with the distinct customers, and the receipts are counted from a scan of two columns.
 # The repeated ids are derived columns so that, if too many to broadcast, they get a shuffle of their
-# own; adaptive execution splits a hot id only then.
+# own; adaptive execution splits a hot id only then. See plan_kpi_view for when they are broadcast.
 DAILY_KPI_VIEW = """
 WITH repeated_customers AS (
     SELECT if(count(*) > 1, customer_id, NULL) AS id, count(*) AS listed
@@ -28,7 +38,7 @@ WITH repeated_customers AS (
     SELECT if(count(*) > 1, store_id, NULL) AS id, count(*) AS listed
     FROM {dim_store} GROUP BY store_id
 ), lines AS (
-    SELECT transaction_date, customer_id, quantity, if(quantity <> 0, total_price, NULL) AS gross,
+    SELECT /* hints */ transaction_date, customer_id, quantity, if(quantity <> 0, total_price, NULL) AS gross,
            coalesce(p.listed, 1) * coalesce(s.listed, 1) AS copies
     FROM {stg_sales_transaction}
     LEFT JOIN repeated_products p ON product_id = p.id
@@ -59,6 +69,17 @@ ORDER BY date NULLS LAST
 STORE_DAY = ("date", "store_id", "store_name", "store_city")
 
 
+def plan_kpi_view(query: str, read: Callable[[str], DataFrame]) -> str:
+    """Have the KPI view broadcast the repeated product and store ids if they are few, as they nearly always are.
+
+    Spark takes them to be as large as their dimension, and would shuffle all sales to meet them. They are
+    measured whenever the view is defined, as it is after each load. Its rows never depend on that.
+    """
+    joined = {"p": (PRODUCT, "dim_product"), "s": (STORE, "dim_store")}
+    few = [alias for alias, (key, dimension) in joined.items() if is_small(repeated_ids(read(dimension), key))]
+    return query.replace("/* hints */", f"/*+ BROADCAST({', '.join(few)}) */" if few else "")
+
+
 def store_day_totals(star: Star) -> DataFrame:
     """Sales and units per date and store id, before the store dimension is applied."""
     lines = star.lines(CUSTOMER, PRODUCT)

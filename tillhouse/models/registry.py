@@ -19,12 +19,16 @@ _STAR_MODELS = ("stg_sales_transaction", *DIMENSIONS)
 
 @dataclass(frozen=True)
 class View:
-    """A model that is computed whenever it is read. ``amount`` names its column of money, if any."""
+    """A model that is computed whenever it is read. ``amount`` names its column of money, if any.
+
+    ``plan`` may add hints to the query, and gets a function that reads its inputs by name.
+    """
 
     name: str
     layer: str | None
     query: str = field(repr=False)
     amount: str | None = None
+    plan: Callable[[str, Callable[[str], DataFrame]], str] = lambda query, read: query
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -33,8 +37,9 @@ class View:
 
     def publish(self, warehouse: Warehouse, as_of: date | None = None) -> None:
         """Define the view over its published inputs. No view depends on ``as_of``."""
-        query = self.query.format_map({name: published_name(name) for name in self.inputs})
-        warehouse.replace_view(qualified(self.layer, self.name), query)
+        names = {name: published_name(name) for name in self.inputs}
+        query = self.plan(self.query, lambda name: warehouse.table(names[name]))
+        warehouse.replace_view(qualified(self.layer, self.name), query.format_map(names))
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,7 @@ MODELS: dict[str, Model] = {
         View("dim_store", "mart", mart.STORE_DIMENSION_VIEW),
         View("fact_sales", "mart", mart.SALES_FACT_VIEW, amount="gross_sales"),
         Table("customer_features", "analytics", analytics.customer_feature_table, amount="monetary"),
-        View("daily_sales_kpi", "analytics", analytics.DAILY_KPI_VIEW, amount="total_sales"),
+        View("daily_sales_kpi", "analytics", analytics.DAILY_KPI_VIEW, "total_sales", analytics.plan_kpi_view),
         Table("daily_store_sales", "analytics", lambda star, _: analytics.store_ranking(star), amount="total_sales"),
     )
 }
@@ -97,8 +102,9 @@ def evaluate_view(name: str, given: Mapping[str, DataFrame]) -> DataFrame:
     """A view's rows without the catalog, with DataFrames standing in for raw tables or other models."""
     if name in given:
         return given[name]
-    inputs = {source: evaluate_view(source, given) for source in MODELS[name].inputs}
-    return next(iter(inputs.values())).sparkSession.sql(MODELS[name].query, **inputs)
+    view = MODELS[name]
+    inputs = {source: evaluate_view(source, given) for source in view.inputs}
+    return next(iter(inputs.values())).sparkSession.sql(view.plan(view.query, inputs.__getitem__), **inputs)
 
 
 def view_of_star(name: str, star: Star) -> DataFrame:

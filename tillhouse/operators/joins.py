@@ -24,6 +24,11 @@ def with_known_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's broadcast limit, by measuring it if the estimate says no."""
+    return fits_broadcast(table) or fits_broadcast(materialize(table))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``table`` that has few rows per key.
 
