@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, query
 from tillhouse.baskets.affinity import product_centrality
+from tillhouse.operators import graphs
 from tillhouse.operators.cooccurrence import SMALL_BASKET, Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.graphs import connected_components, pagerank
 from tillhouse.operators.ordered import quantile, running_sums
@@ -19,6 +20,7 @@ from tillhouse.operators.spelling import SHORT_TEXT, one_edit_links
 from tillhouse.operators.tiles import tiled_pairs
 from tillhouse.quality.duplicates import duplicate_customer_groups
 from tillhouse.session import overridden
+from tillhouse.sources.scratch import materialize
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -164,6 +166,24 @@ def test_pagerank_on_the_shapes_that_converge_slowest(spark):
     assert {row[0]: row[1:] for row in ranked.collect()} == solved_pagerank(links)
 
 
+def test_pagerank_splits_a_hub_and_moves_only_the_scores(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(state, folder=None):
+        plans.extend([executed_plan(state)] if folder and not plans else [])
+        return materialize(state, folder)
+
+    monkeypatch.setattr(graphs, "_LINKS_PER_SLICE", 10)
+    monkeypatch.setattr(graphs, "_STEPS_PER_TABLE", 1)
+    monkeypatch.setattr(graphs, "materialize", noting_the_plan)
+    links = [(0, n, 1 + n % 3) for n in range(1, 50)] + [(n, n + 1, 1) for n in range(1, 49)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = pagerank(frame(spark, links, "a int, b int, weight int")).collect()
+    assert {row[0]: row[1:] for row in ranked} == solved_pagerank(links)
+    from_join_to_edges = plans[0].split("ShuffledHashJoin", 1)[1].split("InMemoryTableScan", 1)
+    assert len(from_join_to_edges) == 2 and "Exchange" not in from_join_to_edges[0]
+
+
 def test_product_centrality_against_the_exact_solution(spark, data_dir):
     links = query(
         data_dir,

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 _LINKS_PER_PASS = 3
 _STEPS_PER_TABLE = 4
 _MAX_TABLES = 60
+_LINKS_PER_SLICE = 100_000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -66,19 +68,35 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(routes: DataFrame, state: DataFrame, damping: float, extrapolation: float) -> DataFrame:
-    """The ``score`` that a plain step makes of each node's ``guess``, and the next guess."""
+def _slices() -> Column:
+    return F.ceil(F.col("degree") / _LINKS_PER_SLICE)
+
+
+def _place_routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, partitioned once and for all by ``node`` and ``slice``, of which a hub has many.
+
+    A weightless loop hands each node its own state, so that a step reads the state before it only once.
+    """
+    routes = edges.union(nodes.select("node", "node", F.lit(0)))
+    hubs = materialize(nodes.where(_slices() > 1).select("node", "degree"))
+    sliced = lookup(routes, hubs, "node", "left").withColumn("slice", F.pmod(F.xxhash64("target"), _slices()))
+    return spread(sliced.fillna({"slice": 0}).drop("degree"), "node", "slice")
+
+
+def _rank_step(routes: DataFrame, state: DataFrame, join_hint: str, damping: float, extrapolation: float) -> DataFrame:
+    """The ``score`` that a plain step makes of each node's ``guess``, and the next guess. Only the state moves."""
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("weight") == 0, F.col(name)))
 
     score = 1 - damping + damping * F.sum(F.col("guess") * F.col("weight") / F.col("strength"))
     guess = extrapolation * score + (1 - extrapolation) * own("last_guess")
+    per_slice = state.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
     return (
-        lookup(routes, state, "node")
+        routes.join(per_slice.hint(join_hint), ["node", "slice"])
         .groupBy("target")
-        .agg(own("strength"), guess, own("guess"), score)
-        .toDF("node", "strength", "guess", "last_guess", "score")
+        .agg(own("degree"), own("strength"), guess, own("guess"), score)
+        .toDF("node", "degree", "strength", "guess", "last_guess", "score")
     )
 
 
@@ -105,19 +123,23 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     nodes = edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     by_strength = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     nodes = materialize(nodes.withColumns({"guess": by_strength, "last_guess": by_strength}))
-    # A weightless loop hands each node its own state, so that a step reads the state before it only once.
-    routes = edges.union(nodes.select("node", "node", F.lit(0)))
 
     # Every state has the rows of ``nodes``, whose size is known, unlike that of a state yet to be computed.
-    is_small = fits_broadcast(nodes)
-    state, folder, weights = nodes, None, _chebyshev_weights(damping)
-    for _ in range(_MAX_TABLES):
-        for weight in islice(weights, _STEPS_PER_TABLE):
-            state = _rank_step(routes, F.broadcast(state) if is_small else state, damping, weight)
-        outdated, folder = folder, scratch_folder(links.sparkSession, "scores")
-        state = materialize(state, folder)
-        if outdated:
-            outdated.remove()
-        if _has_settled(state, damping, tolerance):
-            return nodes.select("node", "degree", "strength").join(state.select("node", "score"), "node")
+    join_hint = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
+    # Caching keeps the partitioning. A lost block is made again from the stored edges.
+    routes = _place_routes(edges, nodes).persist()
+    try:
+        routes.count()
+        state, folder, weights = nodes, None, _chebyshev_weights(damping)
+        for _ in range(_MAX_TABLES):
+            for weight in islice(weights, _STEPS_PER_TABLE):
+                state = _rank_step(routes, state, join_hint, damping, weight)
+            outdated, folder = folder, scratch_folder(links.sparkSession, "scores")
+            state = materialize(state, folder)
+            if outdated:
+                outdated.remove()
+            if _has_settled(state, damping, tolerance):
+                return state.select("node", "degree", "strength", "score")
+    finally:
+        routes.unpersist()
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
