@@ -1,27 +1,20 @@
-"""K-means that gives the same answer however its input happens to be split into files."""
+"""K-means that gives the same answer however its input is split into files and whatever the session's settings."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from tillhouse.session import shuffle_partitions
-
 SEED = 17
-
-_MIN_ROWS_PER_TASK = 25_000
-
-
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks to fit a model with. A fit makes many passes, so nearly empty tasks add up."""
-    return min(shuffle_partitions(rows.sparkSession), rows.count() // _MIN_ROWS_PER_TASK + 1)
+# Seeded algorithms draw per partition, so the number of these is as much part of a model as its seed is.
+FIT_TASKS = 8
 
 
-def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
+def in_fixed_order(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """The rows arranged by their unique ``keys`` alone. Seeded algorithms draw by position, and so depend on it."""
-    return rows.repartition(tasks_for(rows), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
-def fit_clusters(points: DataFrame, key: str, clusters: int, max_steps: int) -> KMeansModel:
+def fit_clusters(points: DataFrame, key: str, clusters: int, max_steps: int, tasks: int) -> KMeansModel:
     """Fit at most so many clusters to the ``features`` of at least one point. The model adds ``cluster``."""
     # The block solver, which is the default for dense vectors, fails on fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, maxIter=max_steps, tol=0.01, seed=SEED, solver="row", predictionCol="cluster")
-    return kmeans.fit(in_fixed_order(points, key))
+    return kmeans.fit(in_fixed_order(points, tasks, key))

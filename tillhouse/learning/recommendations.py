@@ -6,6 +6,7 @@ members buy, and a customer gets the first ones on that list that they lack.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import CUSTOMER_CUTOFF
-from tillhouse.learning.clusters import SEED, fit_clusters, in_fixed_order, tasks_for
+from tillhouse.learning.clusters import FIT_TASKS, SEED, fit_clusters, in_fixed_order
 from tillhouse.models.star import CUSTOMER, PRODUCT
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.reports.lines import personal_purchases
-from tillhouse.session import spread
+from tillhouse.session import side_by_side, spread
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales
 
@@ -28,22 +29,36 @@ EVERYONE = -1
 # A group's tastes are blended with those of this many average customers, which steadies small groups.
 _PRIOR_MEMBERS = 10
 _POSITIONS_PER_ROW = 10_000
+_BUYERS_PER_ITEM = 100_000
 
 
-def taste_groups(history: DataFrame, groups: int) -> DataFrame:
-    """Each customer's ``group`` and number of products ``owned``, from their distinct purchases.
+def purchase_signals(history: DataFrame, buyers_per_item: int = _BUYERS_PER_ITEM) -> tuple[DataFrame, DataFrame]:
+    """The customers with their ``user`` number and products ``owned``, and the purchases as ``user`` and ``item``.
 
-    ALS takes only int ids, so ids are hashed. Customers whose hashes collide share a group, nothing more.
+    ALS takes int ids, and gathers all buyers of an item in one task. So ids are numbered consecutively, and a
+    best seller gets several numbers, among which its buyers are dealt. Only the users' factors are used later.
     """
-    blocks = tasks_for(history)
-    signals = history.select(F.hash(CUSTOMER).alias("user"), F.hash(PRODUCT).alias("item"), F.lit(1.0).alias("rating"))
-    als = ALS(implicitPrefs=True, rank=16, alpha=4.0, regParam=0.05, maxIter=5, seed=SEED).setNumBlocks(blocks)
-    factors = als.fit(in_fixed_order(signals, "user", "item")).userFactors
+    owners = history.groupBy(CUSTOMER).agg(F.count("*").alias("owned"), F.lit(1).alias("users"))
+    sellers = history.groupBy(PRODUCT).agg(F.ceil(F.count("*") / buyers_per_item).alias("items"))
+    customers, products = side_by_side(
+        history.sparkSession,
+        [partial(running_sums, owners, [CUSTOMER], ["users"]), partial(running_sums, sellers, [PRODUCT], ["items"])],
+    )
+    customers = customers.select(CUSTOMER, "owned", F.col("users_so_far").cast("int").alias("user"))
+    item = F.col("items_so_far") - F.pmod(F.xxhash64(CUSTOMER, PRODUCT), F.col("items"))
+    numbered = lookup(lookup(history, customers, CUSTOMER), products, PRODUCT)
+    return customers, numbered.select("user", item.cast("int").alias("item"), F.lit(1.0).alias("rating"))
+
+
+def taste_groups(history: DataFrame, groups: int, tasks: int) -> DataFrame:
+    """Each customer's ``group`` and number of products ``owned``, from their distinct purchases."""
+    customers, signals = purchase_signals(history)
+    als = ALS(implicitPrefs=True, rank=16, alpha=4.0, regParam=0.05, maxIter=5, seed=SEED).setNumBlocks(tasks)
+    factors = als.fit(in_fixed_order(signals, tasks, "user", "item")).userFactors
     directions = Normalizer(inputCol="factors", outputCol="features").transform(
         factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
     )
-    clustered = fit_clusters(directions, "user", groups, max_steps=8).transform(directions)
-    customers = history.groupBy(CUSTOMER).agg(F.count("*").alias("owned")).withColumn("user", F.hash(CUSTOMER))
+    clustered = fit_clusters(directions, "user", groups, max_steps=8, tasks=tasks).transform(directions)
     return customers.join(clustered, "user").select(CUSTOMER, "owned", F.col("cluster").alias("group"))
 
 
@@ -63,41 +78,51 @@ def _product_lists(history: DataFrame, members: DataFrame) -> DataFrame:
 def _positions_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """For each customer, as many leading positions of a list as must hold ``count`` products they lack.
 
-    Someone who owns nearly all of their group's list gets the list of all products instead.
+    Someone who owns nearly all of their group's list tries the list of all products as well.
     """
     lengths = F.broadcast(lists.groupBy("group").agg(F.count("*").alias("length")))
     depth, start = F.col("owned") + count, F.col("start")
+    tried = F.array_compact(F.array("group", F.when(F.col("length") < depth, EVERYONE)))
     stretches = (
         members.join(lengths, "group")
-        .withColumn("group", F.when(F.col("length") >= depth, F.col("group")).otherwise(EVERYONE))
+        .withColumn("group", F.explode(tried))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
     )
     positions = F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))
     return spread(stretches, CUSTOMER, start).select(CUSTOMER, "group", F.explode(positions).alias("position"))
 
 
-def recommend(sales: DataFrame, cutoff: date, count: int = 10, groups: int = 48) -> DataFrame:
-    """For each customer with purchases before the cutoff: ``count`` products they lack, or all if fewer."""
-    purchased = personal_purchases(sales, PRODUCT).where(F.col("transaction_date") < cutoff)
-    history = materialize(purchased.select(CUSTOMER, PRODUCT).distinct())
-    if history.isEmpty():
-        return history.select(CUSTOMER, F.lit(1).alias("list_rank"), PRODUCT, F.lit(0.0).alias("score"))
-
-    members = materialize(taste_groups(history, groups))
+def best_offers(history: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` products that each member lacks: from their group's list, and then from everyone's."""
     lists = materialize(_product_lists(history, members))
     offers = lookup(_positions_to_try(members, lists, count), lists, ["group", "position"])
-    list_rank = F.row_number().over(Window.partitionBy(CUSTOMER).orderBy("position"))
+    place = F.struct((F.col("group") == EVERYONE).alias("fills_up"), "position", "score")
+    in_order = Window.partitionBy(CUSTOMER).orderBy("place")
     return (
         offers.join(history, [CUSTOMER, PRODUCT], "left_anti")
-        .select(CUSTOMER, list_rank.alias("list_rank"), PRODUCT, "score")
+        .groupBy(CUSTOMER, PRODUCT)
+        .agg(F.min(place).alias("place"))
+        .withColumn("list_rank", F.row_number().over(in_order))
         .where(F.col("list_rank") <= count)
+        .select(CUSTOMER, "list_rank", PRODUCT, F.min("place.score").over(in_order).alias("score"))
     )
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
+def recommend(sales: DataFrame, cutoff: date, count: int = 10, groups: int = 48, tasks: int = FIT_TASKS) -> DataFrame:
+    """For each customer with purchases before the cutoff: ``count`` products they lack, or all if fewer."""
+    purchased = personal_purchases(sales, PRODUCT).where(F.col("transaction_date") < cutoff)
+    history = materialize(purchased.select(CUSTOMER, PRODUCT).distinct())
+    if history.isEmpty():
+        return history.select(CUSTOMER, F.lit(1).alias("list_rank"), PRODUCT, F.lit(0.0).alias("score"))
+    return best_offers(history, materialize(taste_groups(history, groups, tasks)), count)
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF, tasks: int = FIT_TASKS
+) -> DataFrame:
     """Recommend ten new products to each customer, learned from all purchases before the cutoff.
 
     One row per person and place on their list. ``score`` estimates the share of similar customers who bought
-    the product.
+    the product. The fit runs in so many ``tasks``; allow one per few million purchases.
     """
-    return recommend(read_sales(spark, data_dir), cutoff)
+    return recommend(read_sales(spark, data_dir), cutoff, tasks=tasks)

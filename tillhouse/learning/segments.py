@@ -6,13 +6,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import REPORT_DATE
-from tillhouse.learning.clusters import fit_clusters
+from tillhouse.learning.clusters import FIT_TASKS, fit_clusters
 from tillhouse.models.registry import read_star
 from tillhouse.reports.customers import RFM, rfm_values
 
 
-def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
+def segment_customers(customers: DataFrame, segments: int = 5, tasks: int = FIT_TASKS) -> DataFrame:
     """Add a ``segment`` to the RFM values. Segment 0 is the best: recent, frequent and high in spend.
 
     The values are heavy-tailed and in different units, so k-means runs on their standardised logarithms.
@@ -24,7 +23,7 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
 
     coordinates = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = fit_clusters(points, "customer_id", segments, max_steps=40)
+    model = fit_clusters(points, "customer_id", segments, max_steps=40, tasks=tasks)
 
     badness = [recency - frequency - spend for recency, frequency, spend in model.clusterCenters()]
     best_first = sorted(range(len(badness)), key=badness.__getitem__)
@@ -32,10 +31,12 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, tasks: int = FIT_TASKS
+) -> DataFrame:
     """Put every buyer into one of five learned segments.
 
     One row per listed customer with a recency, frequency and spend, without the walk-in. Segments are numbered
-    from the best, 0, to the worst, 4.
+    from the best, 0, to the worst, 4. The fit runs in so many ``tasks``; allow one per few million customers.
     """
-    return segment_customers(rfm_values(read_star(spark, data_dir), as_of))
+    return segment_customers(rfm_values(read_star(spark, data_dir), as_of), tasks=tasks)

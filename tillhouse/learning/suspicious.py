@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, money_sum_or_zero
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE
-from tillhouse.operators.joins import lookup, with_known_size
+from tillhouse.operators.joins import join_groups, lookup, with_known_size
 from tillhouse.reports.lines import having, purchases
 from tillhouse.schemas import PRODUCTS, WALK_IN_CUSTOMER
 from tillhouse.sources.scratch import materialize
@@ -78,6 +78,23 @@ def _receipts(sales: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
+def _surplus(refunds: Column, expected: Column) -> Column:
+    """By how many standard deviations a count of rare events exceeds what is expected."""
+    return (refunds - expected) / F.sqrt(expected + 1)
+
+
+def _product_returns(sales: DataFrame) -> DataFrame:
+    """Per receipt with a refund: how much more often its store takes one of these products back than the chain does."""
+    is_refund = line_amount() < 0
+    counts = F.count("*").alias("lines"), F.count_if(is_refund).alias("refunds")
+    shelves = having(sales, STORE, PRODUCT).groupBy(STORE, PRODUCT).agg(*counts)
+    rates = shelves.groupBy(PRODUCT).agg((F.sum("refunds") / F.sum("lines")).alias("rate"))
+    surplus = _surplus(F.col("refunds"), F.col("lines") * F.col("rate")).alias("surplus")
+    norms = lookup(shelves, rates, PRODUCT).select(STORE, PRODUCT, surplus)
+    refunds = lookup(having(sales, "transaction_id").where(is_refund), norms, [STORE, PRODUCT])
+    return refunds.groupBy(*RECEIPT).agg(F.max("surplus").alias("product_returns"))
+
+
 def _habits(receipts: DataFrame, key: str, name: str) -> DataFrame:
     """Per store or customer: the number of receipts and refunds, and the mean and variance of their size."""
     habit = F.struct(
@@ -101,21 +118,24 @@ def score_receipts(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every receipt with its signals, their Euclidean norm as ``score``, and the strongest as ``reason``.
 
     The signals are: a line with an unusual ``quantity`` or ``price`` for its product, or a ``mismatch`` between
-    money and goods; a large value for the store or the customer; and ``returns`` by someone who makes far
-    more of them than the store's customers do. An id that was used again is scored once per use.
+    money and goods; a large value for the store or the customer; and ``returns`` that are unusually many for the
+    customer, or for the product in that store. All who gave no name in a store on one day count as one customer
+    for that. An id that was used again is scored once per use.
     """
     receipts = materialize(_receipts(sales, with_known_size(product_norms(sales, products))))
-    people = receipts.where(F.col(CUSTOMER) != WALK_IN_CUSTOMER)
-    compared = lookup(receipts, with_known_size(_habits(receipts, STORE, "store")), STORE, "left")
-    compared = lookup(compared, _habits(people, CUSTOMER, "customer"), CUSTOMER, "left")
+    is_person = F.col(CUSTOMER) != WALK_IN_CUSTOMER
+    anonymous = F.to_json(F.struct(STORE, "transaction_date"))
+    receipts = receipts.withColumn("buyer", F.when(is_person, F.col(CUSTOMER)).otherwise(anonymous))
+    compared = join_groups(receipts, with_known_size(_product_returns(sales)), RECEIPT, "left")
+    compared = lookup(compared, with_known_size(_habits(receipts, STORE, "store")), STORE, "left")
+    compared = lookup(compared, _habits(receipts, "buyer", "customer"), "buyer", "left")
 
     store, customer = F.col("store"), F.col("customer")
-    expected_refunds = customer["receipts"] * store["refunds"] / store["receipts"]
-    surplus_refunds = (customer["refunds"] - expected_refunds) / F.sqrt(expected_refunds + 1)
+    own_returns = _surplus(customer["refunds"], customer["receipts"] * store["refunds"] / store["receipts"])
     raw = {
         "store_value": _larger_than_others(store),
-        "customer_value": _larger_than_others(customer),
-        "returns": F.when(F.col("refunded") > 0, surplus_refunds),
+        "customer_value": F.when(is_person, _larger_than_others(customer)),
+        "returns": F.when(F.col("refunded") > 0, F.greatest(own_returns, "product_returns")),
     }
     signals = {f"{name}_signal": _thousandths(F.greatest(name, F.lit(0.0))) for name in SIGNALS}
     strongest = F.greatest(*(F.struct(F.col(f"{name}_signal").alias("value"), F.lit(name)) for name in SIGNALS))
