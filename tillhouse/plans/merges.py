@@ -14,7 +14,7 @@ from tillhouse.models.registry import evaluate_view
 from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stored import StoredTable, by_sales_month
+from tillhouse.sources.stored import Partitioning, StoredTable, by_month
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -33,18 +33,46 @@ def resent(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return materialize(lookup(stored, ids, key, "left_semi").distinct())
 
 
-def merge_by_id(table: StoredTable, incoming: DataFrame, key: str, known_action: str) -> DataFrame:
+def content_number(rows: DataFrame) -> int:
+    """A number that tells the rows of one file from those of another, in whatever order they come."""
+    total = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first()[0]
+    return int(total or 0) % (1 << 63)
+
+
+def touched_days(sales: StoredTable) -> StoredTable:
+    """Each ``date`` that a merge into ``sales`` added a line to or took one from, with the last ``merge`` that did.
+
+    Merges are numbered as the commits of this table are. The same file twice in a row is one merge.
+    """
+    return StoredTable(sales.spark, f"{sales.path}_touched_days", schema="date date, merge bigint")
+
+
+def _record_days(sales: StoredTable, file_number: int, days: DataFrame) -> None:
+    log = touched_days(sales)
+    last = log.last_commit()
+    if last is None or last.batch_id != file_number:
+        now = days.select("*", F.lit(last.number + 1 if last else 1))
+        log.replace(log.read().union(now).groupBy("date").agg(F.max("merge").alias("merge")), batch_id=file_number)
+
+
+def merge_by_id(
+    table: StoredTable, incoming: DataFrame, key: str, known_action: str, day: str | None = None
+) -> DataFrame:
     """Replace all stored rows of each incoming id by its incoming rows, in one commit, and return the table.
 
     Only the partitions that lose or gain a row are rewritten. ``action`` tells what this merge did with
     a row. Incoming rows without an id could never be replaced again, so they are set aside in the table
-    ``<path>_without_id``. Merging the same rows twice therefore doubles nothing.
+    ``<path>_without_id``, in a partition per file. Merging the same rows twice therefore doubles nothing.
+    Given a ``day`` column, :func:`touched_days` learns of the merge before it takes effect.
     """
-    has_id = F.col(key).isNotNull()
-    StoredTable(table.spark, f"{table.path}_without_id").replace(incoming.where(~has_id))
+    has_id, file_number, days = F.col(key).isNotNull(), content_number(incoming), [day] if day else []
+    set_aside = StoredTable(table.spark, f"{table.path}_without_id", Partitioning("file", F.lit(file_number)))
+    set_aside.replace(incoming.where(~has_id), [str(file_number)])
     incoming = incoming.where(has_id)
 
-    outgoing = resent(table.read().select(key, table.label.alias("label")), incoming, key)
+    outgoing = resent(table.read().select(key, *days, table.label.alias("label")), incoming, key)
+    if day:
+        _record_days(table, file_number, outgoing.select(day).union(incoming.select(day)))
     touched = table.touched_by(outgoing.select("label").union(incoming.select(table.label)))
     known = outgoing.select(key, F.lit(known_action).alias("action")).distinct()
     arriving = lookup(incoming, known, key, "left").fillna({"action": INSERTED})
@@ -90,7 +118,7 @@ def diff_by_id(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _merge_file(table: StoredTable, data_dir: str, dataset: Dataset, file: str | None, known_action: str) -> DataFrame:
+def _merge_file(table: StoredTable, data_dir: str, dataset: Dataset, file: str | None, **options: str) -> DataFrame:
     """Merge a file into ``table``, which starts as a copy of the raw table."""
     spark = table.spark
 
@@ -99,7 +127,7 @@ def _merge_file(table: StoredTable, data_dir: str, dataset: Dataset, file: str |
             table.replace(read_table(spark, data_dir, dataset.table).withColumn("action", F.lit(KEPT)))
 
     incoming, _ = side_by_side(spark, [partial(sound_rows, spark, data_dir, dataset, file), start_table])
-    return merge_by_id(table, incoming, dataset.id_column, known_action)
+    return merge_by_id(table, incoming, dataset.id_column, **options)
 
 
 def customer_upsert(
@@ -120,8 +148,8 @@ def sales_merge(spark: SparkSession, data_dir: str, location: str | None = None,
     Returns the whole table, with each line's ``action``: ``replaced``, ``inserted`` or ``kept``. Only the
     months that lose or gain a line are rewritten. A file that a load would refuse changes nothing.
     """
-    table = Warehouse(spark, location).storage(MERGED_SALES_TABLE, by_sales_month())
-    return _merge_file(table, data_dir, SALES, file, known_action="replaced")
+    table = Warehouse(spark, location).storage(MERGED_SALES_TABLE, by_month("transaction_date"))
+    return _merge_file(table, data_dir, SALES, file, known_action="replaced", day="transaction_date")
 
 
 def customer_refresh_diff(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:

@@ -8,18 +8,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.datasets import SALES
-from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.merges import MERGED_SALES_TABLE, resent
+from tillhouse.plans.merges import MERGED_SALES_TABLE, sales_merge, touched_days
 from tillhouse.session import side_by_side
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import Warehouse
 
 MERGED_KPI_TABLE = "merged.daily_sales_kpi"
-RECEIPT = "transaction_id"
 
 
 def _kpis(star: Star, restated: bool) -> DataFrame:
@@ -27,9 +23,9 @@ def _kpis(star: Star, restated: bool) -> DataFrame:
 
 
 def start_kpi_table(table: StoredTable, star: Star) -> None:
-    """Store the KPIs of all days, unless the table exists."""
+    """Store the KPIs of all days as they are before any merge, unless the table exists."""
     if not table.exists():
-        table.replace(_kpis(star, restated=False))
+        table.replace(_kpis(star, restated=False), batch_id=0)
 
 
 def _is_among(name: str, days: Collection[date | None]) -> Column:
@@ -39,38 +35,34 @@ def _is_among(name: str, days: Collection[date | None]) -> Column:
     return (dated | F.col(name).isNull()) if None in days else dated
 
 
-def restate_days(table: StoredTable, star: Star, incoming: DataFrame) -> None:
-    """Recompute the days that merging ``incoming`` receipts into the star's sales adds to or takes from.
+def restate_days(table: StoredTable, star: Star, touched: StoredTable) -> None:
+    """Recompute, from the star's merged sales, the days that were ``touched`` since the table was last restated.
 
-    Call this before the merge itself: afterwards nothing tells from which day a receipt has moved.
-    Those days are marked ``restated``, and lose their row if no line is left; all other rows stay as
-    they are. Distinct counts cannot be corrected by a difference, so a day is recomputed from its lines.
+    Those days alone are marked ``restated``, and lose their row if no line is left; the figures of all others
+    stay as they are. Distinct counts cannot be corrected by a difference, so a day is recomputed from its lines.
+    Without a new merge nothing changes, not even the marks.
     """
-    incoming = incoming.where(F.col(RECEIPT).isNotNull())
-    outgoing = resent(star.sales.select(RECEIPT, "transaction_date"), incoming, RECEIPT)
-    touched = outgoing.select("transaction_date").union(incoming.select("transaction_date"))
-    # At most one value per calendar day.
-    days = [day for (day,) in touched.distinct().collect()]
-
-    of_those_days = star.sales.where(_is_among("transaction_date", days))
-    staying = lookup(of_those_days, outgoing.select(RECEIPT).distinct(), RECEIPT, "left_anti")
-    fresh = _kpis(replace(star, sales=staying.unionByName(incoming)), restated=True)
-    table.replace(table.read().where(~_is_among("date", days)).unionByName(fresh))
+    restated_up_to, last_merge = table.last_commit().batch_id, touched.last_commit().number
+    if restated_up_to == last_merge:
+        return
+    # At most one row per calendar day.
+    days = [row.date for row in touched.read().where(F.col("merge") > restated_up_to).collect()]
+    fresh = _kpis(replace(star, sales=star.sales.where(_is_among("transaction_date", days))), restated=True)
+    others = table.read().where(~_is_among("date", days)).withColumn("restated", F.lit(False))
+    table.replace(others.unionByName(fresh), batch_id=last_merge)
 
 
 def kpi_restatement(
     spark: SparkSession, data_dir: str, location: str | None = None, file: str | None = None
 ) -> DataFrame:
-    """Bring the stored daily KPIs up to date with the sales file, restating only the days it touches.
+    """Merge the sales file and bring the stored daily KPIs up to date, restating only the days it touches.
 
     Returns the whole table, in which those days are marked ``restated``. A receipt that moves touches both its
-    old and its new day. For a series of files, run this and then ``sales_merge`` on each, with the same ``location``.
+    old and its new day. ``sales_merge`` may run on the same ``location`` before or after, with this file or others.
     """
     warehouse, star = Warehouse(spark, location), read_star(spark, data_dir)
-    table, merged_sales = warehouse.storage(MERGED_KPI_TABLE), warehouse.storage(MERGED_SALES_TABLE)
-    if merged_sales.exists():
-        star = replace(star, sales=merged_sales.read().select(*SALES.schema.names))
-    steps = [partial(sound_rows, spark, data_dir, SALES, file), partial(start_kpi_table, table, star)]
-    incoming, _ = side_by_side(spark, steps)
-    restate_days(table, star, incoming)
+    table = warehouse.storage(MERGED_KPI_TABLE)
+    steps = [partial(sales_merge, spark, data_dir, warehouse.location, file), partial(start_kpi_table, table, star)]
+    merged, _ = side_by_side(spark, steps)
+    restate_days(table, replace(star, sales=merged), touched_days(warehouse.storage(MERGED_SALES_TABLE)))
     return table.read()

@@ -27,29 +27,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file.
-
-    Rows are shuffled by label before they are written, unless they come ``clustered`` by it anyway.
-    """
+    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file."""
 
     name: str
     label: Column
-    clustered: bool = False
 
 
-def by_month(day: str, clustered: bool = False) -> Partitioning:
+def by_month(day: str) -> Partitioning:
     """One folder per calendar month, labelled with its first day, and one for rows without a date."""
-    return Partitioning("month", F.coalesce(F.trunc(day, "month").cast("string"), F.lit(UNDATED)), clustered)
-
-
-def by_sales_month() -> Partitioning:
-    """Months of sales lines. They arrive day by day, so each task holds few months and needs no shuffle."""
-    return by_month("transaction_date", clustered=True)
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, with all rows of a key in the same one."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), buckets).cast("string"))
+    return Partitioning("month", F.coalesce(F.trunc(day, "month").cast("string"), F.lit(UNDATED)))
 
 
 @dataclass(frozen=True)
@@ -62,6 +48,11 @@ class Commit:
     folders: dict[str, str]
     batch_id: int | None
 
+    @property
+    def file_name(self) -> str:
+        """The name of its file, which sorts as its number does."""
+        return f"{self.number:012d}.json"
+
     @property
     def writes(self) -> set[str]:
         """The folders of the writes that hold its rows."""
@@ -152,12 +143,11 @@ class StoredTable:
             target.remove()
             raise
         commit = Commit(number, rows.schema.jsonValue(), partitioned_by, kept | written, batch_id)
-        self._commits.create_text(f"{number:012d}.json", json.dumps(asdict(commit)))
-        self._own_writes.append(target)
+        self._own_writes += [self._commits.create_text(commit.file_name, json.dumps(asdict(commit))), target]
 
     def expire_own_writes(self, commits_kept: int) -> None:
         """Remove what this object wrote and none of the latest commits needs. Earlier runs' writes stay."""
-        needed = set().union(*(commit.writes for commit in self._latest_commits(commits_kept)))
+        needed = {name for commit in self._latest_commits(commits_kept) for name in (commit.file_name, *commit.writes)}
         for write in [write for write in self._own_writes if write.name not in needed]:
             write.remove()
             self._own_writes.remove(write)
@@ -185,10 +175,8 @@ class StoredTable:
             rows.write.parquet(path)
             return {WHOLE_TABLE: name}
         column = self.partitioning.name
-        labelled = rows.withColumn(column, self.partitioning.label)
-        if not self.partitioning.clustered:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            labelled = labelled.hint("rebalance", column)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        labelled = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
         labelled.write.partitionBy(column).parquet(path)
         parts = [part for part in self._folder.names(name) if part.startswith(f"{column}=")]
         return {part.removeprefix(f"{column}="): f"{name}/{part}" for part in parts}

@@ -10,37 +10,41 @@ from tillhouse.ingest.datasets import CUSTOMERS, SALES
 from tillhouse.ingest.deliveries import accepted_rows, accepted_sales, judge_files, of_dataset
 from tillhouse.schemas import DELIVERIES, DELIVERY_RECORDS
 from tillhouse.sources.scratch import location_or_scratch
-from tillhouse.sources.stored import Partitioning, StoredTable, by_hash
+from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.runner import checkpointed, drain, staged, stream_table, upsert_into
+from tillhouse.streaming.folds import CURRENT_CUSTOMERS
+from tillhouse.streaming.runner import (
+    append_batch,
+    by_batch,
+    checkpointed,
+    drain,
+    fold,
+    log_changes,
+    staged,
+    stream_table,
+)
 
 # Called anew for each batch, so that it also finds the records that landed after the stream started.
 RecordSource = Callable[[], DataFrame]
 
-_PRECEDENCE = ("delivered_at", "file_id", "record_no")
-
-
-def _by_batch() -> Partitioning:
-    return Partitioning("batch", F.col("batch_id").cast("string"))
-
 
 def sales_table(spark: SparkSession, location: str) -> StoredTable:
-    """The lines of all accepted sales files, with the ``batch_id`` that loaded them."""
-    return StoredTable(spark, f"{location}/live/delivered_sales", _by_batch())
+    """The lines of all accepted sales files, with the ``batch_id`` that last wrote them."""
+    return StoredTable(spark, f"{location}/live/delivered_sales", by_batch())
 
 
 def load_log(spark: SparkSession, location: str) -> StoredTable:
     """The verdict on every sales file, with control totals of what was loaded from it."""
     totals = "rows_loaded bigint, unpriced_rows bigint, total_qty bigint, first_date date, last_date date"
     schema = f"file_id bigint, verdict string, {totals}, batch_id bigint"
-    return StoredTable(spark, f"{location}/live/load_log", _by_batch(), schema)
+    return StoredTable(spark, f"{location}/live/load_log", by_batch(), schema)
 
 
-def customer_table(spark: SparkSession, location: str, buckets: int = 16) -> StoredTable:
-    """One row per customer, with the time, file and position of the record that it came from."""
+def customer_table(spark: SparkSession, location: str) -> StoredTable:
+    """The changes to the live customers, each with the time, file and position of the record that it came from."""
     customer = "customer_id string, customer_name string, gender string, city string, signup_date date"
-    schema = f"delivered_at timestamp_ntz, file_id bigint, record_no bigint, {customer}"
-    return StoredTable(spark, f"{location}/live/customers", by_hash("customer_id", buckets), schema)
+    schema = f"delivered_at timestamp_ntz, file_id bigint, record_no bigint, {customer}, batch_id bigint"
+    return StoredTable(spark, f"{location}/live/customers_changes", by_batch(), schema)
 
 
 def _records_near(files: DataFrame, read_records: RecordSource) -> DataFrame:
@@ -52,17 +56,16 @@ def _records_near(files: DataFrame, read_records: RecordSource) -> DataFrame:
 def keep_loading_sales(deliveries: DataFrame, read_records: RecordSource, location: str) -> DataStreamWriter:
     """Add each sound sales file to :func:`sales_table` and every sales file to :func:`load_log`.
 
-    A batch owns one partition of each table and replaces it if it runs again, so nothing is doubled.
+    Each table takes a batch once, so nothing is doubled if it runs again.
     """
     spark = deliveries.sparkSession
     sales, log = sales_table(spark, location), load_log(spark, location)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        own_partition, batch = [str(batch_id)], F.lit(batch_id).cast("long")
         records = _records_near(files, read_records)
         with staged(spark, judge_files(files, records)) as judged:
-            sales.replace(accepted_sales(judged, records).withColumn("batch_id", batch), own_partition)
-            loaded = sales.read(own_partition)
+            append_batch(sales, accepted_sales(judged, records), batch_id)
+            loaded = sales.read([str(batch_id)])
             totals = loaded.groupBy("file_id").agg(
                 F.count("*").alias("rows_loaded"),
                 F.count_if(F.col("total_price").isNull()).alias("unpriced_rows"),
@@ -71,30 +74,19 @@ def keep_loading_sales(deliveries: DataFrame, read_records: RecordSource, locati
                 F.max("transaction_date").alias("last_date"),
             )
             entries = judged.select("file_id", "verdict").join(totals, "file_id", "left")
-            entries = entries.fillna(0, ["rows_loaded", "unpriced_rows"])
-            log.replace(entries.withColumn("batch_id", batch), own_partition)
+            append_batch(log, entries.fillna(0, ["rows_loaded", "unpriced_rows"]), batch_id)
 
     return checkpointed(of_dataset(deliveries, SALES), log.path).foreachBatch(load)
 
 
-def latest_customers(records: DataFrame) -> DataFrame:
-    """Each customer's record from the latest delivery, taken whole; then the greater file id and position win."""
-    others = records.drop(*_PRECEDENCE).columns
-    winner = F.max(F.struct(*_PRECEDENCE, *others)).alias("winner")
-    return records.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(winner).select("winner.*")
-
-
 def keep_customers(deliveries: DataFrame, read_records: RecordSource, table: StoredTable) -> DataStreamWriter:
     """Keep :func:`customer_table` current. An old file that arrives late overwrites nothing newer."""
 
     def changes_of(files: DataFrame) -> DataFrame:
         records = _records_near(files, read_records)
-        return latest_customers(accepted_rows(judge_files(files, records), records, CUSTOMERS))
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_customers(stored.unionByName(changes))
+        return fold(accepted_rows(judge_files(files, records), records, CUSTOMERS), CURRENT_CUSTOMERS)
 
-    return upsert_into(of_dataset(deliveries, CUSTOMERS), table, changes_of, merge)
+    return log_changes(of_dataset(deliveries, CUSTOMERS), table, changes_of, CURRENT_CUSTOMERS)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordSource]:
@@ -120,4 +112,4 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, location: str | N
     """
     table = customer_table(spark, location_or_scratch(spark, location))
     drain(spark, keep_customers(*_arrivals(spark, data_dir), table))
-    return table.read().select(*CUSTOMERS.schema.names, "file_id")
+    return fold(table.read(), CURRENT_CUSTOMERS).select(*CUSTOMERS.schema.names, "file_id")

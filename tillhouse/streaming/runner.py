@@ -8,17 +8,22 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import SCHEMAS
 from tillhouse.session import overridden
+from tillhouse.sources.files import Folder, without_wildcards
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import Partitioning, StoredTable
 from tillhouse.sources.tables import table_file
 
 BATCH_BYTES = 64 * 1024**3
 # A query on a live table has this many batches' time to finish before the files it reads may go.
 BATCHES_KEPT = 20
+ROLL_UP = 16
+# By default Spark ignores a file dated a week before the newest one, as a moved or copied file may well be.
+_ANY_AGE = "365000d"
 
 # No line is ever too late here, so state has no watermark to expire by. It must live on disk.
 STATE_ON_DISK = {
@@ -31,10 +36,17 @@ STATE_ON_DISK = {
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The files of an input table as a stream with its declared schema."""
+    """The files of an input table as a stream with its declared schema, however old each is when it lands.
+
+    A warehouse's raw table is no such input: each refresh writes all its rows anew, and they would count again.
+    """
+    folder = Folder(spark, data_dir)
+    if not folder.has(table_file(name)):
+        raise FileNotFoundError(f"{data_dir} holds no {table_file(name)}. A stream reads files as they land there.")
     # Written as a pattern, the path may be a single file as well as a folder.
-    pattern = f"{data_dir}/{{{table_file(name)}}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    pattern = f"{without_wildcards(folder.path)}/{{{table_file(name)}}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
@@ -69,6 +81,53 @@ def staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _has_batch(table: StoredTable, batch_id: int) -> bool:
+    last = table.last_commit()
+    return last is not None and last.batch_id == batch_id
+
+
+def by_batch() -> Partitioning:
+    """One folder per ``batch_id``, for :func:`append_batch`."""
+    return Partitioning("batch", F.col("batch_id").cast("string"))
+
+
+def fold(changes: DataFrame, query: str) -> DataFrame:
+    """The current rows that a query of :mod:`tillhouse.streaming.folds` makes of some changes."""
+    return changes.sparkSession.sql(query, changes=changes)
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int, fold_query: str | None = None) -> None:
+    """Add a batch's rows to a table as a partition of their own, once, however often the batch runs.
+
+    Every 16th batch takes in the partitions of the 15 before it, every 256th those of the 255 before it, and so
+    on, folding their rows if there is a query for that. So the number of partitions, and of the times that a row
+    is written, grows only with the logarithm of the number of batches.
+    """
+    if _has_batch(table, batch_id):
+        return
+    span, batch = 1, F.lit(batch_id).cast("long")
+    while (batch_id + 1) % (span * ROLL_UP) == 0:
+        span *= ROLL_UP
+    earlier = [label for label in table.folders() if int(label) > batch_id - span] if table.exists() else []
+    if earlier:
+        together = table.read(earlier).unionByName(rows.withColumn("batch_id", batch))
+        rows = (fold(together, fold_query) if fold_query else together).select(*rows.columns)
+    table.replace(rows.withColumn("batch_id", batch), [*earlier, str(batch_id)], batch_id=batch_id)
+    table.expire_own_writes(BATCHES_KEPT)
+
+
+def log_changes(
+    stream: DataFrame, table: StoredTable, changes_of: Callable[[DataFrame], DataFrame], fold_query: str
+) -> DataStreamWriter:
+    """Upsert into a table whose changes are scattered all over it: append them, and let readers :func:`fold` them."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with staged(table.spark, changes_of(batch)) as changes:
+            append_batch(table, changes, batch_id, fold_query)
+
+    return checkpointed(stream, table.path).outputMode("update").foreachBatch(apply)
+
+
 def upsert_into(
     stream: DataFrame,
     table: StoredTable,
@@ -83,8 +142,7 @@ def upsert_into(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that was applied before is computed, as that is what advances the stream's state.
         with staged(table.spark, changes_of(batch)) as changes:
-            last = table.last_commit()
-            if last is None or last.batch_id != batch_id:
+            if not _has_batch(table, batch_id):
                 touched = table.touched_by(changes.select(table.label))
                 table.replace(merge(table.read(touched), changes), touched, batch_id=batch_id)
                 table.expire_own_writes(BATCHES_KEPT)

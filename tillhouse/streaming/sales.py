@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.measures import TOTAL_MONEY, ratio
 from tillhouse.models.analytics import STORE_DAY, day_or_today, name_stores, rank_stores, store_day_totals
 from tillhouse.models.registry import read_star, view_of_star
@@ -20,8 +19,9 @@ from tillhouse.models.star import CUSTOMER, DIMENSION_KEYS, Star, fact_quantity_
 from tillhouse.operators.joins import join_groups
 from tillhouse.schemas import SALES
 from tillhouse.sources.scratch import location_or_scratch
-from tillhouse.sources.stored import StoredTable, by_hash, by_month
-from tillhouse.streaming.runner import append_to, drain, stream_table, upsert_into
+from tillhouse.sources.stored import StoredTable, by_month
+from tillhouse.streaming.folds import CURRENT_FEATURES
+from tillhouse.streaming.runner import append_to, by_batch, drain, fold, log_changes, stream_table, upsert_into
 from tillhouse.streaming.totals import RunningTotals
 
 _TOTALS = f"total_sales {TOTAL_MONEY}, total_qty bigint"
@@ -39,11 +39,10 @@ def ranking_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/live/store_ranking", by_month("date"), schema)
 
 
-def feature_table(spark: SparkSession, location: str, buckets: int = 16) -> StoredTable:
-    """The live customer features, but for recency, which depends on the day they are read."""
-    measures = f"monetary {TOTAL_MONEY}, last_transaction_date date, frequency bigint, avg_order_value double"
-    path = f"{location}/live/customer_features"
-    return StoredTable(spark, path, by_hash(CUSTOMER, buckets), f"customer_id string, {measures}")
+def feature_table(spark: SparkSession, location: str) -> StoredTable:
+    """The changes to the live customer features. Recency is not among them: it depends on the day they are read."""
+    schema = f"customer_id string, monetary {TOTAL_MONEY}, last_transaction_date date, frequency long, batch_id long"
+    return StoredTable(spark, f"{location}/live/customer_features_changes", by_batch(), schema)
 
 
 def keep_kpis(star: Star, table: StoredTable) -> DataStreamWriter:
@@ -86,11 +85,8 @@ def keep_features(star: Star, table: StoredTable) -> DataStreamWriter:
     def changes_of(batch: DataFrame) -> DataFrame:
         return customers.changes(batch).join(star.listings(CUSTOMER), CUSTOMER, "left_semi")
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return customers.merge(stored, changes).withColumn("avg_order_value", ratio("monetary", "frequency"))
-
     lines = star.lines(*DIMENSION_KEYS).where(F.col(CUSTOMER).isNotNull())
-    return upsert_into(customers.state(lines), table, changes_of, merge)
+    return log_changes(customers.state(lines), table, changes_of, CURRENT_FEATURES)
 
 
 def _streaming_star(spark: SparkSession, data_dir: str) -> Star:
@@ -130,10 +126,11 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str, location: str |
 
 
 def stream_customer_features(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, location: str | None = None
 ) -> DataFrame:
     """Update each buyer's frequency and spend by the sales that have arrived, and return them as of a date."""
     table = feature_table(spark, location_or_scratch(spark, location))
     drain(spark, keep_features(_streaming_star(spark, data_dir), table))
     recency = F.datediff(day_or_today(as_of), "last_transaction_date").alias("recency_days")
-    return table.read().select(CUSTOMER, "frequency", "monetary", "last_transaction_date", recency, "avg_order_value")
+    features = fold(table.read(), CURRENT_FEATURES)
+    return features.select(CUSTOMER, "frequency", "monetary", "last_transaction_date", recency, "avg_order_value")
