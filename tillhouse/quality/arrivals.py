@@ -1,17 +1,19 @@
 """Audits of how files arrive: twice, late, or with far less in them than the table they will replace."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import as_text
 from tillhouse.functions.measures import ratio
 from tillhouse.ingest.datasets import DATASETS, SALES, Dataset
-from tillhouse.ingest.deliveries import accepted_rows, judge_files, of_dataset, read_deliveries
+from tillhouse.ingest.deliveries import OK, accepted_rows, judge_files, of_dataset, read_deliveries
+from tillhouse.ingest.load import ParsedFile
 from tillhouse.operators.joins import lookup
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.tsv import FileRefused
 
 
 def find_resent_files(deliveries: DataFrame, records: DataFrame) -> DataFrame:
@@ -64,16 +66,20 @@ def measure_lateness(lines: DataFrame) -> DataFrame:
 
 
 def compare_ids(dataset: Dataset, stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row that counts the rows and ids which replacing ``stored`` by a split file would keep, lose and add."""
-    key, names = dataset.id_column, dataset.check_header(cells.columns)
-    file_id = as_text(cells[names.index(key)], dataset.null_tokens) if key in names else F.lit(None)
-    sides = stored.select(key, F.lit(False)).union(cells.select(file_id, F.lit(True))).toDF("id", "in_file")
+    """One row with a load's verdict on a split file, and the ids of ``stored`` that it would keep, lose and add."""
+    try:
+        verdict, after = OK, ParsedFile.from_cells(dataset, cells).checked_rows()
+    except FileRefused as refusal:
+        verdict, after = refusal.cause, stored
+    key = dataset.id_column
+    sides = stored.select(key, F.lit(False)).union(after.select(key, F.lit(True))).toDF("id", "in_file")
     ids = sides.groupBy("id").agg(F.count_if(~F.col("in_file")).alias("old"), F.count_if("in_file").alias("new"))
     has_id, old, new = F.col("id").isNotNull(), F.col("old"), F.col("new")
     return ids.agg(
         F.lit(dataset.table).alias("table_name"),
+        F.lit(verdict).alias("verdict"),
         F.zeroifnull(F.sum(old)).alias("stored_rows"),
-        F.zeroifnull(F.sum(new)).alias("file_rows"),
+        F.lit(cells.count()).cast("long").alias("file_rows"),
         F.count_if(has_id & (old > 0) & (new > 0)).alias("kept_ids"),
         F.count_if(has_id & (new == 0)).alias("lost_ids"),
         F.count_if(has_id & (old == 0)).alias("new_ids"),
@@ -83,29 +89,33 @@ def compare_ids(dataset: Dataset, stored: DataFrame, cells: DataFrame) -> DataFr
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that came again under a new id, and whose rows a load would therefore double.
 
-    One row per later copy, with the file that first brought the same header and records.
+    One row per later copy, with the file that first brought the same header and records. Copies of a refused
+    file double nothing and are left out.
     """
-    return find_resent_files(*read_deliveries(spark, data_dir))
+    deliveries, records = read_deliveries(spark, data_dir)
+    return find_resent_files(judge_files(deliveries, records).where(F.col("verdict") == OK), records)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each store's sales arrive, which tells for how long a day's figures keep changing.
 
     One row per store id in the accepted sales files. Lags are in days from the sale to the delivery, and every
-    dated line counts.
+    dated line counts. A file that is sent again counts only the first time.
     """
     deliveries, records = read_deliveries(spark, data_dir)
     judged = materialize(judge_files(of_dataset(deliveries, SALES), records))
-    return measure_lateness(accepted_rows(judged, records, SALES))
+    first_arrivals = judged.join(find_resent_files(judged, records).select("file_id"), "file_id", "left_anti")
+    return measure_lateness(accepted_rows(first_arrivals, records, SALES))
 
 
 def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that the next full refresh keeps, loses and adds, to stop a partial file before it runs.
 
-    One row per raw table. The ids of the sales are their receipts; null ids count as rows only.
+    One row per raw table. The ids of the sales are their receipts; null ids count as rows only. The ``verdict``
+    is ``ok``, or the cause for which the load would refuse the file, and then keep every id.
     """
-    comparisons = (
-        compare_ids(dataset, read_table(spark, data_dir, dataset.table), read_table(spark, data_dir, dataset.cells))
-        for dataset in DATASETS
-    )
-    return reduce(DataFrame.union, comparisons)
+
+    def compare(dataset: Dataset) -> DataFrame:
+        return compare_ids(dataset, *(read_table(spark, data_dir, name) for name in (dataset.table, dataset.cells)))
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(compare, dataset) for dataset in DATASETS]))

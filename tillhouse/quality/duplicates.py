@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.measures import line_gross, money_sum
 from tillhouse.models.analytics import buying_features, day_or_today
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.spelling import one_edit_links
-from tillhouse.schemas import CUSTOMERS
+from tillhouse.schemas import CUSTOMERS, WALK_IN_CUSTOMER
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales, read_table
 
@@ -72,10 +71,10 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_duplicates(read_table(spark, data_dir, CUSTOMERS))
 
 
-def person_features(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def person_features(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Compute recency, frequency and spend per person, over all the ids under which they signed up.
 
-    One row per group of :func:`duplicate_customer_groups` that has sales.
+    One row per group of :func:`duplicate_customer_groups` that has sales. The walk-in customer is no person.
     """
-    groups = materialize(duplicate_customer_groups(spark, data_dir))
-    return combine_features(read_sales(spark, data_dir), groups, as_of)
+    people = read_table(spark, data_dir, CUSTOMERS).where(F.col("customer_id") != WALK_IN_CUSTOMER)
+    return combine_features(read_sales(spark, data_dir), materialize(group_duplicates(people)), as_of)
