@@ -1,11 +1,8 @@
-"""The reporting period that jobs use when the caller names no date.
-
-Fixed dates keep a job's result reproducible. Every job takes its dates as keyword arguments.
-"""
+"""The last closed reporting period. Every job takes its dates as keyword arguments as well."""
 
 from datetime import date
 
-# The first day after the last closed month; tenure and recency are counted up to it.
+# The first day after the last closed month; ``tillhouse.closing`` counts tenure and recency up to it.
 REPORT_DATE = date(2025, 7, 1)
 LAST_CLOSED_MONTH = date(2025, 6, 1)
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import REPORT_DATE
 from tillhouse.models.registry import MODELS, published_name, upstream
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.sources.warehouse import Warehouse
@@ -69,9 +68,9 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, location: str | None = None
 ) -> DataFrame:
-    """``analytics.customer_features``: tenure, recency, frequency and spend; as of today if ``as_of`` is None.
+    """``analytics.customer_features``: tenure, recency, frequency and spend; by default as of today.
 
     One row per row of the customer dimension. ``frequency`` counts distinct receipts and ``monetary`` sums the
     fact's gross sales. A customer without sales has nulls, not zeros.

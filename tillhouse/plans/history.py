@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import BACKFILL_START, REPORT_DATE
+from tillhouse.defaults import BACKFILL_START
 from tillhouse.functions.measures import month_of
 from tillhouse.models.analytics import buying_features
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_sales_sum
 from tillhouse.schemas import PRODUCT_SNAPSHOTS
+from tillhouse.session import today
 from tillhouse.sources.stored import by_month
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
@@ -117,14 +118,15 @@ def customer_features_backfill(
     spark: SparkSession,
     data_dir: str,
     first: date = BACKFILL_START,
-    last: date = REPORT_DATE,
+    last: date | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Rebuild the stored features of some month starts, leave those of all others, and return the table.
 
     One row per month start and listed customer with an earlier sale. No row sees a sale from its ``as_of`` on,
-    so models can be trained on them without looking ahead.
+    so models can be trained on them without looking ahead. ``last`` is by default the start of this month.
     """
+    last = last or today(spark).replace(day=1)
     labels = [as_of.isoformat() for as_of in month_starts(first, last)]
     features, partitioning = past_features(read_star(spark, data_dir), first, last), by_month("as_of")
     stored = Warehouse(spark, location).replace_partitions(PAST_FEATURES_TABLE, features, partitioning, labels)

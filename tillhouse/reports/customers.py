@@ -10,7 +10,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.measures import TOTAL_MONEY, money_sum, month_of, ratio
 from tillhouse.models.analytics import buyer_features
 from tillhouse.models.registry import read_star
@@ -20,6 +19,7 @@ from tillhouse.operators.levels import aggregate_levels
 from tillhouse.operators.ordered import quantile, running_sums
 from tillhouse.reports.lines import having, personal_purchases, purchases
 from tillhouse.schemas import CUSTOMERS, WALK_IN_CUSTOMER
+from tillhouse.session import today
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_sales, read_table
 
@@ -192,7 +192,7 @@ def sales_by_customer_group(star: Star) -> DataFrame:
     return both.withColumn("avg_order_value", ratio("total_sales", "transactions"))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend, relative to all others.
 
     One row per listed customer, without the walk-in. 5 is the best fifth, and equal values get equal scores.
@@ -219,13 +219,13 @@ def monthly_customer_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_movement(read_sales(spark, data_dir))
 
 
-def purchase_intervals(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def purchase_intervals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Measure each customer's usual time between purchases and flag those who are overdue.
 
     One row per person with two or more purchase days before ``as_of``. They are overdue once they have been
     away for more than twice their median gap.
     """
-    return purchase_rhythm(read_sales(spark, data_dir), as_of)
+    return purchase_rhythm(read_sales(spark, data_dir), as_of or today(spark))
 
 
 def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return _application_folders[context].new_folder(purpose)
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a qualified path lies in one of the folders that end with the application."""
+    root = _application_folders.get(spark.sparkContext)
+    return root is not None and path.startswith(f"{root.path}/")
+
+
 def location_or_scratch(spark: SparkSession, location: str | None) -> str:
     """Where a job keeps its tables: the caller's location, or else a new scratch folder."""
     return location or scratch_folder(spark, "tables").path

@@ -21,13 +21,18 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return loaded.folders()[WHOLE_TABLE] if loaded.exists() else None
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema. The cells of a file have none: their columns are its header."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table that must exist."""
     path = find_table(spark, data_dir, name)
     if path is None:
         raise FileNotFoundError(f"{data_dir} holds no table {name}.")
+    return path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table by its declared schema. The cells of a file have none: their columns are its header."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(path)
+    return reader.parquet(table_path(spark, data_dir, name))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

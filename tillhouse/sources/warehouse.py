@@ -1,17 +1,23 @@
 """The warehouse as SQL users see it: tables and views named ``<layer>.<name>`` in Spark's catalog."""
 
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import RAW_LAYER, RAW_TABLES, SCHEMAS
 from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import location_or_scratch
+from tillhouse.sources.scratch import is_scratch, location_or_scratch
 from tillhouse.sources.stored import WHOLE_TABLE, Partitioning, StoredTable, no_rows
-from tillhouse.sources.tables import find_table
+from tillhouse.sources.tables import table_path
 
 DEFAULT_LAYER = "marts"
+_OWNED_BY = "Published by the warehouse at "
+
+
+class NameTaken(RuntimeError):
+    """A name in the catalog stands for a table of another warehouse."""
 
 
 def qualified(layer: str | None, name: str) -> str:
@@ -28,11 +34,16 @@ class Warehouse:
 
     Rows are kept under ``location``; without one they last as long as the application. All tables
     are external: the catalog only points at their folders, so no catalog change deletes rows.
+
+    A warehouse with a lasting location marks its tables. Another one raises :class:`NameTaken` rather than
+    point their names elsewhere, unless it is told to ``take_over``.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, take_over: bool = False):
         self.spark = spark
         self.location = Folder(spark, location_or_scratch(spark, location)).path
+        self._mark = "" if is_scratch(spark, self.location) else _OWNED_BY + self.location
+        self._take_over = take_over
 
     def has(self, name: str) -> bool:
         """Whether the catalog knows a table or view of that name."""
@@ -49,21 +60,26 @@ class Warehouse:
     def attach_raw(self, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> None:
         """Make the Parquet tables in ``data_dir`` the raw layer, without copying or ever changing them.
 
-        A table that the folder lacks is then missing from the layer as well.
+        If the folder lacks one of them, this raises ``FileNotFoundError`` and leaves the catalog as it is.
         """
-        for table in tables:
+        for table, path in {table: table_path(self.spark, data_dir, table) for table in tables}.items():
             name = qualified(RAW_LAYER, table)
-            if path := find_table(self.spark, data_dir, table):
+            try:
                 self._point(name, SCHEMAS[table], path)
-            elif self._is_registered(name):
-                self.spark.sql(f"DROP TABLE {name}")
+            except NameTaken:
+                if not self._points_at(name, path):
+                    raise
+
+    def stored_names(self) -> list[str]:
+        """The tables that are stored under the location."""
+        root = Folder(self.spark, self.location)
+        names = (f"{layer}.{table}" for layer in root.names() for table in root.names(layer))
+        return [name for name in names if self.storage(name).exists()]
 
     def attach_stored(self) -> None:
         """Make the catalog point at the current rows of every table that is stored under the location."""
-        root = Folder(self.spark, self.location)
-        for name in (f"{layer}.{table}" for layer in root.names() for table in root.names(layer)):
-            if self.storage(name).exists():
-                self._point_at_storage(name)
+        for name in self.stored_names():
+            self._point_at_storage(name)
 
     def ensure_table(self, name: str, schema: StructType) -> None:
         """Create the layer and an empty table, unless the catalog or the location already has one."""
@@ -76,6 +92,7 @@ class Warehouse:
 
     def replace_table(self, name: str, rows: DataFrame, check: Callable[[], None] | None = None) -> DataFrame:
         """Replace all rows and return the new ones. If the write or ``check`` fails, the old rows stay."""
+        self._replaceable_mark(name)
         self.storage(name).replace(rows, check=check)
         self._point_at_storage(name)
         return self.table(name)
@@ -84,6 +101,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, partitioning: Partitioning, labels: Iterable[str] | None = None
     ) -> DataFrame:
         """Replace some or all partitions and return the table, whose last column is the partition label."""
+        self._replaceable_mark(name)
         self.storage(name, partitioning).replace(rows, labels)
         self._point_at_storage(name)
         return self.table(name)
@@ -100,12 +118,22 @@ class Warehouse:
             path = f"{self.location}/_catalog/{layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", args={"path": path})
 
-    def _is_registered(self, name: str) -> bool:
+    def _replaceable_mark(self, name: str) -> str | None:
+        """The mark of the table of that name, or None if there is no such table. Raises if it must be left alone."""
         if not self.has(name):
-            return False
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            return None
+        table = self.spark.catalog.getTable(name)
+        if table.tableType != "EXTERNAL":
             raise ValueError(f"{name} exists but is no external table; replacing it could lose its rows.")
-        return True
+        mark = table.description or ""
+        if mark.startswith(_OWNED_BY) and mark != self._mark and not self._take_over:
+            owner = mark.removeprefix(_OWNED_BY)
+            raise NameTaken(f"{name} belongs to the warehouse at {owner}. Use that location, or another catalog.")
+        return mark
+
+    def _points_at(self, name: str, path: str) -> bool:
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return unquote(details["Location"]) == unquote(path)
 
     def _point_at_storage(self, name: str) -> None:
         storage = self.storage(name)
@@ -127,14 +155,15 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = '{label}')")
 
     def _point(self, name: str, schema: StructType, path: str, partition_column: str | None = None) -> None:
-        columns = _column_list(schema)
-        if self._is_registered(name):
-            if _column_list(self.table(name).schema) == columns:
+        columns, mark = _column_list(schema), self._replaceable_mark(name)
+        if mark is not None:
+            if mark == self._mark and _column_list(self.table(name).schema) == columns:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
                 return
             self.spark.sql(f"DROP TABLE {name}")
         self._ensure_layer(name)
         partitions = f"PARTITIONED BY ({partition_column})" if partition_column else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION :path", args={"path": path}
+            f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION :path COMMENT :mark",
+            args={"path": path, "mark": self._mark},
         )
