@@ -4,6 +4,8 @@ The people and the faulty files here are made up for the tests.
 """
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,9 @@ from tests.support import assert_same_rows, forget_catalog, query
 from tillhouse.cli import main
 from tillhouse.ingest.datasets import DATASETS
 from tillhouse.plans.database import DASHBOARD_TABLES
+from tillhouse.schemas import RAW_TABLES
 from tillhouse.sources.jdbc import in_process_database
+from tillhouse.sources.tables import read_table
 
 
 @pytest.fixture
@@ -89,3 +93,21 @@ def test_a_job_fails_on_a_file_that_it_was_given_and_must_refuse(tillhouse, awkw
     files = landing(sales=[["T9", "someday"]])
     with pytest.raises(SystemExit, match="bad_date"):
         tillhouse("run", "sales_merge", awkward_dir, f"file={files}/sales_transaction_raw.tsv")
+
+
+def test_models_are_built_from_a_database_and_delivered_into_it(spark, tillhouse, awkward_dir, tmp_path):
+    database = in_process_database(spark, "source")
+    assert tillhouse("build-from", database.url, tmp_path)[0] == 1
+    for table in RAW_TABLES:
+        database.refresh(f"raw.{table}", read_table(spark, awkward_dir, table))
+    for _ in range(2):
+        assert tillhouse("build-from", database.url, tmp_path, "--as-of", "2025-07-01", "--connections", "2")[0] == 0
+    for name in DASHBOARD_TABLES:
+        assert_same_rows(spark.read.jdbc(database.url, name), query(awkward_dir, f"FROM ${name.split('.')[1]}"))
+
+
+def test_all_writes_but_the_current_one_are_listed_as_superseded(tillhouse, landing, tmp_path):
+    for _ in range(2):
+        tillhouse("load", "stores", landing(), tmp_path)
+    listed = [Path(urlparse(line).path) for line in tillhouse("superseded", tmp_path)[1].splitlines()]
+    assert listed == sorted(tmp_path.glob("raw/stores_raw/write-*"))[:-1] != []

@@ -9,10 +9,13 @@ from pathlib import Path
 import pytest
 
 from tests.support import NIGHTLY_FILES, assert_same_rows, sale, write_tables
+from tillhouse.models.jobs import customer_features, daily_sales_kpi
 from tillhouse.models.registry import MODELS
-from tillhouse.plans.build import BuildFailed, raw_ready, warehouse_build
+from tillhouse.plans.build import BuildFailed, open_warehouse, raw_ready, warehouse_build
 from tillhouse.plans.nightly import run_night
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.plans.verification import compare_with_previous
+from tillhouse.session import today
+from tillhouse.sources.warehouse import NameTaken, Warehouse
 
 AS_OF = date(2025, 8, 1)
 
@@ -78,7 +81,7 @@ def test_a_refused_file_keeps_its_old_rows_and_stops_nothing_else(spark, landing
 
 def test_an_emptied_raw_table_stops_the_build(spark, landing, tmp_path):
     report = run_night(spark, landing(products=[]), str(tmp_path), AS_OF)
-    assert statuses(report) == {"raw_ready": "refused"} | dict.fromkeys(MODELS, "skipped")
+    assert statuses(report) == {"raw_ready": "refused"} | dict.fromkeys([*MODELS, "data_tests"], "skipped")
     assert [row.layer for row in report.control_totals().collect()] == ["raw"] * 4
 
 
@@ -94,7 +97,7 @@ def test_a_failed_model_skips_its_readers_and_a_rerun_completes_the_night(spark,
     fail_on(monkeypatch, "replace_view", "mart.dim_store", times=2)
     next_files = landing(sales=NIGHTLY_FILES["sales"][:1])
     report = run_night(spark, next_files, str(tmp_path), AS_OF)
-    readers = ["fact_sales", "daily_sales_kpi", "customer_features", "daily_store_sales"]
+    readers = ["fact_sales", "daily_sales_kpi", "customer_features", "daily_store_sales", "data_tests"]
     assert statuses(report) == {"dim_store": "failed"} | dict.fromkeys(readers, "skipped")
     assert spark.table("analytics.daily_store_sales").count() == 2
     with pytest.raises(BuildFailed, match="dim_store: storage is unreachable"):
@@ -102,3 +105,39 @@ def test_a_failed_model_skips_its_readers_and_a_rerun_completes_the_night(spark,
 
     assert statuses(run_night(spark, next_files, str(tmp_path), AS_OF)) == {}
     assert spark.table("analytics.daily_store_sales").count() == 1
+
+
+def test_a_failing_data_test_fails_the_night_but_leaves_its_models_and_is_logged(spark, landing, tmp_path):
+    first = run_night(spark, landing(stores=[["S1"], ["S1"]]), str(tmp_path), AS_OF)
+    assert statuses(first) == {"data_tests": "failed"} and first.control_totals().count() == 15
+    next_day = date(2025, 8, 2)
+    for customers in ([["C1"]], [["C2"]]):
+        report = run_night(spark, landing(customers=customers), str(tmp_path), next_day)
+    assert report.outcomes[-1].detail == "relationships on fact_sales.customer_id: 2"
+    assert spark.table("audit.data_tests").count() == 2 * 14
+    changed = compare_with_previous(report.warehouse, next_day).where("failures <> previous_failures")
+    expected = [
+        ("dim_store", "store_id", "unique", 0, True, 1, False, False),
+        ("fact_sales", "customer_id", "relationships", 2, False, 0, True, False),
+    ]
+    assert_same_rows(changed, expected)
+
+
+def test_other_jobs_leave_the_names_of_a_lasting_warehouse_alone(spark, landing, tmp_path, awkward_dir):
+    location = str(tmp_path / "the warehouse")
+    run_night(spark, landing(), location, AS_OF, run_tests=False)
+    assert not raw_ready(spark, str(tmp_path / "nothing")).first().all_ready
+    assert warehouse_build(spark, str(tmp_path / "nothing")).isEmpty()
+    for job, folder in [(daily_sales_kpi, awkward_dir), (customer_features, location)]:
+        with pytest.raises(NameTaken, match="belongs to the warehouse at .*the warehouse"):
+            job(spark, folder)
+    assert spark.table("raw.customers_raw").count() == 1 and daily_sales_kpi(spark, location).count() == 2
+
+    Warehouse(spark, str(tmp_path / "other"), take_over=True).attach_raw(awkward_dir)
+    assert spark.table("raw.customers_raw").count() > 1
+    assert open_warehouse(spark, location).table("raw.customers_raw").count() == 1
+
+
+def test_the_features_job_counts_up_to_today_by_default(spark, tmp_path):
+    folder = write_tables(tmp_path, {"customers_raw": [("C1", *[None] * 4)], "sales_transaction_raw": [sale()]})
+    assert customer_features(spark, folder).first().recency_days == (today(spark) - date(2025, 1, 10)).days

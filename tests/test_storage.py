@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, sale
 from tillhouse.schemas import SALES, SCHEMAS
 from tillhouse.sources import scratch
-from tillhouse.sources.jdbc import Database, in_process_database
-from tillhouse.sources.stored import StoredTable, by_hash, by_month
+from tillhouse.sources.jdbc import Database, ValueDoesNotFit, in_process_database
+from tillhouse.sources.stored import Partitioning, StoredTable, by_month
 from tillhouse.sources.warehouse import Warehouse, qualified
 
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
@@ -75,7 +75,7 @@ def test_a_partial_write_that_could_lose_rows_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="outside"):
         table.replace(dated(spark, (JANUARY, 2)), ["2025-02-01"])
     with pytest.raises(ValueError, match="partitioned by"):
-        StoredTable(spark, str(tmp_path), by_hash("value", 2)).replace(dated(spark), ["0"])
+        StoredTable(spark, str(tmp_path), Partitioning("parity", F.col("value") % 2)).replace(dated(spark), ["0"])
     assert_same_rows(table.read(), [(JANUARY, 1)])
 
 
@@ -138,10 +138,50 @@ def test_the_database_table_keeps_its_definition_and_is_matched_by_name(spark):
 
 
 def test_a_value_that_the_database_cannot_hold_fails_the_refresh(spark):
-    with pytest.raises(Py4JJavaError, match="outside the range"):
+    with pytest.raises(ValueDoesNotFit, match="outside the range"):
         in_process_database(spark, "narrow").refresh("raw.sales", frame(spark, [sale(total=Decimal("1e25"))], SALES))
 
 
+@pytest.mark.parametrize(
+    "column, ddl, fitting, changed",
+    [
+        ("DECIMAL(18, 2)", "decimal(38,10)", Decimal("1.25"), Decimal("1.255")),
+        ("INTEGER", "decimal(38,10)", Decimal(2), Decimal("2.5")),
+        ("DOUBLE", "decimal(38,10)", Decimal("0.5"), Decimal("123456789012.0123456789")),
+        ("VARCHAR(3)", "string", "007", "007 "),
+        ("CHAR(3)", "string", "007", "7"),
+    ],
+)
+def test_a_column_that_would_round_cut_or_pad_fails_before_the_truncate(spark, column, ddl, fitting, changed):
+    database = in_process_database(spark, column.partition("(")[0])
+    database.execute(f"CREATE TABLE raw.cells (cell {column})")
+    database.refresh("raw.cells", frame(spark, [(fitting,)], f"cell {ddl}"))
+    with pytest.raises(ValueDoesNotFit, match="1 in cell"):
+        database.refresh("raw.cells", frame(spark, [(changed,)], f"cell {ddl}"))
+    assert_same_rows(spark.read.jdbc(database.url, "raw.cells"), [(fitting,)])
+
+
+def test_a_hot_day_and_an_outlier_date_are_spread_over_the_readers(spark):
+    days = ["2025-01-05"] * 400 + [None] * 200 + [f"2025-02-{1 + at % 28:02d}" for at in range(199)] + ["1900-01-01"]
+    lines = [sale(day=day, total=None if at % 50 == 0 else str(at % 97 - 20)) for at, day in enumerate(days)]
+    database = in_process_database(spark, "skewed")
+    database.refresh("raw.sales", frame(spark, lines, SALES))
+    read = database.read("raw.sales", SCHEMAS[SALES], "transaction_date", "total_price")
+    assert_same_rows(read, lines)
+    per_task = [row[1] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) <= database.connections and max(per_task) < 250
+
+
+def test_a_failed_publication_keeps_the_old_rows_and_leaves_no_table_behind(spark):
+    database = in_process_database(spark, "published")
+    database.execute("CREATE TABLE analytics.numbers (id BIGINT CHECK (id < 3))")
+    database.publish("analytics.numbers", spark.range(2))
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.publish("analytics.numbers", spark.range(9))
+    assert_same_rows(spark.read.jdbc(database.url, "analytics.numbers"), [(0,), (1,)])
+    assert spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'").count() == 1
+
+
 def test_rows_doubled_by_a_repeated_task_are_noticed_and_reloaded(spark, monkeypatch):
     database, execute, doubled = in_process_database(spark, "doubled"), Database.execute, []
 

@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from tillhouse.ingest.datasets import DATASETS, Dataset
 from tillhouse.jobs import JOBS
 from tillhouse.models.registry import published_star
-from tillhouse.plans.build import build_models, open_warehouse
-from tillhouse.plans.database import DASHBOARD_TABLES, export_tables
+from tillhouse.plans.build import GATE, build_models, define_views, open_warehouse
+from tillhouse.plans.database import DASHBOARD_TABLES, build_from_database, export_tables
 from tillhouse.plans.nightly import load_step, run_night
 from tillhouse.plans.steps import Outcome, Status
 from tillhouse.quality.data_tests import TESTS, failed_tests, run_data_tests
 from tillhouse.session import build_session
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import Database, ValueDoesNotFit
 from tillhouse.sources.tsv import FileRefused
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import NameTaken, Warehouse
 
 
 def _report(outcomes: Sequence[Outcome]) -> int:
@@ -50,6 +50,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return open_warehouse(build_session(args.master), args.location)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    return Database(build_session(args.master), args.url, properties, args.connections)
+
+
 def _options_of(job: Callable) -> dict[str, inspect.Parameter]:
     """A job's parameters after the session and the data folder."""
     return dict(list(inspect.signature(job).parameters.items())[2:])
@@ -71,15 +76,17 @@ def _parse_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
 
 
 def _nightly(args: argparse.Namespace) -> int:
-    """Load the four files and rebuild all models."""
+    """Load the four files, rebuild all models and test them."""
     spark, datasets = build_session(args.master), list(_datasets(args).values())
     return _report(run_night(spark, args.input_dir, args.location, args.as_of, datasets=datasets).outcomes)
 
 
 def _load(args: argparse.Namespace) -> int:
     """Refresh one raw table from its file."""
-    warehouse = Warehouse(build_session(args.master), args.location)
-    return _report([load_step(warehouse, _datasets(args)[args.dataset], args.input_dir)])
+    warehouse = _warehouse(args)
+    outcome = load_step(warehouse, _datasets(args)[args.dataset], args.input_dir)
+    define_views(warehouse)
+    return _report([outcome])
 
 
 def _build(args: argparse.Namespace) -> int:
@@ -101,9 +108,24 @@ def _sql(args: argparse.Namespace) -> int:
 
 def _export(args: argparse.Namespace) -> int:
     """Copy published tables and views to a relational database."""
-    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    warehouse = _warehouse(args)
-    export_tables(warehouse, Database(warehouse.spark, args.url, properties), args.tables)
+    export_tables(_warehouse(args), _database(args), args.tables)
+    return 0
+
+
+def _build_from(args: argparse.Namespace) -> int:
+    """Build all models from the raw tables of a relational database, and deliver the analytics layer into it."""
+    totals = build_from_database(_warehouse(args), _database(args), args.as_of).collect()
+    for row in totals:
+        print(f"{row.model:<24}{row.row_count} rows")
+    return 0 if totals else _report([Outcome(GATE, Status.REFUSED, 1, "a raw table is empty or missing")])
+
+
+def _superseded(args: argparse.Namespace) -> int:
+    """List the folders of replaced and failed writes, which are safe to delete once no query still reads them."""
+    warehouse = Warehouse(build_session(args.master), args.location)
+    for name in warehouse.stored_names():
+        for folder in warehouse.storage(name).superseded_folders():
+            print(folder)
     return 0
 
 
@@ -136,6 +158,7 @@ _ARGUMENTS = {
     "--as-of": dict(type=date.fromisoformat, help="date of the customer features; by default today"),
     "--date-format": dict(help="pattern of the dates in the files, such as dd/MM/yyyy; by default yyyy-MM-dd"),
     "--properties": dict(type=Path, help="JSON file with the user, password and other JDBC properties"),
+    "--connections": dict(type=int, default=8, help="how many tasks may use the database at a time"),
     "--output": dict(help="new folder to write the whole result to, as Parquet"),
     "--rows": dict(type=int, default=20, help="how many rows to show if there is no --output"),
 }
@@ -145,7 +168,9 @@ _COMMANDS = {
     "build": (_build, ["location", "--as-of"]),
     "test": (_test, ["location"]),
     "sql": (_sql, ["location", "query", "--output", "--rows"]),
-    "export": (_export, ["location", "url", "tables", "--properties"]),
+    "export": (_export, ["location", "url", "tables", "--properties", "--connections"]),
+    "build-from": (_build_from, ["url", "location", "--as-of", "--properties", "--connections"]),
+    "superseded": (_superseded, ["location"]),
     "list": (_list, ["word"]),
     "run": (_run, ["job", "data_dir", "options", "--output", "--rows"]),
 }
@@ -170,5 +195,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except (FileNotFoundError, FileRefused, AnalysisException) as error:
+    except (FileNotFoundError, FileRefused, NameTaken, ValueDoesNotFit, AnalysisException) as error:
         raise SystemExit(str(error).partition("\n")[0]) from None

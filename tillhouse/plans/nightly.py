@@ -1,4 +1,4 @@
-"""The whole night from one entry point: four file loads, the readiness gate and the model build."""
+"""The whole night from one entry point: four file loads, the readiness gate, the model build and its tests."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from tillhouse.ingest.datasets import DATASETS, Dataset
 from tillhouse.ingest.load import refresh_raw_table
 from tillhouse.plans.build import build_models, control_totals, published_models
 from tillhouse.plans.steps import Outcome, attempt
+from tillhouse.plans.verification import DATA_TESTS, verify_build
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
@@ -25,7 +26,8 @@ class NightReport:
 
     def control_totals(self) -> DataFrame:
         """Row counts and sums of the raw tables and of the models that this night published."""
-        return control_totals(self.warehouse, [*RAW_TABLES, *published_models(self.outcomes)])
+        models = published_models(outcome for outcome in self.outcomes if outcome.step != DATA_TESTS)
+        return control_totals(self.warehouse, [*RAW_TABLES, *models])
 
 
 def load_step(warehouse: Warehouse, dataset: Dataset, input_dir: str, retries: int = 1) -> Outcome:
@@ -45,12 +47,15 @@ def run_night(
     as_of: date | None = None,
     retries: int = 1,
     datasets: Sequence[Dataset] = DATASETS,
+    run_tests: bool = True,
 ) -> NightReport:
-    """Load the four files in ``input_dir`` into the warehouse at ``location`` and rebuild its models.
+    """Load the four files in ``input_dir`` into the warehouse at ``location``, then rebuild and test its models.
 
     The loads are independent: the models are built on yesterday's rows of a table whose file was
     refused. Each step replaces its table whole, so a night that was stopped can be started again.
     """
     warehouse = Warehouse(spark, location)
     loads = side_by_side(spark, [partial(load_step, warehouse, dataset, input_dir, retries) for dataset in datasets])
-    return NightReport(warehouse, loads + build_models(warehouse, as_of, retries))
+    build = build_models(warehouse, as_of, retries)
+    tests = [verify_build(warehouse, build, as_of, retries)] if run_tests else []
+    return NightReport(warehouse, loads + build + tests)
