@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillhouse import closing
 from tillhouse.baskets import affinity
 from tillhouse.ingest import deliveries, profile
 from tillhouse.learning import categories, outlook, recommendations, segments, store_forecast, suspicious
 from tillhouse.models import jobs as models
-from tillhouse.plans import build, database, history, merges, monthly_fact, restatement
+from tillhouse.plans import build, database, history, keyed_star, merges, monthly_fact, restatement
 from tillhouse.quality import arrivals, audits, data_tests, duplicates
 from tillhouse.reports import customers, orders, periods, products, stores
 from tillhouse.sketches import customers as customer_sketches
@@ -54,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monthly_fact.fact_sales_by_month,
         history.product_history,
         history.customer_features_backfill,
+        keyed_star.surrogate_key_star,
         periods.monthly_sales_kpi,
         periods.rolling_sales_kpi,
         periods.same_store_growth,
@@ -67,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         products.top_products_per_store,
         products.product_abc_classes,
         products.list_price_discounts,
+        products.promotion_uplift,
         products.price_elasticity,
         customers.rfm_scores,
         customers.signup_cohort_retention,
@@ -99,3 +102,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         suspicious.suspicious_transactions,
     )
 }
+
+# The same jobs, with results that do not depend on the day on which they run.
+CLOSING_JOBS = {name: getattr(closing, name, job) for name, job in JOBS.items()}
