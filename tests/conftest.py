@@ -5,6 +5,8 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import NIGHTLY_FILES, forget_catalog, sample_dir, write_tables, write_tsv
 from tillhouse.ingest.datasets import DATASETS
+from tillhouse.jobs import CLOSING_JOBS
+from tillhouse.schemas import SALES
 from tillhouse.session import build_session
 
 
@@ -56,3 +58,13 @@ def landing(tmp_path_factory):
         return str(folder)
 
     return write_files
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a job, as of the close, on a folder with the given sales and other tables."""
+
+    def run_job(name, sales=(), **tables):
+        return CLOSING_JOBS[name](spark, write_tables(tmp_path_factory.mktemp("tables"), {SALES: sales, **tables}))
+
+    return run_job

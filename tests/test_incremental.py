@@ -3,17 +3,22 @@
 The people and the faulty files here are made up for the tests.
 """
 
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, sale, write_tables, write_tsv
+from tests.support import assert_same_rows, frame, sale, sample_dir, write_tables, write_tsv
 from tillhouse.ingest.datasets import SALES
+from tillhouse.models.registry import read_star
 from tillhouse.plans.build import open_warehouse
 from tillhouse.plans.history import customer_features_backfill, month_starts
+from tillhouse.plans.keyed_star import load_keyed_star, member_usage
 from tillhouse.plans.merges import customer_refresh_diff, customer_upsert, sales_merge
-from tillhouse.plans.monthly_fact import MONTHLY_FACT_TABLE, fact_sales_by_month
+from tillhouse.plans.monthly_fact import MONTHLY_FACT_TABLE, fact_sales_by_month, store_fact
 from tillhouse.plans.restatement import kpi_restatement
+from tillhouse.schemas import RAW_TABLES
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import Warehouse
@@ -58,7 +63,7 @@ def test_a_merge_stopped_before_its_commit_changes_nothing(spark, moving_receipt
     def stop_at_second_commit(folder, name, text):
         if name.endswith("2.json"):
             raise OSError("stopped")
-        create_text(folder, name, text)
+        return create_text(folder, name, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "create_text", stop_at_second_commit)
@@ -95,16 +100,35 @@ def test_a_restatement_does_not_recompute_other_days(spark, moving_receipt, loca
     assert_same_rows(after.where("date = '2025-01-10'"), before)
 
 
-def test_a_series_of_files_keeps_the_stored_sales_and_kpis_in_step(spark, moving_receipt, location, tmp_path):
-    moves = [("late", "2025-01-10"), ("later", "2025-01-10"), ("late", "2025-02-10")]
-    for number, move in enumerate(moves):
-        file = write_tsv(tmp_path / f"{number}.tsv", SALES.schema.names, [[*move, "C1", "P1", "S1", "1", "10"]])
-        kpi_restatement(spark, moving_receipt, location, file)
-        sales_merge(spark, moving_receipt, location, file)
+@pytest.mark.parametrize("jobs", [(kpi_restatement, sales_merge), (sales_merge, kpi_restatement)])
+def test_a_series_of_files_keeps_the_stored_sales_and_kpis_in_step(spark, moving_receipt, location, tmp_path, jobs):
+    moves = [("late", "2025-01-10", [1]), ("late", "2025-02-10", [1, 2]), ("later", "2025-01-10", [1])]
+    for number, (receipt, day, restated_months) in enumerate(moves):
+        lines = [[receipt, day, "C1", "P1", "S1", "1", "10"], ["", day, "C1", "P1", "S1", str(number), "10"]]
+        file = write_tsv(tmp_path / f"{number}.tsv", SALES.schema.names, lines)
+        results = {job: job(spark, moving_receipt, location, file) for job in jobs}
+        assert sorted(row.date.month for row in results[kpi_restatement].where("restated").collect()) == restated_months
     warehouse = open_warehouse(spark, location)
     expected = [(date(2025, 1, 10), 2), (date(2025, 2, 10), 2), (date(2025, 3, 10), 1), (None, 1)]
     assert_same_rows(warehouse.table("merged.sales").groupBy("transaction_date").sum("quantity"), expected)
     assert_same_rows(warehouse.table("merged.daily_sales_kpi").select("date", "total_qty"), expected)
+    assert_same_rows(warehouse.table("merged.sales_without_id").select("quantity"), [(0,), (1,), (2,)])
+
+
+def test_a_restatement_catches_up_on_merges_that_it_missed(spark, moving_receipt, location, tmp_path):
+    def file(day):
+        return write_tsv(tmp_path / f"{day}.tsv", SALES.schema.names, [["old", day, "C1", "P1", "S1", "1", "10"]])
+
+    kpi_restatement(spark, moving_receipt, location)
+    sales_merge(spark, moving_receipt, location, file("2025-05-01"))
+    kpis = kpi_restatement(spark, moving_receipt, location, file("2025-06-01"))
+    assert sorted(row.date.month for row in kpis.collect()) == [3, 3, 4, 6]
+
+
+def test_the_monthly_fact_has_a_file_per_month_however_the_sales_are_spread(spark, location):
+    star = read_star(spark, sample_dir("sf0.001"))
+    fact = store_fact(Warehouse(spark, location), replace(star, sales=star.sales.repartition(16)))
+    assert len(list(Path(location).rglob("*.parquet"))) == fact.select("month").distinct().count()
 
 
 @pytest.mark.parametrize("month, label", [(date(2025, 2, 20), "2025-02-01"), (None, "undated")])
@@ -130,3 +154,21 @@ def test_a_backfill_for_one_month_start_replaces_only_its_rows(spark, location,
     assert_same_rows(features.select("as_of", "frequency", "monetary"), expected)
     with pytest.raises(ValueError):
         month_starts(date(2025, 2, 2), april)
+
+
+def test_member_keys_survive_reloads_and_no_sale_is_orphaned_or_multiplied(spark, location):
+    def load(number, stores, sold):
+        raw = {table: frame(spark, [], table) for table in RAW_TABLES}
+        raw["stores_raw"] = frame(spark, [(store, f"as of {number}", None, None) for store in stores], "stores_raw")
+        raw[SALES.table] = frame(spark, [sale(store=store) for store in sold], SALES.table)
+        load_keyed_star(Warehouse(spark, location), raw, number)
+
+    load(1, ["b", "b", "c"], ["Z"])
+    for _ in range(2):
+        load(2, ["a", "b", "b", None], ["b", "c", None])
+    warehouse = Warehouse(spark, location)
+    members = [(None, 1, "no_id", 1), ("Z", 1, "inferred", 0), ("b", 1, "listed", 1), ("c", 1, "retired", 1)]
+    expected = [("store", key, *member) for key, member in enumerate([*members, ("a", 2, "listed", 0)])]
+    assert_same_rows(member_usage(warehouse).where("dimension = 'store'"), expected)
+    names = dict(warehouse.table("keyed.dim_store").select("id", "store_name").collect())
+    assert (names["b"], names["c"], names["Z"]) == ("as of 2", "as of 1", None)

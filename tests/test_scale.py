@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, executed_plan, sample_dir
-from tillhouse.jobs import JOBS
+from tillhouse.jobs import CLOSING_JOBS
 from tillhouse.models.analytics import customer_totals, store_ranking
+from tillhouse.models.jobs import daily_sales_kpi
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE
 from tillhouse.operators.joins import fits_broadcast, lookup, with_known_size
 from tillhouse.plain_sql import plain_sql
 from tillhouse.reports.customers import sales_by_customer_group
+from tillhouse.reports.periods import monthly_kpis
 from tillhouse.reports.products import best_sellers
 from tillhouse.reports.stores import sales_by_place
 from tillhouse.session import overridden
@@ -81,7 +83,7 @@ def test_joins_on_hot_ids_are_split_when_no_dimension_can_be_broadcast(spark, ho
 )
 def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, name):
     with overridden(spark, NOTHING_BROADCAST):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, plain_sql(name))
+        assert_matches_sql(CLOSING_JOBS[name](spark, awkward_dir), awkward_dir, plain_sql(name))
 
 
 def test_the_repeated_ids_of_a_large_dimension_are_found_to_be_small(spark, star):
@@ -99,5 +101,13 @@ def test_one_day_of_a_daily_model_reads_only_that_day_and_no_names(spark, star,
     assert not any("customer_name" in scan or "product_name" in scan for scan in read)
 
 
+def test_the_kpis_shuffle_no_sales_to_meet_a_large_dimension(spark, star):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert not fits_broadcast(star.listings(PRODUCT))
+        for kpis in (daily_sales_kpi(spark, sample_dir("sf0.01")), monthly_kpis(star)):
+            joins = re.findall(r"(\w+Join)\S* \[(?:product|store)_id#", executed_plan(kpis))
+            assert joins == ["BroadcastHashJoin"] * 2
+
+
 def test_best_sellers_are_cut_to_their_places_before_the_window_shuffles(star):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(best_sellers(star.sales)))

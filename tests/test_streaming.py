@@ -1,22 +1,27 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
 import shutil
+import time
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import add_part, assert_matches_sql
-from tillhouse.jobs import JOBS
+from tests.support import add_part, assert_matches_sql, assert_same_rows, sale, write_tables
+from tillhouse.jobs import CLOSING_JOBS
 from tillhouse.models.registry import read_star
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.build import open_warehouse
-from tillhouse.schemas import DELIVERIES, SALES
+from tillhouse.plans.nightly import run_night
+from tillhouse.schemas import CUSTOMERS, DELIVERIES, SALES
 from tillhouse.session import overridden
-from tillhouse.streaming.runner import drain, stream_table
-from tillhouse.streaming.sales import keep_kpis, kpi_table
+from tillhouse.sources.stored import StoredTable
+from tillhouse.streaming import runner
+from tillhouse.streaming.runner import append_batch, by_batch, drain, stream_table
+from tillhouse.streaming.sales import feature_table, keep_kpis, kpi_table, stream_customer_features
 
 STREAMED_TABLE = {
     "stream_fact_sales": SALES,
@@ -47,12 +52,17 @@ def forget_that_batch_finished(location, batch):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_a_stream_resumes_and_repeats_a_batch_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, name):
+def test_a_stream_loses_and_doubles_nothing_over_late_files_restarts_and_repeats(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(runner, "ROLL_UP", 2)
     table, location = STREAMED_TABLE[name], str(tmp_path / "tables")
     folder = copy_without(awkward_dir, table, tmp_path)
     for batch, rows in enumerate(shuffled_parts(table, 3)):
         add_part(folder, table, rows)
-        assert_matches_sql(JOBS[name](spark, folder, location=location), folder, plain_sql(name))
+        written = time.time() - batch * 90 * 24 * 3600
+        os.utime(Path(folder, f"{table}.parquet", f"part-{batch}.parquet"), (written, written))
+        assert_matches_sql(CLOSING_JOBS[name](spark, folder, location=location), folder, plain_sql(name))
         if batch == 1:
             forget_that_batch_finished(location, batch)
 
@@ -68,3 +78,35 @@ def test_many_batches_in_one_run_with_nothing_broadcast(spark, awkward_dir, tmp_
     assert table.last_commit().batch_id == 3
     published = open_warehouse(spark, str(tmp_path)).table("live.daily_kpi")
     assert_matches_sql(published.drop("receipts"), folder, plain_sql("daily_sales_kpi"))
+
+
+def test_a_folder_without_landing_files_is_an_error_and_not_an_empty_stream(spark, landing, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no deliveries"):
+        CLOSING_JOBS["stream_ingest_sales"](spark, str(tmp_path))
+    run_night(spark, landing(), str(tmp_path), run_tests=False)
+    with pytest.raises(FileNotFoundError, match="holds no sales_transaction_raw"):
+        CLOSING_JOBS["stream_daily_sales_kpi"](spark, str(tmp_path))
+
+
+def test_a_batch_writes_only_the_customers_that_it_changes(spark, tmp_path):
+    customers = [(str(number), None, None, None, None) for number in range(2000)]
+    folder = copy_without(write_tables(tmp_path / "all", {CUSTOMERS: customers}), SALES, tmp_path)
+    location = str(tmp_path / "tables")
+    for count in (2000, 60):
+        add_part(folder, SALES, [sale(f"T{count}", customer=str(number)) for number in range(count)])
+        stream_customer_features(spark, folder, location=location)
+    table = feature_table(spark, location)
+    assert {label: table.read([label]).count() for label in table.folders()} == {"0": 2000, "1": 60}
+    published = open_warehouse(spark, location).table("live.customer_features")
+    assert_same_rows(published.groupBy("frequency", "monetary").count(), [(1, 10, 1940), (2, 20, 60)])
+
+
+def test_partitions_and_commit_files_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "ROLL_UP", 3)
+    monkeypatch.setattr(runner, "BATCHES_KEPT", 2)
+    table = StoredTable(spark, str(tmp_path), by_batch())
+    for batch in range(19):
+        append_batch(table, spark.range(batch, batch + 1), batch)
+    assert sorted(map(int, table.folders())) == [8, 17, 18]
+    assert (len(list(tmp_path.glob("write-*"))), len(list(tmp_path.glob("_commits/*.json")))) == (3, 2)
+    assert_same_rows(table.read().select("id"), spark.range(19))
