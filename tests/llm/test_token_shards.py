@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, frame, sample_dir
+from tillhouse.llm import encoding
 from tillhouse.llm.encoding import Encoder
 from tillhouse.llm.jobs import TOKENIZER_FILE, token_files
 from tillhouse.llm.token_shards import TokenShards, write_token_shards
@@ -40,13 +41,15 @@ def test_the_matrix_answers_like_the_plain_array(length, bound):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_by_word_equals_encoding_whole_texts(name):
+def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch, name):
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + [chr(0x180E), chr(0x200B), chr(0xFEFF)]
-    scraps = [*spaces, *[" ", "\n"] * 10, "'s", "'", "ll", "the", "12", "é", "😀", "!", "\0", "<|endoftext|>"]
+    scraps = [*spaces, *[" ", "\n"] * 10, "'s", "'", "ll", "the", "12", *"é×字क😀!._\0", "<|endoftext|>"]
     draws = Random(0)
     texts = ["".join(draws.choices(scraps, k=draws.randrange(25))) for _ in range(3000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=0)
-    assert [np.frombuffer(ids, encoder.typecode).tolist() for ids in encoder.encode(texts)] == encoded(texts, name)
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 30_000)
+    for some in ([""], *(texts[start : start + 300] for start in range(0, len(texts), 300))):
+        assert [ids.tolist() for ids in encoder.encode([text.encode() for text in some])] == encoded(some, name)
 
 
 def test_the_files_answer_access_counts_and_occurrences(spark, tmp_path):

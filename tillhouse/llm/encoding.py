@@ -1,50 +1,63 @@
-"""Texts to token ids with the ``tokenizers`` library, which is asked once per distinct word where that is exact."""
+"""Texts to token ids with the ``tokenizers`` library, which is asked once per distinct word where that is exact.
+
+A byte-level tokenizer always ends a token where white space follows any other character, and where punctuation
+follows a letter. The *words* between such places can be encoded one by one, and most of them have been seen before.
+"""
 
 import json
-import re
-from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from string import ascii_letters, punctuation, whitespace
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-# Unicode's white space. A byte-level tokenizer always ends a token where this follows any other character.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_WHITE}]*+[^{_WHITE}]*+")
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
-_WORDS_AT_ONCE = 4096
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_AT_ONCE = 2048
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether nothing in the tokenizer looks across the start of a run of white space."""
-    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+def _encodes_by_word(definition: dict) -> bool:
+    """Whether the tokenizer is plain byte-level BPE, in which the tokens of a word spell exactly that word."""
+    byte_level, model = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}, definition["model"]
     return (
         byte_level.items() <= (definition["pre_tokenizer"] or {}).items()
         and definition["normalizer"] is None
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(f"[{_WHITE}]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(whitespace)
             for token in definition["added_tokens"]
         )
     )
 
 
-class Encoder:
-    """Encodes whole texts by the content of a tokenizer file, adding no special tokens but ``end_id`` after each.
+def _byte_set(characters: str | set[str]) -> np.ndarray:
+    return np.isin(np.arange(256), [*map(ord, characters)])
+
+
+def _sliced(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between neighbouring ``bounds``, without a copy."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * data.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
-    The ids of a text come as the bytes of an array with the ``typecode`` of the smallest type that holds them all.
-    """
+
+class Encoder:
+    """Encodes whole texts by the content of a tokenizer file, adding no special tokens but ``end_id`` after each."""
 
     def __init__(self, definition: str, end_id: int):
-        self._definition = definition
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.typecode = "H" if largest < 1 << 16 else "I"
-        self._end = array(self.typecode, [end_id]).tobytes()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        tokenizer = Tokenizer.from_str(definition)
+        added = {token_id: token.content for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+        lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+        lengths |= {token_id: len(content.encode()) for token_id, content in added.items()}
+        self._definition, self._by_word = definition, _encodes_by_word(json.loads(definition))
+        self._end = np.array([end_id], np.min_scalar_type(max(end_id, *lengths)))
+        self._token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+        self._is_white, self._is_letter = _byte_set(whitespace), _byte_set(ascii_letters)
+        self._is_punctuation = _byte_set(set(punctuation).difference(*added.values()))
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -53,20 +66,42 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ask(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.typecode, encoding.ids).tobytes() for encoding in encodings]
+    def _ask(self, pieces: list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self._end.dtype)
+
+    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        # Beyond ASCII, white space starts with the byte C2, E1, E2 or E3. To leave out a bound is always safe.
+        ends_visible = (data > 0x20) & (data < 0x7F)
+        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        ends_visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] >= 0xE4)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = ends_visible[:-1] & self._is_white[data[1:]]
+        is_bound[1:-1] |= self._is_letter[data[:-1]] & self._is_punctuation[data[1:]]
+        is_bound[text_bounds] = True
+        return np.flatnonzero(is_bound)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. The tokenizer is asked for those that are not remembered."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words = self._word_ids = pa.array([], pa.large_binary())
+        numbered, word_ids = pa.concat_arrays([self._words, words]).dictionary_encode(), [self._word_ids]
+        for start in range(len(self._words), len(numbered.dictionary), _WORDS_AT_ONCE):
+            new = numbered.dictionary[start : start + _WORDS_AT_ONCE].to_pylist()
+            ids = self._ask([*map(bytes.decode, new)])
+            bounds = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum([0, *map(len, new)]), "right")
+            word_ids.append(_sliced(ids, bounds))
+        numbers = numbered.indices[len(self._words) :]
+        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays(word_ids)
+        return self._word_ids.take(numbers)
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text, which must be valid UTF-8. It pays to pass some megabytes at a time."""
         if not self._by_word:
-            return [ids + self._end for ids in self._ask(texts)]
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [_SPACED_WORD.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            words = new[start : start + _WORDS_AT_ONCE]
-            self._known.update(zip(words, self._ask(words)))
-            self._known_bytes += _BYTES_PER_ENTRY * len(words) + 4 * sum(map(len, words))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
+            return [np.append(self._ask([text.decode()]), self._end) for text in texts]
+        data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        word_bounds = self._word_bounds(data, text_bounds)
+        _, offsets, ids = self._ids_of(_sliced(data, word_bounds)).buffers()
+        id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)] // self._end.itemsize
+        all_ids = np.frombuffer(ids, self._end.dtype, id_bounds[-1])
+        return [np.append(own, self._end) for own in np.split(all_ids, id_bounds[1:-1])]

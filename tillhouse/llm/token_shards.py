@@ -24,7 +24,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.sources.scratch import materialize
 
-_CHARS_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 8 << 20
+# What a row costs in memory however short it is, so that a run of empty texts is bounded too.
+_BYTES_PER_ROW, _TOKENS_PER_ROW = 64, 32
 _POSITIONS_AT_ONCE = 1 << 14
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
 
@@ -32,21 +34,20 @@ _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enabl
 def _pack_shards(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast[Encoder], shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    def encoded() -> Iterator[tuple[pa.Scalar, bytes]]:
-        rows = (row for batch in batches for row in zip(batch["id"], batch["text"]))
-        texts = ((doc_id, text.as_py().decode(errors="replace")) for doc_id, text in rows)
-        for docs in bundles(texts, lambda doc: len(doc[1]) + 1, _CHARS_AT_ONCE):
-            yield from zip((doc[0] for doc in docs), encoder.value.encode([doc[1] for doc in docs]))
-
-    token = np.dtype(encoder.value.typecode)
-    for docs in bundles(encoded(), lambda doc: len(doc[1]), shard_tokens * token.itemsize):
+    def encoded() -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+        rows = ((doc_id, text.as_py()) for batch in batches for doc_id, text in zip(batch["id"], batch["text"]))
+        for docs in bundles(rows, lambda doc: len(doc[1]) + _BYTES_PER_ROW, _BYTES_AT_ONCE):
+            ids, texts = zip(*docs)
+            yield from zip(ids, encoder.value.encode(texts))
+
+    for docs in bundles(encoded(), lambda doc: max(len(doc[1]), _TOKENS_PER_ROW), shard_tokens):
         ids, pieces = zip(*docs)
-        tokens = np.frombuffer(b"".join(pieces), token)
+        tokens = np.concatenate(pieces)
         yield pa.record_batch(
             {
                 "n_tokens": [len(tokens)],
                 "ids": pa.ListArray.from_arrays([0, len(ids)], pa.array(ids)),
-                "lengths": [[len(piece) // token.itemsize for piece in pieces]],
+                "lengths": [[*map(len, pieces)]],
                 "planes": [pack_planes(tokens)],
             }
         )
@@ -63,13 +64,13 @@ def write_token_shards(
 ) -> "TokenShards":
     """Encode every whole text, append ``end_id``, and write the tokens in id order to the new folder ``path``.
 
-    A shard ends with the document that brings it to ``shard_tokens``, so a very long text is never cut. Null and
+    A shard ends at the latest with the text that brings it to ``shard_tokens``; none is ever cut. Null and
     empty texts are just the end id. Null ids come last, rows of one id go by a hash of their text, and repeated
     rows are written each time. An empty table gives no shards, and other columns are left out.
     """
     spark = docs.sparkSession
     encoder = share(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
-    texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(or_empty(text_col)).cast("binary").alias("text"))
     order = [F.asc_nulls_last("id"), "text_hash"]
     schema = f"n_tokens long, ids array<{dict(texts.dtypes)['id']}>, lengths array<long>, planes binary"
     shards = (
