@@ -99,7 +99,16 @@ def test_copies_of_a_page_do_not_turn_its_story_into_template(spark):
     assert texts_of(extracted) == ["\n".join(story(number)) for number in numbers]
 
 
-def test_an_article_loses_its_template_but_not_what_its_authors_repeat(spark):
+@pytest.mark.parametrize(
+    "page, count",
+    [("<div>Welcome</div><div>{}</div><div>Goodbye</div>", 3), ("<article><p>{}<p>Please donate.</article>", 10)],
+)
+def test_template_is_told_from_content_even_among_siblings_of_one_shape(spark, page, count):
+    stories = [prose(at) for at in range(count)]
+    assert texts_of(extract_main_text(site(spark, map(page.format, stories)))) == stories
+
+
+def test_a_few_articles_lose_their_template_but_not_a_headline_that_they_share(spark):
     page = "<article><h1>Diary</h1><div class=tools>Print</div><p>{}</p></article><article><p>Teaser {}</p></article>"
     extracted = extract_main_text(site(spark, [page.format(prose(at), at) for at in range(4)]))
     assert texts_of(extracted) == [f"Diary\n{prose(at)}" for at in range(4)]
@@ -112,6 +121,7 @@ def test_odd_pages(spark):
         (0, "http://a.test/", None, ""),
         (1, "http://a.test/", "", ""),
         (2, "http://a.test/", long_page, "\n".join(lines)),
+        *((4, "http://long.test/", f"{long_page}<{tag}>end", "\n".join([*lines, "end"])) for tag in ("h3", "h4")),
         *[(3, None, "just text", "just text")] * 2,
         (None, "no scheme", "<nav>menu</nav>", ""),
     ]

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from tillhouse.llm.dom import Node
 
+_LONG_LIST = 100
+
 
 class Shape(NamedTuple):
     """A tree of labels with ``size`` nodes. These are its *slots*, and are numbered in document order."""
@@ -37,14 +39,16 @@ def outline(node: Node) -> tuple[Shape, list[list[Node]]]:
     """The shape of a tree, and the blocks of text in each of its slots.
 
     Neighbours of one shape, such as a run of paragraphs, share their slots. So the length of an article or a list
-    does not change the shape of its page.
+    does not change the shape of its page. In a long list, such as alternating headings and paragraphs, all
+    siblings of one shape do, which keeps the matching of very long pages cheap.
     """
-    children, slots = [], [[node] if node.text else []]
+    children, slots, first_slots = [], [[node] if node.text else []], {}
     for shape, filled in map(outline, node.children):
-        if children and children[-1] == shape:
-            for slot, blocks in zip(slots[-shape.size :], filled):
-                slot.extend(blocks)
+        if shape in first_slots and (children[-1] == shape or len(children) >= _LONG_LIST):
+            for slot, blocks in enumerate(filled, first_slots[shape]):
+                slots[slot].extend(blocks)
         else:
+            first_slots[shape] = len(slots)
             children.append(shape)
             slots.extend(filled)
     return Shape(node.label, len(slots), tuple(children)), slots

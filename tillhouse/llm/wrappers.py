@@ -1,9 +1,9 @@
 """The main text of web pages, by inducing a wrapper for each host.
 
-The commonest shape among a host's pages is its model. Every page is aligned with that, and votes with the text
-that it has in each slot. A slot whose text is constant is the host's template; the others vary, and the part of a
+The commonest shape among a host's pages is its model. Every page is aligned with that, and votes with the blocks of
+text that it has in each slot. Blocks that are constant are the host's template; the others vary, and the part of a
 page where the varying text gathers is its content. Votes are counted by ordinary aggregation over all pages, so a
-huge host is spread like any other, and no task ever sees more than one page at a time.
+huge host is spread like any other, and no task ever compares more than two pages at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,12 +26,14 @@ CONTAINERS = set("center div form section table td tr".split())
 _CONTENT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.6
 _AMPLE_MODEL_SLOTS = 400
-_FILLINGS = "array<struct<slot int, digest long, chars long>>"
-_ARROW_FILLINGS = pa.list_(pa.struct([("slot", pa.int32()), ("digest", pa.int64()), ("chars", pa.int64())]))
+# A few articles of a small site may well share a line, so it takes more to call their own prose template.
+_PAGES_TO_DOUBT_PROSE = 10
+_VOTES = "array<struct<slot int, digest long, chars long>>"
+_ARROW_VOTES = pa.list_(pa.struct([("slot", pa.int32()), ("digest", pa.int64()), ("chars", pa.int64())]))
 
 
-def _digest(blocks: Sequence[Node]) -> int:
-    return xxh64_intdigest("\n".join(block.text for block in blocks)) >> 1
+def _digest(block: Node) -> int:
+    return xxh64_intdigest(block.text) >> 1
 
 
 def _plain_chars(blocks: Sequence[Node]) -> int:
@@ -46,26 +48,48 @@ def _alignment(shape: str, model: str) -> dict[int, int]:
     return dict(match_trees(shape_from_json(shape), shape_from_json(model)))
 
 
+def _votes(slots: Sequence[Sequence[Node]]) -> Iterator[tuple[int, int | None, int]]:
+    """Slot, digest and length of each distinct block of a page, and without a digest, of each slot as a whole."""
+    for slot, blocks in enumerate(slots):
+        if lengths := {_digest(block): _plain_chars([block]) for block in blocks}:
+            yield slot, None, sum(lengths.values())
+            yield from ((slot, digest, chars) for digest, chars in lengths.items())
+
+
 def _outline_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes, sizes, fillings = [], [], []
+        shapes, sizes, votes = [], [], []
         for shape, slots in map(_outline_of, batch["html"]):
             shapes.append(shape_to_json(shape))
             sizes.append(shape.size)
-            fillings.append([(at, _digest(blocks), _plain_chars(blocks)) for at, blocks in enumerate(slots) if blocks])
-        columns = [pa.array(shapes, pa.string()), pa.array(sizes, pa.int32()), pa.array(fillings, _ARROW_FILLINGS)]
-        yield pa.record_batch([batch["host"], *columns], ["host", "shape", "size", "fillings"])
+            votes.append(list(_votes(slots)))
+        columns = [pa.array(shapes, pa.string()), pa.array(sizes, pa.int32()), pa.array(votes, _ARROW_VOTES)]
+        yield pa.record_batch([batch["host"], *columns], ["host", "shape", "size", "votes"])
 
 
-def _vote_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    align = lru_cache(1024)(_alignment)
+def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = []
-        for page in batch.to_struct_array():
-            to_model = align(page["shape"].as_py(), page["model"].as_py())
-            matched = (filling for filling in page["fillings"].as_py() if filling["slot"] in to_model)
-            votes.append([(to_model[filling["slot"]], filling["digest"], filling["chars"]) for filling in matched])
-        yield pa.record_batch({"host": batch["host"], "votes": pa.array(votes, _ARROW_FILLINGS)})
+        twins = list(map(_alignment, batch["shape"].to_pylist(), batch["model"].to_pylist()))
+        yield batch.select(["host", "shape"]).append_column("twins", pa.array(twins, pa.map_(pa.int32(), pa.int32())))
+
+
+def _judge_slots(votes: DataFrame, min_pages: int, constant_share: float) -> DataFrame:
+    tally = materialize(
+        votes.groupBy("host", "slot", "digest")
+        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        .where(F.isnull("digest") | (F.col("pages") >= min_pages))
+    )
+    totals = tally.where(F.isnull("digest")).drop("digest").toDF("host", "slot", "all_pages", "all_chars")
+    is_constant = F.isnotnull("digest") & (F.col("pages") >= constant_share * F.col("all_pages"))
+    varying_chars = F.col("all_chars") - F.sum(F.when(is_constant, F.col("chars")).otherwise(0))
+    return (
+        lookup(tally, totals, ["host", "slot"])
+        .groupBy(*totals.columns)
+        .agg(
+            F.map_from_entries(F.collect_list(F.when(is_constant, F.struct("digest", "pages")))).alias("constants"),
+            (varying_chars / F.col("all_pages")).alias("chars"),
+        )
+    )
 
 
 def induce_wrappers(
@@ -73,35 +97,30 @@ def induce_wrappers(
 ) -> DataFrame:
     """Each ``host`` with its ``model`` shape and what its pages hold in the ``slots`` of that.
 
-    A slot is ``constant``, and has the digest of its text there, if ``min_pages`` pages and ``constant_share`` of
-    those that fill it agree. ``chars`` is the mean length of its text outside links. Copies of a page count once,
-    so an article does not become template by being served under many URLs. Pages without a host have no wrapper.
+    A block is constant if ``min_pages`` pages, and ``constant_share`` of those that fill its slot, have it there.
+    A slot has the digests of its ``constants`` with their numbers of pages, and in ``chars`` the mean length of its
+    other text outside links. Copies of a page count once, so an article does not become template by being served
+    under many URLs. Pages without a host have no wrapper.
     """
     hosted = pages.select(url_host(url_col).alias("host"), or_empty(html_col).cast("binary").alias("html"))
     outlines = materialize(
         hosted.where(F.col("host") != "")
-        .mapInArrow(_outline_rows, f"host string, shape string, size int, fillings {_FILLINGS}")
+        .mapInArrow(_outline_rows, f"host string, shape string, size int, votes {_VOTES}")
         .distinct()
     )
     # Among equally common shapes a richer one shows more of the template, up to where it only costs time.
     merit = F.struct("count", F.least("size", F.lit(_AMPLE_MODEL_SLOTS)), -F.col("size"), "shape")
     shapes = outlines.groupBy("host", "shape", "size").count()
     models = materialize(shapes.groupBy("host").agg(F.max(merit)["shape"].alias("model")))
-    agreed = F.col("top.pages") >= F.greatest(F.lit(min_pages), constant_share * F.col("pages"))
-    slot = F.struct("slot", F.when(agreed, F.col("top.digest")).alias("constant"), "chars")
-    return (
-        lookup(outlines, models, "host")
-        .mapInArrow(_vote_rows, f"host string, votes {_FILLINGS}")
-        .select("host", F.inline("votes"))
-        .groupBy("host", "slot", "digest")
-        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-        .groupBy("host", "slot")
-        .agg(F.max(F.struct("pages", "digest")), F.sum("pages"), F.sum("chars") / F.sum("pages"))
-        .toDF("host", "slot", "top", "pages", "chars")
-        .groupBy("host")
-        .agg(F.collect_list(slot).alias("slots"))
-        .join(models, "host")
+    aligned = lookup(shapes, models, "host").mapInArrow(_align_rows, "host string, shape string, twins map<int, int>")
+    votes = (
+        lookup(outlines, aligned, ["host", "shape"])
+        .select("host", "twins", F.inline("votes"))
+        .withColumn("slot", F.col("twins")[F.col("slot")])
+        .where(F.isnotnull("slot"))
     )
+    slots = F.collect_list(F.struct("slot", "constants", "chars")).alias("slots")
+    return _judge_slots(votes, min_pages, constant_share).groupBy("host").agg(slots).join(models, "host")
 
 
 def _slots_below(shape: Shape, slot: int = 0) -> Iterator[tuple[int, Shape]]:
@@ -141,8 +160,7 @@ def _content_root(page: Shape, weights: Sequence[float]) -> tuple[int, Shape]:
 
 def _main_text(page: Shape, slots: list[list[Node]], known: dict[int, dict]) -> str:
     """The content of a page, given what its host's wrapper knows about some of its slots."""
-    # A bare headline or paragraph of an article is the author's, even if most of a small site's articles share it.
-    authored = {
+    article_prose = {
         child_slot + 1
         for slot, shape in _slots_below(page)
         if tag_of(shape.label) == "article"
@@ -150,11 +168,11 @@ def _main_text(page: Shape, slots: list[list[Node]], known: dict[int, dict]) ->
         if child.label in ("h1", "p")
     }
     weights = [_plain_chars(blocks) for blocks in slots]
-    for slot, votes in known.items():
-        if votes["constant"] is None:
-            weights[slot] = votes["chars"]
-        elif slot not in authored and votes["constant"] == _digest(slots[slot]):
-            slots[slot], weights[slot] = [], 0
+    for slot, learnt in known.items():
+        constants, enough = dict(learnt["constants"]), _PAGES_TO_DOUBT_PROSE if slot in article_prose else 1
+        if constants:
+            slots[slot] = [block for block in slots[slot] if constants.get(_digest(block), 0) < enough]
+        weights[slot] = learnt["chars"] or _plain_chars(slots[slot])
 
     first, root = _content_root(page, weights)
     blocks = [block for blocks in slots[first : first + root.size] for block in blocks]
@@ -167,9 +185,9 @@ def _extract_rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterat
     align = lru_cache(1024)(_alignment)
     for batch in batches:
         texts = []
-        for (shape, slots), model, votes in zip(map(_outline_of, batch["html"]), batch["model"], batch["slots"]):
+        for (shape, slots), model, learnt in zip(map(_outline_of, batch["html"]), batch["model"], batch["slots"]):
             to_model = align(shape_to_json(shape), model.as_py()) if model.is_valid else {}
-            by_slot = {entry["slot"]: entry for entry in votes.as_py() or ()}
+            by_slot = {entry["slot"]: entry for entry in learnt.as_py() or ()}
             known = {slot: by_slot[twin] for slot, twin in to_model.items() if twin in by_slot}
             texts.append(_main_text(shape, slots, known))
         yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], names)
