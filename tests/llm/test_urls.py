@@ -80,7 +80,7 @@ def test_a_block_reaches_all_aliases_unless_one_is_allowed(spark):
 
 
 def test_odd_pages_and_rules(spark):
-    rows = [(None, "http://spam.test/" + "x" * 100_000, None), *[(1, "http://tie.test/", None)] * 2]
+    rows = [(None, f"http://{'x.' * 100_000}spam.test/x", None), *[(1, "http://tie.test/", None)] * 2]
     pages = with_clashes(frame(spark, rows, PAGES), "host path rule verdict node id")
     tied = [("TIE.test", None, "block"), ("tie.test", "", "allow")]
     rules = frame(spark, [*SPAM_RULES, *SPAM_RULES, *tied, (None, "/", "block"), ("test", "/x", None)], RULES)

@@ -90,10 +90,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         path.alias("path"),
     )
     listed = rules.dropna(subset=["host", "verdict"]).select(host.alias("domain"), rule.alias("rule")).distinct()
-    domains = let(
-        F.split("host", r"\."),
-        lambda labels: F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), ".")),
-    )
+    most_labels = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     parents = hosts.distinct().select("host", F.explode(domains).alias("domain"))
     return materialize(lookup(parents, listed, "domain").groupBy("host").agg(F.collect_list("rule").alias("rules")))
 
