@@ -127,13 +127,13 @@ def assessment(
     has_stop_words = F.col(lang_col).isin(list(stop_words)) if lang_col else F.lit(True)
     names = dict.fromkeys(name for pair in RATIOS.values() for name in reversed(pair))
 
-    def judge(counts: Column) -> Column:
+    def with_verdict(counts: Column) -> Column:
         verdicts = F.array(*(F.when(_breaks(rule, counts), rule.name) for rule in rules)).cast("array<string>")
         broken = F.filter(verdicts, lambda name: name.isNotNull())
         fields = (counts[name].alias(name) for name in names)
         return F.struct(*fields, broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
 
-    return let(_counts(or_empty(text_col), has_stop_words, sorted(set().union(*stop_words.values()))), judge)
+    return let(_counts(or_empty(text_col), has_stop_words, sorted(set().union(*stop_words.values()))), with_verdict)
 
 
 def assess_quality(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

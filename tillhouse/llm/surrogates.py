@@ -57,7 +57,7 @@ def _draws(key: bytes, *about: object) -> Random:
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A surrogate for an entity, in plain spelling. Each ``attempt`` gives another, for use after a collision.
 
-    Listed given names pass round among those of their gender and script, so they never collide. A card keeps its
+    Listed given names are swapped among those of their gender and script, so they never collide. A card keeps its
     network digit and an IBAN its country, and both pass their check just if the original did. An email address
     keeps its top-level domain, and addresses of one domain keep sharing theirs.
     """
