@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, sample_rows, with_clashes
-from tests.support import assert_same_rows, frame, sample_dir
+from tests.support import assert_same_rows, executed_plan, frame, sample_dir
 from tillhouse.llm.anchors import near_links, visits
 from tillhouse.llm.jobs import simhash_groups
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -86,6 +86,12 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), zip([0, 3, 4, 5, 6, 20, 21, 21, 30, None]))
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(drop_near_duplicates(documents(spark, ["a", "b"])))
+    assert plan.partition("LocalTableScan")[0].count("Exchange ") == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -77,5 +77,7 @@ def drop_near_duplicates(
     """
     labelled = _labelled(docs, shingle_words, max_distance, id_col, text_col)
     firsts = labelled.groupBy("component").agg(F.min_by("doc", F.struct(F.isnull("doc.id"), "doc")).alias("doc"))
-    rows = docs.select(identity(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
+    # With the very type of the stored key, the join reuses the partitioning, and the texts are shuffled only once.
+    doc = identity(id_col, text_col).cast(firsts.schema["doc"].dataType)
+    rows = docs.select(doc.alias("doc"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["doc"]).join(firsts, "doc", "semi").select("row.*")
