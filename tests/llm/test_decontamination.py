@@ -66,6 +66,12 @@ def test_disguised_and_partial_copies_are_found(spark, block_passages):
     assert leaked_items(spark, texts, block_passages=block_passages) == [[0, 4], [1], [2], [3], []]
 
 
+def test_every_stretch_of_80_characters_is_found(spark):
+    item = ITEMS[0][1]
+    texts = [f"{prose(start, 5)} {item[start : start + 80]}" for start in range(len(item) - 80)]
+    assert leaked_items(spark, texts) == [[0]] * len(texts)
+
+
 def test_a_leak_is_located_in_the_text_as_written(spark):
     before, item = "😀 -- Quiz:   ", ITEMS[0][1].removesuffix(".")
     (row,) = find_leaks(documents(spark, [f"{before}{item}!"]), frame(spark, ITEMS, BENCHMARK)).collect()

@@ -1,8 +1,8 @@
 """Finding documents that hold passages of a benchmark, even with edits, so that a model is not trained on its test.
 
 Texts are compared in lower case, with each run of punctuation and white space as one space. The benchmark's items
-are cut into passages that overlap by half. These are indexed in blocks of bounded size, and each block is sent to
-the documents, which are searched where they lie (see :mod:`tillhouse.llm.qgrams`).
+are cut into passages that overlap by three quarters. These are indexed in blocks of bounded size, and each block
+is sent to the documents, which are searched where they lie (see :mod:`tillhouse.llm.qgrams`).
 """
 
 import unicodedata
@@ -31,10 +31,10 @@ _FINDINGS = ("edits", "start", "end")
 class LeakSearch:
     """A document leaks an item if it holds a passage of it with no more than ``error_rate`` edits per character.
 
-    Passages have ``passage_chars`` characters, so every copied stretch half as long again contains one. A shorter
-    item is one passage, unless it has under ``min_chars``, which unrelated texts share by chance. ``q`` is the
-    length of the q-grams, and caps the edits at one less than fit into a passage end to end. The documents are
-    read once for every ``block_passages`` passages.
+    Passages have ``passage_chars`` characters, and every copied stretch a quarter longer than that contains one:
+    by default about 13 words. A shorter item is one passage, unless it has under ``min_chars``, which unrelated
+    texts share by chance. ``q`` is the length of the q-grams, and caps the edits at one less than fit into a passage
+    end to end. The documents are read once for every ``block_passages`` passages.
     """
 
     passage_chars: int = 64
@@ -71,7 +71,7 @@ def _passages(items: DataFrame, search: LeakSearch, table: np.ndarray) -> Iterat
         codes = _fold([text + " "], table, gap=0)[0][:-1]
         if len(codes) >= search.min_chars:
             last = max(0, len(codes) - search.passage_chars)
-            for start in [*range(0, last, search.passage_chars // 2), last]:
+            for start in [*range(0, last, -(-search.passage_chars // 4)), last]:
                 yield item_id, codes[start : start + search.passage_chars]
 
 
