@@ -42,12 +42,19 @@ _STEM = re.compile(rf"(.{{3,}}?)(?:{'|'.join(SURNAME_ENDINGS)})|(.+)", re.IGNORE
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*+(?P<email>\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,}+)")
+# A value counts if it is quoted, follows a bare equals sign or has a digit, which prose and variable names seldom do.
+_SECRET = re.compile(
+    r"""(?<![^\W_])(?:
+        (?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?
+            (?:[ ]?[:=][ ]?["']|=|[ ]?[:=][ ]?(?=[\w+/~-]*\d))(?P<assigned>[\w+/~-]{8,}+(?:\.[\w+/~-]++)*+)
+        | (?<![_-])(?:AKIA(?=[A-Z0-9]{16}\b)|gh[opsu]_|xox[abp]-|sk-(?=[\w-]*\d))(?P<prefixed>[\w-]{16,}+)
+    )""",
+    re.VERBOSE | re.ASCII,
+)
+_SECRET_SIGNS = ("=", ":", "_", "AKIA", "xox", "sk-")
 _NUMBERED = re.compile(
     rf"""(?<![^\W_])(?<!\d\.)(?:
-        (?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?[ ]?[:=][ ]?["']?
-            (?P<secret_assigned>(?=[\w+/~-]*\d)[\w+/~-]{{8,}}+(?:\.[\w+/~-]++)*+)
-        | (?<![_-])(?:AKIA|gh[opsu]_|sk-|xox[abp]-)(?P<secret>(?=[\w-]*\d)[\w-]{{16,}}+)
-        | (?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)
+        (?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)
         | (?P<card>\d{{4}}(?:[ -]?\d{{4}}){{3}}|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}})
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
         | (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
@@ -78,12 +85,15 @@ def _formal_mentions(text: str) -> Iterator[Mention]:
     if "@" in text:
         for match in _EMAIL.finditer(text):
             yield Mention(*match.span("email"), "email", match["email"].lower())
+    if any(sign in text for sign in _SECRET_SIGNS):
+        for match in _SECRET.finditer(text):
+            yield Mention(*match.span(match.lastgroup), "secret", match[match.lastgroup])
     for rest in _LINE_FROM_DIGIT.finditer(text):
         for match in _NUMBERED.finditer(text, text.rfind("\n", 0, rest.start()) + 1, rest.end()):
             kind, value = match.lastgroup.partition("_")[0], match[match.lastgroup]
             if kind == "ipv6":
                 value = value.lower()
-            elif kind not in ("secret", "ipv4"):
+            elif kind != "ipv4":
                 value = "".join(filter(str.isalnum, value))
             if kind != "iban" or iban_remainder(value) == 1:
                 yield Mention(*match.span(match.lastgroup), kind, value)
