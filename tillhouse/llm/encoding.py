@@ -11,6 +11,7 @@ from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -34,8 +35,9 @@ def _encodes_by_word(definition: dict) -> bool:
     )
 
 
-def _byte_set(characters: str | set[str]) -> np.ndarray:
-    return np.isin(np.arange(256), [*map(ord, characters)])
+def _byte_set(characters: str | set[str]) -> bytes:
+    """A translation table that turns these ASCII characters into 1 and all other bytes into 0."""
+    return bytes(chr(byte) in characters for byte in range(256))
 
 
 def _sliced(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -55,8 +57,8 @@ class Encoder:
         self._definition, self._by_word = definition, _encodes_by_word(json.loads(definition))
         self._end = np.array([end_id], np.min_scalar_type(max(end_id, *lengths)))
         self._token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
-        self._is_white, self._is_letter = _byte_set(whitespace), _byte_set(ascii_letters)
-        self._is_punctuation = _byte_set(set(punctuation).difference(*added.values()))
+        marks = set(punctuation).difference(*added.values())
+        self._classes = [_byte_set(characters) for characters in (whitespace, ascii_letters, marks)]
         self._words = self._word_ids = pa.array([], pa.large_binary())
 
     @cached_property
@@ -70,38 +72,48 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, self._end.dtype)
 
-    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    def _word_bounds(self, text: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        data = np.frombuffer(text, np.uint8)
+        is_white, is_letter, is_punctuation = (np.frombuffer(text.translate(table), bool) for table in self._classes)
         # Beyond ASCII, white space starts with the byte C2, E1, E2 or E3. To leave out a bound is always safe.
         ends_visible = (data > 0x20) & (data < 0x7F)
         ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         ends_visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] >= 0xE4)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = ends_visible[:-1] & self._is_white[data[1:]]
-        is_bound[1:-1] |= self._is_letter[data[:-1]] & self._is_punctuation[data[1:]]
+        is_bound[1:-1] = (ends_visible[:-1] & is_white[1:]) | (is_letter[:-1] & is_punctuation[1:])
         is_bound[text_bounds] = True
         return np.flatnonzero(is_bound)
 
+    def _learn(self, words: pa.Array) -> None:
+        word_ids = [self._word_ids]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            ids = self._ask([*map(bytes.decode, some)])
+            bounds = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum([0, *map(len, some)]), "right")
+            word_ids.append(_sliced(ids, bounds))
+        self._words, self._word_ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(word_ids)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes. The tokenizer is asked for those that are not remembered."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._words = self._word_ids = pa.array([], pa.large_binary())
-        numbered, word_ids = pa.concat_arrays([self._words, words]).dictionary_encode(), [self._word_ids]
-        for start in range(len(self._words), len(numbered.dictionary), _WORDS_AT_ONCE):
-            new = numbered.dictionary[start : start + _WORDS_AT_ONCE].to_pylist()
-            ids = self._ask([*map(bytes.decode, new)])
-            bounds = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum([0, *map(len, new)]), "right")
-            word_ids.append(_sliced(ids, bounds))
-        numbers = numbered.indices[len(self._words) :]
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays(word_ids)
-        return self._word_ids.take(numbers)
+        distinct = words.dictionary_encode()
+        # The hash table is built over this batch's words, which are far fewer than those remembered.
+        used_as = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(distinct.dictionary), -1)
+        places[used_as[used_as >= 0]] = np.flatnonzero(used_as >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.dictionary.take(new))
+        return self._word_ids.take(places).take(distinct.indices)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text, which must be valid UTF-8. It pays to pass some megabytes at a time."""
         if not self._by_word:
             return [np.append(self._ask([text.decode()]), self._end) for text in texts]
-        data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-        word_bounds = self._word_bounds(data, text_bounds)
-        _, offsets, ids = self._ids_of(_sliced(data, word_bounds)).buffers()
+        joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        word_bounds = self._word_bounds(joined, text_bounds)
+        _, offsets, ids = self._ids_of(_sliced(np.frombuffer(joined, np.uint8), word_bounds)).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)] // self._end.itemsize
         all_ids = np.frombuffer(ids, self._end.dtype, id_bounds[-1])
         return [np.append(own, self._end) for own in np.split(all_ids, id_bounds[1:-1])]
