@@ -11,6 +11,7 @@ from tillhouse.operators.tiles import tiled_pairs
 from tillhouse.sources.scratch import materialize
 
 SMALL_BASKET = 256
+_SLICES_PER_ITEM = 32
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,12 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
         return _count_pairs(meetings).where(F.col("shared") >= min_shared)
 
     sized = lookup(baskets.large, baskets.large.groupBy("basket").agg(F.count("*").alias("size")), "basket")
-    largest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    deferred = materialize(
-        sized.withColumn("rank", largest_first).where(F.col("rank") < min_shared).select("basket", "item")
-    )
+    # A common item's baskets are thinned out in slices first, so that no task ranks them all.
+    deferred = sized
+    for keys in (["item", F.pmod(F.hash("basket"), _SLICES_PER_ITEM)], ["item"]):
+        largest_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("size"), "basket"))
+        deferred = deferred.withColumn("rank", largest_first).where(F.col("rank") < min_shared)
+    deferred = materialize(deferred.select("basket", "item"))
     blocks = F.ceil(F.col("size") / baskets.limit).cast("int")
     tiled = tiled_pairs(lookup(sized, deferred, ["basket", "item"], "left_anti"), "item", blocks, within=["basket"])
     met = _count_pairs(meetings.union(tiled.select("a.item", "b.item")))
