@@ -33,7 +33,7 @@ def load_landing_folder(warehouse: Warehouse, folder: str, notes: Sequence[str]
 
     A line has its ``file``, the columns of the raw sales and the free-text ``notes``. Files may differ in their
     columns, line ends and compression. One that the nightly load would refuse gives no line, and is listed with
-    the ``cause`` and an ``example`` in ``quarantine.refused_exports``.
+    the ``cause`` and an ``example`` in ``quarantine.refused_exports``. Files of no bytes are passed over.
     """
     records = read_records(warehouse.spark, folder)
     files = materialize(_judge_headers(list_files(warehouse.spark, folder), records))

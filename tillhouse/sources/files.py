@@ -13,11 +13,10 @@ def without_wildcards(path: str) -> str:
 
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The start of a file, decompressed if its name says so."""
-    settings, file = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(file)
-    stream = file.getFileSystem(settings).open(file)
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), file)
     try:
-        stream = codec.createInputStream(stream) if codec else stream
         return bytes(stream.readNBytes(count))
     finally:
         stream.close()
