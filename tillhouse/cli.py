@@ -19,6 +19,8 @@ from tillhouse.jobs import JOBS
 from tillhouse.models.registry import published_star
 from tillhouse.plans.build import GATE, build_models, define_views, open_warehouse
 from tillhouse.plans.database import DASHBOARD_TABLES, build_from_database, export_tables
+from tillhouse.plans.erasure import ErasureIncomplete, erase_customers
+from tillhouse.plans.expiry import superseded_folders
 from tillhouse.plans.nightly import load_step, run_night
 from tillhouse.plans.steps import Outcome, Status
 from tillhouse.quality.data_tests import TESTS, failed_tests, run_data_tests
@@ -122,10 +124,19 @@ def _build_from(args: argparse.Namespace) -> int:
 
 def _superseded(args: argparse.Namespace) -> int:
     """List the folders of replaced and failed writes, which are safe to delete once no query still reads them."""
-    warehouse = Warehouse(build_session(args.master), args.location)
-    for name in warehouse.stored_names():
-        for folder in warehouse.storage(name).superseded_folders():
-            print(folder)
+    for folder in superseded_folders(Warehouse(build_session(args.master), args.location)):
+        print(folder)
+    return 0
+
+
+def _erase(args: argparse.Namespace) -> int:
+    """Erase customers from the raw layer and the models. This fails as long as any folder still has their ids."""
+    warehouse = _warehouse(args)
+    try:
+        erase_customers(warehouse, warehouse.spark.read.parquet(args.ids), args.as_of).show(truncate=False)
+    except ErasureIncomplete as incomplete:
+        print("Erased from the raw layer and the models, but still named in:", *incomplete.folders, sep="\n")
+        return 1
     return 0
 
 
@@ -151,6 +162,7 @@ _ARGUMENTS = {
     "query": dict(help="such as 'SELECT * FROM analytics.daily_sales_kpi'"),
     "url": dict(help="JDBC URL of the database"),
     "tables": dict(nargs="*", default=DASHBOARD_TABLES, help="by default the three analytics models"),
+    "ids": dict(help="Parquet file or folder with the text column customer_id"),
     "word": dict(nargs="?", default="", help="show only the jobs with this in their name"),
     "job": dict(choices=JOBS, metavar="job", help="one of those that 'list' shows"),
     "data_dir": dict(help="folder with the input tables, or of a warehouse"),
@@ -171,6 +183,7 @@ _COMMANDS = {
     "export": (_export, ["location", "url", "tables", "--properties", "--connections"]),
     "build-from": (_build_from, ["url", "location", "--as-of", "--properties", "--connections"]),
     "superseded": (_superseded, ["location"]),
+    "erase": (_erase, ["location", "ids", "--as-of"]),
     "list": (_list, ["word"]),
     "run": (_run, ["job", "data_dir", "options", "--output", "--rows"]),
 }

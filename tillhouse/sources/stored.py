@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import Folder, OwnFolder
+from tillhouse.sources.files import Folder, OwnFolder, without_wildcards
 
 UNDATED = "undated"
 WHOLE_TABLE = ""
@@ -25,6 +25,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).to(schema.toNullable())
 
 
+def rows_below(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all Parquet files below a folder, current or not. Columns that a file lacks are null."""
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.parquet(without_wildcards(path))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file."""
@@ -63,17 +69,23 @@ class StoredTable:
     """A table in the folder ``path``. It takes one writer at a time and any number of readers.
 
     Given a ``schema``, the table reads as empty before its first write; otherwise that is an error.
+    Objects that share a list of ``own_writes`` may expire what any of them wrote.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: Partitioning | None = None,
+        schema: str | None = None,
+        own_writes: list[OwnFolder] | None = None,
     ):
         self.spark = spark
         self.partitioning = partitioning
         self._schema = schema
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
-        self._own_writes: list[OwnFolder] = []
+        self._own_writes = [] if own_writes is None else own_writes
         self.path = self._folder.path
 
     @property
@@ -143,14 +155,24 @@ class StoredTable:
             target.remove()
             raise
         commit = Commit(number, rows.schema.jsonValue(), partitioned_by, kept | written, batch_id)
-        self._own_writes += [self._commits.create_text(commit.file_name, json.dumps(asdict(commit))), target]
+        try:
+            self._own_writes.append(self._commits.create_text(commit.file_name, json.dumps(asdict(commit))))
+        finally:
+            self._own_writes.append(target)
+
+    def expire_own_writes(self, commits_kept: int) -> list[str]:
+        """Remove the own writes that none of the latest commits needs, and return their paths.
 
-    def expire_own_writes(self, commits_kept: int) -> None:
-        """Remove what this object wrote and none of the latest commits needs. Earlier runs' writes stay."""
+        Earlier runs' writes stay, and so does one in progress.
+        """
+        # Noted before the commits are read, or a write that ends in between would look unneeded.
+        finished = list(self._own_writes)
         needed = {name for commit in self._latest_commits(commits_kept) for name in (commit.file_name, *commit.writes)}
-        for write in [write for write in self._own_writes if write.name not in needed]:
+        expired = [write for write in finished if write.name not in needed]
+        for write in expired:
             write.remove()
             self._own_writes.remove(write)
+        return [write.path for write in expired]
 
     def superseded_folders(self) -> list[str]:
         """Earlier writes of which no partition is current, for a retention policy to expire."""

@@ -2,18 +2,22 @@
 
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import RAW_LAYER, RAW_TABLES, SCHEMAS
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, OwnFolder
 from tillhouse.sources.scratch import is_scratch, location_or_scratch
 from tillhouse.sources.stored import WHOLE_TABLE, Partitioning, StoredTable, no_rows
 from tillhouse.sources.tables import table_path
 
 DEFAULT_LAYER = "marts"
 _OWNED_BY = "Published by the warehouse at "
+# What each application has written, by the path of the table. These are the only writes that it may expire.
+_own_writes: WeakKeyDictionary[SparkContext, dict[str, list[OwnFolder]]] = WeakKeyDictionary()
 
 
 class NameTaken(RuntimeError):
@@ -55,7 +59,9 @@ class Warehouse:
 
     def storage(self, name: str, partitioning: Partitioning | None = None) -> StoredTable:
         """The files behind a table."""
-        return StoredTable(self.spark, f"{self.location}/{name.replace('.', '/')}", partitioning)
+        path = f"{self.location}/{name.replace('.', '/')}"
+        written = _own_writes.setdefault(self.spark.sparkContext, {}).setdefault(path, [])
+        return StoredTable(self.spark, path, partitioning, own_writes=written)
 
     def attach_raw(self, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> None:
         """Make the Parquet tables in ``data_dir`` the raw layer, without copying or ever changing them.
