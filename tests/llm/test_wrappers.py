@@ -114,6 +114,28 @@ def test_a_few_articles_lose_their_template_but_not_a_headline_that_they_share(s
     assert texts_of(extracted) == [f"Diary\n{prose(at)}" for at in range(4)]
 
 
+def test_unmarked_replies_and_adverts_go_even_if_they_vary_and_outweigh_the_story(spark):
+    def page(number):
+        headline, *paragraphs = story(number)
+        replies = (f"<div><div>Reader {number}{at}</div><p>{prose(f'reply {number}{at}', 30)}</div>" for at in range(9))
+        return f"""<div class=a>{prose(f"advert {number}", 40)}</div>
+            <div class=b><h1>{headline}</h1><p>{"<p>".join(paragraphs)}</div>
+            <div class=c><h2>Your say</h2>{"".join(replies)}</div>"""
+
+    extracted = extract_main_text(site(spark, map(page, range(4))))
+    assert texts_of(extracted) == ["\n".join(story(number)) for number in range(4)]
+
+
+def test_a_story_that_goes_on_in_another_element_is_kept_whole(spark):
+    first, second, sequel = prose(1), prose(2), prose(3, 60)
+    htmls = [
+        f"<div class=a><h1>Title</h1><p>{first}<p>{second}</div><div class=b><p>{sequel}</div>",
+        f"<div class=a><h1>Title</h1><p>{first}<p>{second}</div><div><section><h2>Later</h2><p>{sequel}</div>",
+        f"<div class=a><h1>Title</h1><p>{first}</div><div class=b><div><p>{sequel}</div></div>",
+    ]
+    assert texts_of(extract_main_text(site(spark, htmls, host=""))) == ["\n".join(blocks(html)) for html in htmls]
+
+
 def test_odd_pages(spark):
     lines = [f"line {at}" for at in range(30_000)]
     long_page = "".join(f"<p>{line}</p>" if at % 2 else f"<h2>{line}</h2>" for at, line in enumerate(lines))
@@ -130,10 +152,21 @@ def test_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_job_finds_every_article_of_the_sample(spark):
-    def article(html):
-        pieces = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(unescape(piece.replace("<b>", "")).split()) for piece in pieces)))
+def article(html):
+    pieces = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(unescape(piece.replace("<b>", "")).split()) for piece in pieces)))
+
 
+def test_the_samples_articles_are_found_without_the_help_of_tags_or_class_names(spark):
+    def unmarked(html):
+        opened = re.sub("<(nav|article|footer)>", lambda tag: f"<div class=x{tag[1][0]}>", html)
+        return re.sub("</(nav|article|footer)>", "</div>", opened).replace('class="ad"', "class=y")
+
+    rows = sorted(sample_rows("pages", ["page_id", "url", "html"]))
+    found = texts_of(extract_main_text(frame(spark, [(*row[:2], unmarked(row[2])) for row in rows], PAGES)))
+    assert sum(text == article(row[2]) for text, row in zip(found, rows)) >= 0.95 * len(rows)
+
+
+def test_the_job_finds_every_article_of_the_sample(spark):
     pages = [(page_id, url, article(html)) for page_id, url, html in sample_rows("pages", ["page_id", "url", "html"])]
     assert_same_rows(main_texts(spark, sample_dir("sf0.01")), [(*page, len(page[2])) for page in pages])

@@ -8,7 +8,8 @@ huge host is spread like any other, and no task ever compares more than two page
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ CONTAINERS = set("center div form section table td tr".split())
 _CONTENT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.6
 _AMPLE_MODEL_SLOTS = 400
+_NO_SLOT = -1
 # A few articles of a small site may well share a line, so it takes more to call their own prose template.
 _PAGES_TO_DOUBT_PROSE = 10
 _VOTES = "array<struct<slot int, digest long, chars long>>"
@@ -123,50 +125,80 @@ def induce_wrappers(
     return _judge_slots(votes, min_pages, constant_share).groupBy("host").agg(slots).join(models, "host")
 
 
-def _slots_below(shape: Shape, slot: int = 0) -> Iterator[tuple[int, Shape]]:
-    yield slot, shape
-    for child, child_slot in zip(shape.children, shape.child_slots(slot)):
-        yield from _slots_below(child, child_slot)
+class _Element(NamedTuple):
+    """A part of a page's shape, which starts at ``slot``."""
 
+    slot: int
+    shape: Shape
 
-def _content_root(page: Shape, weights: Sequence[float]) -> tuple[int, Shape]:
-    """The element in which the varying text gathers: one marked as such if it is credible, else the innermost."""
+    @property
+    def tag(self) -> str:
+        return tag_of(self.shape.label)
+
+    def holds(self, slot: int) -> bool:
+        return 0 <= slot - self.slot < self.shape.size
+
+    def children(self) -> list["_Element"]:
+        return list(map(_Element, self.shape.child_slots(self.slot), self.shape.children))
+
+    def with_descendants(self) -> Iterator["_Element"]:
+        yield self
+        for child in self.children():
+            yield from child.with_descendants()
+
+
+def _longest_run(slots: Sequence[Sequence[Node]], weights: Sequence[float]) -> int:
+    """The slot with the most text in one unbroken run, provided that this is more than a single block.
+
+    Replies and teasers may outweigh a story, but their slot is broken up by the names and dates between them.
+    """
+    runs = [1 + sum(b.place != a.place + 1 for a, b in pairwise(blocks)) for blocks in slots]
+    longest = max(range(len(slots)), key=lambda slot: weights[slot] / runs[slot])
+    return longest if len(slots[longest]) > runs[longest] else _NO_SLOT
+
+
+def _content_root(page: _Element, weights: Sequence[float], longest_run: int) -> _Element:
+    """The element in which the varying text gathers: one marked as such if it is credible, else the innermost.
+
+    An element with both the headline and the longest run is a story. It need not outweigh all its siblings, only
+    those that could continue it, with paragraphs of their own or a subheading.
+    """
     before = list(accumulate(weights, initial=0))
-    elements = list(_slots_below(page))
 
-    def weight(element: tuple[int, Shape]) -> float:
-        return before[element[0] + element[1].size] - before[element[0]]
+    def weight(element: _Element) -> float:
+        return before[element.slot + element.shape.size] - before[element.slot]
 
-    headlines = [slot for slot, shape in elements if tag_of(shape.label) == "h1" and weight((slot, shape))]
+    def tagged(tag: str, within: _Element) -> list[_Element]:
+        return [element for element in within.with_descendants() if element.tag == tag and weight(element)]
 
-    def has_headline(element: tuple[int, Shape]) -> bool:
-        return bool(headlines) and 0 <= headlines[0] - element[0] < element[1].size
+    def is_prose(element: _Element) -> bool:
+        return any(part.tag == "p" for part in (element, *element.children())) or bool(tagged("h2", element))
 
+    headline = min((element.slot for element in tagged("h1", page)), default=_NO_SLOT)
     for tag in ("article", "main"):
-        marked = (element for element in elements if tag_of(element[1].label) == tag)
-        if credible := [element for element in marked if has_headline(element) or 2 * weight(element) > before[-1]]:
+        if credible := [part for part in tagged(tag, page) if part.holds(headline) or 2 * weight(part) > before[-1]]:
             return max(credible, key=weight)
 
-    root = elements[0]
-    while root[1].children:
-        heaviest = max(zip(root[1].child_slots(root[0]), root[1].children), key=weight)
-        gathers = weight(heaviest) >= _CONTENT_SHARE * weight(root) and has_headline(heaviest) == has_headline(root)
-        beside_prose = any(child.label == "p" for child in root[1].children)
-        if tag_of(heaviest[1].label) not in CONTAINERS or not gathers or (beside_prose and not headlines):
+    root = page
+    while children := root.children():
+        stories = [child for child in children if child.holds(headline) and child.holds(longest_run)]
+        best = max(stories or children, key=weight)
+        contenders = [child for child in children if child is best or not stories or is_prose(child)]
+        gathers = weight(best) >= _CONTENT_SHARE * sum(map(weight, contenders))
+        loses_headline = root.holds(headline) and not best.holds(headline)
+        beside_prose = headline == _NO_SLOT and any(child.shape.label == "p" for child in children)
+        if best.tag not in CONTAINERS or not gathers or loses_headline or beside_prose:
             break
-        root = heaviest
+        root = best
     return root
 
 
-def _main_text(page: Shape, slots: list[list[Node]], known: dict[int, dict]) -> str:
+def _main_text(shape: Shape, slots: list[list[Node]], known: dict[int, dict]) -> str:
     """The content of a page, given what its host's wrapper knows about some of its slots."""
-    article_prose = {
-        child_slot + 1
-        for slot, shape in _slots_below(page)
-        if tag_of(shape.label) == "article"
-        for child, child_slot in zip(shape.children, shape.child_slots(slot))
-        if child.label in ("h1", "p")
-    }
+    page = _Element(0, shape)
+    articles = (element for element in page.with_descendants() if element.tag == "article")
+    article_parts = (part for article in articles for part in article.children())
+    article_prose = {part.slot + 1 for part in article_parts if part.shape.label in ("h1", "p")}
     weights = [_plain_chars(blocks) for blocks in slots]
     for slot, learnt in known.items():
         constants, enough = dict(learnt["constants"]), _PAGES_TO_DOUBT_PROSE if slot in article_prose else 1
@@ -174,9 +206,9 @@ def _main_text(page: Shape, slots: list[list[Node]], known: dict[int, dict]) ->
             slots[slot] = [block for block in slots[slot] if constants.get(_digest(block), 0) < enough]
         weights[slot] = learnt["chars"] or _plain_chars(slots[slot])
 
-    first, root = _content_root(page, weights)
-    blocks = [block for blocks in slots[first : first + root.size] for block in blocks]
-    if tag_of(root.label) != "article":
+    root = _content_root(page, weights, _longest_run(slots, weights))
+    blocks = [block for blocks in slots[root.slot : root.slot + root.shape.size] for block in blocks]
+    if root.tag != "article":
         blocks = [block for block in blocks if block.link_chars <= _MENU_LINK_SHARE * len(block.text)]
     return "\n".join(block.text for block in sorted(blocks, key=lambda block: block.place))
 
