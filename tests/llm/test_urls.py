@@ -79,6 +79,20 @@ def test_a_block_reaches_all_aliases_unless_one_is_allowed(spark):
     ]
 
 
+def test_a_domain_may_have_as_many_rules_as_it_has_hosts(spark):
+    numbers = spark.range(60_000)
+    pages = numbers.selectExpr("id AS page_id", "printf('http://u%d.blogs.test/%d/post', id, id) AS url", "'' AS html")
+    rules = numbers.selectExpr("'blogs.test' AS host", "printf('/%d/', 2 * id) AS path", "'block' AS verdict")
+    verdicts = judge_urls(pages, rules).groupBy(F.col("page_id") % 2, "verdict").count()
+    assert_same_rows(verdicts, [(0, "block", 30_000), (1, "allow", 30_000)])
+
+
+def test_a_default_port_or_dot_segments_do_not_get_a_url_past_a_block(spark):
+    pages = frame(spark, [(0, "http://a.test:80/bad/1", None), (1, "http://a.test/good/../bad/2", None)], PAGES)
+    judged = judge_urls(pages, frame(spark, [("a.test", "/bad/", "block")], RULES))
+    assert_same_rows(judged.select("rule", "verdict", "alias_rule"), [(None, "block", "a.test/bad/")] * 2)
+
+
 def test_odd_pages_and_rules(spark):
     rows = [(None, f"http://{'x.' * 100_000}spam.test/x", None), *[(1, "http://tie.test/", None)] * 2]
     pages = with_clashes(frame(spark, rows, PAGES), "host path rule verdict node id")

@@ -79,25 +79,36 @@ def declared_aliases(url: Column, html: Column) -> Column:
     return F.array_compact(F.transform(tags, target))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``host``, the ``rules`` of it and its parent domains, as structs of which the greatest wins."""
+def _ranked(rules: DataFrame) -> DataFrame:
+    """One ``rule`` per ``domain`` and path ``prefix``, as a struct. Of several that fit a URL, the greatest wins."""
     host, path, verdict = lower_ascii(F.col("host")), or_empty("path"), F.col("verdict")
     unknown = F.raise_error(F.concat(F.lit("A rule's verdict must be allow or block, not "), verdict))
     rule = F.struct(
         (F.length(host) + F.length(path)).alias("length"),
         F.when(verdict.isin(ALLOW, BLOCK), verdict == ALLOW).otherwise(unknown).alias("allows"),
         F.concat(host, path).alias("name"),
-        path.alias("path"),
     )
-    listed = rules.dropna(subset=["host", "verdict"]).select(host.alias("domain"), rule.alias("rule")).distinct()
-    most_labels = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    parents = hosts.distinct().select("host", F.explode(domains).alias("domain"))
-    return materialize(lookup(parents, listed, "domain").groupBy("host").agg(F.collect_list("rule").alias("rules")))
+    places = rules.dropna(subset=["host", "verdict"]).groupBy(host.alias("domain"), path.alias("prefix"))
+    return materialize(places.agg(F.max(rule).alias("rule")))
 
 
-def _best_rule(path: Column) -> Column:
-    return let(path, lambda own: F.array_max(F.filter("rules", lambda rule: own.startswith(rule["path"]))))
+def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``url`` that some rule fits, with the ``rule`` that wins.
+
+    A path is cut only at the lengths that the rules of its domains have, and each cut is looked up by equality. So a
+    domain may have any number of rules: they are never gathered, nor tried one after the other.
+    """
+    ranked = _ranked(rules)
+    lengths = materialize(ranked.select("domain", F.length("prefix").alias("length")).distinct())
+    most_labels = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    def domains(host: Column) -> Column:
+        return F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, most_labels + 1))))
+
+    parents = urls.withColumn("path", url_path("url")).withColumn("domain", F.explode(let(url_host("url"), domains)))
+    cuts = lookup(parents, lengths, "domain").where(F.col("length") <= F.length("path"))
+    fitting = lookup(cuts.withColumn("prefix", F.left("path", "length")), ranked, ["domain", "prefix"])
+    return materialize(fitting.groupBy("url").agg(F.max("rule").alias("rule")))
 
 
 def judge_urls(
@@ -127,20 +138,18 @@ def judge_urls(
     links = seen.select("node", F.explode("aliases"))
     if redirects is not None:
         links = links.union(redirects.select(_address(F.col("url")), _address(F.col("target"))))
-    nodes = connected_components(links.toDF("a", "b")).withColumn("host", url_host("node"))
-    by_host = _rules_by_host(seen.select("host").union(nodes.select("host")), rules)
-
-    address_rule = _best_rule(url_path("node"))
-    decisions = (
-        lookup(nodes, by_host, "host")
-        .select("component", address_rule.alias("rule"))
-        .groupBy("component")
-        .agg(F.max_by("rule", F.struct("rule.allows", "rule")).alias("inherited"))
-    )
-    inherited = lookup(nodes, decisions, "component").select("node", "inherited")
-    judged = lookup(lookup(seen, by_host, "host", "left"), materialize(inherited), "node", "left")
-    judged = judged.withColumn("own", _best_rule(F.col("path")))
-    judged = judged.withColumn("alias", F.when(F.isnull("own"), F.coalesce(address_rule, "inherited")))
+    nodes = connected_components(links.toDF("a", "b"))
+    # A page's own rule goes by its URL as written. Its address, without a port or dot segments, is an alias of that.
+    seen = seen.withColumn("written", F.concat(F.lit("://"), "host", "path"))
+    urls = seen.select(F.explode(F.array_distinct(F.array("written", "node"))).alias("url")).union(nodes.select("node"))
+    ruled = _winning_rules(urls, rules).withColumnRenamed("url", "node")
+
+    allow_first = F.max_by("rule", F.struct("rule.allows", "rule"))
+    decisions = nodes.join(ruled, "node").groupBy("component").agg(allow_first.alias("inherited"))
+    aliases = lookup(nodes, decisions, "component").join(ruled, "node", "full")
+    aliases = materialize(aliases.select("node", F.coalesce("rule", "inherited").alias("alias")))
+    judged = lookup(lookup(seen, ruled.toDF("written", "own"), "written", "left"), aliases, "node", "left")
+    judged = judged.withColumn("alias", F.when(F.isnull("own"), F.col("alias")))
     return judged.select(
         F.col("id").alias(id_col),
         "host",
