@@ -37,6 +37,7 @@ _CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
 _CAPITALISED = re.compile(rf"{_CAPITAL}(?<!\w.)(?:['’](?={_CAPITAL}))?[^\W\d_]++(?:-{_CAPITAL}[^\W\d_]++)*+(?!\w)")
 _AFTER_TITLE = re.compile(r"\.? ")
 _WITHIN_NAME = re.compile(rf" (?:{_CAPITAL}\. |(?:de|del|van|von) )?")
+_INTRODUCTION = re.compile(r" (?:(?<=[Mm]y )name is|(?<=[Mm]ein )Name ist|(?<=[Ii]ch )heiße|m['’]appelle|llamo) ")
 _STEM = re.compile(rf"(.{{3,}}?)(?:{'|'.join(SURNAME_ENDINGS)})|(.+)", re.IGNORECASE)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -48,10 +49,14 @@ _SECRET = re.compile(
         (?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?
             (?:[ ]?[:=][ ]?["']|=|[ ]?[:=][ ]?(?=[\w+/~-]*\d))(?P<assigned>[\w+/~-]{8,}+(?:\.[\w+/~-]++)*+)
         | (?<![_-])(?:AKIA(?=[A-Z0-9]{16}\b)|gh[opsu]_|xox[abp]-|sk-(?=[\w-]*\d))(?P<prefixed>[\w-]{16,}+)
+        | (?<![_-])eyJ(?P<web_token>[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++)
+        | Bearer[ ](?!eyJ)(?=[\w+/~-]*\d)(?P<bearer>[\w+/~-]{16,}+(?:\.[\w+/~-]++)*+)
+        | BEGIN[ ](?:[A-Z]++[ ])?PRIVATE[ ]KEY-----\s++(?P<key>(?:[\w+/]{60,}+\s++)*[\w+/]++)
     )""",
     re.VERBOSE | re.ASCII,
 )
-_SECRET_SIGNS = ("=", ":", "_", "AKIA", "xox", "sk-")
+_SECRET_SIGNS = ("=", ":", "_", "AKIA", "xox", "sk-", "eyJ", "Bearer ", "KEY-")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*+:(?=[^\s/@]*?[^\W_])(?P<password>[^\s/@]++)@")
 _NUMBERED = re.compile(
     rf"""(?<![^\W_])(?<!\d\.)(?:
         (?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)
@@ -59,11 +64,23 @@ _NUMBERED = re.compile(
         | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
         | (?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})
         | (?P<ipv6>{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,5}})
-        | (?:\+?1[ .-]?)?(?P<phone_american>(?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-])\d{{3}}[.-]\d{{4}})
+        | (?:\+?1[ .-]?)?(?P<phone_american>(?:\(\d{{3}}\)[ ]?\d{{3}}[ .-]|\d{{3}}[ .-]\d{{3}}[.-])\d{{4}})
+        | (?P<phone_french>0[1-9](?:[ .]\d\d){{4}})
+        | (?i:tel|tél|telefon|téléphone|phone|mobile|fax)\.?:?[ ](?P<phone_national>\(?0(?:\)?[ ./-]?\d){{6,12}})
         | \+(?:\d{{1,3}}[ .-]|[17]|\d\d)(?P<phone>\(?\d(?:\)?[ .-]?\d){{6,12}})
     )(?!\w|\.\d)""",
     re.VERBOSE | re.ASCII,
 )
+_PROPER = rf"{_CAPITAL}[^\W\d_]++"
+# A street counts only beside a house number. Its name is replaced, without which that number tells nothing.
+_STREET = re.compile(
+    rf"""\d[ ](?P<english>{_PROPER}(?:[ ]{_PROPER}){{0,2}}?)[ ](?:Street|Road|Avenue|Lane|Boulevard)\b
+    | \d,?[ ](?:rue|avenue|boulevard)[ ](?:de[ ]la[ ]|des?[ ]|du[ ])?(?P<french>{_PROPER}(?:[ -]{_PROPER}){{0,2}})
+    | \b(?:Calle|Avenida)[ ](?:del?[ ])?(?P<spanish>{_PROPER}(?:[ ]{_PROPER}){{0,2}}),?[ ]\d
+    | \b(?P<german>{_CAPITAL}[^\W\d_]+?)(?:straße|strasse|gasse|allee)[ ]\d""",
+    re.VERBOSE,
+)
+_STREET_SIGNS = "Street Road venue Lane oulevard rue Calle Avenida straße strasse gasse allee".split()
 _LINE_FROM_DIGIT = re.compile(r"[0-9].*")
 
 
@@ -85,11 +102,17 @@ def _formal_mentions(text: str) -> Iterator[Mention]:
     if "@" in text:
         for match in _EMAIL.finditer(text):
             yield Mention(*match.span("email"), "email", match["email"].lower())
+        for match in _URL_PASSWORD.finditer(text):
+            yield Mention(*match.span("password"), "secret", match["password"])
     if any(sign in text for sign in _SECRET_SIGNS):
         for match in _SECRET.finditer(text):
             yield Mention(*match.span(match.lastgroup), "secret", match[match.lastgroup])
     for rest in _LINE_FROM_DIGIT.finditer(text):
-        for match in _NUMBERED.finditer(text, text.rfind("\n", 0, rest.start()) + 1, rest.end()):
+        line = text.rfind("\n", 0, rest.start()) + 1, rest.end()
+        if any(text.find(sign, *line) >= 0 for sign in _STREET_SIGNS):
+            for match in _STREET.finditer(text, *line):
+                yield Mention(*match.span(match.lastgroup), "street_name", match[match.lastgroup].lower())
+        for match in _NUMBERED.finditer(text, *line):
             kind, value = match.lastgroup.partition("_")[0], match[match.lastgroup]
             if kind == "ipv6":
                 value = value.lower()
@@ -99,14 +122,15 @@ def _formal_mentions(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(match.lastgroup), kind, value)
 
 
-def _name_kinds(text: str, words: list[re.Match]) -> dict[str, str]:
-    """The words that a title or a listed given name shows to be names, in lower case, each with its kind."""
+def _name_kinds(text: str, words: list[re.Match], introduced: set[int]) -> dict[str, str]:
+    """The words that some cue shows to be names, in lower case, each with its kind."""
     kinds = {}
     for at, cue in enumerate(words):
-        if cue[0] not in _CUES:
+        is_introduced = cue.start() in introduced and cue[0].lower() not in _NOT_NAMES
+        if cue[0] not in _CUES and not is_introduced:
             continue
-        gender = _TITLE_GENDERS.get(cue[0])
-        name = [] if gender else [cue[0].lower()]
+        gender = "unknown" if is_introduced else _TITLE_GENDERS.get(cue[0])
+        name = [] if cue[0] in _TITLE_GENDERS else [cue[0].lower()]
         for before, word in zip(words[at : at + 4], words[at + 1 : at + 4]):
             gap = _WITHIN_NAME if name else _AFTER_TITLE
             if not gap.fullmatch(text, before.end(), word.start()) or word[0].lower() in _NOT_NAMES:
@@ -125,10 +149,11 @@ def _stem(surname: str) -> str:
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    if _CUES.isdisjoint(_CAPITALISED.findall(text)):
+    introduced = {match.end() for match in _INTRODUCTION.finditer(text)}
+    if not introduced and _CUES.isdisjoint(_CAPITALISED.findall(text)):
         return
     words = list(_CAPITALISED.finditer(text))
-    kinds = _name_kinds(text, words)
+    kinds = _name_kinds(text, words, introduced)
     for word in words:
         if kind := kinds.get(word[0].lower()):
             name = _stem(word[0]) if kind == "surname" else word[0]
@@ -138,7 +163,7 @@ def _name_mentions(text: str) -> Iterator[Mention]:
 def find_mentions(text: str) -> list[Mention]:
     """The personal data in a text, in order. Of two mentions that overlap, the earlier and then the longer counts.
 
-    A name is known by a title or a listed given name before it, and from then on anywhere in the same text.
+    A name is known by a title, a listed given name or "my name is" before it, and then anywhere in the same text.
     Sixteen digits count as a card even if their check digit is wrong, as it is in a mistyped number.
     """
     mentions = []
