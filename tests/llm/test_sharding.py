@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import DOCUMENTS, assert_no_python, documents, odd_documents, prose, with_clashes
 from tests.support import assert_same_rows, executed_plan, frame, sample_dir
 from tillhouse.llm.jobs import balanced_shards
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import assign_shards, write_shards
 
 
 def shard_sizes(rows):
@@ -59,6 +59,20 @@ def test_few_rows_or_shards(spark, texts, shards):
     assert sum(sizes.values()) == sum(len(text) + 1 for text in texts)
 
 
+def test_shards_stay_balanced_when_the_parts_reach_their_bound(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.sharding._MOST_PARTS", 4)
+    docs = documents(spark, [prose(at, 5) for at in range(3000)])
+    assert_balanced(assign_shards(docs, 7, tolerance=0.01, part_bytes=1).collect(), 7, 0.01)
+
+
+def test_written_shards_read_back_as_they_were_assigned(spark, tmp_path):
+    docs = frame(spark, odd_documents(), DOCUMENTS)
+    manifest, placed = write_shards(docs, str(tmp_path / "all"), 3), assign_shards(docs, 3)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "all")).select(*placed.columns), placed)
+    assert {row.shard: row.size for row in manifest.collect()} == shard_sizes(placed.collect())
+    assert write_shards(docs.limit(0), str(tmp_path / "none"), 3).isEmpty()
+
+
 def test_the_job_exchanges_the_rows_once(spark):
     result = balanced_shards(spark, sample_dir("sf0.1"))
     assert_no_python(result)

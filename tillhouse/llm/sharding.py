@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import interval_of, let, literal_array, or_empty
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-_LEAST_PARTS = 1024
+# The probes and the list of parts are sent to every task, so their number must not grow with the data.
+_LEAST_PARTS, _MOST_PARTS = 1 << 10, 1 << 16
 _LEAST_PROBES = 64
 
 
@@ -72,7 +73,8 @@ def _splitters(cells: Sequence[_Cell], shards: int, tolerance: float) -> tuple[l
 def _parts(keys: DataFrame, shards: int, tolerance: float, part_bytes: int) -> list[dict]:
     """The ``low`` key, the ``shard`` and the ``first_slot`` of each part, in key order."""
     cells = _histogram(keys, [])
-    limit = min(part_bytes, sum(cell.size for cell in cells) // _LEAST_PARTS + 1)
+    total = sum(cell.size for cell in cells)
+    limit = max(min(part_bytes, total // _LEAST_PARTS + 1), total // _MOST_PARTS)
     while True:
         cuts, unsettled = _splitters(cells, shards, tolerance)
         coarse = [cell for at, cell in enumerate(cells) if at in unsettled or cell.size > limit]
@@ -112,7 +114,8 @@ def assign_shards(
     text longer than a shard may leave one empty. Equal texts are neighbours, and are parted only where the
     tolerance demands it. Rows alike in id and text stay together, in consecutive slots. A null text has size 1,
     and a null id is an id like any other. An empty table gives no rows. Input columns named like the three new
-    ones are replaced. The result depends on the rows and the arguments alone.
+    ones are replaced. The result depends on the rows and the arguments alone. Rows are sorted in parts of up to
+    ``part_bytes``, or of a 65,536th of all bytes if that is more.
     """
     if shards < 1 or not 0 <= tolerance < 1:
         raise ValueError("There must be a shard at least, and the tolerance must be from 0 to below 1.")
@@ -133,3 +136,15 @@ def assign_shards(
         .withColumns({"shard": part["shard"], "slot": part["first_slot"] + place})
         .drop(key_col, part_col)
     )
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, **options) -> DataFrame:
+    """Write the rows of :func:`assign_shards`, which takes the ``options``, as Parquet to the new folder ``path``.
+
+    Each shard is a subfolder ``shard=<number>``, whose files are each in slot order. Returns the ``n_rows`` and
+    ``size`` of every ``shard`` that has a row, as read back from the files.
+    """
+    placed = assign_shards(docs, shards, **options)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    stored = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    return stored.groupBy("shard").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
