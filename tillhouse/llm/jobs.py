@@ -65,19 +65,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def _format_plain(turns: DataFrame) -> DataFrame:
-    parts = F.array(content_part("text", text=F.col("text")))
-    return format_conversations(turns.select("conv_id", "turn", "role", parts.alias("parts")))
+def _with_text_parts(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", "role", F.array(content_part("text", text=F.col("text"))).alias("parts"))
 
 
-def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation as a training text, with the spans that the assistant wrote."""
-    return _format_plain(read_table(spark, data_dir, "conversations"))
+def formatted_chats(spark: SparkSession, data_dir: str, turns_per_row: int = 1024) -> DataFrame:
+    """Each conversation as training text, with the spans that the assistant wrote. A long one takes several rows."""
+    turns = _with_text_parts(read_table(spark, data_dir, "conversations"))
+    return format_conversations(turns, turns_per_row=turns_per_row)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format turns that have just a ``text``, and give digests of what each conversation reads back as."""
-    return audit_formatting(_format_plain(turns))
+    return audit_formatting(format_conversations(_with_text_parts(turns)))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
