@@ -142,12 +142,13 @@ def judge_urls(
     # A page's own rule goes by its URL as written. Its address, without a port or dot segments, is an alias of that.
     seen = seen.withColumn("written", F.concat(F.lit("://"), "host", "path"))
     urls = seen.select(F.explode(F.array_distinct(F.array("written", "node"))).alias("url")).union(nodes.select("node"))
-    ruled = _winning_rules(urls, rules).withColumnRenamed("url", "node")
+    # This table and that of the aliases grow with the pages, so neither is ever broadcast.
+    ruled = _winning_rules(urls, rules).withColumnRenamed("url", "node").hint("merge")
 
     allow_first = F.max_by("rule", F.struct("rule.allows", "rule"))
     decisions = nodes.join(ruled, "node").groupBy("component").agg(allow_first.alias("inherited"))
     aliases = lookup(nodes, decisions, "component").join(ruled, "node", "full")
-    aliases = materialize(aliases.select("node", F.coalesce("rule", "inherited").alias("alias")))
+    aliases = materialize(aliases.select("node", F.coalesce("rule", "inherited").alias("alias"))).hint("merge")
     judged = lookup(lookup(seen, ruled.toDF("written", "own"), "written", "left"), aliases, "node", "left")
     judged = judged.withColumn("alias", F.when(F.isnull("own"), F.col("alias")))
     return judged.select(
