@@ -184,6 +184,20 @@ def test_pagerank_splits_a_hub_and_moves_only_the_scores(spark, monkeypatch):
     assert len(from_join_to_edges) == 2 and "Exchange" not in from_join_to_edges[0]
 
 
+def test_pagerank_broadcasts_no_scores_even_if_they_would_fit(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(state, folder=None):
+        plans.extend([executed_plan(state)] if folder else [])
+        return materialize(state, folder)
+
+    monkeypatch.setattr(graphs, "materialize", noting_the_plan)
+    links = [(0, 1, 2), (1, 2, 1), (0, 2, 1), (2, 3, 5)]
+    ranked = pagerank(frame(spark, links, "a int, b int, weight int")).collect()
+    assert {row[0]: row[1:] for row in ranked} == solved_pagerank(links)
+    assert plans and not any(re.search(r"BroadcastHashJoin \[node#\d+, slice#", plan) for plan in plans)
+
+
 def test_product_centrality_against_the_exact_solution(spark, data_dir):
     links = query(
         data_dir,

@@ -9,7 +9,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.session import spread
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -83,8 +83,11 @@ def _place_routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return spread(sliced.fillna({"slice": 0}).drop("degree"), "node", "slice")
 
 
-def _rank_step(routes: DataFrame, state: DataFrame, join_hint: str, damping: float, extrapolation: float) -> DataFrame:
-    """The ``score`` that a plain step makes of each node's ``guess``, and the next guess. Only the state moves."""
+def _rank_step(routes: DataFrame, state: DataFrame, damping: float, extrapolation: float) -> DataFrame:
+    """The ``score`` that a plain step makes of each node's ``guess``, and the next guess.
+
+    Only the state moves, and from executor to executor: a broadcast would take it through the driver at every step.
+    """
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("weight") == 0, F.col(name)))
@@ -93,7 +96,7 @@ def _rank_step(routes: DataFrame, state: DataFrame, join_hint: str, damping: flo
     guess = extrapolation * score + (1 - extrapolation) * own("last_guess")
     per_slice = state.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
     return (
-        routes.join(per_slice.hint(join_hint), ["node", "slice"])
+        routes.join(per_slice.hint("shuffle_hash"), ["node", "slice"])
         .groupBy("target")
         .agg(own("degree"), own("strength"), guess, own("guess"), score)
         .toDF("node", "degree", "strength", "guess", "last_guess", "score")
@@ -124,8 +127,6 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     by_strength = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     nodes = materialize(nodes.withColumns({"guess": by_strength, "last_guess": by_strength}))
 
-    # Every state has the rows of ``nodes``, whose size is known, unlike that of a state yet to be computed.
-    join_hint = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
     # Caching keeps the partitioning. A lost block is made again from the stored edges.
     routes = _place_routes(edges, nodes).persist()
     try:
@@ -133,7 +134,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         state, folder, weights = nodes, None, _chebyshev_weights(damping)
         for _ in range(_MAX_TABLES):
             for weight in islice(weights, _STEPS_PER_TABLE):
-                state = _rank_step(routes, state, join_hint, damping, weight)
+                state = _rank_step(routes, state, damping, weight)
             outdated, folder = folder, scratch_folder(links.sparkSession, "scores")
             state = materialize(state, folder)
             if outdated:
