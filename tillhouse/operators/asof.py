@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_known(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+def latest_known(events: DataFrame, states: DataFrame, key: str, day: str, tasks: int) -> DataFrame:
     """Add to ``events`` the other columns of their key's latest row in ``states`` up to their day, or nulls.
 
     Both are put on one timeline, along which the last state is carried forward, so no event is ever
     paired with several. Reduce both to a row per key and day first: the calendar then bounds a hot key.
+    The timelines are sorted in so many ``tasks``, and the result stays partitioned by the key.
     """
     state = F.struct(*states.drop(key, day).columns)
     timeline = events.unionByName(states.select(key, day, state.alias("_state")), allowMissingColumns=True)
     so_far = Window.partitionBy(key).orderBy(day, "_is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.withColumn("_is_event", F.col("_state").isNull())
+        timeline.repartition(tasks, key)
+        .withColumn("_is_event", F.col("_state").isNull())
         .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
         .where("_is_event")
         .select(*events.columns, "_state.*")

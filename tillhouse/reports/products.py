@@ -7,6 +7,7 @@ from tillhouse.functions.measures import TOTAL_MONEY, money_sum, month_of, ratio
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_totals, times_listed
 from tillhouse.operators.asof import latest_known
+from tillhouse.operators.groups import fine_groups, tasks_for
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.plans.history import product_states
@@ -40,14 +41,14 @@ def sales_by_past_category(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Every line counts once. A product of which no copy was kept by then has null categories.
     """
-    sold = (
-        gross_lines(sales, "transaction_date")
-        .groupBy(PRODUCT, F.col("transaction_date").alias("day"))
-        .agg(money_sum("amount").alias("sales"), F.sum("quantity").alias("units"))
+    tasks = tasks_for(sales, snapshots)
+    lines = gross_lines(sales, "transaction_date").withColumnRenamed("transaction_date", "day")
+    sold = fine_groups(lines, tasks, PRODUCT, "day").agg(
+        money_sum("amount").alias("sales"), F.sum("quantity").alias("units")
     )
     states = product_states(snapshots).withColumnRenamed("snapshot_date", "day")
     return (
-        latest_known(sold, states, PRODUCT, "day")
+        latest_known(sold, states, PRODUCT, "day", tasks)
         .groupBy(month_of("day").alias("month"), "state.category", "state.sub_category")
         .agg(
             money_sum("sales").alias("total_sales"),
@@ -95,17 +96,14 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 def _days_at_list_price(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per product and ``day``: its purchases, and the latest list ``price`` known on that day, if any."""
-    sold = (
-        purchases(sales, PRODUCT, "transaction_date", "total_price")
-        .groupBy(PRODUCT, F.col("transaction_date").alias("day"))
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), money_sum("amount").alias("paid"))
+    tasks = tasks_for(sales, snapshots)
+    lines = purchases(sales, PRODUCT, "transaction_date", "total_price").withColumnRenamed("transaction_date", "day")
+    sold = fine_groups(lines, tasks, PRODUCT, "day").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), money_sum("amount").alias("paid")
     )
-    listed = (
-        having(snapshots, PRODUCT, "price")
-        .groupBy(PRODUCT, F.col("snapshot_date").alias("day"))
-        .agg(F.round(F.max("price"), 2).alias("price"))
-    )
-    return latest_known(sold, listed, PRODUCT, "day")
+    prices = having(snapshots, PRODUCT, "price").withColumnRenamed("snapshot_date", "day")
+    listed = fine_groups(prices, tasks, PRODUCT, "day").agg(F.round(F.max("price"), 2).alias("price"))
+    return latest_known(sold, listed, PRODUCT, "day", tasks)
 
 
 def discounts_against_list(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
