@@ -5,14 +5,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, executed_plan, sale, write_tables
 from tillhouse.jobs import CLOSING_JOBS
-from tillhouse.operators import groups
+from tillhouse.operators import groups, joins
 from tillhouse.plain_sql import plain_sql
 from tillhouse.schemas import CUSTOMERS, PRODUCT_SNAPSHOTS, PRODUCTS, SALES
+from tillhouse.session import overridden
 
 LINES, IDS, ROWS_PER_TASK = 2000, 20, 20
+NOTHING_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +48,24 @@ def checked_plan(spark, shop_dir, monkeypatch):
     return plan_of
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return plans
+
+
+def joins_on_ids(*plans):
+    """The methods of the joins on an id of the sales."""
+    return set(re.findall(r"(\w+Join)\S* \[\w*(?:customer|product|store|transaction)_id#", "".join(plans)))
+
+
 def tasks_by(plan, *keys):
     """The fewest tasks that a shuffle by these keys is sure to get; 1 if Spark may merge them."""
     columns = "".join(rf"{key}#\d+, " for key in keys)
@@ -56,3 +77,15 @@ def tasks_by(plan, *keys):
 def test_the_days_of_products_get_more_tasks_as_the_sales_grow(checked_plan, name):
     plan = checked_plan(name)
     assert min(tasks_by(plan, "product_id", "day"), tasks_by(plan, "product_id")) >= (LINES + IDS) / ROWS_PER_TASK
+
+
+def test_the_sales_are_not_sorted_to_get_their_keys(spark, checked_plan, written_plans):
+    with overridden(spark, NOTHING_BROADCAST):
+        checked_plan("surrogate_key_star")
+    of_facts = [plan for plan in written_plans if "customer_key" in plan]
+    of_resent_receipts = [plan for plan in written_plans if "LeftSemi" in plan]
+    assert joins_on_ids(*of_facts) == joins_on_ids(*of_resent_receipts) == {"ShuffledHashJoin"}
+
+
+def test_only_tables_too_large_to_broadcast_and_small_enough_to_hold_are_hashed(spark):
+    assert [joins.suits_hash_join(spark.range(rows)) for rows in (10, 10**7, 10**10)] == [False, True, False]

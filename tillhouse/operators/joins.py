@@ -5,13 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
+# As stored. In a hash table the same rows take about ten times as much.
+_HASHED_BYTES_PER_TASK = 16 << 20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def suits_hash_join(table: DataFrame) -> bool:
+    """Whether ``table`` is too large to broadcast, while one task's share of it can safely be held in memory."""
+    limit = _HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return not fits_broadcast(table) and _estimated_bytes(table) <= limit
+
+
+def hashed(table: DataFrame) -> DataFrame:
+    """A stored ``table`` as the side of a join that tasks hold, while the far larger other side streams past.
+
+    Beyond the broadcast limit Spark would sort both sides in memory. That is left for tables too large to hash.
+    """
+    return table.hint("shuffle_hash") if suits_hash_join(table) else table
 
 
 def with_known_size(table: DataFrame) -> DataFrame:

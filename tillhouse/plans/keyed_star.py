@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest.datasets import CUSTOMERS, PRODUCTS, STORES
 from tillhouse.ingest.load import sound_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import hashed, lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.plans.merges import sales_merge
 from tillhouse.schemas import RAW_TABLES, SALES
@@ -70,7 +70,8 @@ def load_keyed_star(warehouse: Warehouse, raw: Mapping[str, DataFrame], load: in
     fact = raw[SALES]
     for dimension, members in zip(DIMENSIONS, side_by_side(warehouse.spark, [partial(update, d) for d in DIMENSIONS])):
         id_column, key = DIMENSIONS[dimension].id_column, f"{dimension}_key"
-        fact = lookup(fact, members.select("id", "member_key").toDF(id_column, key), id_column, "left").fillna({key: 0})
+        keys = hashed(members.select("id", "member_key").toDF(id_column, key))
+        fact = lookup(fact, keys, id_column, "left").fillna({key: 0})
     measures = ["transaction_id", "transaction_date", "quantity", "total_price"]
     warehouse.replace_table(KEYED_FACT_TABLE, fact.select(*(f"{name}_key" for name in DIMENSIONS), *measures))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.ingest.datasets import CUSTOMERS, SALES, Dataset
 from tillhouse.ingest.load import sound_rows
 from tillhouse.models.registry import evaluate_view
-from tillhouse.operators.joins import lookup, with_known_size
+from tillhouse.operators.joins import hashed, lookup, with_known_size
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import Partitioning, StoredTable, by_month
@@ -30,7 +30,7 @@ def resent(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     Most incoming ids are new. So these rows are few, and removing them seldom needs a shuffle.
     """
     ids = with_known_size(incoming.select(key).distinct())
-    return materialize(lookup(stored, ids, key, "left_semi").distinct())
+    return materialize(lookup(stored, hashed(ids), key, "left_semi").distinct())
 
 
 def content_number(rows: DataFrame) -> int:
