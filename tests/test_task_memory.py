@@ -89,3 +89,14 @@ def test_the_sales_are_not_sorted_to_get_their_keys(spark, checked_plan, written
 
 def test_only_tables_too_large_to_broadcast_and_small_enough_to_hold_are_hashed(spark):
     assert [joins.suits_hash_join(spark.range(rows)) for rows in (10, 10**7, 10**10)] == [False, True, False]
+
+
+def test_customer_groups_count_each_id_in_one_bounded_task(checked_plan):
+    plan = checked_plan("customer_group_sales")
+    assert tasks_by(plan, "transaction_id") >= LINES / ROWS_PER_TASK
+    assert not re.search(r"hashpartitioning\(level#[^)]*_id#", plan)
+
+
+def test_a_customer_group_without_receipt_ids_keeps_its_sales(run):
+    rows = run("customer_group_sales", [sale(receipt=None)]).collect()
+    assert [(row.total_sales, row.transactions, row.avg_order_value) for row in rows] == [(10, 0, None)] * 4

@@ -14,6 +14,7 @@ from tillhouse.functions.measures import TOTAL_MONEY, money_sum, month_of, ratio
 from tillhouse.models.analytics import buyer_features
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, Star, fact_sales_sum, times_listed
+from tillhouse.operators.groups import tasks_for
 from tillhouse.operators.joins import join_groups, lookup
 from tillhouse.operators.levels import aggregate_levels
 from tillhouse.operators.ordered import quantile, running_sums
@@ -173,22 +174,27 @@ def preferences(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_group(star: Star) -> DataFrame:
-    """Sales, customers, receipts and order value by gender and city, by each alone, and in all."""
+    """Sales, customers, receipts and order value by gender and city, by each alone, and in all.
+
+    Rows are dealt out by the id to be counted before the levels multiply them. Each id is then counted in one task
+    of bounded size, and only the counts are shuffled.
+    """
+    tasks = tasks_for(star.sales)
     groups = star.listings(CUSTOMER, *CUSTOMER_GROUPS["gender_city"])
     spend = star.lines(PRODUCT, STORE).groupBy(CUSTOMER).agg(fact_sales_sum().alias("spend"))
-    receipts = star.sales.select(CUSTOMER, "transaction_id").distinct()
+    receipts = having(star.sales, "transaction_id").select(CUSTOMER, "transaction_id").distinct()
     totals = aggregate_levels(
-        lookup(spend, groups, CUSTOMER, "left"),
+        lookup(spend, groups, CUSTOMER, "left").repartition(tasks, CUSTOMER),
         CUSTOMER_GROUPS,
         money_sum(F.col("spend") * times_listed()).alias("total_sales"),
         F.count_distinct(CUSTOMER).alias("unique_customers"),
     )
     counts = aggregate_levels(
-        lookup(receipts, groups, CUSTOMER, "left"),
+        lookup(receipts, groups, CUSTOMER, "left").repartition(tasks, "transaction_id"),
         CUSTOMER_GROUPS,
         F.count_distinct("transaction_id").alias("transactions"),
     )
-    both = join_groups(totals, counts, ["level", *CUSTOMER_GROUPS["gender_city"]])
+    both = join_groups(totals, counts, ["level", *CUSTOMER_GROUPS["gender_city"]], "left").fillna({"transactions": 0})
     return both.withColumn("avg_order_value", ratio("total_sales", "transactions"))
 
 
