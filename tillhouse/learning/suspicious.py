@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, money_sum_or_zero
 from tillhouse.models.star import CUSTOMER, PRODUCT, STORE
-from tillhouse.operators.joins import join_groups, lookup, with_known_size
+from tillhouse.operators.joins import hashed, lookup, with_known_size
 from tillhouse.reports.lines import having, purchases
 from tillhouse.schemas import PRODUCTS, WALK_IN_CUSTOMER
 from tillhouse.sources.scratch import materialize
@@ -61,20 +61,31 @@ def product_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _receipts(sales: DataFrame, norms: DataFrame) -> DataFrame:
-    """One row per receipt, with its totals and the signals of its most unusual lines."""
-    lines = lookup(having(sales, "transaction_id").withColumn("amount", line_amount()), norms, PRODUCT, "left")
+    """One row per receipt, with its totals and the signals of its most unusual lines.
+
+    The signals of all lines are shuffled, so they go as whole thousandths, which compress far better than doubles.
+    """
     amount = F.col("amount")
     many = _deviations(_log_units() - F.col("usual_units"), "units_spread", _MIN_QUANTITY_SPREAD)
     off_price = _deviations(F.abs(_log_unit_price() - F.col("usual_price")), "price_spread", _MIN_PRICE_SPREAD)
-    mismatched = (amount != 0) & (F.signum(amount) != F.signum("quantity"))
-    return lines.groupBy(*RECEIPT).agg(
-        F.count("*").alias("line_count"),
+    lines = having(sales, "transaction_id").withColumn("amount", line_amount())
+    lines = lookup(lines, hashed(norms), PRODUCT, "left").select(
+        *RECEIPT,
+        amount,
+        F.rint(many * 1000).cast("long").alias("many"),
+        F.rint(off_price * 1000).cast("long").alias("off_price"),
+        ((amount != 0) & (F.signum(amount) != F.signum("quantity"))).alias("mismatched"),
+        F.lit(True).alias("is_line"),
+    )
+    evidence = lines.unionByName(_product_returns(sales), allowMissingColumns=True)
+    return evidence.groupBy(*RECEIPT).agg(
+        F.count("is_line").alias("line_count"),
         money_sum_or_zero(amount).alias("receipt_value"),
         money_sum_or_zero(F.when(amount < 0, -amount)).alias("refunded"),
-        F.log1p(money_sum_or_zero(F.abs(amount))).alias("size"),
-        F.max(many).alias("quantity"),
-        F.max(off_price).alias("price"),
-        F.max(F.when(mismatched, _MISMATCH)).alias("mismatch"),
+        (F.max("many") / 1000).alias("quantity"),
+        (F.max("off_price") / 1000).alias("price"),
+        F.max(F.when(F.col("mismatched"), _MISMATCH)).alias("mismatch"),
+        F.max("surplus").alias("product_returns"),
     )
 
 
@@ -84,15 +95,15 @@ def _surplus(refunds: Column, expected: Column) -> Column:
 
 
 def _product_returns(sales: DataFrame) -> DataFrame:
-    """Per receipt with a refund: how much more often its store takes one of these products back than the chain does."""
+    """Per refunded line, as ``surplus``: how much more often its store takes that product back than the chain does."""
     is_refund = line_amount() < 0
     counts = F.count("*").alias("lines"), F.count_if(is_refund).alias("refunds")
-    shelves = having(sales, STORE, PRODUCT).groupBy(STORE, PRODUCT).agg(*counts)
-    rates = shelves.groupBy(PRODUCT).agg((F.sum("refunds") / F.sum("lines")).alias("rate"))
+    placed = having(sales, STORE, PRODUCT)
+    shelves = placed.groupBy(STORE, PRODUCT).agg(*counts).where(F.col("refunds") > 0)
+    rates = placed.groupBy(PRODUCT).agg((F.count_if(is_refund) / F.count("*")).alias("rate"))
     surplus = _surplus(F.col("refunds"), F.col("lines") * F.col("rate")).alias("surplus")
     norms = lookup(shelves, rates, PRODUCT).select(STORE, PRODUCT, surplus)
-    refunds = lookup(having(sales, "transaction_id").where(is_refund), norms, [STORE, PRODUCT])
-    return refunds.groupBy(*RECEIPT).agg(F.max("surplus").alias("product_returns"))
+    return lookup(having(sales, "transaction_id").where(is_refund), norms, [STORE, PRODUCT]).select(*RECEIPT, "surplus")
 
 
 def _habits(receipts: DataFrame, key: str, name: str) -> DataFrame:
@@ -125,10 +136,13 @@ def score_receipts(sales: DataFrame, products: DataFrame) -> DataFrame:
     receipts = materialize(_receipts(sales, with_known_size(product_norms(sales, products))))
     is_person = F.col(CUSTOMER) != WALK_IN_CUSTOMER
     anonymous = F.to_json(F.struct(STORE, "transaction_date"))
-    receipts = receipts.withColumn("buyer", F.when(is_person, F.col(CUSTOMER)).otherwise(anonymous))
-    compared = join_groups(receipts, with_known_size(_product_returns(sales)), RECEIPT, "left")
-    compared = lookup(compared, with_known_size(_habits(receipts, STORE, "store")), STORE, "left")
-    compared = lookup(compared, _habits(receipts, "buyer", "customer"), "buyer", "left")
+    buyer = F.when(is_person, F.col(CUSTOMER)).otherwise(anonymous)
+    money_moved = F.col("receipt_value") + 2 * F.col("refunded")
+    size = F.log1p(money_moved)
+    sized = receipts.withColumns({"buyer": buyer, "size": size})
+    # The receipts are shuffled to meet their buyers, so whatever can be added later is.
+    compared = lookup(receipts.withColumn("buyer", buyer), _habits(sized, "buyer", "customer"), "buyer", "left")
+    compared = lookup(compared.withColumn("size", size), with_known_size(_habits(sized, STORE, "store")), STORE, "left")
 
     store, customer = F.col("store"), F.col("customer")
     own_returns = _surplus(customer["refunds"], customer["receipts"] * store["refunds"] / store["receipts"])
