@@ -100,3 +100,7 @@ def test_customer_groups_count_each_id_in_one_bounded_task(checked_plan):
 def test_a_customer_group_without_receipt_ids_keeps_its_sales(run):
     rows = run("customer_group_sales", [sale(receipt=None)]).collect()
     assert [(row.total_sales, row.transactions, row.avg_order_value) for row in rows] == [(10, 0, None)] * 4
+
+
+def test_best_sellers_get_more_tasks_as_the_sales_grow(checked_plan):
+    assert tasks_by(checked_plan("top_products_per_store"), "store_id", "month", "product_id") >= LINES / ROWS_PER_TASK

@@ -63,10 +63,9 @@ def best_sellers(sales: DataFrame, places: int = 5) -> DataFrame:
 
     Spark applies the rank limit before the window's shuffle, so a large store sends few rows to it.
     """
-    totals = (
-        gross_lines(sales, STORE, PRODUCT, "transaction_date")
-        .groupBy(STORE, month_of().alias("month"), PRODUCT)
-        .agg(money_sum("amount").alias("total_sales"), F.sum("quantity").alias("total_qty"))
+    lines = gross_lines(sales, STORE, PRODUCT, "transaction_date").withColumn("month", month_of())
+    totals = fine_groups(lines, tasks_for(sales), STORE, "month", PRODUCT).agg(
+        money_sum("amount").alias("total_sales"), F.sum("quantity").alias("total_qty")
     )
     rank = F.row_number().over(Window.partitionBy(STORE, "month").orderBy(F.desc("total_sales"), PRODUCT))
     ranked = totals.select(STORE, "month", rank.alias("sales_rank"), PRODUCT, "total_sales", "total_qty")
