@@ -52,6 +52,23 @@ def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch, name):
         assert [ids.tolist() for ids in encoder.encode([text.encode() for text in some])] == encoded(some, name)
 
 
+def test_new_words_go_to_the_library_in_few_pieces_and_known_ones_not_at_all(monkeypatch):
+    asked, ask = [], Encoder._ask
+    monkeypatch.setattr(Encoder, "_ask", lambda encoder, pieces: asked.extend(pieces) or ask(encoder, pieces))
+    text = "".join(f" word{number}" for number in range(640))
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), end_id=0)
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode([text.encode()])] == encoded([text])
+    assert len(asked) == 10
+
+
+def test_words_that_share_a_slot_keep_their_own_ids():
+    texts = [f" international{middle}understanding" for middle in ("cat", "dog", "eel")]
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), end_id=0)
+    for some in (texts[:1], texts[1:], texts):
+        assert [ids.tolist() for ids in encoder.encode([text.encode() for text in some])] == encoded(some)
+
+
 def test_the_files_answer_access_counts_and_occurrences(spark, tmp_path):
     texts = [prose(at, 30) for at in range(40)]
     docs = documents(spark, texts).repartition(3)

@@ -7,6 +7,7 @@ follows a letter. The *words* between such places can be encoded one by one, and
 import json
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
@@ -16,7 +17,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_AT_ONCE = 2048
+_SLOT_BITS = 22
+_WORDS_PER_PIECE, _PIECES_AT_ONCE = 64, 16
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def _encodes_by_word(definition: dict) -> bool:
@@ -46,6 +49,25 @@ def _sliced(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def _joined(words: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of newly made ``words`` in a row, and their bounds."""
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
+    return data[: bounds[-1]].to_pybytes(), bounds
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes."""
+    text, bounds = _joined(words)
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=1)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    surplus_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    mixed = lengths.astype(np.uint64)
+    for mixer, at in zip(_MIXERS, (starts, np.maximum(starts, bounds[1:] - 8))):
+        mixed = (mixed ^ (mixed >> 29) ^ (eights[at] << surplus_bits >> surplus_bits)) * mixer
+    return (mixed >> (64 - _SLOT_BITS)).astype(np.int64)
+
+
 class Encoder:
     """Encodes whole texts by the content of a tokenizer file, adding no special tokens but ``end_id`` after each."""
 
@@ -59,7 +81,15 @@ class Encoder:
         self._token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
         marks = set(punctuation).difference(*added.values())
         self._classes = [_byte_set(characters) for characters in (whitespace, ascii_letters, marks)]
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = self._word_ids = pa.array([b""], pa.large_binary())
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        """For each slot, where its latest word is remembered. An unused one points at the empty word."""
+        return np.zeros(1 << _SLOT_BITS, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,26 +115,33 @@ class Encoder:
         return np.flatnonzero(is_bound)
 
     def _learn(self, words: pa.Array) -> None:
-        word_ids = [self._word_ids]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
-            ids = self._ask([*map(bytes.decode, some)])
-            bounds = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum([0, *map(len, some)]), "right")
-            word_ids.append(_sliced(ids, bounds))
-        self._words, self._word_ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(word_ids)
+        """The library spends more on a piece than on a word, so neighbours go in one piece if a bound parts them."""
+        text, bounds = _joined(words)
+        is_cut = ~np.isin(bounds, self._word_bounds(text, bounds[:0]), kind="table")
+        is_cut[::_WORDS_PER_PIECE] = True
+        pieces = [text[start:end].decode() for start, end in pairwise(bounds[is_cut].tolist())]
+        firsts = range(0, len(pieces), _PIECES_AT_ONCE)
+        ids = np.concatenate([self._ask(pieces[first : first + _PIECES_AT_ONCE]) for first in firsts])
+        word_ids = _sliced(ids, np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"))
+        self._words = pa.concat_arrays([self._words, words])
+        self._word_ids = pa.concat_arrays([self._word_ids, word_ids])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. The tokenizer is asked for those that are not remembered."""
+        """The ids of each word as bytes. The tokenizer is asked for those that are not remembered.
+
+        A word is compared with the one that its slot points at, so words that share a slot only cost time.
+        """
         if self._words.nbytes > _REMEMBERED_BYTES:
-            self._words = self._word_ids = pa.array([], pa.large_binary())
+            self._forget()
+            self._places.fill(0)
         distinct = words.dictionary_encode()
-        # The hash table is built over this batch's words, which are far fewer than those remembered.
-        used_as = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(distinct.dictionary), -1)
-        places[used_as[used_as >= 0]] = np.flatnonzero(used_as >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(distinct.dictionary.take(new))
+        slots = _slots(distinct.dictionary)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct.dictionary).to_numpy(zero_copy_only=False))
+        if len(new):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(distinct.dictionary.take(new))
+            self._places[slots[new]] = places[new]
         return self._word_ids.take(places).take(distinct.indices)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:

@@ -54,14 +54,17 @@ def pack_planes(numbers: np.ndarray) -> bytes:
     levels, length = max(1, int(numbers.max(initial=0)).bit_length()), len(numbers)
     planes = np.zeros((levels, (length // BLOCK_BITS + 1) * _BLOCK_BYTES), np.uint8)
     for plane, shift in zip(planes, reversed(range(levels))):
+        # The bits of the planes above are done with, and narrower numbers move faster.
+        numbers = numbers.astype(np.min_scalar_type(1 << shift), copy=False)
         zeros, ones = [numbers[:0]], []
         for start in range(0, length, _NUMBERS_AT_ONCE):
             some = numbers[start : start + _NUMBERS_AT_ONCE]
             is_set = (some & (1 << shift)) != 0
             packed = np.packbits(is_set, bitorder="little")
             plane[start // 8 : start // 8 + len(packed)] = packed
-            zeros.append(some.compress(~is_set))
-            ones.append(some.compress(is_set))
+            if shift:
+                zeros.append(some.take(np.flatnonzero(~is_set), mode="wrap"))
+                ones.append(some.take(np.flatnonzero(is_set), mode="wrap"))
         numbers = np.concatenate(zeros + ones)
     return planes.tobytes()
 
@@ -112,9 +115,10 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All numbers in order, by undoing the sorts from the last plane up."""
-        numbers = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
-        above = np.empty_like(numbers)
-        for shift, plane in enumerate(reversed(self.planes)):
+        numbers = _unpack(self.planes[-1].packed, self.length).view(np.uint8)
+        for shift, plane in enumerate(reversed(self.planes[:-1]), start=1):
+            numbers = numbers.astype(np.min_scalar_type(1 << shift), copy=False)
+            above = np.empty_like(numbers)
             waiting = np.split(numbers, [self._zeros(plane)])
             waiting[1] |= 1 << shift
             for start in range(0, self.length, _NUMBERS_AT_ONCE):
@@ -122,5 +126,5 @@ class WaveletMatrix:
                 is_set = _unpack(plane.packed[start // 8 : (start + _NUMBERS_AT_ONCE) // 8], len(some))
                 for bit, places in enumerate(map(np.flatnonzero, (~is_set, is_set))):
                     some[places], waiting[bit] = waiting[bit][: len(places)], waiting[bit][len(places) :]
-            numbers, above = above, numbers
+            numbers = above
         return numbers
