@@ -104,3 +104,10 @@ def test_a_customer_group_without_receipt_ids_keeps_its_sales(run):
 
 def test_best_sellers_get_more_tasks_as_the_sales_grow(checked_plan):
     assert tasks_by(checked_plan("top_products_per_store"), "store_id", "month", "product_id") >= LINES / ROWS_PER_TASK
+
+
+def test_the_fact_sorts_no_sales_to_meet_large_dimensions(spark, checked_plan):
+    assert joins_on_ids(checked_plan("fact_sales")) == {"BroadcastHashJoin"}
+    with overridden(spark, NOTHING_BROADCAST):
+        plan = checked_plan("fact_sales")
+    assert joins_on_ids(plan) == {"ShuffledHashJoin"} and "Sort" not in plan

@@ -4,6 +4,12 @@ Dimensions are not deduplicated. An id that is listed twice gives each of its sa
 and a sale whose id is null or unknown keeps its one row, with null attributes.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.joins import suits_hash_join
+
 CUSTOMER_DIMENSION_VIEW = "SELECT * FROM {stg_customers}"
 
 PRODUCT_DIMENSION_VIEW = """
@@ -15,14 +21,28 @@ FROM {stg_products}
 STORE_DIMENSION_VIEW = "SELECT store_id, store_name, city AS store_city, store_region FROM {stg_stores}"
 
 # Gross sales are quantity times unit price. Wherever there is a unit price, that is the line's total,
-# which is exact to the cent. The joins carry no hints: Spark broadcasts a dimension within its size
-# limit, and beyond it shuffles and splits the partitions of hot and null ids.
+# which is exact to the cent. Spark broadcasts a dimension within its size limit, and beyond it shuffles
+# and splits the partitions of hot and null ids.
 SALES_FACT_VIEW = """
-SELECT transaction_id, transaction_date, customer_id, product_id, store_id, quantity, unit_price,
+SELECT /* hints */ transaction_id, transaction_date, customer_id, product_id, store_id, quantity, unit_price,
        CASE WHEN quantity <> 0 THEN total_price END AS gross_sales,
        customer_name, product_name, store_name, store_city, store_region
 FROM {stg_sales_transaction}
-LEFT JOIN {dim_customer} USING (customer_id)
-LEFT JOIN {dim_product} USING (product_id)
-LEFT JOIN {dim_store} USING (store_id)
+LEFT JOIN {dim_customer} c USING (customer_id)
+LEFT JOIN {dim_product} p USING (product_id)
+LEFT JOIN {dim_store} s USING (store_id)
 """
+
+
+def plan_fact_view(query: str, read: Callable[[str], DataFrame]) -> str:
+    """Have the fact hash the dimensions that are too large to broadcast, so that no task sorts its sales lines.
+
+    They are measured whenever the view is defined, as it is after each load. Its rows never depend on that.
+    """
+    joined = {
+        "c": read("dim_customer").select("customer_id", "customer_name"),
+        "p": read("dim_product").select("product_id", "product_name"),
+        "s": read("dim_store"),
+    }
+    large = [alias for alias, dimension in joined.items() if suits_hash_join(dimension)]
+    return query.replace("/* hints */", f"/*+ SHUFFLE_HASH({', '.join(large)}) */" if large else "")

@@ -74,7 +74,7 @@ MODELS: dict[str, Model] = {
         View("dim_customer", "mart", mart.CUSTOMER_DIMENSION_VIEW),
         View("dim_product", "mart", mart.PRODUCT_DIMENSION_VIEW),
         View("dim_store", "mart", mart.STORE_DIMENSION_VIEW),
-        View("fact_sales", "mart", mart.SALES_FACT_VIEW, amount="gross_sales"),
+        View("fact_sales", "mart", mart.SALES_FACT_VIEW, "gross_sales", mart.plan_fact_view),
         Table("customer_features", "analytics", analytics.customer_feature_table, amount="monetary"),
         View("daily_sales_kpi", "analytics", analytics.DAILY_KPI_VIEW, "total_sales", analytics.plan_kpi_view),
         Table("daily_store_sales", "analytics", lambda star, _: analytics.store_ranking(star), amount="total_sales"),
