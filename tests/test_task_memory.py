@@ -111,3 +111,9 @@ def test_the_fact_sorts_no_sales_to_meet_large_dimensions(spark, checked_plan):
     with overridden(spark, NOTHING_BROADCAST):
         plan = checked_plan("fact_sales")
     assert joins_on_ids(plan) == {"ShuffledHashJoin"} and "Sort" not in plan
+
+
+def test_the_monthly_fact_sorts_no_sales_to_meet_large_dimensions(spark, checked_plan, written_plans):
+    with overridden(spark, NOTHING_BROADCAST):
+        checked_plan("fact_sales_by_month")
+    assert joins_on_ids(*written_plans) == {"ShuffledHashJoin"}
