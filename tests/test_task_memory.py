@@ -13,6 +13,7 @@ from tillhouse.operators import groups, joins
 from tillhouse.plain_sql import plain_sql
 from tillhouse.schemas import CUSTOMERS, PRODUCT_SNAPSHOTS, PRODUCTS, SALES
 from tillhouse.session import overridden
+from tillhouse.streaming import runner
 
 LINES, IDS, ROWS_PER_TASK = 2000, 20, 20
 NOTHING_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -117,3 +118,17 @@ def test_the_monthly_fact_sorts_no_sales_to_meet_large_dimensions(spark, checked
     with overridden(spark, NOTHING_BROADCAST):
         checked_plan("fact_sales_by_month")
     assert joins_on_ids(*written_plans) == {"ShuffledHashJoin"}
+
+
+def test_the_streamed_fact_sorts_no_batch_to_meet_large_dimensions(spark, checked_plan, monkeypatch, capsys):
+    streams, start = [], runner.start
+
+    def noting_the_stream(spark, writer):
+        streams.append(start(spark, writer))
+        return streams[-1]
+
+    monkeypatch.setattr(runner, "start", noting_the_stream)
+    with overridden(spark, NOTHING_BROADCAST):
+        checked_plan("stream_fact_sales")
+    streams[0].explain()
+    assert joins_on_ids(capsys.readouterr().out) == {"ShuffledHashJoin"}
