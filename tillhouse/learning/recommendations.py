@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import CUSTOMER_CUTOFF
 from tillhouse.learning.clusters import FIT_TASKS, SEED, fit_clusters, in_fixed_order
 from tillhouse.models.star import CUSTOMER, PRODUCT
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, hashed, lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.reports.lines import personal_purchases
 from tillhouse.session import side_by_side, spread
@@ -44,9 +44,10 @@ def purchase_signals(history: DataFrame, buyers_per_item: int = _BUYERS_PER_ITEM
         history.sparkSession,
         [partial(running_sums, owners, [CUSTOMER], ["users"]), partial(running_sums, sellers, [PRODUCT], ["items"])],
     )
-    customers = customers.select(CUSTOMER, "owned", F.col("users_so_far").cast("int").alias("user"))
+    customers = materialize(customers.select(CUSTOMER, "owned", F.col("users_so_far").cast("int").alias("user")))
+    products = materialize(products.select(PRODUCT, "items", "items_so_far"))
     item = F.col("items_so_far") - F.pmod(F.xxhash64(CUSTOMER, PRODUCT), F.col("items"))
-    numbered = lookup(lookup(history, customers, CUSTOMER), products, PRODUCT)
+    numbered = lookup(lookup(history, hashed(products), PRODUCT), hashed(customers), CUSTOMER)
     return customers, numbered.select("user", item.cast("int").alias("item"), F.lit(1.0).alias("rating"))
 
 
@@ -54,7 +55,8 @@ def taste_groups(history: DataFrame, groups: int, tasks: int) -> DataFrame:
     """Each customer's ``group`` and number of products ``owned``, from their distinct purchases."""
     customers, signals = purchase_signals(history)
     als = ALS(implicitPrefs=True, rank=16, alpha=4.0, regParam=0.05, maxIter=5, seed=SEED).setNumBlocks(tasks)
-    factors = als.fit(in_fixed_order(signals, tasks, "user", "item")).userFactors
+    # ALS reads its input twice.
+    factors = als.fit(in_fixed_order(materialize(signals), tasks, "user", "item")).userFactors
     directions = Normalizer(inputCol="factors", outputCol="features").transform(
         factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
     )
@@ -62,12 +64,12 @@ def taste_groups(history: DataFrame, groups: int, tasks: int) -> DataFrame:
     return customers.join(clustered, "user").select(CUSTOMER, "owned", F.col("cluster").alias("group"))
 
 
-def _product_lists(history: DataFrame, members: DataFrame) -> DataFrame:
+def _product_lists(history: DataFrame, bought: DataFrame, members: DataFrame) -> DataFrame:
     """Per group and for :data:`EVERYONE`: the products by ``position``, scored by the share who bought them."""
     # One row per group, so it is safe to broadcast.
     sizes = F.broadcast(members.groupBy("group").agg(F.count("*").alias("members")))
     shares = history.groupBy(PRODUCT).agg((F.count("*") / members.count()).alias("score"))
-    buyers = lookup(history, members, CUSTOMER).groupBy("group", PRODUCT).agg(F.count("*").alias("buyers"))
+    buyers = bought.groupBy("group", PRODUCT).agg(F.count("*").alias("buyers"))
     blended = (F.col("buyers") + _PRIOR_MEMBERS * F.col("score")) / (F.col("members") + _PRIOR_MEMBERS)
     scores = lookup(buyers, shares, PRODUCT).join(sizes, "group").select("group", PRODUCT, blended.alias("score"))
     entries = scores.unionByName(shares.withColumn("group", F.lit(EVERYONE))).withColumn("entries", F.lit(1))
@@ -75,6 +77,22 @@ def _product_lists(history: DataFrame, members: DataFrame) -> DataFrame:
     return ranked.select("group", F.col("entries_so_far").alias("position"), PRODUCT, "score")
 
 
+def _heads(lists: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each list down to the position by which all who may use it are sure to have found ``count`` products."""
+    depths = _on_both_lists(members).groupBy("group").agg((F.max("owned") + count).alias("depth"))
+    return lists.join(F.broadcast(depths), "group").where(F.col("position") <= F.col("depth")).drop("depth")
+
+
+def _on_both_lists(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.explode(F.array("group", F.lit(EVERYONE))))
+
+
+def _in_the_way(bought: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The products that stand so high on a list that their owner may have to skip them. Most purchases do not."""
+    placed = lookup(_on_both_lists(bought), lists, ["group", PRODUCT])
+    return placed.where(F.col("position") <= F.col("owned") + count).select(CUSTOMER, PRODUCT).distinct()
+
+
 def _positions_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     """For each customer, as many leading positions of a list as must hold ``count`` products they lack.
 
@@ -94,12 +112,18 @@ def _positions_to_try(members: DataFrame, lists: DataFrame, count: int) -> DataF
 
 def best_offers(history: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """The first ``count`` products that each member lacks: from their group's list, and then from everyone's."""
-    lists = materialize(_product_lists(history, members))
-    offers = lookup(_positions_to_try(members, lists, count), lists, ["group", "position"])
+    bought = materialize(lookup(history, hashed(members), CUSTOMER))
+    lists = materialize(_heads(_product_lists(history, bought, members), members, count))
+    skipped = materialize(_in_the_way(bought, lists, count))
+    skips = skipped.groupBy(CUSTOMER).agg(F.count("*").alias("owned"))
+    seekers = members.drop("owned").join(skips, CUSTOMER, "left").fillna({"owned": 0})
+    # Spark does not know how far explode multiplies rows, and would take the positions for the small side.
+    entries = lists.hint("broadcast" if fits_broadcast(lists) else "merge")
+    offers = lookup(_positions_to_try(seekers, lists, count), entries, ["group", "position"])
     place = F.struct((F.col("group") == EVERYONE).alias("fills_up"), "position", "score")
     in_order = Window.partitionBy(CUSTOMER).orderBy("place")
     return (
-        offers.join(history, [CUSTOMER, PRODUCT], "left_anti")
+        offers.join(skipped, [CUSTOMER, PRODUCT], "left_anti")
         .groupBy(CUSTOMER, PRODUCT)
         .agg(F.min(place).alias("place"))
         .withColumn("list_rank", F.row_number().over(in_order))
