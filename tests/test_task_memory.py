@@ -9,13 +9,17 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, executed_plan, sale, write_tables
 from tillhouse.jobs import CLOSING_JOBS
+from tillhouse.models.registry import read_star
 from tillhouse.operators import groups, joins
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.monthly_fact import store_fact
 from tillhouse.schemas import CUSTOMERS, PRODUCT_SNAPSHOTS, PRODUCTS, SALES
 from tillhouse.session import overridden
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runner
 
 LINES, IDS, ROWS_PER_TASK = 2000, 20, 20
+BYTES_PER_ROW = 64
 NOTHING_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -120,6 +124,39 @@ def test_the_monthly_fact_sorts_no_sales_to_meet_large_dimensions(spark, checked
     assert joins_on_ids(*written_plans) == {"ShuffledHashJoin"}
 
 
+def test_the_monthly_fact_sorts_no_month_to_write_it(spark, checked_plan, monkeypatch):
+    spark.sql("CREATE DATABASE probe")
+    spark.sql("CREATE TABLE probe.lines (quantity int, month string) USING parquet PARTITIONED BY (month)")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining_the_write(writer, path):
+        if "quantity" in writer._df.columns:
+            insert = "EXPLAIN INSERT INTO probe.lines SELECT quantity, month FROM {rows}"
+            plans.append(spark.sql(insert, rows=writer._df).first().plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_the_write)
+    checked_plan("fact_sales_by_month")
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in plans] == [(True, False)] * 2
+
+
+def test_the_receipts_of_the_months_get_more_tasks_as_the_sales_grow(spark, checked_plan, written_plans):
+    settings = spark.conf.getAll
+    plans = checked_plan("fact_sales_by_month") + "".join(written_plans)
+    tasks = re.findall(r"hashpartitioning\([^)]*transaction_id#\d+, (\d+)\)", plans)
+    assert min(map(int, tasks)) >= LINES / ROWS_PER_TASK
+    assert spark.conf.getAll == settings
+
+
+def test_the_monthly_fact_hashes_dimensions_that_outgrow_the_usual_tasks(spark, shop_dir, written_plans, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", BYTES_PER_ROW)
+    with overridden(spark, NOTHING_BROADCAST):
+        fact = store_fact(Warehouse(spark), read_star(spark, shop_dir))
+    assert_matches_sql(fact.drop("month"), shop_dir, plain_sql("fact_sales"))
+    assert joins_on_ids(*written_plans) == {"ShuffledHashJoin"}
+
+
 def test_the_streamed_fact_sorts_no_batch_to_meet_large_dimensions(spark, checked_plan, monkeypatch, capsys):
     streams, start = [], runner.start
 

@@ -1,7 +1,11 @@
 """Aggregates with nearly as many groups as rows, in tasks whose size does not grow with the table."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, GroupedData
 
+from tillhouse.session import overridden, shuffle_partitions
+
 ROWS_PER_TASK = 400_000
 
 
@@ -14,6 +18,15 @@ def tasks_for(*tables: DataFrame) -> int:
     return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
+def shuffles_for(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Give the shuffles that run in a ``with`` block at least the :func:`tasks_for` these stored tables.
+
+    Unlike a ``repartition``, this leaves Spark free to sum a hot key before a shuffle, or to split it in a join.
+    """
+    spark = tables[0].sparkSession
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), tasks_for(*tables)))})
+
+
 def fine_groups(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
     """Group by ``keys`` that few rows share, after dealing the rows out to so many ``tasks``.
 

@@ -10,15 +10,25 @@ from tillhouse.defaults import LAST_CLOSED_MONTH
 from tillhouse.functions.measures import money_sum, month_of
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import Star
+from tillhouse.operators.groups import shuffles_for
+from tillhouse.session import overridden
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import UNDATED, by_month
 from tillhouse.sources.warehouse import Warehouse
 
 MONTHLY_FACT_TABLE = "mart.fact_sales_by_month"
 
+# A task gets few months, but of sales in date order it may get a month whole. With a file open for each, it
+# need not hold its rows to sort them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Merged by their compressed bytes, tasks would hold millions of receipts each.
+_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _store(warehouse: Warehouse, star: Star, labels: list[str] | None) -> DataFrame:
-    fact = view_of_star("fact_sales", star)
-    return warehouse.replace_partitions(MONTHLY_FACT_TABLE, fact, by_month("transaction_date"), labels)
+    with shuffles_for(star.customers, star.products, star.stores), overridden(warehouse.spark, _UNSORTED_WRITE):
+        fact = view_of_star("fact_sales", star)
+        return warehouse.replace_partitions(MONTHLY_FACT_TABLE, fact, by_month("transaction_date"), labels)
 
 
 def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -59,4 +69,6 @@ def fact_sales_by_month(
     warehouse, star = Warehouse(spark, location), read_star(spark, data_dir)
     if not warehouse.storage(MONTHLY_FACT_TABLE).exists():
         store_fact(warehouse, star)
-    return month_summary(rebuild_month(warehouse, star, month))
+    fact = rebuild_month(warehouse, star, month)
+    with shuffles_for(fact), overridden(spark, _UNMERGED_TASKS):
+        return materialize(month_summary(fact))
