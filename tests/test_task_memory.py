@@ -7,16 +7,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, executed_plan, sale, write_tables
+from tests.support import add_part, assert_matches_sql, assert_same_rows, executed_plan, sale, write_tables
 from tillhouse.jobs import CLOSING_JOBS
 from tillhouse.models.registry import read_star
 from tillhouse.operators import groups, joins
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.monthly_fact import store_fact
-from tillhouse.schemas import CUSTOMERS, PRODUCT_SNAPSHOTS, PRODUCTS, SALES
+from tillhouse.schemas import CUSTOMERS, PRODUCT_SNAPSHOTS, PRODUCTS, SALES, STORES
 from tillhouse.session import overridden
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runner
+from tillhouse.streaming.sales import stream_fact_sales
 
 LINES, IDS, ROWS_PER_TASK = 2000, 20, 20
 BYTES_PER_ROW = 64
@@ -169,3 +170,27 @@ def test_the_streamed_fact_sorts_no_batch_to_meet_large_dimensions(spark, checke
         checked_plan("stream_fact_sales")
     streams[0].explain()
     assert joins_on_ids(capsys.readouterr().out) == {"ShuffledHashJoin"}
+
+
+def test_the_streamed_fact_resumes_with_more_tasks_once_a_dimension_has_grown(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", BYTES_PER_ROW)
+    landing, location, streams, start = str(tmp_path / "landing"), str(tmp_path / "tables"), [], runner.start
+
+    def noting_the_stream(spark, writer):
+        streams.append(start(spark, writer))
+        return streams[-1]
+
+    monkeypatch.setattr(runner, "start", noting_the_stream)
+    add_part(landing, PRODUCTS, [])
+    add_part(landing, STORES, [])
+    for buyers in (range(2), range(2, 60)):
+        add_part(landing, CUSTOMERS, [(f"C{n}", f"Buyer {n}", "f", "City", None) for n in buyers])
+        add_part(landing, SALES, [sale(f"T{n}", customer=f"C{n}") for n in buyers])
+        with overridden(spark, NOTHING_BROADCAST):
+            fact = stream_fact_sales(spark, landing, location)
+    assert_same_rows(fact.select("transaction_id", "customer_name"), [(f"T{n}", f"Buyer {n}") for n in range(60)])
+    streams[-1].explain()
+    plan = capsys.readouterr().out
+    assert joins_on_ids(plan) == {"ShuffledHashJoin"}
+    assert min(map(int, re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan))) >= 60

@@ -16,6 +16,7 @@ from tillhouse.functions.measures import TOTAL_MONEY, ratio
 from tillhouse.models.analytics import STORE_DAY, day_or_today, name_stores, rank_stores, store_day_totals
 from tillhouse.models.registry import read_star, view_of_star
 from tillhouse.models.star import CUSTOMER, DIMENSION_KEYS, Star, fact_quantity_sum, fact_sales_sum
+from tillhouse.operators.groups import shuffles_for
 from tillhouse.operators.joins import join_groups
 from tillhouse.schemas import SALES
 from tillhouse.sources.scratch import location_or_scratch
@@ -101,8 +102,11 @@ def _drain_into_folder(stream: DataFrame, path: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Enrich the sales lines that have arrived, append them to the stored fact and return it."""
-    fact = view_of_star("fact_sales", _streaming_star(spark, data_dir))
-    return _drain_into_folder(fact, f"{location_or_scratch(spark, location)}/live/fact_sales")
+    star = _streaming_star(spark, data_dir)
+    # A task holds its share of the dimensions and none of the batch, so they decide how many tasks there are.
+    with shuffles_for(star.customers, star.products, star.stores):
+        fact = view_of_star("fact_sales", star)
+        return _drain_into_folder(fact, f"{location_or_scratch(spark, location)}/live/fact_sales")
 
 
 def stream_distinct_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
