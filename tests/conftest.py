@@ -10,6 +10,11 @@ from tillhouse.schemas import SALES
 from tillhouse.session import build_session
 
 
+def pytest_collection_modifyitems(items):
+    """Lose executors last: a local session that has lost its only one frees no broadcast again, and fills its heap."""
+    items.sort(key=lambda item: item.path.name == "test_recovery.py")
+
+
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
     settings = {
