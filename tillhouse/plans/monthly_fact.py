@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import LAST_CLOSED_MONTH
 from tillhouse.functions.measures import money_sum, month_of
 from tillhouse.models.registry import read_star, view_of_star
-from tillhouse.models.star import Star
+from tillhouse.models.star import DIMENSION_KEYS, Star
 from tillhouse.operators.groups import shuffles_for
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored import UNDATED, by_month
@@ -21,14 +22,48 @@ MONTHLY_FACT_TABLE = "mart.fact_sales_by_month"
 # A task gets few months, but of sales in date order it may get a month whole. With a file open for each, it
 # need not hold its rows to sort them.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-# Merged by their compressed bytes, tasks would hold millions of receipts each.
-_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Merged by their compressed bytes, files and shuffle partitions would give a task millions of receipts to hold.
+_UNMERGED_TASKS = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# Splits a fact row into its figures and its receipt. The figures of a month then add up to one row per task, and
+# do not travel with each receipt through the shuffle of the distinct count.
+_FIGURES_AND_RECEIPT = """
+stack(2, 1,    transaction_date, gross_sales, quantity, NULL,
+         NULL, NULL,             NULL,        NULL,     transaction_id)
+AS (line, transaction_date, gross_sales, quantity, transaction_id)
+"""
+
+
+def _rebalanced(lines: DataFrame) -> DataFrame:
+    """The lines in one task for a small month, and in many for a large one."""
+    return lines.select(month_of().alias("month"), "*").hint("rebalance", "month").drop("month")
+
+
+def _rebalanced_fact(star: Star) -> DataFrame:
+    """The rows of the fact in the tasks that will write them.
+
+    What a task can add by itself stays out of the shuffles, and is added after the last: the unit price, and the
+    attributes of the dimensions that are within the broadcast limit.
+    """
+    columns = view_of_star("fact_sales", star).columns
+    dimensions = {key: star.dimension(key) for key in DIMENSION_KEYS}
+    joined = {key: rows.select([name for name in rows.columns if name in columns]) for key, rows in dimensions.items()}
+    small = {key: F.broadcast(rows) for key, rows in joined.items() if fits_broadcast(rows)}
+    if len(small) == len(joined):
+        sales = _rebalanced(view_of_star("stg_sales_transaction", star))
+        return view_of_star("fact_sales", Star(sales, *small.values()))
+
+    large_only = Star(star.sales, *(rows.limit(0) if key in small else rows for key, rows in joined.items()))
+    fact = _rebalanced(view_of_star("fact_sales", large_only))
+    for key, rows in small.items():
+        fact = fact.drop(*rows.drop(key).columns).join(rows, key, "left")
+    return fact.withColumn("unit_price", F.try_divide(F.col("gross_sales").cast("double"), "quantity")).select(columns)
 
 
 def _store(warehouse: Warehouse, star: Star, labels: list[str] | None) -> DataFrame:
+    months = replace(by_month("transaction_date"), rebalanced=True)
     with shuffles_for(star.customers, star.products, star.stores), overridden(warehouse.spark, _UNSORTED_WRITE):
-        fact = view_of_star("fact_sales", star)
-        return warehouse.replace_partitions(MONTHLY_FACT_TABLE, fact, by_month("transaction_date"), labels)
+        return warehouse.replace_partitions(MONTHLY_FACT_TABLE, _rebalanced_fact(star), months, labels)
 
 
 def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -48,8 +83,9 @@ def rebuild_month(warehouse: Warehouse, star: Star, month: date | None) -> DataF
 
 def month_summary(fact: DataFrame) -> DataFrame:
     """Control totals of each month of the fact."""
-    return fact.groupBy(month_of().alias("month")).agg(
-        F.count("*").alias("row_count"),
+    halves = fact.select(month_of().alias("month"), F.expr(_FIGURES_AND_RECEIPT))
+    return halves.groupBy("month").agg(
+        F.count("line").alias("row_count"),
         F.count_distinct("transaction_id").alias("transactions"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),

@@ -33,10 +33,14 @@ def rows_below(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file."""
+    """Puts each row in the folder ``<name>=<label>``. Labels must be few enough to list in a file.
+
+    A write shuffles the rows by label first, unless the caller has ``rebalanced`` them that way already.
+    """
 
     name: str
     label: Column
+    rebalanced: bool = False
 
 
 def by_month(day: str) -> Partitioning:
@@ -197,8 +201,10 @@ class StoredTable:
             rows.write.parquet(path)
             return {WHOLE_TABLE: name}
         column = self.partitioning.name
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
+        labelled = rows.withColumn(column, self.partitioning.label)
+        if not self.partitioning.rebalanced:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", column)
         labelled.write.partitionBy(column).parquet(path)
         parts = [part for part in self._folder.names(name) if part.startswith(f"{column}=")]
         return {part.removeprefix(f"{column}="): f"{name}/{part}" for part in parts}
