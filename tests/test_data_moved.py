@@ -10,8 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sale, write_tables
 from tillhouse.models.registry import read_star, view_of_star
+from tillhouse.operators import groups
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.monthly_fact import MONTHLY_FACT_TABLE, fact_sales_by_month, month_summary, store_fact
+from tillhouse.quality.audits import find_conflicts, transaction_conflicts
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STORES
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
@@ -111,3 +113,33 @@ def test_a_month_without_receipt_ids_or_figures_keeps_its_rows(run):
     day = date(2025, 1, 10)
     expected = [(None, 2, 0, None, None, None, None), (date(2025, 1, 1), 2, 1, day, day, Decimal(10), 1)]
     assert_same_rows(run("fact_sales_by_month", sales), expected)
+
+
+def test_the_lines_of_sound_receipts_are_shuffled_only_once(spark):
+    lines = [sale(f"T{n // 3}", product=f"P{n}") for n in range(900)] + [sale("twice")] * 2
+    with overridden(spark, FIXED_PLANS | {BROADCAST_LIMIT: "-1"}):
+        conflicts = find_conflicts(stored_sales(spark, lines))
+        assert shuffled(conflicts, "shuffleRecordsWritten") < 1.05 * len(lines)
+    assert_same_rows(conflicts, [("twice", 2, 1, 1, 1, 1)])
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 25, groups.ROWS_PER_TASK], ids=["all hot", "some hot", "none hot"])
+def test_odd_receipts_have_the_same_conflicts_whether_or_not_they_are_hot(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", rows_per_task)
+    sales = [sale("blank", *[None] * 6)] * 3 + [sale(None)] * 4 + [sale("")] * 2 + [sale("alone"), sale("Alone")]
+    sales += [sale("unrounded", total="1"), sale("unrounded", total="1.0000000001")]
+    sales += [sale("null", None), sale("null", customer=None), sale("null", store=None), sale("null")]
+    sales += [sale("null twice", None, None)] * 2 + [sale("null twice", product="P2")]
+    sales += [sale("case"), sale("case", customer="c1"), sale("empty", store=""), sale("empty", store=" ")]
+    sales += [sale("mixed", f"2025-01-0{1 + n % 2}", f"C{n % 3}", store=f"S{n % 4}") for n in range(30)]
+    folder = write_tables(tmp_path, {SALES: sales})
+    assert_matches_sql(transaction_conflicts(spark, folder), folder, plain_sql("transaction_conflicts"))
+
+
+def test_no_task_gathers_a_hot_key_and_more_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 200)
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id DIV 3) AS receipt")
+    usual, hot = groups.gather_unless_hot(rows, "receipt")
+    assert_same_rows(usual.union(hot), rows)
+    assert hot.where("receipt = -1").count() == 2000 and hot.count() < 2020 and usual.intersect(hot).isEmpty()
+    assert usual.selectExpr("spark_partition_id()").distinct().count() == 30

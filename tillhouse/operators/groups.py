Shuffle the sales once in transaction_conflicts

Symptom: transaction_conflicts wrote and read 241 MB of shuffle for 3.9 million sales lines, 0.03 GB of input.
Evidence: Grouping by all seven columns scattered each receipt and took 151 MB. The heads of all receipts then crossed three more shuffles (30, 42 and 10 MB), although few receipts have a conflict.
Fix: Shuffle the lines once, by receipt, find repeated lines and second heads in one window, and pass on only those lines. The number of tasks grows with the lines. A count over 4,096 hash buckets finds receipts too large for a task, which are still grouped by whole lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 499 s, shuffle 2.71 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.40 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 671 -> 110 MB; at 6 GB of input CPU 2885 -> 1865 s, shuffle 16.43 -> 7.94 GB, spill 6.11 -> 0.00 GB, read 4.69 -> 2.39 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 808 -> 643 s, shuffle 3.53 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.79 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -3,10 +3,16 @@
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.session import overridden, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 400_000
+# A key is hot if it alone would fill this share of a task.
+_HOT_SHARE = 0.1
+_KEY_BUCKETS = 4096
 
 
 def tasks_for(*tables: DataFrame) -> int:
@@ -34,3 +40,18 @@ def fine_groups(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
     keys, and then sizes the tasks by compressed bytes, so that each holds millions of groups again.
     """
     return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def gather_unless_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored ``rows`` in two: those of usual keys, dealt out to tasks by ``key``, and those of hot keys.
+
+    Hot keys are found by counting the rows in a fixed number of hash buckets, which stays small however many keys
+    there are. Keys that share a bucket with a hot one go with it, and all rows of a key are on the same side.
+    """
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), _KEY_BUCKETS))
+    sizes = materialize(bucketed.groupBy("_bucket").count())
+    total = sizes.select(F.sum("count")).first()[0] or 0
+    crowded = sizes.where(F.col("count") > total / _KEY_BUCKETS + _HOT_SHARE * ROWS_PER_TASK)
+    usual, hot = (lookup(bucketed, F.broadcast(crowded), "_bucket", how).drop("_bucket") for how in ("anti", "semi"))
+    tasks = max(shuffle_partitions(rows.sparkSession), -(-total // ROWS_PER_TASK))
+    return usual.repartition(tasks, key), hot

@@ -2,16 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, line_gross, money_sum, money_sum_or_zero
 from tillhouse.models.registry import read_star
 from tillhouse.models.star import DIMENSION_KEYS, Star
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.groups import gather_unless_hot
 from tillhouse.sources.tables import read_sales
 
+_RECEIPT = "transaction_id"
+# What all lines of a receipt should have in common.
+_HEAD = ("transaction_date", "customer_id", "store_id")
+
 
 def all_listings(star: Star) -> DataFrame:
     """Every row of the three dimensions as the name of its ``key`` column, its ``id`` and ``listed`` = 1."""
@@ -61,36 +64,44 @@ def reconcile_days(star: Star) -> DataFrame:
     )
 
 
+def _suspect_lines(lines: DataFrame) -> DataFrame:
+    """The lines that repeat another or whose receipt has a second head, with the number of ``receipt_lines``."""
+    in_order = Window.partitionBy(_RECEIPT).orderBy(*_HEAD, *lines.drop(_RECEIPT, *_HEAD).columns)
+    whole, head = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), F.struct(*_HEAD)
+    marked = lines.select(
+        _RECEIPT,
+        *_HEAD,
+        F.count("*").over(whole).alias("receipt_lines"),
+        # Equal lines share the rank of the first of them.
+        (F.row_number().over(in_order) > F.rank().over(in_order)).cast("long").alias("surplus_lines"),
+        (F.first(head).over(whole) != F.last(head).over(whole)).alias("second_head"),
+    )
+    return marked.where((F.col("surplus_lines") > 0) | F.col("second_head"))
+
+
 def find_conflicts(sales: DataFrame) -> DataFrame:
     """Receipts with equal lines, or with more than one date, customer or store.
 
-    Lines are reduced to repeated lines and to distinct heads before any grouping by the receipt alone, so
-    a receipt id of any size is spread over many tasks. The three distinct counts, which copy every row,
-    are taken only for the few receipts that have a repeated line or a second head.
+    The lines are shuffled once, by receipt, and only the suspect ones go on to the three distinct counts, which
+    copy every row. A receipt too large for one task is grouped by whole lines instead, which spreads it over many.
     """
-    receipt, surplus = "transaction_id", F.col("surplus_lines")
-    lines = sales.where(F.col(receipt).isNotNull())
-    heads = materialize(lines.groupBy(receipt, "transaction_date", "customer_id", "store_id").count())
-    repeats = lines.groupBy(*lines.columns).agg((F.count("*") - 1).alias("surplus_lines")).where(surplus > 0)
-    suspects = (
-        repeats.select(receipt, surplus)
-        .union(heads.select(receipt, F.lit(0)))
-        .groupBy(receipt)
-        .agg(F.sum(surplus).alias("surplus_lines"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
+    lines = sales.where(F.col(_RECEIPT).isNotNull()).select(_RECEIPT, *_HEAD, *sales.drop(_RECEIPT, *_HEAD).columns)
+    usual, hot = gather_unless_hot(lines, _RECEIPT)
+    hot_lines = hot.groupBy(*hot.columns).count().withColumn("surplus_lines", F.col("count") - 1)
     receipts = (
-        lookup(heads, suspects, receipt)
-        .groupBy(receipt)
+        _suspect_lines(usual)
+        .unionByName(hot_lines, allowMissingColumns=True)
+        .groupBy(_RECEIPT)
         .agg(
-            F.sum("count").alias("line_count"),
-            F.max(surplus).alias("surplus_lines"),
+            F.coalesce(F.max("receipt_lines"), F.sum("count")).alias("line_count"),
+            F.sum("surplus_lines").alias("surplus_lines"),
             F.count_distinct("transaction_date").alias("date_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             F.count_distinct("store_id").alias("store_count"),
         )
     )
-    return receipts.where((surplus > 0) | (F.greatest("date_count", "customer_count", "store_count") > 1))
+    most_values = F.greatest("date_count", "customer_count", "store_count")
+    return receipts.where((F.col("surplus_lines") > 0) | (most_values > 1))
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
