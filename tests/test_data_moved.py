@@ -9,14 +9,17 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sale, write_tables
-from tillhouse.models.registry import read_star, view_of_star
+from tillhouse.models.registry import MODELS, published_name, read_star, view_of_star
 from tillhouse.operators import groups
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans import erasure
+from tillhouse.plans.build import publish_models, published_models
 from tillhouse.plans.monthly_fact import MONTHLY_FACT_TABLE, fact_sales_by_month, month_summary, store_fact
 from tillhouse.quality.audits import find_conflicts, transaction_conflicts
-from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALES, STORES
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, RAW_TABLES, SALES, STORES
 from tillhouse.session import overridden
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -56,6 +59,19 @@ def stored_sales(spark, rows):
     return materialize(frame(spark, rows, SALES))
 
 
+def loaded_warehouse(spark, data_dir, folder, build=True):
+    warehouse = Warehouse(spark, str(folder / "a + b warehouse"))
+    for table in RAW_TABLES:
+        warehouse.replace_table(published_name(table), read_table(spark, data_dir, table))
+    if build:
+        published_models(publish_models(warehouse))
+    return warehouse
+
+
+def erase(warehouse, *ids):
+    return erasure.erase_customers(warehouse, frame(warehouse.spark, zip(ids), "customer_id string"))
+
+
 def shuffles(plan):
     """The shuffles in a plan that has not been changed by adaptive execution."""
     if plan.nodeName() == "AdaptiveSparkPlan":
@@ -143,3 +159,58 @@ def test_no_task_gathers_a_hot_key_and_more_rows_get_more_tasks(spark, monkeypat
     assert_same_rows(usual.union(hot), rows)
     assert hot.where("receipt = -1").count() == 2000 and hot.count() < 2020 and usual.intersect(hot).isEmpty()
     assert usual.selectExpr("spark_partition_id()").distinct().count() == 30
+
+
+def test_an_erasure_counts_the_old_sales_in_one_pass_and_the_result_as_published(spark, shop_dir, tmp_path, written):
+    erase(loaded_warehouse(spark, shop_dir, tmp_path), "C1")
+    censuses = [plan.toString() for plan in written if "hits" in list(plan.schema().fieldNames())]
+    assert [plan.count(f"FileScan parquet spark_catalog.raw.{SALES}") for plan in censuses] == [1, 3]
+
+
+def test_an_erasure_searches_only_the_files_that_it_has_not_just_counted(spark, shop_dir, tmp_path, monkeypatch):
+    warehouse, searches = loaded_warehouse(spark, shop_dir, tmp_path), []
+    frames = type(spark.range(0))
+    collect = frames.collect
+
+    def noting_the_search(rows):
+        if rows.columns == ["folder"]:
+            searches.append(rows._jdf.queryExecution().executedPlan().collectLeaves().head())
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", noting_the_search)
+    with overridden(spark, FIXED_PLANS):
+        erase(warehouse, "C1")
+    counted = (SALES, CUSTOMERS, "customer_features")
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parents[1].name not in counted]
+    assert [search.metrics().apply("numFiles").value() for search in searches] == [len(others)]
+
+
+def test_an_erasure_finds_ids_in_a_current_table_and_below_a_clean_one(spark, shop_dir, tmp_path, monkeypatch):
+    warehouse = loaded_warehouse(spark, shop_dir, tmp_path)
+    (features,) = warehouse.storage(published_name("customer_features")).folders().values()
+    (sales,) = warehouse.storage(published_name(SALES)).folders().values()
+    frame(spark, [("C9",)], "customer_id string").write.parquet(f"{sales}/copy")
+    monkeypatch.setattr(erasure, "publish_models", lambda warehouse, as_of: [])
+    with pytest.raises(erasure.ErasureIncomplete) as incomplete:
+        erase(warehouse, "C9")
+    assert incomplete.value.folders == [features, f"{sales}/copy"]
+
+
+@pytest.mark.parametrize("ids, limit", [(["C1", "C1", "c1", "C9", None], "-1"), (["C2"], "10m"), ([], "10m")])
+def test_an_erasure_reports_what_was_published_before_whatever_the_ids(spark, shop_dir, tmp_path, ids, limit):
+    warehouse = loaded_warehouse(spark, shop_dir, tmp_path)
+    tables = {name: warehouse.table(published_name(name)) for name in (*RAW_TABLES, *MODELS)}
+    expected = [
+        (name, rows.count(), rows.where(rows.customer_id.isin(ids)).count())
+        for name, rows in tables.items()
+        if "customer_id" in rows.columns
+    ]
+    with overridden(spark, {BROADCAST_LIMIT: limit}):
+        assert_same_rows(erase(warehouse, *ids).select("name", "rows_before", "hits_before"), expected)
+
+
+def test_an_erasure_before_the_first_build_counts_no_earlier_models(spark, shop_dir, tmp_path):
+    report = erase(loaded_warehouse(spark, shop_dir, tmp_path, build=False), "C2")
+    earlier = report.where("rows_before > 0").select("name", "rows_before", "hits_before")
+    assert_same_rows(earlier, [(CUSTOMERS, 3002, 1), (SALES, 8, 1)])
+    assert report.where("hits_after = 0").count() == 7

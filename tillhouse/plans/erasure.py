@@ -1,22 +1,25 @@
 """Erasing customers on request: their rows go, and their sales stay without a buyer, so the takings stay booked."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.registry import MODELS, published_name
-from tillhouse.models.star import CUSTOMER
-from tillhouse.operators.joins import lookup
+from tillhouse.models.registry import MODELS, View, published_name, published_star
+from tillhouse.models.star import CUSTOMER, PRODUCT, STORE, repeated_ids, times_listed
+from tillhouse.operators.joins import lookup, with_known_size
 from tillhouse.plans.build import publish_models, published_models
 from tillhouse.schemas import CUSTOMERS, RAW_TABLES, SALES
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.stored import rows_below
 from tillhouse.sources.warehouse import Warehouse
 
+_STAGED_SALES, _FACT = "stg_sales_transaction", "fact_sales"
+
 
 class ErasureIncomplete(RuntimeError):
     """The raw tables and models are clean, but files in these ``folders`` still name an erased customer."""
@@ -32,15 +35,45 @@ def _naming_customers(warehouse: Warehouse) -> list[str]:
     return [name for name in published if CUSTOMER in warehouse.table(published_name(name)).columns]
 
 
-def _census(warehouse: Warehouse, erased: DataFrame) -> DataFrame:
-    """For each such ``name``: its ``rows``, the ``hits`` with an erased id and the ``null_ids``."""
+def _sales_counts(warehouse: Warehouse, erased: DataFrame) -> DataFrame:
+    """The census of the raw sales, their staging view and the fact, from one pass over the raw sales.
+
+    Staging has a row for each line, and the fact has as many as repeated dimension ids make of it. The lines are
+    summed by customer first, so none is shuffled to meet the erased ids, however many these are.
+    """
+    star = replace(published_star(warehouse), sales=warehouse.table(published_name(SALES)))
+    buyers = star.lines(PRODUCT, STORE).groupBy(CUSTOMER).agg(
+        F.count("*").alias("lines"), F.sum("copies").alias("copies")
+    )
+    buyers = lookup(buyers, with_known_size(repeated_ids(star.customers, CUSTOMER)), CUSTOMER, "left")
+    rows_in = {SALES: F.col("lines"), _STAGED_SALES: F.col("lines"), _FACT: F.col("copies") * times_listed()}
+    counted = {"rows": F.lit(True), "hits": F.col("erased"), "null_ids": F.isnull(CUSTOMER)}
+
+    def counts(table: str) -> Column:
+        sums = (F.zeroifnull(F.sum(F.when(holds, rows_in[table]))).alias(name) for name, holds in counted.items())
+        return F.struct(*sums).alias(table)
+
+    totals = lookup(buyers, erased, CUSTOMER, "left").select(*map(counts, rows_in))
+    return totals.unpivot([], totals.columns, "name", "counts").select("name", "counts.*")
+
+
+def _census(warehouse: Warehouse, erased: DataFrame, one_sales_pass: bool = False) -> DataFrame:
+    """For each ``name`` with customer ids: its ``rows``, the ``hits`` with an erased id and the ``null_ids``.
+
+    Each is read as it is published, unless ``one_sales_pass`` lets the views of the sales be counted from their inputs.
+    """
 
     def count(name: str) -> DataFrame:
         rows = lookup(warehouse.table(published_name(name)), erased, CUSTOMER, "left")
         return rows.select(F.lit(name), F.count("*"), F.count("erased"), F.count_if(F.isnull(CUSTOMER)))
 
-    counts = reduce(DataFrame.union, map(count, _naming_customers(warehouse)))
-    return materialize(counts.toDF("name", "rows", "hits", "null_ids"))
+    names = _naming_customers(warehouse)
+    if one_sales_pass and _FACT in names:
+        others = [name for name in names if name not in (SALES, _STAGED_SALES, _FACT)]
+        counts = [*map(count, others), _sales_counts(warehouse, erased)]
+    else:
+        counts = [*map(count, names)]
+    return materialize(reduce(DataFrame.union, counts).toDF("name", "rows", "hits", "null_ids"))
 
 
 def _cleaned_raw_tables(warehouse: Warehouse, erased: DataFrame) -> dict[str, DataFrame]:
@@ -52,9 +85,20 @@ def _cleaned_raw_tables(warehouse: Warehouse, erased: DataFrame) -> dict[str, Da
     }
 
 
-def _folders_naming(warehouse: Warehouse, erased: DataFrame) -> list[str]:
-    """Search the customer ids of every Parquet file in the warehouse, whichever job or run wrote it."""
+def _current_folders(warehouse: Warehouse, names: Iterable[str]) -> set[str]:
+    """The folders that the tables among ``names`` are read from, spelled as in ``_metadata.file_path``."""
+    tables = (warehouse.table(published_name(name)) for name in names if not isinstance(MODELS.get(name), View))
+    return {file.replace(":///", ":/", 1).rpartition("/")[0] for table in tables for file in table.inputFiles()}
+
+
+def _folders_naming(warehouse: Warehouse, erased: DataFrame, clean: Iterable[str]) -> list[str]:
+    """Search the customer ids of every Parquet file in the warehouse, whichever job or run wrote it.
+
+    The current files of the tables that a census has just found ``clean`` are not read a second time.
+    """
     rows = rows_below(warehouse.spark, warehouse.location, f"{CUSTOMER} string")
+    for folder in _current_folders(warehouse, clean):
+        rows = rows.where(F.col("_metadata.file_path") != F.concat(F.lit(f"{folder}/"), "_metadata.file_name"))
     located = rows.select(CUSTOMER, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
     folders = lookup(located, erased, CUSTOMER, "semi").select("folder").distinct()
     return sorted(unquote(folder) for (folder,) in folders.collect())
@@ -78,7 +122,7 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, as_of: date | None = N
     folder = scratch_folder(warehouse.spark, "erased")
     try:
         erased = materialize(ids.select(CUSTOMER, F.lit(True).alias("erased")).dropna().distinct(), folder)
-        cleaned, before = _cleaned_raw_tables(warehouse, erased), _census(warehouse, erased)
+        cleaned, before = _cleaned_raw_tables(warehouse, erased), _census(warehouse, erased, one_sales_pass=True)
         hits = dict(before.select("name", "hits").collect())
         for name, rows in cleaned.items():
             if hits[name]:
@@ -86,9 +130,10 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, as_of: date | None = N
         published_models(publish_models(warehouse, as_of))
         for name in _naming_customers(warehouse):
             warehouse.storage(published_name(name)).expire_own_writes(commits_kept=1)
-        if folders := _folders_naming(warehouse, erased):
-            raise ErasureIncomplete(folders)
         after = _census(warehouse, erased).toDF("name", "rows_after", "hits_after", "null_ids_after")
+        clean = [row.name for row in after.collect() if not row.hits_after]
+        if folders := _folders_naming(warehouse, erased, clean):
+            raise ErasureIncomplete(folders)
     finally:
         folder.remove()
     both = after.join(before.drop("null_ids").toDF("name", "rows_before", "hits_before"), "name", "left").fillna(0)
